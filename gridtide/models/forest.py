@@ -23,13 +23,17 @@ _FEW_ROWS = 5_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Every feature is open to every split, at ``bins`` candidate thresholds."""
+    """The size of a forest. Every feature is open to every split, at up to ``bins`` thresholds.
+
+    Unless ``min_leaf_rows`` is given, a leaf holds at least the square root of the training rows.
+    Smaller leaves fit noise, and each one costs a histogram per partition to find.
+    """
 
     depth: int
     trees: int = 100
     seed: int = 42
-    bins: int = 32
-    min_leaf_rows: int = 1
+    bins: int = 64
+    min_leaf_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -83,9 +87,10 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
         numTrees=settings.trees,
         maxDepth=settings.depth,
         maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minInstancesPerNode=settings.min_leaf_rows or math.isqrt(split.train_rows),
         featureSubsetStrategy="all",
         seed=settings.seed,
+        cacheNodeIds=True,
     )
     laid_out = split.train.repartition(_partition_count(split.train_rows), "row_no").sortWithinPartitions("row_no")
     trees = regressor.fit(assembler.transform(laid_out))
