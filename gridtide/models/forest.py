@@ -20,6 +20,9 @@ _ROWS_PER_PARTITION = 250_000
 _FEW_PARTITIONS = 8
 _FEW_ROWS = 5_000
 
+# A gain below this share of the squared prices comes from rounding and is no reason to split.
+_ROUNDING_NOISE = 1e-13
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -79,6 +82,7 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
     """
     if split.train_rows == 0:
         return Forest(features, None)
+    low, high = split.train.agg(F.min(TARGET), F.max(TARGET)).first()
     assembler = VectorAssembler(inputCols=features, outputCol="feature_vector")
     regressor = RandomForestRegressor(
         featuresCol="feature_vector",
@@ -88,6 +92,7 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
         maxDepth=settings.depth,
         maxBins=settings.bins,
         minInstancesPerNode=settings.min_leaf_rows or math.isqrt(split.train_rows),
+        minInfoGain=_ROUNDING_NOISE * max(low * low, high * high),
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
@@ -96,7 +101,6 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
     trees = regressor.fit(assembler.transform(laid_out))
 
     # A mean of equal prices can miss them by a last bit; this keeps predictions inside the prices seen.
-    low, high = split.train.agg(F.min(TARGET), F.max(TARGET)).first()
     bounded = f"SELECT *, least(greatest(tree_mean, {low!r}D), {high!r}D) AS predicted FROM __THIS__"
     return Forest(features, PipelineModel([assembler, trees, SQLTransformer(statement=bounded)]))
 

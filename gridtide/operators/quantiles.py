@@ -1,9 +1,9 @@
 """Exact quantiles and tail risk of groups of any size, and their cheaper estimates.
 
 An exact quantile needs a group's values in order, but only near the wanted rank. A group too
-large for one task is therefore *condensed*: its values are counted into bins, and each bin that
-holds no wanted rank becomes a single row that stands for all of its values. The step repeats with
-finer bins until the group is small. Ranks and sums up to the wanted values are unchanged by it.
+large for one task is therefore *condensed*: its values are counted into bins, and each run of bins
+that holds no wanted rank becomes a single row that stands for all of its values. The step repeats
+with finer bins until the group is small. Ranks and sums up to the wanted values are unchanged by it.
 """
 
 from collections.abc import Mapping
@@ -124,17 +124,16 @@ def _with_ranks(weighted: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 def _condense(weighted: DataFrame, keys: list[str], shares: list[float]) -> DataFrame:
     """Shrink groups until each fits a task, keeping the values next to the ranks ``share * n`` apart."""
+    places = F.transform(F.lit(shares), lambda share: share * F.col("n"))
     # Every rank rule in use reads zero-based places within two of share * n.
-    holds_rank = F.exists(
-        F.lit(shares), lambda share: (share * F.col("n")).between(F.col("before") - 2, F.col("through") + 2)
-    )
+    kept = F.exists(places, lambda place: place.between(F.col("before") - 2, F.col("through") + 2))
+    run = F.size(F.filter(places, lambda place: place < F.col("before")))
     for resolution in _BIN_RESOLUTIONS:
         binned = weighted.withColumn("bin", _log_bin(F.col("value"), resolution))
-        bins = binned.groupBy(*keys, "bin").agg(F.sum("weight").alias("weight"))
-        kept = _with_ranks(bins, keys, "bin").where(holds_rank).select(*keys, "bin", F.lit(True).alias("kept"))
+        bins = _with_ranks(binned.groupBy(*keys, "bin").agg(F.sum("weight").alias("weight")), keys, "bin")
         weighted = checkpoint(
-            binned.join(kept, [*keys, "bin"], "left")
-            .groupBy(*keys, "bin", F.when(F.col("kept"), F.col("value")).alias("own_value"))
+            binned.join(bins.select(*keys, "bin", kept.alias("kept"), run.alias("run")), [*keys, "bin"])
+            .groupBy(*keys, "run", F.when(F.col("kept"), F.col("value")).alias("own_value"))
             .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"), F.sum("total").alias("total"))
             .select(*keys, "value", "weight", "total")
         )

@@ -48,10 +48,6 @@ class Table:
         self.path = str(path)
         self.schema = schema
 
-    def exists(self) -> bool:
-        """Whether a write has ever completed."""
-        return self._current().number > 0
-
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema is empty until it is first written."""
         current = self._current()
@@ -74,8 +70,12 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or stopped writes. They may be removed while no job uses the table."""
-        in_use = {folder.split("/")[0] for folder in self._current().folders.values()}
-        return [self._locate(name) for name in files.list_names(self.spark, self._locate()) if name not in in_use]
+        in_use = set(self._current().folders.values())
+        partly_in_use = {folder.partition("/")[0] for folder in in_use} - in_use
+        written = set(files.list_names(self.spark, self._locate())) - partly_in_use
+        for folder in partly_in_use:
+            written.update(f"{folder}/{part}" for part in files.list_names(self.spark, self._locate(folder)))
+        return [self._locate(folder) for folder in sorted(written - in_use)]
 
     def _locate(self, *folder: str) -> str:
         return files.join(self.path, "data", *folder)

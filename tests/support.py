@@ -5,8 +5,10 @@ import math
 import uuid
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +78,28 @@ def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_estimates(values, share: float, quantile: float, tail_mean: float | None = None) -> None:
+    """Assert that a quantile, and the mean of the values up to it, are within 0.1% of the true rank."""
+    ordered, size = sorted(values), len(values)
+    low, high = max(math.floor((share - 0.001) * size), 1), min(math.ceil((share + 0.001) * size) + 1, size)
+    assert ordered[low - 1] <= quantile <= ordered[high - 1], f"{quantile} is not near the share {share}"
+    if tail_mean is not None:
+        assert fmean(ordered[:low]) - 1e-9 <= tail_mean <= fmean(ordered[:high]) + 1e-9, f"{tail_mean} is no tail mean"
+
+
+def earlier_and_later(rows: pd.DataFrame, key: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The training rows and, as the last fifth rounded up, the test rows."""
+    ordered, cut = rows.sort_values(["ts", key]), len(rows) - math.ceil(len(rows) / 5)
+    return ordered[:cut], ordered[cut:]
+
+
+def error_measures(train: pd.DataFrame, test: pd.DataFrame, predicted) -> tuple[float, float, float | None]:
+    """The mean absolute error of the training mean and of the predictions, and their R squared."""
+    errors = test.price - list(predicted)
+    r2 = 1 - (errors**2).mean() / test.price.var(ddof=0) if test.price.nunique() > 1 else None
+    return (test.price - train.price.mean()).abs().mean(), errors.abs().mean(), r2
+
+
 def chunk_json(start: datetime, values) -> str:
     """A series chunk with one value per hour."""
     return json.dumps({"series": [[int((start + n * HOUR).timestamp() * 1000), value] for n, value in enumerate(values)]})
@@ -115,7 +139,8 @@ def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(name, str(_in_utc(table[name]).type)) for name in table.column_names]
+    """Names and types, without the nullability that Parquet does not keep."""
+    return [(name, str(_in_utc(table[name]).type).replace(" not null", "")) for name in table.column_names]
 
 
 def _order(row: tuple) -> tuple:
