@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(costly: Column) -> Column:
+    """A column that is computed once, for ``withColumn``.
+
+    Spark pushes a filter below the projection that it reads, and so would run a parser again for
+    every use in the filter. It cannot push one below a generator.
+    """
+    return F.explode_outer(F.array(costly))

@@ -1,6 +1,6 @@
 """Ordinary least squares with an intercept, for one model or for any number of them at once.
 
-One aggregation reduces each group to its covariance matrix, and a column expression solves the
+One pass reduces each group to its covariance matrix, and a column expression solves the
 normal equations on that single row. No group's rows ever meet in one task.
 """
 
@@ -34,7 +34,7 @@ class LinearModel:
 def fit_linear(train: DataFrame, features: list[str]) -> LinearModel:
     """Fit one model to all rows."""
     fit = fit_per_group(train, [], features).first()
-    return LinearModel(fit["intercept"], dict(zip(features, fit["weights"])))
+    return LinearModel(fit["intercept"], dict(zip(features, fit["weights"]))) if fit else LinearModel(None, {})
 
 
 def fit_per_group(train: DataFrame, keys: list[str], features: list[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def fit_per_group(train: DataFrame, keys: list[str], features: list[str]) -> Dat
     size = len(features)
     matrix, means = F.col("covariance"), F.col("means")
     solved = F.aggregate(F.sequence(F.lit(0), F.lit(size - 1)), matrix, lambda rows, at: _eliminate(rows, at, matrix))
-    explained_mean = sum(F.col("weights")[index] * means[index] for index in range(size))
+    explained_mean = F.expr(" + ".join(f"weights[{index}] * means[{index}]" for index in range(size)))
     return (
         covariances(train, keys, [*features, TARGET])
         .withColumn("weights", F.transform(F.slice(solved, 1, size), lambda row: row[size]))
@@ -55,8 +55,7 @@ def fit_per_group(train: DataFrame, keys: list[str], features: list[str]) -> Dat
 
 def group_prediction(features: list[str]) -> Column:
     """The prediction for a row that has been joined to its group's fit."""
-    terms = (F.col(feature) * F.col("weights")[index] for index, feature in enumerate(features))
-    return sum(terms, F.col("intercept"))
+    return F.expr(" + ".join(["intercept", *(f"weights[{index}] * `{name}`" for index, name in enumerate(features))]))
 
 
 def _eliminate(rows: Column, at: Column, original: Column) -> Column:

@@ -1,6 +1,6 @@
-"""Covariances and Pearson correlations per group, each from a single aggregation."""
+"""Covariances and Pearson correlations per group, each from a single pass over the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.functions.aggregates import correlation, pearson, variance
@@ -11,21 +11,26 @@ def covariances(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFra
 
     Within a group a column must be either complete or null throughout.
     """
-    cells = {
-        f"cell_{row}_{column}": variance(a) if a == b else F.covar_pop(a, b)
-        for row, a in enumerate(columns)
-        for column, b in enumerate(columns[: row + 1])
-    }
-    places = range(len(columns))
-    mirrored = (", ".join(f"cell_{max(row, column)}_{min(row, column)}" for column in places) for row in places)
+    # A matrix row at a time keeps the aggregate narrow enough for generated code.
+    matrix_row = F.struct(
+        "index",
+        F.avg("value").alias("mean"),
+        variance("value").alias("variance"),
+        F.array(*(F.covar_pop("value", column) for column in columns)).alias("cells"),
+    )
+    moments = F.col("moments")
+
+    def cell(a: Column, b: Column) -> Column:
+        return F.when(a == b, moments[a]["variance"]).otherwise(moments[F.greatest(a, b)]["cells"][F.least(a, b)])
+
+    matrix = F.transform(moments["index"], lambda a: F.transform(moments["index"], lambda b: cell(a, b)))
     return (
-        rows.groupBy(*keys)
-        .agg(
-            F.count("*").alias("count"),
-            F.array(*map(F.avg, columns)).alias("means"),
-            *(cell.alias(name) for name, cell in cells.items()),
-        )
-        .select(*keys, "count", "means", F.array(*(F.expr(f"array({row})") for row in mirrored)).alias("covariance"))
+        rows.select(*keys, *columns, F.posexplode(F.array(*columns)).alias("index", "value"))
+        .groupBy(*keys, "index")
+        .agg(F.count("*").alias("count"), matrix_row.alias("matrix_row"))
+        .groupBy(*keys, "count")
+        .agg(F.sort_array(F.collect_list("matrix_row")).alias("moments"))
+        .select(*keys, "count", moments["mean"].alias("means"), matrix.alias("covariance"))
     )
 
 

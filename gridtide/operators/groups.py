@@ -1,5 +1,7 @@
 """The size check that decides whether a group may be sorted by a single task."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,19 @@ MAX_GROUP_ROWS_SETTING = "spark.gridtide.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
 
+class GroupSizes(NamedTuple):
+    """The number of rows in all groups, and whether every group is within the limit."""
+
+    total_rows: int
+    fit_a_task: bool
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one group a task may sort. Larger groups are split; results do not change."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def groups_fit_a_task(rows: DataFrame, keys: list[str]) -> bool:
-    """Count the groups and tell whether all are within the limit. Checkpoint ``rows`` first."""
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) <= max_group_rows(rows.sparkSession)
+def measure_groups(rows: DataFrame, keys: list[str]) -> GroupSizes:
+    """Count the rows of every group. This runs ``rows``, so checkpoint them first."""
+    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return GroupSizes(total or 0, (largest or 0) <= max_group_rows(rows.sparkSession))

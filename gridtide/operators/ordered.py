@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridtide.cluster import checkpoint
 from gridtide.functions import ColumnOrName
 from gridtide.functions.clock import DAY_SECONDS, HOUR_SECONDS
-from gridtide.operators.groups import groups_fit_a_task, max_group_rows
+from gridtide.operators.groups import max_group_rows, measure_groups
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -26,6 +26,9 @@ _WEEK_SECONDS = 7 * DAY_SECONDS
 # A block of time is this many times as long as the span looked back on, which keeps copies near 3%.
 _SPANS_PER_BLOCK = 32
 
+# Going by bytes, Spark would give this many rows to one or two tasks, though windows keep many busy.
+_NARROW_SHUFFLE_ROWS = range(20_000, 1_000_000)
+
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
 
@@ -36,7 +39,10 @@ def look_back_rows(rows: DataFrame, keys: list[str], reach: int, columns: Window
     ``columns`` receives the series ordered by time, as in ``lambda w: {"lag": F.lag("x").over(w)}``.
     """
     rows = checkpoint(rows)
-    if groups_fit_a_task(rows, keys):
+    sizes = measure_groups(rows, keys)
+    if sizes.fit_a_task:
+        if sizes.total_rows in _NARROW_SHUFFLE_ROWS:
+            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(ts)))
 
     # A week belongs to the block of its first row and is lent to each later block within reach.
@@ -54,8 +60,9 @@ def look_back_rows(rows: DataFrame, keys: list[str], reach: int, columns: Window
 
 
 def look_back_hours(rows: DataFrame, keys: list[str], hours: int, columns: WindowColumns, ts: str = "ts") -> DataFrame:
-    """Add window columns that look at most ``hours`` of elapsed time back; see ``hours_back``.
+    """Add window columns that look at most ``hours`` of elapsed time back.
 
+    ``columns`` receives the series ordered by epoch seconds, for range frames such as ``last_hours``.
     The blocks follow from the clock alone, so this takes one shuffle and no size check.
     """
     seconds, span = F.unix_seconds(ts), hours * HOUR_SECONDS
@@ -66,15 +73,10 @@ def look_back_hours(rows: DataFrame, keys: list[str], hours: int, columns: Windo
     return _in_blocks(routed.withColumn("_seconds", seconds), keys, F.col("_seconds"), columns).drop("_seconds")
 
 
-def hours_back(series: WindowSpec, earliest: int, latest: int = 0) -> WindowSpec:
-    """The frame from ``earliest`` to ``latest`` hours before a row, for ``look_back_hours``."""
-    return series.rangeBetween(-earliest * HOUR_SECONDS, -latest * HOUR_SECONDS)
-
-
 def running_totals(rows: DataFrame, keys: list[str], totals: Mapping[str, ColumnOrName], ts: str = "ts") -> DataFrame:
     """Add, under each name in ``totals``, the sum of a non-null value over the series up to each row."""
     rows = checkpoint(rows)
-    if groups_fit_a_task(rows, keys):
+    if measure_groups(rows, keys).fit_a_task:
         return rows.withColumns(_sums(totals, Window.partitionBy(*keys).orderBy(ts)))
 
     in_week = rows.withColumn("_week", _week(ts))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.numbers import percent_change
+from gridtide.operators.frames import last_rows
 
 DAY = 24
 WEEK = 168
@@ -14,12 +15,8 @@ LAGS = (24, 48, 168)
 
 def rolling_columns(price: str, series: WindowSpec) -> dict[str, Column]:
     """Means of the last 24 and 168 rows, and the sample standard deviation of the last 24."""
-    day, week = series.rowsBetween(1 - DAY, 0), series.rowsBetween(1 - WEEK, 0)
-    return {
-        "price_ma24h": F.avg(price).over(day),
-        "price_ma7d": F.avg(price).over(week),
-        "price_std24h": F.stddev_samp(price).over(day),
-    }
+    day, week = last_rows(series, DAY), last_rows(series, WEEK)
+    return {"price_ma24h": day.mean(price), "price_ma7d": week.mean(price), "price_std24h": day.deviation(price)}
 
 
 def lag_columns(price: str, series: WindowSpec, lags: Iterable[int] = LAGS) -> dict[str, Column]:

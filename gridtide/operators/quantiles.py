@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridtide.cluster import checkpoint
 from gridtide.functions import ColumnOrName
 from gridtide.functions.aggregates import sum_where
-from gridtide.operators.groups import groups_fit_a_task
+from gridtide.operators.groups import measure_groups
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -32,7 +32,7 @@ def describe(
     """Per group, the ``statistics`` and the exact, linearly interpolated quantiles named in ``shares``."""
     rows = checkpoint(rows.select(*keys, value))
     wanted = list(shares.values())
-    if groups_fit_a_task(rows, keys):
+    if measure_groups(rows, keys).fit_a_task:
         described = rows.groupBy(*keys).agg(*statistics, F.percentile(value, wanted).alias("_quantiles"))
     else:
         condensed = _condense(_weighted(rows, keys, value), keys, wanted)
@@ -66,7 +66,7 @@ def value_at_risk(rows: DataFrame, keys: list[str], value: str, confidence: floa
     tail = _tail_share(confidence)
     rows = checkpoint(rows.select(*keys, value))
     weighted = _weighted(rows, keys, value)
-    if not groups_fit_a_task(rows, keys):
+    if not measure_groups(rows, keys).fit_a_task:
         weighted = _condense(weighted, keys, [float(tail)])
 
     ranked = _with_ranks(weighted, keys, "value")
@@ -111,7 +111,8 @@ def _tail_share(confidence: float) -> Fraction:
 def _weighted(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Rows that each stand for ``weight`` values adding up to ``total``. A null weighs nothing."""
     value = F.col(value)
-    return rows.select(*keys, value.alias("value"), value.isNotNull().cast("long").alias("weight"), value.alias("total"))
+    weight = value.isNotNull().cast("long")
+    return rows.select(*keys, value.alias("value"), weight.alias("weight"), value.alias("total"))
 
 
 def _with_ranks(weighted: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -137,7 +138,7 @@ def _condense(weighted: DataFrame, keys: list[str], shares: list[float]) -> Data
             .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"), F.sum("total").alias("total"))
             .select(*keys, "value", "weight", "total")
         )
-        if groups_fit_a_task(weighted, keys):
+        if measure_groups(weighted, keys).fit_a_task:
             break
     return weighted
 

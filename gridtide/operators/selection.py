@@ -19,8 +19,8 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """One row per key with the ``values`` of its first row in ``order``, nulls included."""
-    first = F.min_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
+    first = F.min(F.struct(*dict.fromkeys([*order, *values])))
+    return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, *(f"first.{value}" for value in values))
 
 
 def from_latest_document(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -29,7 +29,9 @@ def from_latest_document(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.withColumn("age", F.rank().over(by_arrival)).where("age = 1").drop("age", "fetched_at", "fetch_id")
 
 
-def top_rows(rows: DataFrame, keys: list[str], order: list[ColumnOrName], count: int, place: str = "place") -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: list[str], order: list[ColumnOrName], count: int, place: str = "place"
+) -> DataFrame:
     """The first ``count`` rows of each group in ``order``, numbered from 1 in the column ``place``."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= count)

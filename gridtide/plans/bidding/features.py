@@ -49,7 +49,8 @@ class BalanceRules:
         """The balance features of a forecast hour. A null reading makes what depends on it null."""
         sun = self.sun_per_radiation * F.col("shortwave_radiation")
         renewable = self.base_renewable + self.renewable_per_sun * sun
-        demand = at_least(self.demand_at_freezing - self.demand_drop_per_degree * F.col("temperature_2m"), self.min_demand)
+        demand_drop = self.demand_drop_per_degree * F.col("temperature_2m")
+        demand = at_least(self.demand_at_freezing - demand_drop, self.min_demand)
         return {
             "renewable": renewable,
             "wind": F.lit(float(self.wind)),

@@ -37,16 +37,20 @@ def recommend_bids(forecasts: DataFrame, history: DataFrame, policy: BidPolicy =
     """
     spreads = describe(history, _SAME_HOUR, "price", {"hist_q25": 0.25}, [F.stddev_samp("price").alias("hist_std")])
     forecast, bid, acceptance = F.col("raw_forecast"), F.col("bid"), F.col("acceptance_pct")
-    facts = ["market_code", "ts", "hour", "raw_forecast", "hist_std", "hist_q25"]
+    hour, facts = ["market_code", "ts", "hour"], ["raw_forecast", "hist_std", "hist_q25"]
     half_band = policy.band_deviations * F.col("hist_std")
     risk = F.when(acceptance >= policy.low_risk_pct, "LOW").when(acceptance >= policy.medium_risk_pct, "MED")
     return (
         forecasts.join(spreads, _SAME_HOUR, "left")
         .withColumn("bid", F.least(policy.forecast_share * forecast, "hist_q25"))
         .join(history.select(*_SAME_HOUR, "price"), _SAME_HOUR, "left")
-        .groupBy(*facts, "bid")
-        .agg(percent(F.count_if(F.col("price") >= bid), F.count("price")).alias("acceptance_pct"))
+        .groupBy(*hour)
+        .agg(
+            percent(F.count_if(F.col("price") >= bid), F.count("price")).alias("acceptance_pct"),
+            *(F.max(name).alias(name) for name in [*facts, "bid"]),
+        )
         .select(
+            *hour,
             *facts,
             to_whole(forecast).alias("price_forecast"),
             to_whole(at_least(forecast - half_band, 0)).alias("lower_bound"),
@@ -110,9 +114,10 @@ def daily_bid_report(
         lambda: fit_forest(split, FEATURES, forest) if retrain else Forest.load(workspace.table(MODEL_TABLE)),
         lambda: checkpoint(tomorrow_features(weather_next_day(spark, input_dir), split.rows)),
     )
+    forecasts = model_forecasts(fitted, tomorrow)
     bids, _ = side_by_side(
         spark,
-        lambda: workspace.table("bid_report").replace(recommend_bids(model_forecasts(fitted, tomorrow), split.rows, policy)),
+        lambda: workspace.table("bid_report").replace(recommend_bids(forecasts, split.rows, policy)),
         lambda: report_test_error(workspace, fitted, split),
     )
     side_by_side(

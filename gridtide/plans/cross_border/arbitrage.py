@@ -65,7 +65,8 @@ def hub_spreads(aligned: DataFrame) -> DataFrame:
 def with_state(spreads: DataFrame, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Add ``state``: the direction in which the spread more than covers transmission, if any."""
     spread, cost = F.col("spread"), terms.transmission_cost
-    return spreads.withColumn("state", F.when(spread > cost, "from_hub").when(spread < -cost, "to_hub").otherwise("none"))
+    state = F.when(spread > cost, "from_hub").when(spread < -cost, "to_hub").otherwise("none")
+    return spreads.withColumn("state", state)
 
 
 def window_statistics(spreads: DataFrame, terms: TradingTerms = TradingTerms()) -> DataFrame:

@@ -47,4 +47,5 @@ def read_forecast_split(spark: SparkSession, input_dir: str) -> Split:
 
 def chronological_split(spark: SparkSession, input_dir: str, test_percent: int = TEST_PERCENT) -> DataFrame:
     """Number the forecast's rows by time and mark the last fifth as test rows."""
-    return split_by_time(price_forecast_features(spark, input_dir).select("zone_code", "ts"), "zone_code", test_percent).rows
+    hours = price_forecast_features(spark, input_dir).select("zone_code", "ts")
+    return split_by_time(hours, "zone_code", test_percent).rows

@@ -62,7 +62,9 @@ def score_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def solar_valley_backtest(spark: SparkSession, input_dir: str, strategy: ValleyStrategy = ValleyStrategy()) -> DataFrame:
+def solar_valley_backtest(
+    spark: SparkSession, input_dir: str, strategy: ValleyStrategy = ValleyStrategy()
+) -> DataFrame:
     """Backtest buying at 11:00 and selling at 17:00 UTC, day by day, with costs and running profit."""
     return with_running_profit(valley_trades(fundamentals_hourly(spark, input_dir), strategy))
 

@@ -18,13 +18,13 @@ def join_fundamentals(chunks: DataFrame, weeks: int = STUDY_WEEKS) -> DataFrame:
     One aggregation drops the repeats and lines the series up, where joins would shuffle each apart.
     """
     readings = series_readings(parse_chunks(newest_chunks(chunks, list(FILTER_CODES), weeks)))
+    arrival = F.struct(*ENTRY_ARRIVAL, "reading")
     first_values = [
-        F.min_by("reading", F.when(F.col("filter_code") == code, F.col("arrival"))).alias(series)
+        F.min(F.when(F.col("filter_code") == code, arrival))["reading"].alias(series)
         for series, code in FILTER_CODES.items()
     ]
     return (
-        readings.withColumn("arrival", F.struct(*ENTRY_ARRIVAL))
-        .groupBy("zone_code", "ts")
+        readings.groupBy("zone_code", "ts")
         .agg(*first_values)
         .dropna(subset=list(FILTER_CODES))
         .select(

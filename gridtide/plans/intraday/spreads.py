@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.functions import once
 from gridtide.functions.aggregates import percent_where
 from gridtide.functions.market import sign_label
 from gridtide.functions.numbers import is_finite
@@ -16,7 +17,7 @@ from gridtide.sources.landed import read_landed
 def intraday_quotes(contracts: DataFrame) -> DataFrame:
     """The contract rows that have a finite ``price`` and a name that spells a delivery hour ``ts``."""
     price = F.col("weighted_avg_price")
-    ts = delivery_start("contract_name").alias("ts")
+    ts = once(delivery_start("contract_name")).alias("ts")
     quotes = contracts.where(is_finite(price)).select("market_code", ts, price.alias("price"), *ROW_ARRIVAL)
     return quotes.where(F.col("ts").isNotNull())
 

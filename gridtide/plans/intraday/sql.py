@@ -4,7 +4,8 @@ from gridtide.functions.sql import count_where, market_time, percent_where, utc
 from gridtide.sources.sql import DECODED_CONTRACTS
 
 AUCTION_PRICES = f"""auction_prices AS (
-    SELECT market_code, ts, hour({market_time("ts")})::INTEGER AS hour, month({market_time("ts")})::INTEGER AS month, price
+    SELECT market_code, ts, hour({market_time("ts")})::INTEGER AS hour,
+           month({market_time("ts")})::INTEGER AS month, price
     FROM (
         SELECT market_code, {utc("ts")} AS ts, first(price ORDER BY fetched_at, row_id) AS price
         FROM day_ahead_prices WHERE isfinite(price) GROUP BY ALL)

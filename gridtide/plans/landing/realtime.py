@@ -100,7 +100,8 @@ def realtime_consumption_load(
 ) -> DataFrame:
     """Load hourly demand by quarter and tell how complete each quarter is."""
     workspace = Workspace(spark, input_dir, output_dir)
-    return quarter_completeness(_load(workspace, "realtime_consumption", CONSUMPTION_SCHEMA, clean_consumption, quarter))
+    loaded = _load(workspace, "realtime_consumption", CONSUMPTION_SCHEMA, clean_consumption, quarter)
+    return quarter_completeness(loaded)
 
 
 def _load(

@@ -26,7 +26,8 @@ def next_day_hours(documents: DataFrame) -> DataFrame:
     """The hours of each market's latest readable forecast that fall on the local day after its fetch."""
     forecasts = parse_weather_documents(documents.where(F.col("request_kind") == "forecast"))
     entries = weather_entries(latest_readable(forecasts, ["market_code"]))
-    return _first_per_hour(entries.where(date_of("ts", MARKET_TIME) == F.date_add(date_of("fetched_at", MARKET_TIME), 1)))
+    tomorrow = F.date_add(date_of("fetched_at", MARKET_TIME), 1)
+    return _first_per_hour(entries.where(date_of("ts", MARKET_TIME) == tomorrow))
 
 
 def weather_archive_hours(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import hour_start
 from gridtide.functions.numbers import denoise, is_finite, percent_change
+from gridtide.operators.frames import hours_earlier, last_hours
 from gridtide.operators.grids import every_hour
-from gridtide.operators.ordered import hours_back, look_back_hours
+from gridtide.operators.ordered import look_back_hours
 from gridtide.operators.price_features import DAY, LAGS, WEEK
 from gridtide.sources.landed import read_landed
 
@@ -42,13 +43,13 @@ def with_rolling_by_time(hourly: DataFrame) -> DataFrame:
     """Add counts and means over the last 24 and 168 elapsed hours, and the deviation over the last 24."""
 
     def rolling(series: WindowSpec) -> dict[str, Column]:
-        day, week = hours_back(series, DAY - 1), hours_back(series, WEEK - 1)
+        day, week = last_hours(series, DAY), last_hours(series, WEEK)
         return {
-            "hours_24h": F.count("price").over(day),
-            "hours_7d": F.count("price").over(week),
-            "price_ma24h": F.avg("price").over(day),
-            "price_ma7d": F.avg("price").over(week),
-            "price_std24h": F.stddev_samp("price").over(day),
+            "hours_24h": day.count("price"),
+            "hours_7d": week.count("price"),
+            "price_ma24h": day.mean("price"),
+            "price_ma7d": week.mean("price"),
+            "price_std24h": day.deviation("price"),
         }
 
     return look_back_hours(hourly, ["zone_code"], WEEK, rolling)
@@ -58,9 +59,8 @@ def with_lags_by_time(hourly: DataFrame) -> DataFrame:
     """Add the prices exactly 24, 48 and 168 hours earlier and the return on the hour before, or nulls."""
 
     def lags(series: WindowSpec) -> dict[str, Column]:
-        earlier = {hours: F.first("price").over(hours_back(series, hours, hours)) for hours in (1, *LAGS)}
-        named = {f"price_lag{hours}": earlier[hours] for hours in LAGS}
-        return {**named, "price_return_pct": percent_change("price", earlier[1])}
+        earlier = {f"price_lag{hours}": hours_earlier("price", series, hours) for hours in LAGS}
+        return {**earlier, "price_return_pct": percent_change("price", hours_earlier("price", series, 1))}
 
     return look_back_hours(hourly, ["zone_code"], max(LAGS), lags)
 

@@ -57,7 +57,8 @@ def zone_last_24_hours(spark: SparkSession, input_dir: str, now: datetime | None
     """Summarize each zone's readings from 24 hours ago onwards, prices for coming hours included."""
     readings = read_landed(spark, input_dir, "zone_prices")
     recent = between(readings, (now or arrival_span(readings)[1]) - timedelta(hours=24)).where(is_finite(READING))
-    return recent.groupBy("zone_code").agg(*price_statistics(READING, "readings", "avg_price", "min_price", "max_price"))
+    statistics = price_statistics(READING, "readings", "avg_price", "min_price", "max_price")
+    return recent.groupBy("zone_code").agg(*statistics)
 
 
 def zone_price_quartiles_approx(spark: SparkSession, input_dir: str, rank_error: float = RANK_ERROR) -> DataFrame:
@@ -77,7 +78,8 @@ def trailing_90_day_export(
     workspace = Workspace(spark, input_dir, output_dir)
     readings = workspace.read("zone_prices")
     end = (now or arrival_span(readings)[1]).replace(minute=0, second=0, microsecond=0)
-    named = between(readings, end - timedelta(days=days), end).join(workspace.read("bidding_zones"), "zone_code", "left")
+    recent = between(readings, end - timedelta(days=days), end)
+    named = recent.join(workspace.read("bidding_zones"), "zone_code", "left")
     # With the id in the order, an instant that was fetched very often is spread over several tasks.
     rows = named.select("row_id", "zone_code", "zone_name", "ts", READING).orderBy("ts", "zone_code", "row_id")
     return workspace.export("trailing_prices", EXPORT_SCHEMA).replace(rows)

@@ -74,4 +74,6 @@ FROM hourly_prices QUALIFY price_return_pct IS NOT NULL"""
 
 POOLED_RETURN_VAR = f"""
 SELECT n_returns, sorted[n_returns // 20 + 1] AS var_95, list_avg(sorted[:n_returns // 20]) AS cvar_95
-FROM (SELECT count(*) AS n_returns, list(price_return_pct ORDER BY price_return_pct) AS sorted FROM ({POOLED_RETURNS}))"""
+FROM (
+    SELECT count(*) AS n_returns, list(price_return_pct ORDER BY price_return_pct) AS sorted
+    FROM ({POOLED_RETURNS}))"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtide import files
+from gridtide.sources import csv_dialect
 from gridtide.sources.landed import empty_frame
 
 PERIOD_SETTING = "spark.gridtide.tablePeriod"
@@ -118,19 +119,8 @@ class CsvTable(Table):
     """CSV files with headers that read back unchanged: instants, digits, nulls, quotes and line breaks."""
 
     file_format = "csv"
-    _dialect = {
-        "header": "true",
-        "escape": '"',
-        "lineSep": "\n",
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    # Files with quoted line breaks cannot be split when read, so they are kept small.
-    write_options = {**_dialect, "maxRecordsPerFile": "2000000"}
-    # With a null marker that no text has, an empty field is null and a quoted empty text stays a text.
-    read_options = {**_dialect, "multiLine": "true", "nullValue": "\uffff"}
+    write_options = csv_dialect.WRITE_OPTIONS
+    read_options = csv_dialect.READ_OPTIONS
 
 
 class DatedTable(Table):
@@ -145,11 +135,12 @@ class DatedTable(Table):
         self.period = self._current().period or period or spark.conf.get(PERIOD_SETTING, "month")
         if self.period not in PERIODS:
             raise ValueError(f"the period must be one of {', '.join(PERIODS)}, not {self.period}")
+        self.date = date
         self.period_start = date if self.period == "day" else F.trunc(date, self.period)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The first days of the periods that the rows fall in; the calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(self.period_start.cast("string")).distinct().collect())
+        return sorted(start.isoformat() for (start,) in rows.select(self.period_start).distinct().collect())
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """The current rows of some periods. No other folder is listed or opened."""
@@ -160,8 +151,11 @@ class DatedTable(Table):
         current = self._current()
         if self._includes(current, batch_id):
             return
-        # Rebalancing gathers a small period in one file and splits a large one over many tasks.
-        folder = self._write(rows.withColumn("period", self.period_start).hint("rebalance", "period"), "period")
+        # Even ranges of time put a small period in one file and spread a busy day over many tasks.
+        # Doubles stay out of it: a retried task may sum them in another order.
+        exact = [name for name, kind in rows.dtypes if "double" not in kind]
+        spread = rows.repartitionByRange(self.date, F.hash(*exact))
+        folder = self._write(spread.withColumn("period", self.period_start), "period")
         names = files.list_names(self.spark, self._locate(folder))
         written = {name.removeprefix("period="): f"{folder}/{name}" for name in names}
         self._commit(current, {**current.folders, **written}, rows, batch_id)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions import once
 from gridtide.functions.clock import MARKET_TIME, parse_wall_time
 from gridtide.functions.numbers import parse_number
 from gridtide.sources.documents import read_json, readable_entries, screen
@@ -23,14 +24,10 @@ def clearing_entries(parsed: DataFrame) -> DataFrame:
     date = F.try_variant_get("entry", "$.date", "string")
     # As JSON text a quoted price keeps its quotes, and so is told from a number.
     price = F.to_json(F.try_variant_get("entry", "$.ptf", "variant"))
+    ts = parse_wall_time(date, _DATE_SHAPE, "yyyy-MM-dd'T'HH:mm:ss'+03:00'", MARKET_TIME)
     return (
         readable_entries(parsed)
-        .select(
-            "fetch_id",
-            "fetched_at",
-            "market_code",
-            parse_wall_time(date, _DATE_SHAPE, "yyyy-MM-dd'T'HH:mm:ss'+03:00'", MARKET_TIME).alias("ts"),
-            parse_number(price).alias("price"),
-        )
+        .withColumn("fields", once(F.struct(ts.alias("ts"), parse_number(price).alias("price"))))
+        .select("fetch_id", "fetched_at", "market_code", "fields.*")
         .dropna(subset=["ts", "price"])
     )

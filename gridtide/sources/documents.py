@@ -12,12 +12,15 @@ A bad document therefore never fails a job, and the same pass yields both data a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.functions import once
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
 _PLAIN_XML = {"ignoreNamespace": "true", "excludeAttribute": "true", "columnNameOfCorruptRecord": "unfit"}
 
 # Spark's XML reader stops at the end of the root element; this makes sure nothing follows it.
 _XML_FILLER = r"(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_SINGLE_XML_ROOT = rf"(?s)\A\uFEFF?{_XML_FILLER}<([^\s/>]++)(?>[^>]*/>|.*?</\1\s*>){_XML_FILLER}\z"
+_XML_ROOT = r"<([^\s/>]++)(?>[^>]*/>|(?:[^<]*<(?!/\1\s*>))*+[^<]*</\1\s*>)"
+_SINGLE_XML_ROOT = rf"(?s)\A\x{{FEFF}}?{_XML_FILLER}{_XML_ROOT}{_XML_FILLER}\z"
 
 
 def read_json(documents: DataFrame, schema: str) -> DataFrame:
@@ -54,23 +57,19 @@ def screen(read: DataFrame, valid: Column) -> DataFrame:
         .when(~F.col("well_formed").eqNullSafe(True), "malformed")
         .when(~valid.eqNullSafe(True), "invalid")
     )
-    return read.withColumn("reason", reason).drop("envelope", "document", "fits", "well_formed")
+    return read.withColumn("reason", once(reason)).drop("envelope", "document", "fits", "well_formed")
 
 
 def readable_entries(parsed: DataFrame) -> DataFrame:
     """One row per ``entry`` of a readable document, with its ``entry_no`` and the request's columns."""
-    # A filter on the reason would be pushed below the parser and run it again.
-    entries = F.when(F.col("reason").isNull(), F.col("entries"))
-    return parsed.select("*", F.posexplode(entries).alias("entry_no", "entry")).drop(
-        "http_status", "payload", "reason", "entries"
-    )
+    # For a plain explode Spark would add a filter on the list's size, and parse again to apply it.
+    entries = parsed.where("reason IS NULL").select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
+    return entries.where("entry_no IS NOT NULL").drop("http_status", "payload", "reason", "entries")
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
     """The documents that jobs skip, with the ``reason``."""
-    # As above, exploding stands in for a filter.
-    reasons = F.when(F.col("reason").isNotNull(), F.array("reason"))
-    return parsed.withColumn("reason", F.explode(reasons)).drop("entries")
+    return parsed.where("reason IS NOT NULL").drop("entries")
 
 
 def latest_readable(parsed: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,13 +1,21 @@
 """The landed tables and their declared schemas.
 
-Each table is a Parquet file or folder named ``<table>.parquet`` in the input folder. ``fetched_at``
-is when a row landed; together with the table's id it gives the order of arrival.
+The input folder holds each table in one of three forms, looked for in this order:
+
+* ``<table>.parquet``: a Parquet file or folder, the form to use at scale and the one streams read;
+* ``<table>.csv``: a CSV file or folder with a header;
+* ``<table>/``: for document tables, one saved answer per file, in folders that name the request,
+  as in ``price_documents/zone_code=FR/2025-04-01.xml``.
+
+``fetched_at`` is when a row landed; together with the table's id it gives the order of arrival.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridtide import files
+from gridtide.sources import csv_dialect
 
 _ANSWER = "fetched_at timestamp, http_status int, payload string"
 
@@ -39,10 +47,16 @@ SCHEMAS = {
 
 def read_landed(spark: SparkSession, input_dir: str, table: str, missing_ok: bool = False) -> DataFrame:
     """Read a landed table. With ``missing_ok``, one that has not landed yet is empty."""
-    path = files.join(input_dir, f"{table}.parquet")
-    if missing_ok and not files.exists(spark, path):
-        return empty_frame(spark, SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    schema, path = SCHEMAS[table], files.join(input_dir, table)
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(schema).parquet(f"{path}.parquet")
+    if files.exists(spark, f"{path}.csv"):
+        return spark.read.schema(schema).options(**csv_dialect.READ_OPTIONS).csv(f"{path}.csv")
+    if schema.endswith(_ANSWER) and files.exists(spark, path):
+        return _read_answer_files(spark, path, StructType.fromDDL(schema))
+    if missing_ok:
+        return empty_frame(spark, schema)
+    raise FileNotFoundError(f"the table {table} has not landed in {input_dir}")
 
 
 def stream_landed(spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,3 +73,16 @@ def stream_landed(spark: SparkSession, input_dir: str, table: str, files_per_bat
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+
+
+def _read_answer_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Saved answers as a document table. A file counts as a successful fetch at the time it was written."""
+    from_file = {
+        "fetch_id": F.xxhash64("_metadata.file_path"),
+        "fetched_at": F.col("_metadata.file_modification_time"),
+        "http_status": F.lit(200),
+        "payload": F.col("value"),
+    }
+    request = StructType([field for field in schema if field.name not in from_file])
+    answers = spark.read.schema(request.add("value", "string")).text(folder, wholetext=True)
+    return answers.withColumns(from_file).select(*schema.names)

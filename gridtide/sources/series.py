@@ -34,7 +34,8 @@ def parse_chunks(chunks: DataFrame) -> DataFrame:
 
 def pair_columns(pair: str) -> list[Column]:
     """The ``ts`` and ``reading`` of a pair from a readable chunk."""
-    return [F.timestamp_millis(F.get(pair, 0).cast("long")).alias("ts"), finite_or_null(F.get(pair, 1)).alias("reading")]
+    ts = F.timestamp_millis(F.get(pair, 0).cast("long"))
+    return [ts.alias("ts"), finite_or_null(F.get(pair, 1)).alias("reading")]
 
 
 def series_readings(parsed: DataFrame) -> DataFrame:

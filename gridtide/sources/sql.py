@@ -36,7 +36,8 @@ def _elements(xml: str, tag: str) -> str:
 
 
 def _xml_documents(table: str, amount_tag: str, default_minutes: int, labels: str) -> str:
-    well_formed = r"""len(regexp_extract_all(payload, '<\w([^>]*[^/>])?>')) = len(regexp_extract_all(payload, '</[^>]+>'))
+    well_formed = r"""len(regexp_extract_all(payload, '<\w([^>]*[^/>])?>'))
+        = len(regexp_extract_all(payload, '</[^>]+>'))
         AND regexp_extract(payload, '<(\w+)', 1) = nullif(regexp_extract(payload, '</(\w+)>\s*$', 1), '')"""
     start = exact_time("start_text", "%Y-%m-%dT%H:%MZ")
     valid = rf"""fetch_id NOT IN (

@@ -13,7 +13,6 @@ from gridtide.functions.clock import date_of
 from gridtide.functions.numbers import denoise
 from gridtide.operators.ordered import look_back_rows
 from gridtide.operators.price_features import WEEK, lag_columns, return_column, rolling_columns
-from gridtide.plans.zones.hourly import priced_readings
 from gridtide.sinks.tables import DatedTable
 from gridtide.streaming.runner import Pace, read_stream, run_stream
 from gridtide.streaming.zone_summaries import HOURLY_SCHEMA, add_to_hourly_means
@@ -52,7 +51,7 @@ def apply_readings(workspace: Workspace, readings: DataFrame, batch_id: int) ->
     if not touched_periods:
         return
 
-    coverage = _update_coverage(workspace, prices, touched_periods, priced_readings(readings))
+    coverage = _update_coverage(workspace, prices, touched_periods, batch_id)
     needed = coverage.where("needed")
     is_stale = dict(needed.groupBy(F.col("period_start").cast("string")).agg(F.max("stale")).collect())
 
@@ -73,19 +72,13 @@ def stream_feature_refresh(
     return workspace.table("zone_features", FEATURES_SCHEMA).read()
 
 
-def _update_coverage(workspace: Workspace, prices: DatedTable, periods: list[str], changes: DataFrame) -> DataFrame:
-    """Count the hours of the touched periods again. Hours are never removed, so the higher count is the newer."""
+def _update_coverage(workspace: Workspace, prices: DatedTable, periods: list[str], batch_id: int) -> DataFrame:
+    """Count the hours of these periods again, and mark what the batch affects."""
     table = workspace.table("zone_feature_coverage", COVERAGE_SCHEMA)
-    counted = _dated(prices, periods).groupBy(*_ZONE_PERIOD).agg(F.count("*").alias("hours"))
-    touched = changes.select("zone_code", prices.period_start.alias("period_start"), F.lit(True).alias("touched"))
-    coverage = (
-        table.read()
-        .unionByName(counted, allowMissingColumns=True)
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy(*_ZONE_PERIOD)
-        .agg(F.max("hours").alias("hours"), F.max("touched").alias("touched"))
-    )
-    return table.replace(mark_affected(coverage))
+    touched = F.max("last_batch") == batch_id
+    counted = _dated(prices, periods).groupBy(*_ZONE_PERIOD).agg(F.count("*").alias("hours"), touched.alias("touched"))
+    others = table.read().where(~F.col("period_start").cast("string").isin(periods))
+    return table.replace(mark_affected(counted.unionByName(others, allowMissingColumns=True)))
 
 
 def _dated(table: DatedTable, periods: list[str]) -> DataFrame:

@@ -46,8 +46,9 @@ def stream_intraday_spread(
 ) -> DataFrame:
     """Match day-ahead and intraday prices as both feeds arrive and keep the spread table current."""
     workspace = Workspace(spark, input_dir, output_dir)
-    quotes = both_sides(read_stream(workspace, "day_ahead_prices", pace), read_stream(workspace, "intraday_contracts", pace))
-    run_stream(workspace, "intraday_spreads", quotes, apply_quotes, pace)
+    day_ahead = read_stream(workspace, "day_ahead_prices", pace)
+    contracts = read_stream(workspace, "intraday_contracts", pace)
+    run_stream(workspace, "intraday_spreads", both_sides(day_ahead, contracts), apply_quotes, pace)
     return workspace.table("intraday_spreads", SPREADS_SCHEMA).read()
 
 

@@ -16,7 +16,7 @@ from gridtide.workspace import Workspace
 # A reading that lands more than this long after its delivery time is late.
 LATE_AFTER_HOURS = 48
 
-HOURLY_SCHEMA = "zone_code string, ts timestamp, readings bigint, price_sum double, avg_price double"
+HOURLY_SCHEMA = "zone_code string, ts timestamp, readings bigint, avg_price double, price_sum double, last_batch bigint"
 DAILY_SCHEMA = (
     "zone_code string, date date, readings bigint, negative_readings bigint, late_rows bigint, avg_price double, "
     "min_price double, max_price double, price_sum double"
@@ -28,9 +28,11 @@ def add_to_hourly_means(table: DatedTable, readings: DataFrame, batch_id: int) -
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         hours = stored.unionByName(new, allowMissingColumns=True).groupBy("zone_code", "ts")
-        return _with_mean(hours.agg(F.sum("readings").alias("readings"), F.sum("price_sum").alias("price_sum")))
+        sums = [F.sum(name).alias(name) for name in ("readings", "price_sum")]
+        return _with_mean(hours.agg(*sums, F.max("last_batch").alias("last_batch")))
 
-    changes = priced_readings(readings).withColumnRenamed(READING, "price_sum").withColumn("readings", F.lit(1))
+    changes = priced_readings(readings).withColumnRenamed(READING, "price_sum")
+    changes = changes.withColumns({"readings": F.lit(1), "last_batch": F.lit(batch_id)})
     return table.upsert(changes, add_up, batch_id)
 
 
@@ -67,7 +69,7 @@ def stream_hourly_zone_mean(
     """Keep each zone's hourly mean price current while readings arrive, however late."""
     workspace = Workspace(spark, input_dir, output_dir)
     run_stream(workspace, "hourly_zone_means", read_stream(workspace, "zone_prices", pace), apply_hourly, pace)
-    return _hourly_table(workspace).read().drop("price_sum")
+    return _hourly_table(workspace).read().drop("price_sum", "last_batch")
 
 
 def stream_daily_zone_summary(

@@ -121,7 +121,8 @@ def _series_chunks(rng):
             for code in (4169, 4067, 4068, 410, 1):
                 for _ in range(12 if (zone, week) == ("HOT", 1) else 1):
                     fetched_at = start + rng.randrange(3) * DAY
-                    yield zone, code, int(start.timestamp() * 1000), fetched_at, 200, chunk_json(start, values(zone, code))
+                    payload = chunk_json(start, values(zone, code))
+                    yield zone, code, int(start.timestamp() * 1000), fetched_at, 200, payload
 
     # A hundred short chunks, of which the newest are unreadable and the oldest are out of every range.
     for week in range(100):
@@ -129,7 +130,7 @@ def _series_chunks(rng):
         for code in (4169, 4067, 4068, 410):
             answer = FAILED_ANSWERS[week] if week < 5 else (200, chunk_json(start, [_price(rng) for _ in range(7)]))
             yield "LONG", code, int(start.timestamp() * 1000), start, *answer
-    for payload in ['{"series":[[1,2],[3', '{"series":[[1757894400000,"7"]]}', '{"series":[[1757894400000]]}', "[]", "{}"]:
+    for payload in ['{"series":[[1,2],[3', '{"series":[[1,"7"]]}', '{"series":[[1]]}', "[]", "{}"]:
         yield "BROKEN", 4169, 0, START, 200, payload
 
 
@@ -142,10 +143,13 @@ def _price_documents(rng):
             for _ in range(15 if zone == "HOT" else 1):
                 resolution, size = rng.choice([("PT60M", 20), ("PT30M", 48), ("PT15M", 70), ("P1D", 8), (None, 24)])
                 labels = element("currency_Unit.name", rng.choice([None, "EUR", "gbp"]))
-                series = [labels + period_xml(START + day * DAY, resolution, prices(size)) for _ in range(rng.choice([1, 2]))]
+                series = [
+                    labels + period_xml(START + day * DAY, resolution, prices(size)) for _ in range(rng.choice([1, 2]))
+                ]
                 yield zone, START + rng.randrange(2) * DAY, 200, document_xml(*series)
     sound = period_xml(START, "PT60M", [999])
-    yield "LATE", START, 200, document_xml(period_xml(None, None, [1]) + period_xml(START + WEEK, None, ["200.004", "-0.004"]))
+    near_thresholds = period_xml(START + WEEK, None, ["200.004", "-0.004"])
+    yield "LATE", START, 200, document_xml(period_xml(None, None, [1]) + near_thresholds)
     for payload in [
         document_xml(sound, period_xml("15.09.2025 00:00", None, [1])),
         document_xml(sound, period_xml(None, None, ["n/a"])),
@@ -201,7 +205,8 @@ def _weather_documents(rng):
 
     for market in ("HOT", "SHORT", "FLAT", "NEW"):
         for week in (0, 1, 1, 2, 3, 4):
-            yield market, "archive", START + rng.randrange(2) * DAY, 200, weather_json(START + week * WEEK, [*readings(170)])
+            fetched_at = START + rng.randrange(2) * DAY
+            yield market, "archive", fetched_at, 200, weather_json(START + week * WEEK, [*readings(170)])
         # 21:30 UTC is already the next local day.
         for fetched_at in (START + 39 * DAY, START + 39 * DAY + 21.5 * HOUR):
             yield market, "forecast", fetched_at, 200, weather_json(START + 40 * DAY, [*readings(46)])

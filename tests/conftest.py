@@ -42,12 +42,6 @@ def either_spark(request):
     return request.getfixturevalue("spark" if request.param == "whole groups" else "splitting_spark")
 
 
-@pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    """The smallest sample of the landed tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A sample of the landed tables that is large enough to train on."""

@@ -102,14 +102,18 @@ def error_measures(train: pd.DataFrame, test: pd.DataFrame, predicted) -> tuple[
 
 def chunk_json(start: datetime, values) -> str:
     """A series chunk with one value per hour."""
-    return json.dumps({"series": [[int((start + n * HOUR).timestamp() * 1000), value] for n, value in enumerate(values)]})
+    return json.dumps(
+        {"series": [[int((start + n * HOUR).timestamp() * 1000), value] for n, value in enumerate(values)]}
+    )
 
 
 def period_xml(start: datetime | str | None, resolution: str | None, amounts, tag: str = "price.amount") -> str:
     """A period with one point per amount; what is None is left out."""
     start = f"{start:%Y-%m-%dT%H:%MZ}" if isinstance(start, datetime) else start
     points = "".join(element("Point", element("position", n) + element(tag, a)) for n, a in enumerate(amounts, start=1))
-    return element("Period", element("timeInterval", element("start", start)) + element("resolution", resolution) + points)
+    return element(
+        "Period", element("timeInterval", element("start", start)) + element("resolution", resolution) + points
+    )
 
 
 def document_xml(*series: str) -> str:

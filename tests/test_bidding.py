@@ -31,7 +31,9 @@ def assert_follows_the_rules(bids, folder) -> None:
     assert scorable and [row[:3] for row in bids] == scorable
     for market, _, hour, forecast, *rest in bids:
         assert train.price.min() <= forecast <= train.price.max()
-        assert_close([rest], [expected_bid(forecast, history.price[(history.market_code == market) & (history.hour == hour)])])
+        assert_close(
+            [rest], [expected_bid(forecast, history.price[(history.market_code == market) & (history.hour == hour)])]
+        )
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +83,13 @@ def test_the_daily_job_bids_on_or_reports_every_forecast_hour(splitting_spark, a
 
 def test_risk_thresholds_are_included_and_no_history_is_high_risk(spark):
     # The bid is 85 or the lower quartile; the hours differ in how many past prices lie below it.
-    past = {0: [1.0] * 3 + [99.0] * 17, 1: [1.0] * 4 + [99.0] * 16, 2: [1.0] * 5 + [99.0] * 15, 3: [1.0, 99.0], 4: [85.0]}
+    past = {
+        0: [1.0] * 3 + [99.0] * 17,
+        1: [1.0] * 4 + [99.0] * 16,
+        2: [1.0] * 5 + [99.0] * 15,
+        3: [1.0, 99.0],
+        4: [85.0],
+    }
     history = frame(spark, "market_code string, hour int, price double", [("M", h, p) for h in past for p in past[h]])
     rows = [("M", at(f"2025-04-01 0{hour}:00"), hour, 100.0) for hour in range(6)]
     forecasts = frame(spark, "market_code string, ts timestamp, hour int, raw_forecast double", rows)
@@ -102,7 +110,10 @@ def test_generation_and_demand_improve_the_model(spark, sample_dir):
 
 
 def test_the_net_surplus_drives_the_model(spark, sample_dir):
-    ranking = [feature for _, feature in rows_of(model.bid_model_importance(spark, sample_dir, SMALL_FOREST), "place", "feature")]
+    ranking = [
+        feature
+        for _, feature in rows_of(model.bid_model_importance(spark, sample_dir, SMALL_FOREST), "place", "feature")
+    ]
     assert sorted(ranking) == sorted(FEATURES) and "net_surplus" in ranking[:3]
 
 

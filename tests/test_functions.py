@@ -31,7 +31,9 @@ def test_only_plain_finite_numbers_are_parsed(check):
 
 
 def test_rounding_is_half_even(check):
-    check("double", numbers.to_cents("x"), {0.125: 0.12, 0.375: 0.38, 2.675: 2.68, -1.005: -1.0, 1e300: 1e300, None: None})
+    check(
+        "double", numbers.to_cents("x"), {0.125: 0.12, 0.375: 0.38, 2.675: 2.68, -1.005: -1.0, 1e300: 1e300, None: None}
+    )
     check("double", numbers.to_whole("x"), {0.5: 0, 1.5: 2, 2.5: 2, -3.5: -4, None: None})
     check("double", numbers.denoise("x"), {0.1 + 0.2: 0.3, 5.0000000005: 5.0, 5.0000000015: 5.000000002, 1e308: 1e308})
 
@@ -99,7 +101,9 @@ def test_the_doubled_autumn_hour_stays_two_hours(check):
 
 
 def test_days_are_23_to_25_hours_long(check):
-    check("date", clock.hours_in_day("x", BERLIN), {date(2025, 3, 30): 23, date(2025, 6, 1): 24, date(2025, 10, 26): 25})
+    check(
+        "date", clock.hours_in_day("x", BERLIN), {date(2025, 3, 30): 23, date(2025, 6, 1): 24, date(2025, 10, 26): 25}
+    )
 
 
 def test_instants_before_1970_are_floored_downwards(check):
@@ -117,7 +121,11 @@ def test_contract_names_spell_local_hours(check):
 
 
 def test_correlation_is_null_for_a_constant_or_a_single_row(splitting_spark):
-    rows = [("constant", 0.1, float(n)) for n in range(99)] + [("single", 1.0, 2.0), ("line", 1.0, 3.0), ("line", 2.0, 1.0)]
+    rows = [("constant", 0.1, float(n)) for n in range(99)] + [
+        ("single", 1.0, 2.0),
+        ("line", 1.0, 3.0),
+        ("line", 2.0, 1.0),
+    ]
     pairs = frame(splitting_spark, "name string, a double, b double", rows).repartition(7)
     result = pairs.groupBy("name").agg(correlation("a", "b").alias("r"))
     assert rows_of(result) == [("constant", None), ("line", -1.0), ("single", None)]

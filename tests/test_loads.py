@@ -20,7 +20,9 @@ QUARTERS = [date(2025, 1, 1), date(2025, 4, 1), date(2025, 7, 1)]
 
 
 def land_demand(folder, amount: str) -> None:
-    land(folder, "realtime_consumption", [(n, "M", ts, "", amount, ts) for n, ts in enumerate([WINTER, SPRING, SUMMER])])
+    land(
+        folder, "realtime_consumption", [(n, "M", ts, "", amount, ts) for n, ts in enumerate([WINTER, SPRING, SUMMER])]
+    )
 
 
 def test_quarantine_keeps_payloads_and_counts_each_feed(spark, awkward_dir, tmp_path):

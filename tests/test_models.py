@@ -34,7 +34,8 @@ def hourly_split(spark, prices):
 def test_the_last_fifth_rounded_up_is_held_out(spark, size, test_rows):
     split = hourly_split(spark, [1.0] * size)
     assert (split.train_rows, split.test_rows) == (size - test_rows, test_rows)
-    assert [part for _, part in rows_of(split.rows, "ts", "split")] == ["train"] * split.train_rows + ["test"] * test_rows
+    parts = [part for _, part in rows_of(split.rows, "ts", "split")]
+    assert parts == ["train"] * split.train_rows + ["test"] * test_rows
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -60,7 +61,9 @@ def test_each_zone_gets_its_own_least_squares_fit(request, folder, session):
 
 
 def test_constant_and_dependent_features_get_no_weight(spark):
-    rows = [(0.1, a, b, a - 2 * b, 3 * a + b + 7) for a, b in np.random.default_rng(2).normal(5e4, 10, (40, 2)).tolist()]
+    rows = [
+        (0.1, a, b, a - 2 * b, 3 * a + b + 7) for a, b in np.random.default_rng(2).normal(5e4, 10, (40, 2)).tolist()
+    ]
     train = frame(spark, "constant double, a double, b double, mix double, price double", rows).repartition(3)
     model = fit_linear(train, ["constant", "a", "b", "mix"])
     assert model.weights == {"constant": 0, "a": pytest.approx(3), "b": pytest.approx(1), "mix": 0}
@@ -138,7 +141,12 @@ def test_without_training_rows_nothing_is_predicted(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [models.price_forecast_study, models.price_forest_importance, models.forecast_last_200_hours, models.zone_linear_baselines],
+    [
+        models.price_forecast_study,
+        models.price_forest_importance,
+        models.forecast_last_200_hours,
+        models.zone_linear_baselines,
+    ],
 )
 def test_empty_input_gives_empty_results(spark, empty_dir, job):
     assert rows_of(job(spark, empty_dir)) == []

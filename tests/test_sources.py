@@ -1,6 +1,7 @@
 """Document screening and parsing. The damaged payloads are made up for these tests."""
 
 import json
+import os
 from datetime import timedelta
 from xml.etree import ElementTree
 
@@ -60,7 +61,16 @@ def test_chunks_are_screened_strictly(spark):
 def test_xml_is_screened_strictly(spark):
     sound = document_xml(period_xml(NOON, "PT60M", [1]))
     readable = [sound, sound + "\n<!-- end -->\n", "<Empty/>", "<html><body>Fine</body></html>", document_xml("")]
-    malformed = [sound[:-1], sound[:150], sound + "x", sound + "<More/>", sound + sound, "<a><b></a></b>", "<a>&</a>", "{}"]
+    malformed = [
+        sound[:-1],
+        sound[:150],
+        sound + "x",
+        sound + "<More/>",
+        sound + sound,
+        "<a><b></a></b>",
+        "<a>&</a>",
+        "{}",
+    ]
     invalid = [
         document_xml(period_xml("2025-02-30T00:00Z", None, [])),
         document_xml(period_xml("2025-04-01T00:00:00Z", None, [1])),
@@ -85,7 +95,9 @@ def test_well_formed_means_what_it_does_to_an_xml_parser(spark, sample_dir, tabl
         return False
 
     answers = pq.read_table(f"{sample_dir}/{table}.parquet", filters=[("http_status", "=", 200)]).to_pylist()
-    expected = sorted((row["fetch_id"],) for row in answers if (row["payload"] or "").strip() and is_malformed(row["payload"]))
+    expected = sorted(
+        (row["fetch_id"],) for row in answers if (row["payload"] or "").strip() and is_malformed(row["payload"])
+    )
     rejected = unreadable(parse(read_landed(spark, sample_dir, table)))
     assert expected and rows_of(rejected.where("reason = 'malformed'"), "fetch_id") == expected
 
@@ -112,7 +124,15 @@ def test_generation_defaults_to_an_unknown_source_in_quarter_hours(spark):
 
 def test_bad_clearing_entries_are_skipped_one_by_one(spark):
     hour = "2025-04-01T15:00:00+03:00"
-    bad = [None, 7, [], {"date": hour}, {"date": hour, "ptf": "1"}, {"date": 5, "ptf": 1}, {"date": hour[:19] + "Z", "ptf": 1}]
+    bad = [
+        None,
+        7,
+        [],
+        {"date": hour},
+        {"date": hour, "ptf": "1"},
+        {"date": 5, "ptf": 1},
+        {"date": hour[:19] + "Z", "ptf": 1},
+    ]
     payload = json.dumps({"body": {"ptfSmfList": [*bad, {"date": hour, "ptf": 2310.5}, {"date": hour, "ptf": 1e30}]}})
     parsed = parse_clearing_documents(fetched(spark, "clearing_documents", [payload, '{"body":[]}']))
     assert unreadable(parsed).isEmpty()
@@ -121,19 +141,73 @@ def test_bad_clearing_entries_are_skipped_one_by_one(spark):
 
 def test_weather_lists_must_all_be_there_and_equally_long(spark):
     sound = weather_json(NOON, [(1.5, 2, 3, 4), (None, 6, 7, 8)])
-    edits = [("[2, 6]", "[2]"), ("[2, 6]", "[2, 6, 0]"), ("[2, 6]", '[2, "6"]'), ("cloudcover", "clouds"), ("T13", "T25")]
+    edits = [
+        ("[2, 6]", "[2]"),
+        ("[2, 6]", "[2, 6, 0]"),
+        ("[2, 6]", '[2, "6"]'),
+        ("cloudcover", "clouds"),
+        ("T13", "T25"),
+    ]
     expected = {sound: None, "{}": "invalid", **{sound.replace(*edit): "invalid" for edit in edits}}
     assert_reasons(spark, "weather_documents", parse_weather_documents, expected)
 
     entries = weather_entries(parse_weather_documents(fetched(spark, "weather_documents", expected)))
-    assert rows_of(entries, "ts", "temperature_2m", "cloudcover") == [(NOON - 3 * HOUR, 1.5, 2), (NOON - 2 * HOUR, None, 6)]
+    assert rows_of(entries, "ts", "temperature_2m", "cloudcover") == [
+        (NOON - 3 * HOUR, 1.5, 2),
+        (NOON - 2 * HOUR, None, 6),
+    ]
 
 
 def test_stored_lines_are_read_whatever_their_offset(spark):
     valid = ["2025-04-01 14:00:00+02:00,81.5", "2025-04-01 12:00:00+00:00, -3 ", "2025-04-01 08:30:00-03:30,1e1"]
-    invalid = ["timestamp,price_eur_mwh", "", valid[0] + ",x", valid[0][:26], valid[0].replace("14:", "24:"), valid[0] + "\n"]
+    invalid = [
+        "timestamp,price_eur_mwh",
+        "",
+        valid[0] + ",x",
+        valid[0][:26],
+        valid[0].replace("14:", "24:"),
+        valid[0] + "\n",
+    ]
     lines = frame(spark, "stored_price_lines", [(n, "Z", line) for n, line in enumerate(valid + invalid)])
-    assert rows_of(stored_prices(parse_lines(lines))) == [(0, "Z", NOON, 81.5), (1, "Z", NOON, -3.0), (2, "Z", NOON, 10.0)]
+    assert rows_of(stored_prices(parse_lines(lines))) == [
+        (0, "Z", NOON, 81.5),
+        (1, "Z", NOON, -3.0),
+        (2, "Z", NOON, 10.0),
+    ]
+
+
+def test_saved_answers_are_read_as_a_document_table(spark, tmp_path):
+    request = tmp_path / "series_chunks" / "zone_code=007" / "filter_code=4169" / "chunk_ms=5"
+    request.mkdir(parents=True)
+    for name, price, written in (("b.json", 1, NOON), ("a.json", 2, NOON + HOUR)):
+        (request / name).write_text(chunk_json(NOON, [price]).replace(" ", "\n"))
+        os.utime(request / name, (written.timestamp(), written.timestamp()))
+    chunks = read_landed(spark, tmp_path, "series_chunks")
+    assert chunks.dtypes == frame(spark, "series_chunks", []).dtypes
+    assert rows_of(series_readings(parse_chunks(chunks)), "zone_code", "filter_code", "fetched_at", "reading") == [
+        ("007", 4169, NOON, 1.0),
+        ("007", 4169, NOON + HOUR, 2.0),
+    ]
+
+
+def test_a_table_may_land_as_csv_with_any_offsets(spark, tmp_path):
+    header = "row_id,zone_code,ts,price_eur_mwh,fetched_at"
+    lines = [
+        header,
+        "1,Z,2025-04-01 14:00:00+02:00,,2025-04-01T12:00:00Z",
+        "2,Z,2025-04-01 12:00:00,-1.5,2025-04-01 12:00",
+    ]
+    (tmp_path / "zone_prices.csv").write_text("\r\n".join(lines))
+    assert rows_of(read_landed(spark, tmp_path, "zone_prices")) == [
+        (1, "Z", NOON, None, NOON),
+        (2, "Z", NOON, -1.5, NOON),
+    ]
+
+
+def test_a_missing_table_is_an_error_unless_it_is_optional(spark, tmp_path):
+    assert read_landed(spark, tmp_path, "stored_price_lines", missing_ok=True).isEmpty()
+    with pytest.raises(FileNotFoundError, match="zone_prices"):
+        read_landed(spark, tmp_path, "zone_prices")
 
 
 def test_unreadable_chunks_count_towards_the_newest(spark):

@@ -74,7 +74,11 @@ def test_the_studies_report_what_they_leave_out(spark, studied):
 
 def test_the_valley_strategy_trades_wide_gaps_of_either_sign(spark):
     days = [(10.0, 30.0), (30.0, 10.0), (10.0, 15.0), (22.01, 32.01)]
-    rows = [("Z", MIDNIGHT + n * DAY + hour * HOUR, hour, price) for n, day in enumerate(days) for hour, price in zip((11, 17), day)]
+    rows = [
+        ("Z", MIDNIGHT + n * DAY + hour * HOUR, hour, price)
+        for n, day in enumerate(days)
+        for hour, price in zip((11, 17), day)
+    ]
     trades = valley_trades(frame(spark, "zone_code string, ts timestamp, hour int, price double", rows))
     assert rows_of(with_running_profit(trades), "date", "daily_pnl", "cum_pnl", "real_pnl", "executed") == [
         (date(2025, 4, 1), 20, 20, 19, True),
@@ -97,7 +101,11 @@ def test_costs_are_thresholds_in_the_backtest_and_paid_in_the_ledger(spark):
 
 def test_a_study_can_be_narrowed_to_a_span_of_time(spark, tmp_path):
     land(tmp_path, "bidding_zones", [("HUB", None, "C", 1), ("Z", None, "C", 2)])
-    rows = [(zone, MIDNIGHT + n * HOUR, float(n * step), MIDNIGHT) for zone, step in (("HUB", 0), ("Z", 1)) for n in range(9)]
+    rows = [
+        (zone, MIDNIGHT + n * HOUR, float(n * step), MIDNIGHT)
+        for zone, step in (("HUB", 0), ("Z", 1))
+        for n in range(9)
+    ]
     land(tmp_path, "zone_prices", [(row_id, *row) for row_id, row in enumerate(rows)])
     findings = cross_border_study(spark, tmp_path, start=MIDNIGHT + 2 * HOUR, end=MIDNIGHT + 5 * HOUR)
     assert rows_of(findings, "zone_code", "hours", "avg_spread") == [("Z", 3, 3.0)]
@@ -106,7 +114,9 @@ def test_a_study_can_be_narrowed_to_a_span_of_time(spark, tmp_path):
 def test_months_of_different_years_can_be_kept_apart(spark, awkward_dir):
     hours = rows_of(run_sql(awkward_dir, fundamentals_sql.FUNDAMENTALS_HOURLY), "zone_code", "ts")
     months = grouped(((zone, ts.year, ts.month), ts) for zone, ts in hours)
-    result = rows_of(monthly_negative_prices(spark, awkward_dir, by_year=True), "zone_code", "year", "month", "total_hours")
+    result = rows_of(
+        monthly_negative_prices(spark, awkward_dir, by_year=True), "zone_code", "year", "month", "total_hours"
+    )
     assert result == sorted((*month, len(instants)) for month, instants in months.items())
 
 
@@ -116,20 +126,28 @@ def folder(request):
 
 
 def test_estimated_zone_quartiles_keep_their_rank_error(spark, folder):
-    prices = grouped(rows_of(run_sql(folder, "SELECT zone_code, price_eur_mwh FROM zone_prices WHERE isfinite(price_eur_mwh)")))
+    prices = grouped(
+        rows_of(run_sql(folder, "SELECT zone_code, price_eur_mwh FROM zone_prices WHERE isfinite(price_eur_mwh)"))
+    )
     result = rows_of(zone_price_quartiles_approx(spark, folder))
     assert [row[0] for row in result] == sorted(prices)
     for zone, readings, mean, lowest, *quartiles, highest in result:
         values = prices[zone]
-        assert (readings, mean, lowest, highest) == (len(values), pytest.approx(fmean(values)), min(values), max(values))
+        assert (readings, mean, lowest, highest) == (
+            len(values), pytest.approx(fmean(values)), min(values), max(values)
+        )
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles, strict=True):
             assert_estimates(values, share, quartile)
 
 
 def test_the_estimated_bid_guide_keeps_its_rank_error(spark, folder):
-    prices = grouped(rows_of(run_sql(folder, f"WITH {intraday_sql.AUCTION_PRICES} SELECT hour, price FROM auction_prices")))
+    prices = grouped(
+        rows_of(run_sql(folder, f"WITH {intraday_sql.AUCTION_PRICES} SELECT hour, price FROM auction_prices"))
+    )
     result = rows_of(hourly_bid_guide_approx(spark, folder))
-    assert [row[:3] for row in result] == [(hour, len(prices[hour]), pytest.approx(fmean(prices[hour]))) for hour in range(24)]
+    assert [row[:3] for row in result] == [
+        (hour, len(prices[hour]), pytest.approx(fmean(prices[hour]))) for hour in range(24)
+    ]
     for hour, _, _, q25, q75 in result:
         assert_estimates(prices[hour], 0.25, q25)
         assert_estimates(prices[hour], 0.75, q75)

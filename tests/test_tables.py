@@ -77,7 +77,24 @@ def test_the_first_write_fixes_the_period(spark, tmp_path):
 
 
 def test_csv_reads_back_unchanged(spark, tmp_path):
-    names = [None, "", " ", " a ", '"', 'x, "y"', '""', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#", "Çelavık 电", "null", "name"]
+    names = [
+        None,
+        "",
+        " ",
+        " a ",
+        '"',
+        'x, "y"',
+        '""',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\\",
+        '\\"',
+        "#",
+        "Çelavık 电",
+        "null",
+        "name",
+    ]
     prices = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-300, -0.0, 123456789.125] * 2
     rows = [(name, at("2025-10-26 00:59:59.000123"), price) for name, price in zip(names, prices, strict=True)]
     original = frame(spark, "name string, ts timestamp, price double", rows)
