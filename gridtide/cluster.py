@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -22,10 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if configured and not (in_use and files.is_inside(spark, in_use, configured)):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="gridtide-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtide-"))
     return configured or context.getCheckpointDir()
 
 

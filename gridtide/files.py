@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a fully qualified path lies in a folder, however that is written."""
+    system, location = _resolve(spark, folder)
+    return path.startswith(join(system.makeQualified(location).toString(), ""))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
     system, location = _resolve(spark, folder)
@@ -35,17 +41,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. An existing file is an error."""
-    system, target = _resolve(spark, join(folder, name))
-    _, draft = _resolve(spark, join(folder, f".{uuid.uuid4().hex}"))
+    system, target = _resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(join(folder, name))
+        raise FileExistsError(path)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -15,10 +15,7 @@ from gridtide.models import TARGET
 from gridtide.models.split import Split
 from gridtide.sinks.tables import Table
 
-# Every partition builds a histogram for every open node, so small partitions cost more than they gain.
-_ROWS_PER_PARTITION = 250_000
-_FEW_PARTITIONS = 8
-_FEW_ROWS = 5_000
+_MAX_ROWS_PER_PARTITION = 1_000_000
 
 # A gain below this share of the squared prices comes from rounding and is no reason to split.
 _ROUNDING_NOISE = 1e-13
@@ -29,7 +26,8 @@ class ForestSettings:
     """The size of a forest. Every feature is open to every split, at up to ``bins`` thresholds.
 
     Unless ``min_leaf_rows`` is given, a leaf holds at least the square root of the training rows.
-    Smaller leaves fit noise, and each one costs a histogram per partition to find.
+    Smaller leaves fit noise, and each one costs a histogram per partition to find. A task holds
+    up to ``histogram_mb`` of histograms; more memory means fewer passes over the rows.
     """
 
     depth: int
@@ -37,6 +35,7 @@ class ForestSettings:
     seed: int = 42
     bins: int = 64
     min_leaf_rows: int | None = None
+    histogram_mb: int = 256
 
 
 @dataclass(frozen=True)
@@ -96,6 +95,7 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
+        maxMemoryInMB=settings.histogram_mb,
     )
     laid_out = split.train.repartition(_partition_count(split.train_rows), "row_no").sortWithinPartitions("row_no")
     trees = regressor.fit(assembler.transform(laid_out))
@@ -106,4 +106,5 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
 
 
 def _partition_count(rows: int) -> int:
-    return max(math.ceil(rows / _ROWS_PER_PARTITION), min(_FEW_PARTITIONS, math.ceil(rows / _FEW_ROWS)))
+    """Every partition ships a histogram of every open node, so partitions grow along with the trees."""
+    return max(math.isqrt(rows // 1000), math.ceil(rows / _MAX_ROWS_PER_PARTITION))

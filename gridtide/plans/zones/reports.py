@@ -1,6 +1,6 @@
 """Summaries and the dashboard export of zone prices. "Now" is the last arrival, never the wall clock."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def trailing_90_day_export(
     """Export the readings of the last 90 days as CSV, sorted by time and zone, and read them back."""
     workspace = Workspace(spark, input_dir, output_dir)
     readings = workspace.read("zone_prices")
-    end = (now or arrival_span(readings)[1]).replace(minute=0, second=0, microsecond=0)
+    end = (now or arrival_span(readings)[1]).astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0)
     recent = between(readings, end - timedelta(days=days), end)
     named = recent.join(workspace.read("bidding_zones"), "zone_code", "left")
     # With the id in the order, an instant that was fetched very often is spread over several tasks.

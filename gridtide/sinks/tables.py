@@ -10,6 +10,7 @@ A table takes one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -81,10 +82,20 @@ class Table:
     def _locate(self, *folder: str) -> str:
         return files.join(self.path, "data", *folder)
 
+    def _commit_path(self, number: int) -> str:
+        return files.join(self.path, "commits", f"{number:010d}.json")
+
     def _current(self) -> Commit:
-        commits = files.join(self.path, "commits")
-        names = files.list_names(self.spark, commits)
-        return Commit(**json.loads(files.read_text(self.spark, files.join(commits, names[-1])))) if names else Commit()
+        """The latest commit, found by bisection because a stream leaves too many to list."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_missing)
+        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(latest)))) if latest else Commit()
 
     def _includes(self, current: Commit, batch_id: int | None) -> bool:
         """A restarted stream repeats only its last batch; an older one means its checkpoint was lost."""
@@ -111,8 +122,7 @@ class Table:
     def _commit(self, current: Commit, folders: dict[str, str], rows: DataFrame, batch_id: int | None = None) -> None:
         batch_id = current.batch_id if batch_id is None else batch_id
         commit = Commit(current.number + 1, folders, rows.schema.jsonValue(), self.period, batch_id)
-        name = f"{commit.number:010d}.json"
-        files.create_text(self.spark, files.join(self.path, "commits"), name, json.dumps(asdict(commit)))
+        files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
 
 class CsvTable(Table):

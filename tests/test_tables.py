@@ -26,6 +26,11 @@ def test_a_table_is_empty_until_written_and_then_replaced_whole(spark, tmp_path)
     assert rows_of(Table(spark, table.path).read()) == [(MARCH, 2)]
 
 
+def test_the_latest_of_many_writes_is_in_force(spark, tmp_path):
+    for size in range(10):
+        assert Table(spark, tmp_path).replace(spark.range(0, size, 1, 1)).count() == size
+
+
 def test_a_table_that_is_neither_declared_nor_written_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, tmp_path).read()
