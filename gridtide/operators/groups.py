@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.gridtide.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+
+# Nearly three years of hourly rows.
+DEFAULT_MAX_GROUP_ROWS = 25_000
 
 
 class GroupSizes(NamedTuple):

@@ -23,7 +23,7 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 RANK_ERROR = 0.001
 
 # Bins per doubling of the value in each pass; the last is close to the precision of a double.
-_BIN_RESOLUTIONS = [2.0**4, 2.0**14, 2.0**24, 2.0**34, 2.0**44]
+_BIN_RESOLUTIONS = [2.0**5, 2.0**15, 2.0**25, 2.0**35, 2.0**45]
 
 
 def describe(

@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridtide import files
 from gridtide.sources import csv_dialect
@@ -32,7 +31,7 @@ class Commit:
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
-    schema: dict | None = None
+    schema: str | None = None
     period: str | None = None
     batch_id: int | None = None
 
@@ -106,12 +105,12 @@ class Table:
         return batch_id == current.batch_id
 
     def _read(self, current: Commit, parts: Collection[str]) -> DataFrame:
-        if self.schema is None and current.schema is None:
+        schema = self.schema or current.schema
+        if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         paths = [self._locate(current.folders[part]) for part in parts if part in current.folders]
         if not paths:
-            return empty_frame(self.spark, self.schema)
-        schema = self.schema or StructType.fromJson(current.schema)
+            return empty_frame(self.spark, schema)
         return self.spark.read.load(paths, self.file_format, schema, **self.read_options)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
@@ -121,7 +120,8 @@ class Table:
 
     def _commit(self, current: Commit, folders: dict[str, str], rows: DataFrame, batch_id: int | None = None) -> None:
         batch_id = current.batch_id if batch_id is None else batch_id
-        commit = Commit(current.number + 1, folders, rows.schema.jsonValue(), self.period, batch_id)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        commit = Commit(current.number + 1, folders, schema, self.period, batch_id)
         files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
 
 
@@ -161,10 +161,8 @@ class DatedTable(Table):
         current = self._current()
         if self._includes(current, batch_id):
             return
-        # Even ranges of time put a small period in one file and spread a busy day over many tasks.
-        # Doubles stay out of it: a retried task may sum them in another order.
-        exact = [name for name, kind in rows.dtypes if "double" not in kind]
-        spread = rows.repartitionByRange(self.date, F.hash(*exact))
+        # Rebalancing gathers a small week in one file and splits a large one over many tasks.
+        spread = rows.withColumn("week", F.trunc(self.date, "week")).hint("rebalance", "week").drop("week")
         folder = self._write(spread.withColumn("period", self.period_start), "period")
         names = files.list_names(self.spark, self._locate(folder))
         written = {name.removeprefix("period="): f"{folder}/{name}" for name in names}

@@ -19,8 +19,8 @@ _PLAIN_XML = {"ignoreNamespace": "true", "excludeAttribute": "true", "columnName
 
 # Spark's XML reader stops at the end of the root element; this makes sure nothing follows it.
 _XML_FILLER = r"(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_XML_ROOT = r"<([^\s/>]++)(?>[^>]*/>|(?:[^<]*<(?!/\1\s*>))*+[^<]*</\1\s*>)"
-_SINGLE_XML_ROOT = rf"(?s)\A\x{{FEFF}}?{_XML_FILLER}{_XML_ROOT}{_XML_FILLER}\z"
+_XML_ROOT_NAME = rf"(?s)\A\x{{FEFF}}?{_XML_FILLER}<([^\s/>]++)"
+_SINGLE_XML_ROOT = rf"{_XML_ROOT_NAME}(?>[^>]*/>|.*?</\1\s*>){_XML_FILLER}\z"
 
 
 def read_json(documents: DataFrame, schema: str) -> DataFrame:
@@ -45,7 +45,7 @@ def read_xml(documents: DataFrame, schema: str) -> DataFrame:
     return (
         _on_all_cores(documents)
         .withColumn("document", F.from_xml("payload", f"{schema}, unfit string", _PLAIN_XML))
-        .withColumn("well_formed", F.col("document.unfit").isNull() & F.col("payload").rlike(_SINGLE_XML_ROOT))
+        .withColumn("well_formed", F.col("document.unfit").isNull() & _has_single_root(F.col("payload")))
     )
 
 
@@ -85,6 +85,14 @@ def _on_all_cores(documents: DataFrame) -> DataFrame:
     return documents if len(documents.inputFiles()) >= cores else documents.repartition(cores, "fetch_id")
 
 
+def _has_single_root(xml: Column) -> Column:
+    """Match ``_SINGLE_XML_ROOT``, after a plain search has skipped the root's content far faster than it would."""
+    root = F.regexp_extract(xml, _XML_ROOT_NAME, 1)
+    end = F.instr(xml, F.format_string("</%s>", root))
+    emptied = F.concat(F.format_string("<%s>", root), F.substr(xml, end))
+    return F.when(end > 0, emptied).otherwise(xml).rlike(_SINGLE_XML_ROOT)
+
+
 def _json_envelope(schema: str) -> Column:
     """Read the payload inside an outer object, so that text after its end cannot go unnoticed."""
     text = F.concat(F.lit('{"documents":['), "payload", F.lit('],"closed":true}'))

@@ -1,19 +1,17 @@
 """Rolling, lag and return features that are mended when an old hour changes.
 
-A changed hour affects the 168 rows after it, and those need the 168 rows before them. Gaps can
-put such rows any distance away in time, so the small table ``zone_feature_coverage`` counts each
-zone's hours per period. From it a batch learns which periods are *stale* and which are *needed*
-to recompute them, and it reads and rewrites no others.
+Beside ``zone_features``, the stream keeps the hourly prices behind them and a small table that
+counts each zone's hours per period, so that a batch never has to read the whole history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import date_of
 from gridtide.functions.numbers import denoise
 from gridtide.operators.ordered import look_back_rows
 from gridtide.operators.price_features import WEEK, lag_columns, return_column, rolling_columns
-from gridtide.sinks.tables import DatedTable
+from gridtide.sinks.mending import count_coverage, mark_affected, mend
 from gridtide.streaming.runner import Pace, read_stream, run_stream
 from gridtide.streaming.zone_summaries import HOURLY_SCHEMA, add_to_hourly_means
 from gridtide.workspace import Workspace
@@ -22,45 +20,32 @@ FEATURES_SCHEMA = (
     "zone_code string, ts timestamp, price double, price_ma24h double, price_ma7d double, price_std24h double, "
     "price_lag24 double, price_lag48 double, price_lag168 double, price_return_pct double"
 )
-COVERAGE_SCHEMA = "zone_code string, period_start date, hours bigint, stale boolean, needed boolean"
+COVERAGE_SCHEMA = "zone_code string, period_start date, row_count bigint, stale boolean, needed boolean"
 
-_ZONE_PERIOD = ["zone_code", "period_start"]
 
+def zone_features(hourly_means: DataFrame) -> DataFrame:
+    """The price of each hour with its rolling statistics, lags and return, all counted in rows."""
 
-def mark_affected(coverage: DataFrame, reach: int = WEEK) -> DataFrame:
-    """From the ``touched`` periods of each zone, mark the ``stale`` and the ``needed`` ones."""
-    zone = Window.partitionBy("zone_code")
-    so_far = zone.orderBy("period_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = zone.orderBy(F.desc("period_start")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    end = F.col("end")
-    start = end - F.col("hours")
-    return (
-        coverage.withColumn("end", F.sum("hours").over(so_far))
-        .withColumn("stale", start < F.max(F.when(F.col("touched"), end)).over(so_far) + reach)
-        .withColumn("needed", end > F.min(F.when(F.col("stale"), start)).over(from_here) - reach)
-        .select(*_ZONE_PERIOD, "hours", "stale", "needed")
-        .fillna(False)
-    )
+    def columns(series: WindowSpec) -> dict[str, Column]:
+        return {**rolling_columns("price", series), **lag_columns("price", series), **return_column("price", series)}
+
+    prices = hourly_means.select("zone_code", "ts", denoise("avg_price").alias("price"))
+    return look_back_rows(prices, ["zone_code"], WEEK, columns)
 
 
 def apply_readings(workspace: Workspace, readings: DataFrame, batch_id: int) -> None:
     """Add a batch to the hourly prices and bring every affected row of ``zone_features`` up to date."""
     prices = workspace.dated_table("zone_feature_prices", HOURLY_SCHEMA, date_of("ts"))
     features = workspace.dated_table("zone_features", FEATURES_SCHEMA, date_of("ts"), prices.period)
-    touched_periods = add_to_hourly_means(prices, readings, batch_id)
-    if not touched_periods:
-        return
-
-    coverage = _update_coverage(workspace, prices, touched_periods, batch_id)
-    needed = coverage.where("needed")
-    is_stale = dict(needed.groupBy(F.col("period_start").cast("string")).agg(F.max("stale")).collect())
+    coverage = workspace.table("zone_feature_coverage", COVERAGE_SCHEMA)
 
-    context = _dated(prices, list(is_stale)).join(needed, _ZONE_PERIOD)
-    context = context.select("zone_code", "ts", denoise("avg_price").alias("price"), "stale")
-    fresh = look_back_rows(context, ["zone_code"], WEEK, _feature_columns).where("stale").drop("stale")
-    stored = _dated(features, [period for period, stale in is_stale.items() if stale])
-    kept = stored.join(coverage.where("stale"), _ZONE_PERIOD, "left_anti").drop("period_start")
-    features.replace_periods(kept.unionByName(fresh), batch_id)
+    touched = add_to_hourly_means(prices, readings, batch_id)
+    if not touched:
+        return
+    recounted = count_coverage(prices, prices.read_periods(touched), "zone_code", F.col("last_batch") == batch_id)
+    others = coverage.read().where(~F.col("period_start").cast("string").isin(touched))
+    marked = coverage.replace(mark_affected(recounted.unionByName(others, allowMissingColumns=True), "zone_code", WEEK))
+    mend(features, marked, "zone_code", prices.read_periods, zone_features, batch_id)
 
 
 def stream_feature_refresh(
@@ -70,20 +55,3 @@ def stream_feature_refresh(
     workspace = Workspace(spark, input_dir, output_dir)
     run_stream(workspace, "zone_features", read_stream(workspace, "zone_prices", pace), apply_readings, pace)
     return workspace.table("zone_features", FEATURES_SCHEMA).read()
-
-
-def _update_coverage(workspace: Workspace, prices: DatedTable, periods: list[str], batch_id: int) -> DataFrame:
-    """Count the hours of these periods again, and mark what the batch affects."""
-    table = workspace.table("zone_feature_coverage", COVERAGE_SCHEMA)
-    touched = F.max("last_batch") == batch_id
-    counted = _dated(prices, periods).groupBy(*_ZONE_PERIOD).agg(F.count("*").alias("hours"), touched.alias("touched"))
-    others = table.read().where(~F.col("period_start").cast("string").isin(periods))
-    return table.replace(mark_affected(counted.unionByName(others, allowMissingColumns=True)))
-
-
-def _dated(table: DatedTable, periods: list[str]) -> DataFrame:
-    return table.read_periods(periods).withColumn("period_start", table.period_start)
-
-
-def _feature_columns(series: WindowSpec) -> dict[str, Column]:
-    return {**rolling_columns("price", series), **lag_columns("price", series), **return_column("price", series)}

@@ -1,7 +1,6 @@
 """Streams end with the same tables for any order of rows, any batches and any stop."""
 
 import random
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,12 +11,12 @@ from gridtide import files
 from gridtide.plans.landing.sql import DOCUMENT_QUARANTINE
 from gridtide.sinks.tables import Table
 from gridtide.streaming import sql
-from gridtide.streaming.features import mark_affected, stream_feature_refresh
+from gridtide.streaming.features import stream_feature_refresh
 from gridtide.streaming.intraday import stream_intraday_spread
 from gridtide.streaming.runner import Pace
 from gridtide.streaming.series import stream_series_ingest
 from gridtide.streaming.zone_summaries import stream_daily_zone_summary, stream_hourly_zone_mean
-from tests.support import HOUR, assert_same_rows, at, frame, land, rows_of, run_sql
+from tests.support import HOUR, assert_same_rows, at, land, rows_of, run_sql
 
 LATE_ROWS = "SELECT * FROM zone_prices WHERE fetched_at > ts + INTERVAL 48 HOUR"
 UNREADABLE_CHUNKS = f"SELECT fetch_id, reason FROM ({DOCUMENT_QUARANTINE}) WHERE source_table = 'series_chunks'"
@@ -79,12 +78,3 @@ def test_an_old_hour_mends_later_months_across_a_gap_and_no_others(spark, tmp_pa
     assert_same_rows(features, run_sql(tmp_path, sql.STREAM_FEATURE_REFRESH))
     rewritten = sorted(Path(folder).name for folder in set(table.folders()) - before)
     assert rewritten == ["period=2025-03-01", "period=2025-04-01", "period=2025-05-01"]
-
-
-def test_stale_and_needed_periods_reach_exactly_far_enough(spark):
-    hours = [9, 1, 2, 4, 2, 1, 9]
-    rows = [("Z", date(2025, month, 1), size, month == 4) for month, size in enumerate(hours, start=1)]
-    marked = mark_affected(frame(spark, "zone_code string, period_start date, hours bigint, touched boolean", rows), 3)
-    flags = rows_of(marked, "period_start", "stale", "needed")
-    assert [start.month for start, stale, _ in flags if stale] == [4, 5, 6]
-    assert [start.month for start, _, needed in flags if needed] == [2, 3, 4, 5, 6]

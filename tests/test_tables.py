@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide.sinks.mending import mark_affected
 from gridtide.sinks.tables import PERIOD_SETTING, CsvTable, DatedTable, Table
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -81,6 +82,14 @@ def test_the_first_write_fixes_the_period(spark, tmp_path):
     assert rows_of(reopened.read()) == [(JANUARY, 2)]
 
 
+def test_stale_and_needed_periods_reach_exactly_far_enough(spark):
+    rows = [("Z", date(2025, month, 1), size, month == 4) for month, size in enumerate([9, 1, 2, 4, 2, 1, 9], start=1)]
+    coverage = frame(spark, "key string, period_start date, row_count bigint, changed boolean", rows)
+    flags = rows_of(mark_affected(coverage, "key", 3), "period_start", "stale", "needed")
+    assert [start.month for start, stale, _ in flags if stale] == [4, 5, 6]
+    assert [start.month for start, _, needed in flags if needed] == [2, 3, 4, 5, 6]
+
+
 def test_csv_reads_back_unchanged(spark, tmp_path):
     names = [
         None,
