@@ -31,7 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             options = job_options(JOBS[arguments.job], dict(arguments.set))
         except ValueError as error:
             parser.error(str(error))
-        _run(arguments, options)
+        try:
+            _run(arguments, options)
+        except FileNotFoundError as error:
+            parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def job_options(job: Job, texts: dict[str, str]) -> dict[str, Any]:
@@ -70,7 +73,8 @@ def _list_jobs() -> None:
     for area, jobs in AREAS.items():
         print(f"\n{area}")
         for name, job in jobs.items():
-            print(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}")
+            purpose = inspect.getdoc(job).splitlines()[0].replace("``", "")
+            print(f"  {name:32}{purpose}")
             if options := _option_types(job):
                 print(f"  {'':32}options: {', '.join(options)}")
 

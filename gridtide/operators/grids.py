@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridtide.cluster import checkpoint
 from gridtide.functions.clock import HOUR_SECONDS
 from gridtide.functions.numbers import denoise
+from gridtide.operators.groups import join_group_figures
 
 HISTOGRAM_BINS = 80
 
@@ -36,7 +37,7 @@ def histogram(rows: DataFrame, keys: list[str], value: str, bins: int = HISTOGRA
 
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(denoise(F.try_divide(bins * (F.col(value) - low), width))).cast("int"), F.lit(bins - 1))
-    filled = values.join(ranges, keys).select(*keys, "low", "high", bin_no.alias("bin_no"), "count")
+    filled = join_group_figures(values, ranges, keys, value).withColumn("bin_no", bin_no).drop(value)
     empty = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).withColumn("count", F.lit(0))
     return (
         filled.unionByName(empty)

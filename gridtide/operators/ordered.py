@@ -110,6 +110,7 @@ def number_rows(
 
     def carried(name: str, sql_type: str) -> Column:
         amounts = (ranges[index][name] if index in ranges else 0 for index in range(max(ranges, default=0)))
+        # One text crosses to the JVM in one call, where a list would take one call per range.
         listed = F.lit(",".join(map(str, accumulate(amounts, initial=0))))
         return F.get(F.split(listed, ",").cast(f"array<{sql_type}>"), "_range")
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.cluster import checkpoint, side_by_side
+from gridtide.functions.aggregates import percent_where
 from gridtide.functions.clock import MARKET_TIME, date_of
-from gridtide.functions.numbers import at_least, percent, to_whole
+from gridtide.functions.numbers import at_least, to_whole
 from gridtide.models.forest import Forest, ForestSettings, fit_forest
 from gridtide.models.split import split_by_time
+from gridtide.operators.groups import join_group_figures
 from gridtide.operators.quantiles import describe
 from gridtide.plans.bidding.features import FEATURES, bid_features, tomorrow_features
 from gridtide.plans.bidding.model import BID_FOREST, MODEL_TABLE, report_test_error
@@ -35,33 +37,36 @@ def recommend_bids(forecasts: DataFrame, history: DataFrame, policy: BidPolicy =
     The bid is a share of the forecast, but no more than the lower quartile of those prices. Its
     chance of acceptance is the share of them that would have cleared it.
     """
-    spreads = describe(history, _SAME_HOUR, "price", {"hist_q25": 0.25}, [F.stddev_samp("price").alias("hist_std")])
-    forecast, bid, acceptance = F.col("raw_forecast"), F.col("bid"), F.col("acceptance_pct")
-    hour, facts = ["market_code", "ts", "hour"], ["raw_forecast", "hist_std", "hist_q25"]
+    past = describe(history, _SAME_HOUR, "price", {"hist_q25": 0.25}, [F.stddev_samp("price").alias("hist_std")])
+    forecast, acceptance = F.col("raw_forecast"), F.col("acceptance_pct")
+    bids = forecasts.select(*_SAME_HOUR, "ts", forecast).join(past, _SAME_HOUR, "left")
+    bids = checkpoint(bids.withColumn("bid", F.least(policy.forecast_share * forecast, "hist_q25")))
+
     half_band = policy.band_deviations * F.col("hist_std")
     risk = F.when(acceptance >= policy.low_risk_pct, "LOW").when(acceptance >= policy.medium_risk_pct, "MED")
-    return (
-        forecasts.join(spreads, _SAME_HOUR, "left")
-        .withColumn("bid", F.least(policy.forecast_share * forecast, "hist_q25"))
-        .join(history.select(*_SAME_HOUR, "price"), _SAME_HOUR, "left")
-        .groupBy(*hour)
-        .agg(
-            percent(F.count_if(F.col("price") >= bid), F.count("price")).alias("acceptance_pct"),
-            *(F.max(name).alias(name) for name in [*facts, "bid"]),
-        )
-        .select(
-            *hour,
-            *facts,
-            to_whole(forecast).alias("price_forecast"),
-            to_whole(at_least(forecast - half_band, 0)).alias("lower_bound"),
-            to_whole(forecast + half_band).alias("upper_bound"),
-            to_whole(bid).alias("recommended_bid"),
-            acceptance,
-            risk.otherwise("HIGH").alias("risk"),
-        )
+    return with_acceptance(bids, history).select(
+        "market_code",
+        "ts",
+        "hour",
+        forecast,
+        "hist_std",
+        "hist_q25",
+        to_whole(forecast).alias("price_forecast"),
+        to_whole(at_least(forecast - half_band, 0)).alias("lower_bound"),
+        to_whole(forecast + half_band).alias("upper_bound"),
+        to_whole("bid").alias("recommended_bid"),
+        acceptance,
+        risk.otherwise("HIGH").alias("risk"),
     )
 
 
+def with_acceptance(bids: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``acceptance_pct``: how many past prices at the same hour of day were at or above the ``bid``."""
+    auctions = join_group_figures(history.select(*_SAME_HOUR, "price"), bids, _SAME_HOUR, "price")
+    accepted = auctions.groupBy("market_code", "ts").agg(percent_where(F.expr("price >= bid")).alias("acceptance_pct"))
+    return bids.join(accepted, ["market_code", "ts"], "left")
+
+
 def summarize_risk(bids: DataFrame) -> DataFrame:
     """Per market and local date: the hours at each risk, and the low-risk ones as ``best_hours``."""
     risk = F.col("risk")

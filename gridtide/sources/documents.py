@@ -105,4 +105,5 @@ def _holds_one_object(envelope: Column) -> Column:
 
 
 def _is_json_object() -> Column:
+    """Check the syntax alone. As the argument of a lambda, the envelope is parsed once for all its uses."""
     return F.exists(F.array(_json_envelope("anything string")), _holds_one_object)

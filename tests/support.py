@@ -10,6 +10,7 @@ from statistics import fmean
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,15 +61,18 @@ def run_sql(folder, sql: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with instants in UTC and nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = (_in_utc(table[name]).to_pylist() for name in columns or table.column_names)
-    return sorted(zip(*values), key=_order)
+    return list(zip(*(column.to_pylist() for column in _sorted(table.select(columns or table.column_names)))))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert_close(rows_of(actual), rows_of(expected))
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name, got, wanted in zip(actual.column_names, _sorted(actual), _sorted(expected)):
+        if not got.equals(wanted):
+            differing = [pair for pair in zip(got.to_pylist(), wanted.to_pylist()) if not _close(*pair)]
+            assert not differing, f"{name} differs in {len(differing)} rows, such as {differing[0]}"
 
 
 def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
@@ -147,11 +151,14 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(name, str(_in_utc(table[name]).type).replace(" not null", "")) for name in table.column_names]
 
 
-def _order(row: tuple) -> tuple:
-    """Sort by the exact columns first, so that noise in a double cannot reorder rows."""
-    exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
-    doubles = [(1, round(value, 6)) if isinstance(value, float) and not math.isnan(value) else (0,) for value in row]
-    return exact, doubles
+def _sorted(table: pa.Table) -> list[pa.ChunkedArray]:
+    """The columns, sorted by the exact ones first so that noise in a double cannot reorder rows."""
+    columns = [_in_utc(column) for column in table.columns]
+    exact = [column for column in columns if column.type != pa.float64() and not pa.types.is_list(column.type)]
+    doubles = [column.to_numpy().clip(-1e300, 1e300).round(6) for column in columns if column.type == pa.float64()]
+    keys = pa.table({str(place): key for place, key in enumerate(exact + doubles)})
+    order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names], null_placement="at_start")
+    return [column.take(order) for column in columns]
 
 
 def _close(a, b) -> bool:

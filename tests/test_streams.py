@@ -16,7 +16,7 @@ from gridtide.streaming.intraday import stream_intraday_spread
 from gridtide.streaming.runner import Pace
 from gridtide.streaming.series import stream_series_ingest
 from gridtide.streaming.zone_summaries import stream_daily_zone_summary, stream_hourly_zone_mean
-from tests.support import HOUR, assert_same_rows, at, land, rows_of, run_sql
+from tests.support import HOUR, assert_same_rows, at, land, run_sql
 
 LATE_ROWS = "SELECT * FROM zone_prices WHERE fetched_at > ts + INTERVAL 48 HOUR"
 UNREADABLE_CHUNKS = f"SELECT fetch_id, reason FROM ({DOCUMENT_QUARANTINE}) WHERE source_table = 'series_chunks'"
