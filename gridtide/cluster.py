@@ -1,4 +1,4 @@
-"""What jobs need from the cluster: its shared folder, checkpoints in it, and side-by-side actions."""
+"""What jobs need from the cluster: its shared folder, checkpoints in it, and all of its cores."""
 
 import tempfile
 import threading
@@ -40,6 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
+    """Spread rows that come from few files, before work that costs far more than moving them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, row_id)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

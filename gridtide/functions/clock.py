@@ -17,6 +17,9 @@ MARKET_TIME = "+03:00"
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
+# Clocks that never change need no look-up in the time zone rules.
+_FIXED_OFFSETS = {UTC: 0, MARKET_TIME: 3 * HOUR_SECONDS}
+
 # First and last hour of the weekday peak, both included.
 PEAK_HOURS = (8, 20)
 
@@ -128,4 +131,6 @@ def parse_wall_time(text: ColumnOrName, shape: str, pattern: str, zone: str) ->
 
 
 def _wall_seconds(ts: ColumnOrName, zone: str) -> Column:
-    return F.unix_seconds(ts if zone == UTC else F.from_utc_timestamp(ts, zone))
+    if zone in _FIXED_OFFSETS:
+        return F.unix_seconds(ts) + _FIXED_OFFSETS[zone]
+    return F.unix_seconds(F.from_utc_timestamp(ts, zone))

@@ -26,7 +26,7 @@ class ForestSettings:
     """The size of a forest. Every feature is open to every split, at up to ``bins`` thresholds.
 
     Unless ``min_leaf_rows`` is given, a leaf holds at least the square root of the training rows.
-    Smaller leaves fit noise, and each one costs a histogram per partition to find. A task holds
+    Smaller leaves add little accuracy, and each costs a histogram per partition to find. A task holds
     up to ``histogram_mb`` of histograms; more memory means fewer passes over the rows.
     """
 

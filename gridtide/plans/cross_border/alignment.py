@@ -1,7 +1,5 @@
 """Zones of a coupling compared over the hours that all of them have a price for."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +7,18 @@ from gridtide.functions.aggregates import price_statistics
 from gridtide.operators.correlation import correlation_matrix
 from gridtide.operators.couplings import align_hours, priced_members, prices_by_rank
 from gridtide.operators.quantiles import QUARTILES, describe
-from gridtide.operators.selection import between
-from gridtide.plans.zones.hourly import hourly_prices
+from gridtide.plans.zones.hourly import read_hourly_prices
 from gridtide.sources.landed import read_landed
 
 
-def read_aligned_prices(
-    spark: SparkSession, input_dir: str, start: datetime | None = None, end: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The aligned hourly prices of the listed zones, optionally in a span of time, and those zones."""
-    hourly = hourly_prices(between(read_landed(spark, input_dir, "zone_prices"), start, end))
+def read_aligned_prices(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The aligned hourly prices of the listed zones, and those zones."""
+    hourly = read_hourly_prices(spark, input_dir)
     members = priced_members(read_landed(spark, input_dir, "bidding_zones"), hourly)
     return align_hours(hourly, members), members
 
 
-def side_by_side_hours(aligned: DataFrame) -> DataFrame:
+def wide_hours(aligned: DataFrame) -> DataFrame:
     """One row per coupling and hour, with its number of ``zones`` and their prices by rank."""
     return aligned.groupBy("coupling_code", "ts").agg(F.count("*").alias("zones"), *prices_by_rank())
 
@@ -60,7 +55,7 @@ def widest_coupling(zones: DataFrame) -> int:
 def zone_aligned_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     """Line up the zones of each coupling by hour and keep only complete hours."""
     aligned, _ = read_aligned_prices(spark, input_dir)
-    return side_by_side_hours(aligned)
+    return wide_hours(aligned)
 
 
 def zone_price_statistics(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -148,36 +148,37 @@ def net_ledger(spreads: DataFrame, terms: TradingTerms = TradingTerms()) -> Data
     return ledger.select("trade_no", *trades.columns, "book_pnl")
 
 
+def read_spreads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hub spreads of the landed prices."""
+    aligned, _ = read_aligned_prices(spark, input_dir)
+    return hub_spreads(aligned)
+
+
 def hub_spread_states(spark: SparkSession, input_dir: str, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Mark for every zone and hour whether its gap to the hub covers transmission, and in which direction."""
-    return with_state(_read_spreads(spark, input_dir), terms).drop("coupling_code")
+    return with_state(read_spreads(spark, input_dir), terms).drop("coupling_code")
 
 
 def arbitrage_window_stats(spark: SparkSession, input_dir: str, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Tell per zone how often, and which way, trading with the hub would cover transmission."""
-    return window_statistics(_read_spreads(spark, input_dir), terms)
+    return window_statistics(read_spreads(spark, input_dir), terms)
 
 
 def cross_border_pnl(spark: SparkSession, input_dir: str, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Backtest buying in a zone and selling at its hub, hour by hour, in theory and with frictions."""
-    return hourly_pnl(_read_spreads(spark, input_dir), terms)
+    return hourly_pnl(read_spreads(spark, input_dir), terms)
 
 
 def cross_border_daily_pnl(spark: SparkSession, input_dir: str, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Add up the realistic cross-border profit by day, days without trades included."""
-    return daily_pnl(_read_spreads(spark, input_dir), terms)
+    return daily_pnl(read_spreads(spark, input_dir), terms)
 
 
 def cross_border_summary(spark: SparkSession, input_dir: str, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Compare theoretical and realistic cross-border trading per zone."""
-    return compare_scenarios(_read_spreads(spark, input_dir), terms)
+    return compare_scenarios(read_spreads(spark, input_dir), terms)
 
 
 def cross_border_net_ledger(spark: SparkSession, input_dir: str, terms: TradingTerms = TradingTerms()) -> DataFrame:
     """Keep one numbered ledger of all realistic cross-border trades, net of costs."""
-    return net_ledger(_read_spreads(spark, input_dir), terms)
-
-
-def _read_spreads(spark: SparkSession, input_dir: str) -> DataFrame:
-    aligned, _ = read_aligned_prices(spark, input_dir)
-    return hub_spreads(aligned)
+    return net_ledger(read_spreads(spark, input_dir), terms)

@@ -75,8 +75,13 @@ SELECT row_number() OVER book AS trade_no, zone_code, ts, spread, (-spread - 30)
        sum(net_pnl) OVER book AS book_pnl
 FROM spreads WHERE spread < -30 WINDOW book AS (ORDER BY ts, zone_code)"""
 
+_FINDINGS = f"""count(*) AS hours, avg(spread) AS avg_spread, {correlation("price", "hub_price")} AS hub_corr,
+    {percent_where("spread < -5")} AS trade_pct, sum(theoretical_pnl) AS theoretical_pnl,
+    sum(realistic_pnl) AS realistic_pnl, {_REDUCTION} AS reduction_pct"""
+
 CROSS_BORDER_STUDY = f"""WITH {_SPREADS}
-SELECT zone_code, coupling_code, count(*) AS hours, avg(spread) AS avg_spread,
-       {correlation("price", "hub_price")} AS hub_corr, {percent_where("spread < -5")} AS trade_pct,
-       sum(theoretical_pnl) AS theoretical_pnl, sum(realistic_pnl) AS realistic_pnl, {_REDUCTION} AS reduction_pct
-FROM spreads GROUP BY zone_code, coupling_code"""
+SELECT zone_code, coupling_code, {_FINDINGS} FROM spreads GROUP BY zone_code, coupling_code"""
+
+CROSS_BORDER_MONTHLY_FINDINGS = f"""WITH {_SPREADS}
+SELECT zone_code, coupling_code, year(ts)::INTEGER AS year, month(ts)::INTEGER AS month, {_FINDINGS}
+FROM spreads GROUP BY zone_code, coupling_code, year, month"""

@@ -1,4 +1,4 @@
-"""The whole cross-border study as one job."""
+"""The key findings of the cross-border study, and the whole study as one job."""
 
 from datetime import datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtide.cluster import checkpoint, side_by_side
 from gridtide.functions.aggregates import correlation, percent_where
+from gridtide.functions.clock import calendar
 from gridtide.operators.couplings import align_hours, priced_members
 from gridtide.operators.selection import between
 from gridtide.plans.cross_border import alignment, arbitrage
@@ -15,10 +16,11 @@ from gridtide.plans.zones.hourly import hourly_prices
 from gridtide.workspace import Workspace
 
 
-def key_findings(spreads: DataFrame, terms: TradingTerms = TradingTerms()) -> DataFrame:
+def key_findings(spreads: DataFrame, terms: TradingTerms = TradingTerms(), by_month: bool = False) -> DataFrame:
     """Per zone: how it follows its hub, how often it is cheap enough to export, and what that would earn."""
     theoretical, realistic = F.sum(terms.theoretical.gross_pnl()), F.sum(terms.realistic.gross_pnl())
-    return spreads.groupBy("zone_code", "coupling_code").agg(
+    month = calendar("year", "month") if by_month else []
+    return spreads.groupBy("zone_code", "coupling_code", *month).agg(
         F.count("*").alias("hours"),
         F.avg("spread").alias("avg_spread"),
         correlation("price", "hub_price").alias("hub_corr"),
@@ -29,6 +31,13 @@ def key_findings(spreads: DataFrame, terms: TradingTerms = TradingTerms()) -> Da
     )
 
 
+def cross_border_monthly_findings(
+    spark: SparkSession, input_dir: str, terms: TradingTerms = TradingTerms()
+) -> DataFrame:
+    """Give each zone's key findings against its hub month by month, to show whether an opportunity lasts."""
+    return key_findings(arbitrage.read_spreads(spark, input_dir), terms, by_month=True)
+
+
 def cross_border_study(
     spark: SparkSession,
     input_dir: str,
@@ -52,7 +61,7 @@ def cross_border_study(
     )
     spreads = arbitrage.hub_spreads(aligned)
     workspace.publish(
-        zone_aligned_hours=lambda: alignment.side_by_side_hours(aligned),
+        zone_aligned_hours=lambda: alignment.wide_hours(aligned),
         zone_price_statistics=lambda: alignment.zone_statistics(aligned, zones),
         zone_correlation_matrix=lambda: alignment.zone_correlations(aligned, members, alignment.widest_coupling(zones)),
         arbitrage_window_stats=lambda: arbitrage.window_statistics(spreads, terms),

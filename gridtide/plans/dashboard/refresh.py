@@ -1,6 +1,6 @@
 """The scheduled entry point that brings all six dashboard tables and their CSV exports up to date."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,17 @@ from gridtide.plans.dashboard.generation_mix import generation_mix_build
 from gridtide.plans.dashboard.market_prices import multi_zone_price_build, publish_pivot
 from gridtide.plans.dashboard.merge import publish_daily_summary, publish_merged
 from gridtide.plans.dashboard.price_history import price_history_refresh
-from gridtide.plans.dashboard.tables import SCHEMAS, dashboard_table
+from gridtide.plans.dashboard.tables import SCHEMAS, dashboard_table, export_table
 from gridtide.workspace import Workspace
 
+# The tables of a step are built together, from landed input or from the steps before.
+STEPS = [["prices_daily", "generation_mix", "prices_europe"], ["merged_dataset", "prices_pivot"], ["daily_summary"]]
+
 
 def daily_refresh_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, only: str | None = None
 ) -> DataFrame:
-    """Publish the six dashboard tables, or ``only`` the named one, and list what each now holds.
+    """Publish and export the six dashboard tables, or ``only`` the named one, and list what each now holds.
 
     Every table changes in one step, and each job gives the same rows when it runs again. After a
     stop at any point it is enough to start the run again.
@@ -27,37 +30,27 @@ def daily_refresh_run(
         raise ValueError(f"no dashboard table is named {only}; there are {', '.join(SCHEMAS)}")
     workspace = Workspace(spark, input_dir, output_dir)
 
-    def hubs() -> None:
-        side_by_side(spark, lambda: _refresh(workspace, "prices_daily"), lambda: _refresh(workspace, "generation_mix"))
-        _refresh(workspace, "merged_dataset")
-        _refresh(workspace, "daily_summary")
-
-    def zones() -> None:
-        _refresh(workspace, "prices_europe")
-        _refresh(workspace, "prices_pivot")
-
-    if only is None:
-        side_by_side(spark, hubs, zones)
-    else:
-        _refresh(workspace, only)
+    exports = []
+    for names in [[only]] if only else STEPS:
+        side_by_side(spark, *(partial(_build, workspace, name) for name in names), *exports)
+        exports = [partial(export_table, workspace, name) for name in names]
+    side_by_side(spark, *exports)
     return reduce(DataFrame.union, (_inventory(workspace, name) for name in SCHEMAS))
 
 
-def _refresh(workspace: Workspace, name: str) -> None:
-    """Rebuild one table from its landed input or from the tables before it, and export it."""
+def _build(workspace: Workspace, name: str) -> None:
     folders = (workspace.spark, workspace.input_dir, workspace.output_dir)
-    export = workspace.export(name).replace
     match name:
         case "prices_daily":
-            export(price_history_refresh(*folders))
+            price_history_refresh(*folders)
         case "generation_mix":
-            export(generation_mix_build(*folders))
+            generation_mix_build(*folders)
         case "prices_europe":
-            export(multi_zone_price_build(*folders).orderBy("ts", "zone_code"))
+            multi_zone_price_build(*folders)
         case "prices_pivot":
-            export(publish_pivot(workspace, dashboard_table(workspace, "prices_europe").read()))
+            publish_pivot(workspace, dashboard_table(workspace, "prices_europe").read())
         case "merged_dataset":
-            export(publish_merged(workspace))
+            publish_merged(workspace)
         case "daily_summary":
             publish_daily_summary(workspace, dashboard_table(workspace, "merged_dataset").read())
 

@@ -68,6 +68,19 @@ _MARKET_PRICES = f"""{CLEARING_ENTRIES}, prices_markets AS (
     FROM clearing_entries QUALIFY rank() OVER (PARTITION BY market_code, ts {_LATEST_FIRST}) = 1
 )"""
 
+
+def _summary_of(rows: str) -> str:
+    return f"""
+    SELECT *, {regime_label(regime_number("avg_price"))} AS price_regime
+    FROM (
+        SELECT zone_code, date, avg(price_eur_mwh) AS avg_price, max(price_eur_mwh) AS max_price,
+               min(price_eur_mwh) AS min_price, stddev_samp(price_eur_mwh) AS std_price, {_NEGATIVE_HOURS},
+               avg(price_eur_mwh) FILTER (is_peak) AS peak_avg_price,
+               avg(price_eur_mwh) FILTER (NOT is_peak) AS offpeak_avg_price,
+               avg(renewable_share_pct) AS avg_renewable_share_pct, avg(spark_spread) AS avg_spark_spread
+        FROM {rows} GROUP BY ALL)"""
+
+
 _MERGED = f"""{_HISTORY}, {_MIX}, merged_dataset AS (
     SELECT price.zone_code, price.ts, price_eur_mwh, date, is_peak, avg(total_renewable_mw) AS total_renewable_mw,
            avg(total_generation_mw) AS total_generation_mw, avg(renewable_share_pct) AS renewable_share_pct,
@@ -76,16 +89,7 @@ _MERGED = f"""{_HISTORY}, {_MIX}, merged_dataset AS (
     FROM price_returns AS price LEFT JOIN generation_mix AS mix
       ON price.zone_code = mix.zone_code AND date_trunc('hour', price.ts) = date_trunc('hour', mix.ts)
     GROUP BY ALL
-), daily_summary AS (
-    SELECT *, {regime_label(regime_number("avg_price"))} AS price_regime
-    FROM (
-        SELECT zone_code, date, avg(price_eur_mwh) AS avg_price, max(price_eur_mwh) AS max_price,
-               min(price_eur_mwh) AS min_price, stddev_samp(price_eur_mwh) AS std_price, {_NEGATIVE_HOURS},
-               avg(price_eur_mwh) FILTER (is_peak) AS peak_avg_price,
-               avg(price_eur_mwh) FILTER (NOT is_peak) AS offpeak_avg_price,
-               avg(renewable_share_pct) AS avg_renewable_share_pct, avg(spark_spread) AS avg_spark_spread
-        FROM merged_dataset GROUP BY ALL)
-)"""
+), daily_summary AS ({_summary_of("merged_dataset")})"""
 
 PRICE_HISTORY_REFRESH = f"WITH {_HISTORY} SELECT * FROM prices_daily"
 
@@ -133,6 +137,13 @@ MERGED_DATASET_FIGURES = f"WITH {_MERGED} SELECT * FROM merged_dataset"
 
 DAILY_SUMMARY_BUILD = f"WITH {_MERGED} SELECT * FROM daily_summary"
 
+LEGACY_DAILY_SUMMARY = f"""WITH {_HISTORY}, {_MIX}, price_intervals AS (
+    SELECT price.*, round_even(legacy_share_pct::DECIMAL(18, 9), 1)::DOUBLE AS renewable_share_pct,
+           round_even(price_eur_mwh - 70, 2) AS spark_spread
+    FROM prices_daily AS price LEFT JOIN generation_mix AS mix
+      ON price.zone_code = mix.zone_code AND date_trunc('hour', price.ts) = date_trunc('hour', mix.ts)
+) {_summary_of("price_intervals")}"""
+
 PRICE_GENERATION_INTERVAL_JOIN = f"""WITH {_HISTORY}, {_MIX}
 SELECT price.zone_code, price.ts, coalesce(mix.ts, price.ts) AS interval_ts, price_eur_mwh, total_renewable_mw,
        total_generation_mw, renewable_share_pct, mix.ts IS NOT NULL AS matched

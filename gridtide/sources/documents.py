@@ -12,6 +12,7 @@ A bad document therefore never fails a job, and the same pass yields both data a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.cluster import on_all_cores
 from gridtide.functions import once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
@@ -27,7 +28,7 @@ def read_json(documents: DataFrame, schema: str) -> DataFrame:
     """Add the payload as ``document``, whether it is ``well_formed`` and whether it ``fits`` the schema."""
     envelope = F.col("envelope")
     return (
-        _on_all_cores(documents)
+        on_all_cores(documents, "fetch_id")
         .withColumn("envelope", _json_envelope(schema))
         .withColumns(
             {
@@ -43,7 +44,7 @@ def read_json(documents: DataFrame, schema: str) -> DataFrame:
 def read_xml(documents: DataFrame, schema: str) -> DataFrame:
     """Add the children of the payload's root as ``document`` and whether it is ``well_formed``."""
     return (
-        _on_all_cores(documents)
+        on_all_cores(documents, "fetch_id")
         .withColumn("document", F.from_xml("payload", f"{schema}, unfit string", _PLAIN_XML))
         .withColumn("well_formed", F.col("document.unfit").isNull() & _has_single_root(F.col("payload")))
     )
@@ -79,12 +80,6 @@ def latest_readable(parsed: DataFrame, keys: list[str]) -> DataFrame:
     return parsed.groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
-def _on_all_cores(documents: DataFrame) -> DataFrame:
-    """Spread documents that come from few files: parsing them costs far more than moving them."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if len(documents.inputFiles()) >= cores else documents.repartition(cores, "fetch_id")
-
-
 def _has_single_root(xml: Column) -> Column:
     """Match ``_SINGLE_XML_ROOT``, after a plain search has skipped the root's content far faster than it would."""
     root = F.regexp_extract(xml, _XML_ROOT_NAME, 1)
