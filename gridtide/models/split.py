@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.operators.groups import join_group_figures
+from gridtide.cluster import checkpoint
+from gridtide.operators.joins import join_group_figures
 from gridtide.operators.ordered import number_rows, running_totals
 
 # The test rows are the latest 20 percent, rounded up.
@@ -43,7 +44,7 @@ def split_each_series(rows: DataFrame, key: str, test_percent: int = TEST_PERCEN
     """Add ``row_no`` and ``split`` within each series on its own."""
     numbered = running_totals(rows, [key], {"row_no": F.lit(1)})
     sizes = numbered.groupBy(key).agg(F.expr(f"count(*) * {100 - test_percent} div 100").alias("train_rows"))
-    sized = join_group_figures(numbered, sizes, [key], "ts")
+    sized = join_group_figures(numbered, checkpoint(sizes), [key], "ts")
     return sized.withColumn("split", _label(F.col("train_rows"))).drop("train_rows")
 
 

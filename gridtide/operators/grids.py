@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtide.cluster import checkpoint
 from gridtide.functions.clock import HOUR_SECONDS
 from gridtide.functions.numbers import denoise
-from gridtide.operators.groups import join_group_figures
+from gridtide.operators.joins import join_group_figures
 
 HISTOGRAM_BINS = 80
 
@@ -33,7 +33,8 @@ def histogram(rows: DataFrame, keys: list[str], value: str, bins: int = HISTOGRA
     """
     values = checkpoint(rows.dropna(subset=[value]).groupBy(*keys, value).count())
     margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*keys).agg((F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high"))
+    ends = [(F.min(value) - margin).alias("low"), (F.max(value) + margin).alias("high")]
+    ranges = checkpoint(values.groupBy(*keys).agg(*ends))
 
     low, width = F.col("low"), F.col("high") - F.col("low")
     bin_no = F.least(F.floor(denoise(F.try_divide(bins * (F.col(value) - low), width))).cast("int"), F.lit(bins - 1))

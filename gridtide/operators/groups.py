@@ -1,4 +1,4 @@
-"""Keeping a large group out of a single task: a size check before sorting it, and a salted join."""
+"""The size check that decides whether a group may be sorted by a single task."""
 
 from typing import NamedTuple
 
@@ -10,8 +10,6 @@ MAX_GROUP_ROWS_SETTING = "spark.gridtide.maxGroupRows"
 # Nearly three years of hourly rows.
 DEFAULT_MAX_GROUP_ROWS = 25_000
 
-_SALTS = 16
-
 
 class GroupSizes(NamedTuple):
     """The number of rows in all groups, and whether every group is within the limit."""
@@ -21,7 +19,7 @@ class GroupSizes(NamedTuple):
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """How many rows of one group a task may sort. Larger groups are split; results do not change."""
+    """How many rows a task may be handed in one piece. Beyond it work is split; results do not change."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
@@ -29,14 +27,3 @@ def measure_groups(rows: DataFrame, keys: list[str]) -> GroupSizes:
     """Count the rows of every group. This runs ``rows``, so checkpoint them first."""
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     return GroupSizes(total or 0, (largest or 0) <= max_group_rows(rows.sparkSession))
-
-
-def join_group_figures(rows: DataFrame, figures: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """Join rows to figures about their whole group, salted by a column that varies within it.
-
-    A plain join would reuse the partitioning of the aggregation behind the figures, and Spark
-    cannot split a skewed join of that shape. The salt spreads a large group, and lets Spark split it further.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
-    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

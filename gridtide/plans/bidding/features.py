@@ -10,6 +10,7 @@ from gridtide.cluster import checkpoint
 from gridtide.functions.clock import MARKET_TIME, day_of_week, is_weekend
 from gridtide.functions.numbers import at_least, at_most, percent
 from gridtide.operators.correlation import correlations_with
+from gridtide.operators.joins import join_series
 from gridtide.operators.ordered import look_back_rows
 from gridtide.operators.price_features import DAY, WEEK, lag_columns
 from gridtide.operators.selection import top_rows
@@ -66,11 +67,9 @@ def history_features(prices: DataFrame, weather: DataFrame, generation: DataFram
 
     Lags count those shared hours; hours with a missing value are dropped only afterwards.
     """
-    shared = (
-        prices.join(weather.select(*_HOUR, *READINGS), _HOUR)
-        .join(generation.select(*_HOUR, "renewable", "wind", "sun", "re_share"), _HOUR)
-        .join(consumption.select(*_HOUR, "consumption_mwh"), _HOUR)
-    )
+    shared = join_series(prices, weather.select(*_HOUR, *READINGS), _HOUR)
+    shared = join_series(shared, generation.select(*_HOUR, "renewable", "wind", "sun", "re_share"), _HOUR)
+    shared = join_series(shared, consumption.select(*_HOUR, "consumption_mwh"), _HOUR)
     return (
         look_back_rows(shared, ["market_code"], WEEK, partial(lag_columns, "price", lags=(DAY, WEEK)))
         .withColumns({"net_surplus": F.col("renewable") - F.col("consumption_mwh"), **_weekday_features()})

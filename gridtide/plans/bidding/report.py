@@ -11,7 +11,7 @@ from gridtide.functions.clock import MARKET_TIME, date_of
 from gridtide.functions.numbers import at_least, to_whole
 from gridtide.models.forest import Forest, ForestSettings, fit_forest
 from gridtide.models.split import split_by_time
-from gridtide.operators.groups import join_group_figures
+from gridtide.operators.joins import join_group_figures
 from gridtide.operators.quantiles import describe
 from gridtide.plans.bidding.features import FEATURES, bid_features, tomorrow_features
 from gridtide.plans.bidding.model import BID_FOREST, MODEL_TABLE, report_test_error

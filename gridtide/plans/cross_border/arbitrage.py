@@ -10,6 +10,7 @@ from gridtide.functions.aggregates import percent_where
 from gridtide.functions.clock import calendar
 from gridtide.functions.numbers import denoise
 from gridtide.operators.grids import every_date
+from gridtide.operators.joins import join_series
 from gridtide.operators.ordered import number_rows, running_totals
 from gridtide.plans.cross_border.alignment import read_aligned_prices
 
@@ -107,7 +108,7 @@ def daily_pnl(spreads: DataFrame, terms: TradingTerms = TradingTerms()) -> DataF
             F.sum(terms.realistic.gross_pnl()).alias("realistic_pnl"),
         )
     )
-    return every_date(days, ["zone_code"]).join(days, ["zone_code", "date"], "left").fillna(0)
+    return join_series(every_date(days, ["zone_code"]), days, ["zone_code", "date"], "left").fillna(0)
 
 
 def friction_reduction(realistic: Column, theoretical: Column) -> Column:

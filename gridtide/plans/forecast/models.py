@@ -8,7 +8,7 @@ from gridtide.models.forest import ForestSettings, fit_forest
 from gridtide.models.least_squares import fit_linear, fit_per_group, group_prediction
 from gridtide.models.scoring import compare_models, error_measures, held_out_predictions
 from gridtide.models.split import split_each_series
-from gridtide.operators.groups import join_group_figures
+from gridtide.operators.joins import join_group_figures
 from gridtide.operators.selection import top_rows
 from gridtide.plans.forecast.features import FEATURES, price_forecast_features, read_forecast_split
 from gridtide.workspace import Workspace
@@ -19,7 +19,7 @@ PRICE_FOREST = ForestSettings(depth=10)
 def score_zone_baselines(features: DataFrame) -> DataFrame:
     """Fit a linear model to the earlier rows of each zone and score it on the zone's later ones."""
     rows = checkpoint(split_each_series(features, "zone_code"))
-    fits = fit_per_group(rows.where("split = 'train'"), ["zone_code"], FEATURES)
+    fits = checkpoint(fit_per_group(rows.where("split = 'train'"), ["zone_code"], FEATURES))
     trained, tested = (F.when(F.col("split") == part, F.col("price")) for part in ("train", "test"))
     predicted = F.col("predicted")
     return (

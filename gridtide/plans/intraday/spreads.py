@@ -8,6 +8,7 @@ from gridtide.functions.aggregates import percent_where
 from gridtide.functions.market import sign_label
 from gridtide.functions.numbers import is_finite
 from gridtide.operators.grids import HISTOGRAM_BINS
+from gridtide.operators.joins import join_series
 from gridtide.operators.selection import ROW_ARRIVAL, first_per_key
 from gridtide.plans.intraday.day_ahead import market_histogram, read_auction_prices
 from gridtide.sources.intraday import delivery_start
@@ -25,13 +26,11 @@ def intraday_quotes(contracts: DataFrame) -> DataFrame:
 def match_markets(auction: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row per market and hour that both markets have a price for, with the spread and its direction."""
     hour = ["market_code", "ts"]
+    day_ahead = auction.withColumnRenamed("price", "day_ahead_price")
     intraday = first_per_key(intraday_quotes(contracts), hour, ROW_ARRIVAL, ["price"])
+    matched = join_series(day_ahead, intraday.withColumnRenamed("price", "intraday_price"), hour)
     spread = F.col("intraday_price") - F.col("day_ahead_price")
-    return (
-        auction.withColumnRenamed("price", "day_ahead_price")
-        .join(intraday.withColumnRenamed("price", "intraday_price"), hour)
-        .withColumns({"spread": spread, "direction": sign_label(spread)})
-    )
+    return matched.withColumns({"spread": spread, "direction": sign_label(spread)})
 
 
 def spread_profile(spreads: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ import re
 import pytest
 
 from gridtide.catalog import JOBS
+from gridtide.operators.groups import MAX_GROUP_ROWS_SETTING
 
 
 @pytest.fixture(scope="module")
 def plan_of(spark, sample_dir):
-    """The physical plan of a job's result as it would be for large tables, with nothing broadcast."""
+    """The physical plan of a job's result when the tables are beyond every size limit."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "50")
 
     def plan(name: str) -> str:
         physical = JOBS[name](session, sample_dir)._jdf.queryExecution().executedPlan()
@@ -70,6 +72,11 @@ def test_hot_keys_shrink_before_the_shuffle(plan_of, name, reduction):
     assert re.search(reduction, plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["intraday_spread_hours", "price_generation_interval_join"])
+def test_time_series_are_merged_however_small_their_files(spark, sample_dir, name):
+    assert "SortMergeJoin" in JOBS[name](spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     recent = plan_of("zone_last_24_hours")
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(ts,", recent)
