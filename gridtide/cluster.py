@@ -1,5 +1,6 @@
 """What jobs need from the cluster: its shared folder, checkpoints in it, and all of its cores."""
 
+import math
 import tempfile
 import threading
 from collections.abc import Callable
@@ -13,6 +14,9 @@ from gridtide import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A file is taken to keep one task busy for every so many bytes.
+_BYTES_PER_TASK = 32 * 1024 * 1024
+
 _setup_lock = threading.Lock()
 
 
@@ -40,10 +44,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again: as they are if they only select from stored data, else checkpointed."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return rows if step.nodeName() in ("LogicalRelation", "LogicalRDD") else checkpoint(rows)
+
+
 def on_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
-    """Spread rows that come from few files, before work that costs far more than moving them."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, row_id)
+    """Spread rows that come from a few small files, before work that costs far more than moving them."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if paths:
+        tasks = len(paths) * math.ceil(files.size(spark, paths[0]) / _BYTES_PER_TASK)
+    else:
+        tasks = rows.rdd.getNumPartitions()
+    return rows if tasks >= cores else rows.repartition(cores, row_id)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

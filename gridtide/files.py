@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that Spark can read (local, HDFS, object stores)."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file, named as ``DataFrame.inputFiles`` does."""
+    system, location = _resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a fully qualified path lies in a folder, however that is written."""
     system, location = _resolve(spark, folder)

@@ -24,6 +24,6 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def measure_groups(rows: DataFrame, keys: list[str]) -> GroupSizes:
-    """Count the rows of every group. This runs ``rows``, so checkpoint them first."""
+    """Count the rows of every group. This runs ``rows``, so make them ``reusable`` first."""
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     return GroupSizes(total or 0, (largest or 0) <= max_group_rows(rows.sparkSession))

@@ -12,7 +12,7 @@ _SALTS = 16
 def join_series(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join two time series by merging, never by broadcast.
 
-    Both grow with the data, and Spark would judge their size by the compressed files behind them.
+    Both grow with the data, and Spark would estimate their size from the compressed files behind them.
     Series that were just reduced to these keys are merged without another shuffle.
     """
     return left.join(right.hint("merge"), keys, how)

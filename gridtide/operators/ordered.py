@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint
+from gridtide.cluster import checkpoint, reusable
 from gridtide.functions import ColumnOrName
 from gridtide.functions.clock import DAY_SECONDS, HOUR_SECONDS
 from gridtide.operators.groups import max_group_rows, measure_groups
@@ -38,7 +38,7 @@ def look_back_rows(rows: DataFrame, keys: list[str], reach: int, columns: Window
 
     ``columns`` receives the series ordered by time, as in ``lambda w: {"lag": F.lag("x").over(w)}``.
     """
-    rows = checkpoint(rows)
+    rows = reusable(rows)
     sizes = measure_groups(rows, keys)
     if sizes.fit_a_task:
         if sizes.total_rows in _NARROW_SHUFFLE_ROWS:
@@ -75,7 +75,7 @@ def look_back_hours(rows: DataFrame, keys: list[str], hours: int, columns: Windo
 
 def running_totals(rows: DataFrame, keys: list[str], totals: Mapping[str, ColumnOrName], ts: str = "ts") -> DataFrame:
     """Add, under each name in ``totals``, the sum of a non-null value over the series up to each row."""
-    rows = checkpoint(rows)
+    rows = reusable(rows)
     if measure_groups(rows, keys).fit_a_task:
         return rows.withColumns(_sums(totals, Window.partitionBy(*keys).orderBy(ts)))
 

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint
+from gridtide.cluster import checkpoint, reusable
 from gridtide.functions import ColumnOrName
 from gridtide.functions.aggregates import sum_where
 from gridtide.operators.groups import measure_groups
@@ -30,7 +30,7 @@ def describe(
     rows: DataFrame, keys: list[str], value: str, shares: Mapping[str, float], statistics: list[Column]
 ) -> DataFrame:
     """Per group, the ``statistics`` and the exact, linearly interpolated quantiles named in ``shares``."""
-    rows = checkpoint(rows.select(*keys, value))
+    rows = reusable(rows.select(*keys, value))
     wanted = list(shares.values())
     if measure_groups(rows, keys).fit_a_task:
         described = rows.groupBy(*keys).agg(*statistics, F.percentile(value, wanted).alias("_quantiles"))
@@ -64,7 +64,7 @@ def value_at_risk(rows: DataFrame, keys: list[str], value: str, confidence: floa
         return pooled.agg(count.alias("n_returns"), F.max(var).alias(var), F.max(cvar).alias(cvar))
 
     tail = _tail_share(confidence)
-    rows = checkpoint(rows.select(*keys, value))
+    rows = reusable(rows.select(*keys, value))
     weighted = _weighted(rows, keys, value)
     if not measure_groups(rows, keys).fit_a_task:
         weighted = _condense(weighted, keys, [float(tail)])
@@ -85,7 +85,7 @@ def estimated_value_at_risk(
     rows: DataFrame, value: str, confidence: float = 0.95, rank_error: float = RANK_ERROR
 ) -> DataFrame:
     """Estimate ``value_at_risk`` over all rows from a sketch and a sum, without sorting anything."""
-    values = checkpoint(rows.select(F.col(value).alias("value")))
+    values = reusable(rows.select(F.col(value).alias("value")))
     tail = float(_tail_share(confidence))
     var = F.lit(values.agg(*estimated_quantiles("value", {"var": tail}, rank_error)).first()["var"]).cast("double")
 

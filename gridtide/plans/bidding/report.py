@@ -32,7 +32,7 @@ class BidPolicy:
 
 
 def recommend_bids(forecasts: DataFrame, history: DataFrame, policy: BidPolicy = BidPolicy()) -> DataFrame:
-    """Turn each hour's ``raw_forecast`` into a bid, judged by the market's past prices at that hour of day.
+    """Turn each hour's ``raw_forecast`` into a bid, measured against the market's past prices at that hour of day.
 
     The bid is a share of the forecast, but no more than the lower quartile of those prices. Its
     chance of acceptance is the share of them that would have cleared it.

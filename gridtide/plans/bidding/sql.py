@@ -49,7 +49,7 @@ NAIVE_BID_REPORT = f"""WITH {_TOMORROW}, bids AS (
     SELECT market_code, ts, hour, price_lag24 AS raw_forecast, hist_std, hist_q25,
            least(0.85::DOUBLE * price_lag24, hist_q25) AS bid
     FROM tomorrow LEFT JOIN same_hours USING (market_code, hour) WHERE price_lag24 IS NOT NULL
-), judged AS (
+), rated AS (
     SELECT bids.*, 100 * {count_where("price >= bid")} / nullif(count(price), 0) AS acceptance_pct
     FROM bids LEFT JOIN history USING (market_code, hour) GROUP BY ALL
 )
@@ -58,4 +58,4 @@ SELECT * EXCLUDE (bid, acceptance_pct), round_even(raw_forecast, 0)::BIGINT AS p
        round_even(raw_forecast + hist_std / 2, 0)::BIGINT AS upper_bound, round_even(bid, 0)::BIGINT AS recommended_bid,
        acceptance_pct,
        CASE WHEN acceptance_pct >= 85 THEN 'LOW' WHEN acceptance_pct >= 75 THEN 'MED' ELSE 'HIGH' END AS risk
-FROM judged"""
+FROM rated"""

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from gridtide.cluster import SHARED_FOLDER_SETTING, checkpoint, shared_folder, side_by_side
+from gridtide.cluster import SHARED_FOLDER_SETTING, checkpoint, on_all_cores, reusable, shared_folder, side_by_side
 from gridtide.workspace import Workspace
 
 
@@ -26,6 +26,23 @@ def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     assert Path(Workspace(spark, "input").output_dir).parent == shared
 
 
+def test_only_computed_rows_are_checkpointed_for_reuse(spark, tmp_path):
+    spark.range(9).write.parquet(str(tmp_path / "stored"))
+    selected = spark.read.parquet(str(tmp_path / "stored")).where("id > 2").selectExpr("id % 2 AS odd")
+    assert reusable(selected) is selected
+    counted = reusable(selected.groupBy("odd").count())
+    assert counted.inputFiles() == [] and reusable(counted) is counted
+
+
+def test_rows_are_spread_only_if_their_files_leave_cores_idle(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for name, file_count in (("one file, 100%", 1), ("many", cores)):
+        spark.range(0, 1000, 1, file_count).write.parquet(str(tmp_path / name))
+    assert on_all_cores(spark.read.parquet(str(tmp_path / "one file, 100%")), "id").rdd.getNumPartitions() == cores
+    for rows in (spark.read.parquet(str(tmp_path / "many")), spark.range(0, 1000, 1, 2 * cores)):
+        assert on_all_cores(rows, "id") is rows
+
+
 def test_the_clusters_folder_is_used_as_it_is():
     session = session_on("yarn", "hdfs:///shared")
     assert shared_folder(session) == "hdfs:///shared"

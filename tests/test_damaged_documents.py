@@ -89,8 +89,8 @@ def without_declaration(xml: str) -> str:
     return xml.partition("\n")[2]
 
 
-# A sound document of each feed, and how Python judges a payload of that feed.
-JUDGES = {
+# A sound document of each feed, and how Python screens a payload of that feed.
+PYTHON_SCREENS = {
     "series_chunks": (chunk_json(NOON, [1.5, None, -3]), lambda payload: json_reason(payload, is_valid_chunk)),
     "clearing_documents": (
         json.dumps({"body": {"ptfSmfList": [{"date": "2025-04-01T00:00:00+03:00", "ptf": 1.5}] * 2}}),
@@ -113,11 +113,11 @@ JUDGES = {
 
 @pytest.mark.parametrize("feed", FEEDS)
 def test_spark_and_python_give_the_same_reasons(spark, feed):
-    (sound, judge), (parse, _) = JUDGES[feed], FEEDS[feed]
+    (sound, screen), (parse, _) = PYTHON_SCREENS[feed], FEEDS[feed]
     rng = random.Random(feed)
     payloads = sorted(filter(str.strip, {damage(sound, rng) for _ in range(4000)}))
     rows = [(fetch_id, 200, payload) for fetch_id, payload in enumerate(payloads)]
     parsed = parse(frame(spark, "fetch_id bigint, http_status int, payload string", rows))
     reasons = rows_of(parsed.select("payload", "reason"))
     assert {None, "malformed"} <= {reason for _, reason in reasons}
-    assert [(payload, reason) for payload, reason in reasons if reason != judge(payload)] == []
+    assert [(payload, reason) for payload, reason in reasons if reason != screen(payload)] == []
