@@ -15,7 +15,10 @@ from gridtide.models import TARGET
 from gridtide.models.split import Split
 from gridtide.sinks.tables import Table
 
-_MAX_ROWS_PER_PARTITION = 1_000_000
+# Every partition ships a histogram of every open node, so beyond the first few they are kept large.
+_FIRST_PARTITIONS = 8
+_MIN_PARTITION_ROWS = 1_000
+_MAX_PARTITION_ROWS = 500_000
 
 # A gain below this share of the squared prices comes from rounding and is no reason to split.
 _ROUNDING_NOISE = 1e-13
@@ -106,5 +109,5 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
 
 
 def _partition_count(rows: int) -> int:
-    """Every partition ships a histogram of every open node, so partitions grow along with the trees."""
-    return max(math.isqrt(rows // 1000), math.ceil(rows / _MAX_ROWS_PER_PARTITION))
+    first = min(_FIRST_PARTITIONS, math.ceil(rows / _MIN_PARTITION_ROWS))
+    return max(first, math.ceil(rows / _MAX_PARTITION_ROWS))

@@ -25,13 +25,14 @@ CURRENT_SCHEMA = (
 
 def current_prices(deliveries: DataFrame) -> DataFrame:
     """Per zone and instant: the last price, the first one, and whether they differ."""
-    last, first = (pick("price_eur_mwh", F.struct(*ROW_ARRIVAL)) for pick in (F.max_by, F.min_by))
+    delivery = F.struct(*ROW_ARRIVAL, F.col("price_eur_mwh").alias("price"))
+    first, last = F.min(delivery), F.max(delivery)
     return deliveries.groupBy("zone_code", "ts").agg(
-        last.alias("price_eur_mwh"),
-        first.alias("first_price"),
-        (last != first).alias("is_corrected"),
+        last["price"].alias("price_eur_mwh"),
+        first["price"].alias("first_price"),
+        (last["price"] != first["price"]).alias("is_corrected"),
         F.count("*").alias("deliveries"),
-        F.max("fetched_at").alias("updated_at"),
+        last["fetched_at"].alias("updated_at"),
     )
 
 
