@@ -45,7 +45,10 @@ def land(folder, table: str, rows) -> None:
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[table], rows)
-    pq.write_table(content, path / f"{uuid.uuid4().hex}.parquet")
+    # The file stays hidden until it is whole, so that a running stream never reads a part of it.
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(content, path / f".{name}")
+    (path / f".{name}").rename(path / name)
 
 
 def run_sql(folder, sql: str) -> pa.Table:

@@ -1,6 +1,8 @@
 """Streams end with the same tables for any order of rows, any batches and any stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +18,7 @@ from gridtide.streaming.intraday import stream_intraday_spread
 from gridtide.streaming.runner import Pace
 from gridtide.streaming.series import stream_series_ingest
 from gridtide.streaming.zone_summaries import stream_daily_zone_summary, stream_hourly_zone_mean
-from tests.support import HOUR, assert_same_rows, at, land, run_sql
+from tests.support import HOUR, assert_same_rows, at, land, rows_of, run_sql
 
 LATE_ROWS = "SELECT * FROM zone_prices WHERE fetched_at > ts + INTERVAL 48 HOUR"
 UNREADABLE_CHUNKS = f"SELECT fetch_id, reason FROM ({DOCUMENT_QUARANTINE}) WHERE source_table = 'series_chunks'"
@@ -78,3 +80,22 @@ def test_an_old_hour_mends_later_months_across_a_gap_and_no_others(spark, tmp_pa
     assert_same_rows(features, run_sql(tmp_path, sql.STREAM_FEATURE_REFRESH))
     rewritten = sorted(Path(folder).name for folder in set(table.folders()) - before)
     assert rewritten == ["period=2025-03-01", "period=2025-04-01", "period=2025-05-01"]
+
+
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):
+    noon = at("2025-04-01 12:00")
+    land(tmp_path, "zone_prices", [(1, "Z", noon, 10.0, noon)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_hourly_zone_mean, spark, tmp_path, tmp_path / "output", Pace(poll_seconds=1))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path, "zone_prices", [(2, "Z", noon, 20.0, noon)])
+            # A poll that began before the file landed may end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [("Z", noon, 2, 15.0)]
