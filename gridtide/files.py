@@ -1,6 +1,8 @@
 """Listings and small text files on any file system that Spark can read (local, HDFS, object stores)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -23,10 +25,15 @@ def size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """A path made absolute, with its file system's scheme."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a fully qualified path lies in a folder, however that is written."""
-    system, location = _resolve(spark, folder)
-    return path.startswith(join(system.makeQualified(location).toString(), ""))
+    return path.startswith(join(full_name(spark, folder), ""))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -49,18 +56,52 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see whole or not at all. An existing file is an error."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is an error."""
     system, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target):
+        raise FileExistsError(new_path)
+    if not system.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it is there, and return its full name."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    return full_name(spark, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that is removed, with what was put into it, when the block ends."""
+    folder = make_folder(spark, join(parent, f"scratch-{uuid.uuid4().hex}"))
+    try:
+        yield folder
+    finally:
+        system, location = _resolve(spark, folder)
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
