@@ -44,6 +44,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    values = np.sort(values)
+    firsts = np.flatnonzero(run_starts(values))
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
 def slices(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Group consecutive lists into ranges ``(first, stop)`` of at most ``size`` values; a longer list stands alone."""
     first = 0

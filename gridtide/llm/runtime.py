@@ -20,7 +20,7 @@ from gridtide.cluster import shared_folder
 from gridtide.llm.texts import CHUNK_BYTES, Texts, in_chunks
 from gridtide.operators.groups import max_group_rows
 
-Store = Callable[..., DataFrame]
+Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,14 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a table that outlives any executor, release their shuffle files and read them back."""
     spark = rows.sparkSession
     path = path or new_folder(spark, "step")
     before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
+        rows.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
@@ -51,7 +51,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a form of ``materialize`` whose tables are removed when the block ends."""
     numbers = itertools.count()
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield lambda rows, **options: materialize(rows, files.join(folder, str(next(numbers))), **options)
+        yield lambda rows: materialize(rows, files.join(folder, str(next(numbers))))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column | str) -> DataFrame:

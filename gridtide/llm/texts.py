@@ -33,6 +33,12 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def split(self, chunk_bytes: int = CHUNK_BYTES) -> Iterator["Texts"]:
+        """The same texts, at most ``chunk_bytes`` or else one text at a time."""
+        data, bounds = self.data, self.bounds
+        for first, stop in slices(bounds, chunk_bytes):
+            yield Texts(data[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first])
+
     def translated(self, table: bytes) -> np.ndarray:
         """The entry of a 256-byte table for each byte."""
         return np.frombuffer(self.data.tobytes().translate(table), np.uint8)
@@ -40,9 +46,7 @@ class Texts:
 
 def in_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
     """The texts of a binary column, at most ``chunk_bytes`` or else one text at a time."""
-    data, bounds = from_binary(column)
-    for first, stop in slices(bounds, chunk_bytes):
-        yield Texts(data[bounds[first] : bounds[stop]], bounds[first : stop + 1] - bounds[first])
+    return Texts(*from_binary(column)).split(chunk_bytes)
 
 
 class Words:
@@ -71,7 +75,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        hashes = scramble(scramble(self.leading_bytes(8)) + self.lengths.astype(np.uint64))
+        hashes = scramble(scramble(self.leading_bytes()) + self.lengths.astype(np.uint64))
         longer = np.flatnonzero(self.lengths > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             rest = self.lengths[longer] - done
@@ -81,9 +85,9 @@ class Words:
             hashes[at] = xxhash.xxh3_64_intdigest(self._lower[start : start + length])
         return hashes
 
-    def leading_bytes(self, count: int) -> np.ndarray:
-        """Up to ``count`` (at most 8) first bytes of each word, as one integer."""
-        return self._load(self.starts, np.minimum(self.lengths, count))
+    def leading_bytes(self) -> np.ndarray:
+        """Up to eight first bytes of each word, as a little-endian integer."""
+        return self._load(self.starts, np.minimum(self.lengths, 8))
 
     def _load(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self._lower) - 7, "<u8", self._lower, strides=(1,))
