@@ -2,16 +2,22 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import files
 from gridtide.llm.decontamination import find_contamination
+from gridtide.llm.jaccard_join import similarity_classes
+from gridtide.llm.language_model import fit_language_model, score_likelihood
+from gridtide.llm.learning import in_fold
 from gridtide.llm.line_cleaning import assess_lines
 from gridtide.llm.mixing import plan_mix, weights_in_turn
+from gridtide.llm.quality_classifier import fit_quality, score_quality
 from gridtide.llm.runtime import new_folder
+from gridtide.llm.substring_dedup import remove_repeats
 from gridtide.llm.tables import read_table, read_texts
 from gridtide.llm.token_output import read_tokens, write_tokens
+from gridtide.llm.toxicity import FactorizationMachine, fit_toxicity, score_toxicity
 from gridtide.llm.warc_sink import PAGE_HEADERS, write_warc
 from gridtide.llm.warc_source import read_warc
 
@@ -51,6 +57,16 @@ def line_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return assess_lines(read_texts(spark, input_dir)).drop("text", "clean_text")
 
 
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has not seen the labels of the held-out fifth."""
+    return _predictions(score_toxicity(read_texts(spark, input_dir), toxicity_model(spark, input_dir)), threshold=0.5)
+
+
+def toxicity_model(spark: SparkSession, input_dir: str) -> FactorizationMachine:
+    """The toxicity model for an input folder."""
+    return fit_toxicity(read_table(spark, input_dir, "documents"), _training_labels(spark, input_dir))
+
+
 def warc_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Archive all pages, repeated payloads as revisits, and describe each record as it is read back."""
     folder = new_folder(spark, "warc")
@@ -77,3 +93,54 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its class and number of links at a Jaccard similarity of 0.8 on five-word shingles."""
+    return similarity_classes(read_texts(spark, input_dir))
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document with a recurrent language model trained on all but a held-out seventh."""
+    documents, held_out = read_texts(spark, input_dir), in_fold(2, n_folds=7)
+    model = fit_language_model(documents.where(~held_out))
+    return score_likelihood(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document for quality with a model that has not seen the labels of the held-out fifth."""
+    model = fit_quality(read_table(spark, input_dir, "documents"), _training_labels(spark, input_dir))
+    return _predictions(score_quality(read_texts(spark, input_dir), model), threshold=0.3)
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Remove all strings of 400 bytes that occur twice, and tell what each document lost and kept."""
+    return remove_repeats(read_texts(spark, input_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def _held_out_of_classifiers() -> Column:
+    return in_fold(0, n_folds=5)
+
+
+def _training_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "labels").where(~_held_out_of_classifiers())
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", _held_out_of_classifiers().alias("held_out"), "score", predicted.alias("predicted"))
