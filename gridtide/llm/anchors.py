@@ -28,7 +28,7 @@ def find_segments(window: int, texts: Texts) -> pa.ListArray:
     columns = [_segments_from(begin, texts, window) for begin in range(0, len(texts.data) - window + 1, _STEP)]
     keys, starts, n_windows, leads = np.concatenate([np.empty((4, 0), np.int64), *columns], axis=1)
 
-    echoes = ~run_starts(keys, n_windows, leads, starts - np.cumsum(n_windows))
+    echoes = ~run_starts(keys, n_windows, leads, np.searchsorted(texts.bounds, starts, "right"))
     suspects = np.flatnonzero(echoes)
     sizes = n_windows[suspects] + window - 1
     echoes[suspects] = ExactExtensions(texts.data).common(starts[suspects - 1], starts[suspects], sizes) == sizes
