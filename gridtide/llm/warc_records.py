@@ -39,7 +39,7 @@ def frame_record(headers: Mapping[str, object], block: bytes, compress: bool = T
 class Record:
     """A record of which only the ``headers`` (names in lower case) have been decoded so far."""
 
-    def __init__(self, source: BinaryIO, offset: int):
+    def __init__(self, source: BinaryIO, offset: int, archive_bytes: int):
         self._source, self.offset = source, offset
         source.seek(offset)
         self._unread = source.read(_HEADER_STEP_BYTES)
@@ -58,6 +58,8 @@ class Record:
             raise DamagedArchive(f"there is no WARC record at byte {offset}")
         self._block_bytes = int(self.headers["content-length"])
         self._record_bytes = len(head) + self._block_bytes + 2 * len(_BLANK_LINE)
+        if (self._member_bytes or not self._inflater) and self.end() > archive_bytes:
+            raise DamagedArchive(f"the record at byte {offset} is cut off")
 
     def content(self) -> tuple[int | None, dict[str, str] | None, bytes]:
         """Decode the block: the status and headers of its HTTP message, if it is one, and the payload."""
@@ -115,11 +117,9 @@ def walk(source: BinaryIO, size: int) -> Iterator[Record]:
     """The records of an archive of ``size`` bytes. A record's content can be decoded until the next is asked for."""
     offset = 0
     while offset < size:
-        record = Record(source, offset)
+        record = Record(source, offset, size)
         yield record
         offset = record.end()
-    if offset > size:
-        raise DamagedArchive("the last record is cut off")
 
 
 def _stated_length(member: bytes) -> int | None:
