@@ -30,6 +30,11 @@ MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 SEASONS = {"winter": (12, 1, 2), "spring": (3, 4, 5), "summer": (6, 7, 8), "autumn": (9, 10, 11)}
 
 
+def is_calendar_instant(epoch_seconds: Column) -> Column:
+    """Whether a number of seconds since 1970 falls in the years 1 to 9999, the range of a timestamp."""
+    return (epoch_seconds >= -62_135_596_800) & (epoch_seconds < 253_402_300_800)
+
+
 def hour_start(ts: ColumnOrName) -> Column:
     """The start of the UTC hour that holds the instant."""
     seconds = F.unix_seconds(ts)

@@ -18,14 +18,17 @@ def join_series(left: DataFrame, right: DataFrame, keys: list[str], how: str = "
     return left.join(right.hint("merge"), keys, how)
 
 
-def join_group_figures(rows: DataFrame, figures: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+def join_group_figures(
+    rows: DataFrame, figures: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join rows to a few ``figures`` about their whole group. They are counted, so checkpoint them first.
 
     Figures that are within the row limit of a task are broadcast. Beyond it the join is salted by
     ``spread_by``, a column that varies within a group, so that a large group does not meet in one task.
+    ``how`` is "inner" or "left".
     """
     if figures.count() <= max_group_rows(rows.sparkSession):
-        return rows.join(F.broadcast(figures), keys)
+        return rows.join(F.broadcast(figures), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _SALTS))
     copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

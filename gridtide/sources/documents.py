@@ -18,10 +18,14 @@ from gridtide.functions import once
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
 _PLAIN_XML = {"ignoreNamespace": "true", "excludeAttribute": "true", "columnNameOfCorruptRecord": "unfit"}
 
-# Spark's XML reader stops at the end of the root element; this makes sure nothing follows it.
-_XML_FILLER = r"(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_XML_ROOT_NAME = rf"(?s)\A\x{{FEFF}}?{_XML_FILLER}<([^\s/>]++)"
-_SINGLE_XML_ROOT = rf"{_XML_ROOT_NAME}(?>[^>]*/>|.*?</\1\s*>){_XML_FILLER}\z"
+_XML_FILLER = r"(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
+_XML_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?>\[.*?\]\s*)?>"
+_XML_ROOT_NAME = rf"(?s)\A\x{{FEFF}}?{_XML_FILLER}(?>{_XML_DOCTYPE}{_XML_FILLER})?<([^\s/>]++)"
+_XML_LAST_TAG = rf"(?s)\A</[^>]++>{_XML_FILLER}\z"
+# What may look like a tag without being one. Of character data a letter is kept, since it counts as text.
+_XML_NOT_TAGS = rf"(?s)<!--.*?-->|<\?.*?\?>|<!\[(C)DATA\[.*?\]\]>|{_XML_DOCTYPE}"
+_XML_TAG_REST = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
+_XML_TAG = f"<{_XML_TAG_REST}"
 
 
 def read_json(documents: DataFrame, schema: str) -> DataFrame:
@@ -32,7 +36,7 @@ def read_json(documents: DataFrame, schema: str) -> DataFrame:
         .withColumn("envelope", _json_envelope(schema))
         .withColumns(
             {
-                "document": F.get(envelope["documents"], 0),
+                "document": F.get(envelope["documents"], 1),
                 "fits": _holds_one_object(envelope),
                 # Only a payload that does not fit is read a second time, for its syntax alone.
                 "well_formed": _holds_one_object(envelope) | _is_json_object(),
@@ -81,22 +85,45 @@ def latest_readable(parsed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _has_single_root(xml: Column) -> Column:
-    """Match ``_SINGLE_XML_ROOT``, after a plain search has skipped the root's content far faster than it would."""
+    """Spark's XML reader stops at the end of the root element; this makes sure that nothing follows it.
+
+    Where the root's name appears only in its two tags, a plain search finds that end. Otherwise the
+    nesting of all tags is followed.
+    """
     root = F.regexp_extract(xml, _XML_ROOT_NAME, 1)
-    end = F.instr(xml, F.format_string("</%s>", root))
-    emptied = F.concat(F.format_string("<%s>", root), F.substr(xml, end))
-    return F.when(end > 0, emptied).otherwise(xml).rlike(_SINGLE_XML_ROOT)
+    end = F.instr(xml, F.format_string("</%s", root))
+    named_twice = F.octet_length(xml) - F.octet_length(F.replace(xml, root)) == 2 * F.octet_length(root)
+    is_plain = (end > 0) & named_twice & xml.rlike(rf"{_XML_ROOT_NAME}{_XML_TAG_REST}(?<!/>)")
+    return F.when(is_plain, F.substr(xml, end).rlike(_XML_LAST_TAG)).otherwise(_closes_last(xml))
+
+
+def _closes_last(xml: Column) -> Column:
+    """Whether the first element ends with the last tag, and only white space comes after that."""
+
+    def follow(depth: Column, tag: Column) -> Column:
+        step = F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        return F.when(depth.isNull(), step).when(depth > 0, depth + step).otherwise(-1)
+
+    markup = F.regexp_replace(F.regexp_replace(xml, _XML_NOT_TAGS, "$1"), r"\s+\z", "")
+    depth = F.aggregate(F.regexp_extract_all(markup, F.lit(_XML_TAG), 0), F.lit(None).cast("int"), follow)
+    return (depth == 0) & markup.rlike(rf"{_XML_TAG}\z")
 
 
 def _json_envelope(schema: str) -> Column:
-    """Read the payload inside an outer object, so that text after its end cannot go unnoticed."""
-    text = F.concat(F.lit('{"documents":['), "payload", F.lit('],"closed":true}'))
-    return F.from_json(text, f"documents array<struct<{schema}>>, closed boolean, unfit string", _STRICT_JSON)
+    """Read the payload in a list between two seals, so that neither text after its end nor a bracket goes unnoticed.
+
+    The seal is the payload's hash, which the payload cannot hold and so cannot forge.
+    """
+    seal = F.format_string('{"payload_seal":%d}', F.xxhash64("payload"))
+    text = F.concat(F.lit('{"documents":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}"))
+    return F.from_json(text, f"documents array<struct<{schema}, payload_seal bigint>>, unfit string", _STRICT_JSON)
 
 
 def _holds_one_object(envelope: Column) -> Column:
-    one_object = (F.size(envelope["documents"]) == 1) & F.get(envelope["documents"], 0).isNotNull()
-    return (envelope["unfit"].isNull() & envelope["closed"] & one_object).eqNullSafe(True)
+    before, document, after = (F.get(envelope["documents"], index) for index in range(3))
+    sealed = (before["payload_seal"] == F.xxhash64("payload")) & (after["payload_seal"] == before["payload_seal"])
+    one_object = (F.size(envelope["documents"]) == 3) & document.isNotNull()
+    return (envelope["unfit"].isNull() & sealed & one_object).eqNullSafe(True)
 
 
 def _is_json_object() -> Column:

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtide.cluster import checkpoint
+from gridtide.functions.clock import is_calendar_instant
 from gridtide.functions.numbers import finite_or_null
+from gridtide.operators.joins import join_group_figures
 from gridtide.operators.selection import ENTRY_ARRIVAL, top_rows
 from gridtide.sources.documents import read_json, readable_entries, screen
 
@@ -12,18 +15,18 @@ FILTER_CODES = {"price": 4169, "wind": 4067, "solar": 4068, "consumption": 410}
 
 _SERIES = ["zone_code", "filter_code"]
 
-# Epoch milliseconds of the years 1 to 9999.
-_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
-
 
 def newest_chunks(chunks: DataFrame, series: list[str], weeks: int) -> DataFrame:
     """Every fetch of the newest ``weeks`` chunks of each zone's named series.
 
-    The choice needs no payload, so older chunks are dropped before anything is parsed.
+    One cutoff per series is found without reading any payload. The lowest reaches the scan, and
+    the rest drop older chunks where they are read.
     """
     chunks = chunks.where(F.col("filter_code").isin([FILTER_CODES[name] for name in series]))
-    index = chunks.select(*_SERIES, "chunk_ms").distinct()
-    return chunks.join(top_rows(index, _SERIES, [F.desc("chunk_ms")], weeks), [*_SERIES, "chunk_ms"], "left_semi")
+    newest = top_rows(chunks.select(*_SERIES, "chunk_ms").distinct(), _SERIES, [F.desc("chunk_ms")], weeks)
+    cutoffs = checkpoint(newest.groupBy(*_SERIES).agg(F.min("chunk_ms").alias("cutoff_ms")))
+    recent = chunks.where(F.col("chunk_ms") >= (cutoffs.agg(F.min("cutoff_ms")).first()[0] or 0))
+    return join_group_figures(recent, cutoffs, _SERIES, "fetch_id").where("chunk_ms >= cutoff_ms").drop("cutoff_ms")
 
 
 def parse_chunks(chunks: DataFrame) -> DataFrame:
@@ -46,4 +49,4 @@ def series_readings(parsed: DataFrame) -> DataFrame:
 
 def _is_pair(pair: Column) -> Column:
     epoch_ms = F.get(pair, 0)
-    return (F.size(pair) == 2) & (epoch_ms == F.rint(epoch_ms)) & epoch_ms.between(_FIRST_MS, _LAST_MS)
+    return (F.size(pair) == 2) & (epoch_ms == F.rint(epoch_ms)) & is_calendar_instant(epoch_ms / 1000)

@@ -49,6 +49,7 @@ def test_chunks_are_screened_strictly(spark):
     readable = ["{}", '{"series":[]}', '\n{ "series": [[1, null], [2, -1e2]], "note": {"series": 1} }\n']
     malformed = ['{"series":[[1,2]]', "{} x", "{}{}", "{},{}", "{}]", "[{}]", "null", "7", "{'series':[]}", '{"a":NaN}']
     invalid = ["7", "{}", "[7]", "[null]", "[[1]]", "[[1,2,3]]", "[[1.5,2]]", "[[null,2]]", '[[1,"2"]]', "[[1,true]]"]
+    malformed += ['{"series":[[1,2]]}],"x":[{}', '{}],"documents":[{},{}', '{},{"payload_seal":0}]}']
     expected = {
         **dict.fromkeys(readable),
         **dict.fromkeys([None, "", " \t\n"], "empty"),
@@ -61,7 +62,21 @@ def test_chunks_are_screened_strictly(spark):
 def test_xml_is_screened_strictly(spark):
     sound = document_xml(period_xml(NOON, "PT60M", [1]))
     readable = [sound, sound + "\n<!-- end -->\n", "<Empty/>", "<html><body>Fine</body></html>", document_xml("")]
+    readable += [
+        "<a><a>1</a></a>",
+        "<a><a/><ab></ab></a >\n",
+        "<a><!-- </a> --></a>",
+        "<a b='/>'><![CDATA[</a>]]></a><?a?>",
+        sound.replace("<TimeSeries>", "<Document>1</Document><!-- </Document> --><TimeSeries>"),
+        sound.replace(">1</position>", ">10000000</position>"),
+    ]
     malformed = [
+        "<a/><b></a>",
+        "<a></a ><a></a>",
+        "<a><a></a></a>x",
+        "<a><a></a></a></a>",
+        "<a><a/></a><![CDATA[]]>",
+        "<a><a/></a><!-- open",
         sound[:-1],
         sound[:150],
         sound + "x",
@@ -102,6 +117,13 @@ def test_well_formed_means_what_it_does_to_an_xml_parser(spark, sample_dir, tabl
     assert expected and rows_of(rejected.where("reason = 'malformed'"), "fetch_id") == expected
 
 
+def test_a_far_position_gives_its_instant_even_beside_an_element_named_like_the_root(spark):
+    far = document_xml(period_xml(NOON, "PT15M", [5])).replace(">1</position>", ">10000000</position>")
+    nested = far.replace("<TimeSeries>", "<Document>1</Document><!-- </Document> --><TimeSeries>")
+    points = document_points(parse_price_documents(fetched(spark, "price_documents", [far, nested])))
+    assert rows_of(points, "ts", "amount") == [(NOON + 9_999_999 * 15 * MINUTE, 5.0)] * 2
+
+
 def test_points_lie_at_their_position_times_the_resolution(spark):
     minutes = {"PT60M": 60, "PT30M": 30, "PT15M": 15, "P1D": 15, None: 60}
     documents = [document_xml(period_xml(NOON, resolution, [None, None, 5])) for resolution in minutes]
