@@ -57,7 +57,7 @@ def on_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if paths:
-        tasks = len(paths) * math.ceil(files.size(spark, paths[0]) / _BYTES_PER_TASK)
+        tasks = sum(math.ceil(files.size(spark, path) / _BYTES_PER_TASK) for path in paths[:cores])
     else:
         tasks = rows.rdd.getNumPartitions()
     return rows if tasks >= cores else rows.repartition(cores, row_id)

@@ -1,7 +1,5 @@
 """The size check that decides whether a group may be sorted by a single task."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +9,12 @@ MAX_GROUP_ROWS_SETTING = "spark.gridtide.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 25_000
 
 
-class GroupSizes(NamedTuple):
-    """The number of rows in all groups, and whether every group is within the limit."""
-
-    total_rows: int
-    fit_a_task: bool
-
-
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows a task may be handed in one piece. Beyond it work is split; results do not change."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def measure_groups(rows: DataFrame, keys: list[str]) -> GroupSizes:
-    """Count the rows of every group. This runs ``rows``, so make them ``reusable`` first."""
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    return GroupSizes(total or 0, (largest or 0) <= max_group_rows(rows.sparkSession))
+def groups_fit_a_task(rows: DataFrame, keys: list[str]) -> bool:
+    """Whether every group is within the limit. This runs ``rows``, so make them ``reusable`` first."""
+    (largest,) = rows.groupBy(*keys).count().agg(F.max("count")).first()
+    return (largest or 0) <= max_group_rows(rows.sparkSession)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gridtide.cluster import checkpoint, reusable
 from gridtide.functions import ColumnOrName
 from gridtide.functions.aggregates import sum_where
-from gridtide.operators.groups import measure_groups
+from gridtide.operators.groups import groups_fit_a_task, max_group_rows
+from gridtide.operators.joins import join_group_figures
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -32,7 +33,7 @@ def describe(
     """Per group, the ``statistics`` and the exact, linearly interpolated quantiles named in ``shares``."""
     rows = reusable(rows.select(*keys, value))
     wanted = list(shares.values())
-    if measure_groups(rows, keys).fit_a_task:
+    if groups_fit_a_task(rows, keys):
         described = rows.groupBy(*keys).agg(*statistics, F.percentile(value, wanted).alias("_quantiles"))
     else:
         condensed = _condense(_weighted(rows, keys, value), keys, wanted)
@@ -66,7 +67,7 @@ def value_at_risk(rows: DataFrame, keys: list[str], value: str, confidence: floa
     tail = _tail_share(confidence)
     rows = reusable(rows.select(*keys, value))
     weighted = _weighted(rows, keys, value)
-    if not measure_groups(rows, keys).fit_a_task:
+    if not groups_fit_a_task(rows, keys):
         weighted = _condense(weighted, keys, [float(tail)])
 
     ranked = _with_ranks(weighted, keys, "value")
@@ -124,22 +125,31 @@ def _with_ranks(weighted: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def _condense(weighted: DataFrame, keys: list[str], shares: list[float]) -> DataFrame:
-    """Shrink groups until each fits a task, keeping the values next to the ranks ``share * n`` apart."""
+    """Shrink groups until each fits a task, keeping the values next to the ranks ``share * n`` apart.
+
+    Counts and sums come from the bins, which combine on the map side. Only the rows of the few bins
+    that hold a wanted rank and more than one value are looked at again.
+    """
     places = F.transform(F.lit(shares), lambda share: share * F.col("n"))
     # Every rank rule in use reads zero-based places within two of share * n.
     kept = F.exists(places, lambda place: place.between(F.col("before") - 2, F.col("through") + 2))
     run = F.size(F.filter(places, lambda place: place < F.col("before")))
+    merged = [F.min("value").alias("value"), F.sum("weight").alias("weight"), F.sum("total").alias("total")]
+    columns = weighted.columns
     for resolution in _BIN_RESOLUTIONS:
         binned = weighted.withColumn("bin", _log_bin(F.col("value"), resolution))
-        bins = _with_ranks(binned.groupBy(*keys, "bin").agg(F.sum("weight").alias("weight")), keys, "bin")
-        weighted = checkpoint(
-            binned.join(bins.select(*keys, "bin", kept.alias("kept"), run.alias("run")), [*keys, "bin"])
-            .groupBy(*keys, "run", F.when(F.col("kept"), F.col("value")).alias("own_value"))
-            .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-            .select(*keys, "value", "weight", "total")
-        )
-        if measure_groups(weighted, keys).fit_a_task:
+        bins = binned.groupBy(*keys, "bin").agg(*merged, F.max("value").alias("highest"), F.count("*").alias("rows"))
+        opened = kept & (F.col("value") < F.col("highest")).eqNullSafe(True)
+        bins = checkpoint(_with_ranks(bins, keys, "bin").withColumn("opened", opened))
+
+        settled = bins.where("NOT opened").groupBy(*keys, run, F.when(kept, F.col("bin"))).agg(*merged)
+        inside = join_group_figures(binned, bins.where("opened").select(*keys, "bin"), [*keys, "bin"], "value")
+        inside = inside.groupBy(*keys, F.col("value").alias("own_value")).agg(*merged)
+        weighted = settled.select(*columns).union(inside.select(*columns))
+        left = bins.where("opened").groupBy(*keys).agg(F.sum("rows").alias("rows"))
+        if left.where(F.col("rows") > max_group_rows(bins.sparkSession)).isEmpty():
             break
+        weighted = checkpoint(weighted)
     return weighted
 
 
