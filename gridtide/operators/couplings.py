@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtide.cluster import checkpoint
+from gridtide.operators.joins import join_group_figures
+
 HUB_RANK = 1
 
 # The ranks that have a column in the wide tables, whichever zones delivered.
@@ -10,14 +13,14 @@ COLUMN_RANKS = range(1, 7)
 
 
 def priced_members(zones: DataFrame, prices: DataFrame) -> DataFrame:
-    """The listed zones that have prices.
+    """The listed zones that have prices, worked out once and checkpointed.
 
     Each comes with its coupling's ``hub_code``, the number of such ``zones`` in the coupling, and
     its ``zone_index`` among them, counted from 0 in the order of rank.
     """
     by_rank = Window.partitionBy("coupling_code").orderBy("zone_rank")
     coupling = by_rank.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return zones.join(prices.select("zone_code").distinct(), "zone_code", "left_semi").select(
+    members = zones.join(prices.select("zone_code").distinct(), "zone_code", "left_semi").select(
         "zone_code",
         "coupling_code",
         "zone_rank",
@@ -25,13 +28,14 @@ def priced_members(zones: DataFrame, prices: DataFrame) -> DataFrame:
         F.count("*").over(coupling).alias("zones"),
         (F.row_number().over(by_rank) - 1).alias("zone_index"),
     )
+    return checkpoint(members)
 
 
 def align_hours(hourly: DataFrame, members: DataFrame) -> DataFrame:
     """The members' prices in the hours that every member of their coupling has, with the ``hub_price``."""
     hour = Window.partitionBy("coupling_code", "ts")
     return (
-        hourly.join(members, "zone_code")
+        join_group_figures(hourly, members, ["zone_code"], "ts")
         .withColumns({"present": F.count("*").over(hour), "hub_price": _at_rank(HUB_RANK, "price").over(hour)})
         .where("present = zones")
         .drop("present", "zones")

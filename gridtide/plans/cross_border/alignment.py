@@ -41,10 +41,11 @@ def zone_correlations(aligned: DataFrame, members: DataFrame, width: int) -> Dat
     places = {f"zone_{index}": F.max(F.when(F.col("zone_index") == index, F.col("price"))) for index in range(width)}
     wide = aligned.groupBy("coupling_code", "ts").agg(*(price.alias(name) for name, price in places.items()))
     cells = correlation_matrix(wide, ["coupling_code"], list(places))
-    for side in "ab":
-        named = members.selectExpr("coupling_code", f"zone_index AS index_{side}", f"zone_code AS zone_{side}")
-        cells = cells.join(named, ["coupling_code", f"index_{side}"])
-    return cells.select("coupling_code", "zone_a", "zone_b", F.col("count").alias("hours"), "r")
+    codes = F.sort_array(F.collect_list(F.struct("zone_index", "zone_code")))["zone_code"]
+    named = cells.join(members.groupBy("coupling_code").agg(codes.alias("codes")), "coupling_code")
+    sides = (F.get("codes", f"index_{side}").alias(f"zone_{side}") for side in "ab")
+    in_coupling = F.greatest("index_a", "index_b") < F.size("codes")
+    return named.where(in_coupling).select("coupling_code", *sides, F.col("count").alias("hours"), "r")
 
 
 def widest_coupling(zones: DataFrame) -> int:

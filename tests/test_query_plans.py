@@ -1,6 +1,7 @@
 """The shapes of plans that decide whether the jobs hold up on large, skewed input."""
 
 import re
+from functools import cache
 
 import pytest
 
@@ -10,12 +11,13 @@ from gridtide.operators.groups import MAX_GROUP_ROWS_SETTING
 
 @pytest.fixture(scope="module")
 def plan_of(spark, sample_dir):
-    """The physical plan of a job's result when the tables are beyond every size limit."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(MAX_GROUP_ROWS_SETTING, "50")
+    """The physical plan of a job's result when the tables are beyond every size limit, or beyond all but the given."""
 
-    def plan(name: str) -> str:
+    @cache
+    def plan(name: str, max_group_rows: int = 5) -> str:
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set(MAX_GROUP_ROWS_SETTING, max_group_rows)
         physical = JOBS[name](session, sample_dir)._jdf.queryExecution().executedPlan()
         return physical.treeString(True, False, 10_000, False, False)
 
@@ -83,5 +85,15 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<zone_code:string,ts:timestamp,price_eur_mwh:double>" in recent
 
 
-def test_the_newest_chunks_are_chosen_without_reading_payloads(plan_of):
-    assert "ReadSchema: struct<zone_code:string,filter_code:int,chunk_ms:bigint>" in plan_of("fundamentals_hourly")
+def test_old_chunks_are_dropped_where_they_are_read(plan_of):
+    plan = plan_of("fundamentals_hourly", max_group_rows=1000)
+    assert "GreaterThanOrEqual(chunk_ms," in plan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", plan) == [("zone_code", "ts")]
+
+
+@pytest.mark.parametrize("name, shuffles", [("hub_spread_states", 2), ("zone_correlation_matrix", 6)])
+def test_aligned_prices_are_scanned_once_and_never_dealt_by_zone_alone(plan_of, name, shuffles):
+    assert plan_of(name, max_group_rows=1000).count("Exchange hashpartitioning") == shuffles
+    for plan in (plan_of(name), plan_of(name, max_group_rows=1000)):
+        assert plan.count("zone_prices.parquet") == 1
+        assert not re.search(r"hashpartitioning\(zone_code#\d+, \d+\)", plan)
