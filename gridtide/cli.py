@@ -63,9 +63,9 @@ def _run(arguments: argparse.Namespace, options: dict[str, Any]) -> None:
     workspace = Workspace(spark, arguments.input, arguments.output)
     if arguments.save:
         name = f"results/{arguments.job}"
-        table = workspace.export(name) if arguments.save == "csv" else workspace.table(name)
-        result = table.replace(result)
-        print("saved to", *table.folders())
+        target = workspace.export(name) if arguments.save == "csv" else workspace.table(name)
+        result = target.replace(result)
+        print("saved to", target.path)
     result.show(arguments.show, truncate=False)
 
 
@@ -127,6 +127,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
 
     locate = commands.add_parser("files", parents=[cluster], help="print the folders that hold a table's current rows")
-    locate.add_argument("table", help="the table's path, such as OUTPUT/csv/daily_summary")
+    locate.add_argument("table", help="the table's path, such as OUTPUT/daily_summary")
     locate.add_argument("--superseded", action="store_true", help="print the folders no longer in use instead")
     return parser

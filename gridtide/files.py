@@ -1,5 +1,6 @@
 """Listings and small text files on any file system that Spark can read (local, HDFS, object stores)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -45,6 +46,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The path of the file in a folder whose name sorts last among those with the suffix."""
+    system, pattern = _resolve(spark, join(re.sub(r"[][{}*?\\]", r"\\\g<0>", folder), f"*{suffix}"))
+    matches = system.globStatus(pattern) or []
+    return join(folder, matches[len(matches) - 1].getPath().getName()) if len(matches) else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -98,8 +106,13 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, location = _resolve(spark, folder)
-        system.delete(location, True)
+        remove(spark, folder)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. This is only for what the running job has itself created."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):

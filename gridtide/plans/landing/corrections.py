@@ -1,7 +1,7 @@
 """A current price table in which corrections replace earlier prices.
 
 Loads may come in any order or twice. The table ``price_deliveries`` keeps every delivered row
-once, and the periods of ``current_prices`` that a load touches are derived from it again. Both
+once, and the days of ``current_prices`` that a load touches are derived from it again. Both
 steps can be repeated, so a load that stops between them is mended by running it again.
 """
 
@@ -10,10 +10,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.functions.clock import date_of
 from gridtide.functions.numbers import is_finite
 from gridtide.operators.selection import ROW_ARRIVAL, arrival_span, between
-from gridtide.sinks.tables import DatedTable
+from gridtide.sinks.dated import DatedTable
 from gridtide.sources.landed import SCHEMAS
 from gridtide.workspace import Workspace
 
@@ -23,6 +22,11 @@ CURRENT_SCHEMA = (
 )
 
 
+def priced_deliveries(load: DataFrame) -> DataFrame:
+    """The rows that count: those with a finite price."""
+    return load.where(is_finite("price_eur_mwh"))
+
+
 def current_prices(deliveries: DataFrame) -> DataFrame:
     """Per zone and instant: the last price, the first one, and whether they differ."""
     delivery = F.struct(*ROW_ARRIVAL, F.col("price_eur_mwh").alias("price"))
@@ -38,12 +42,10 @@ def current_prices(deliveries: DataFrame) -> DataFrame:
 
 def apply_load(workspace: Workspace, load: DataFrame) -> DatedTable:
     """Apply a load of ``zone_prices`` rows and return the current table. Rows without a price erase nothing."""
-    deliveries = workspace.dated_table("price_deliveries", SCHEMAS["zone_prices"], date_of("ts"))
-    current = workspace.dated_table("current_prices", CURRENT_SCHEMA, date_of("ts"), deliveries.period)
-    priced = load.where(is_finite("price_eur_mwh"))
-    periods = deliveries.upsert(priced, lambda stored, new: stored.unionByName(new).distinct())
-    if periods:
-        current.replace_periods(current_prices(deliveries.read_periods(periods)))
+    deliveries = workspace.dated_table("price_deliveries", SCHEMAS["zone_prices"], "zone_code")
+    current = workspace.dated_table("current_prices", CURRENT_SCHEMA, "zone_code")
+    cells = deliveries.upsert(priced_deliveries(load), lambda rows: rows.distinct())
+    current.replace_cells(current_prices(deliveries.read_cells(cells)))
     return current
 
 

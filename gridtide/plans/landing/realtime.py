@@ -2,18 +2,22 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.cluster import checkpoint
 from gridtide.functions.aggregates import time_range
-from gridtide.functions.clock import MARKET_TIME, calendar, day_start, quarter_of
+from gridtide.functions.clock import MARKET_TIME, calendar, date_of, day_start, quarter_of
 from gridtide.functions.numbers import parse_number, percent
+from gridtide.operators.joins import join_series
 from gridtide.operators.selection import ROW_ARRIVAL, first_per_key
-from gridtide.sinks.tables import DatedTable
+from gridtide.sinks.dated import DatedTable
+from gridtide.sources.landed import read_landed
 from gridtide.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -27,6 +31,7 @@ CONSUMPTION_SCHEMA = "market_code string, ts timestamp, quarter_start date, cons
 _HOUR = ["market_code", "ts"]
 _OUTPUTS = ["total", "wind", "sun", "river", "geothermal"]
 _SPARK_FAILURES = (PySparkException, Py4JJavaError)
+_LONGEST_QUARTER = timedelta(days=92)
 
 
 def clean_generation(delivered: DataFrame) -> DataFrame:
@@ -62,29 +67,35 @@ def quarter_completeness(consumption: DataFrame) -> DataFrame:
 
 
 def load_quarters(
-    table: DatedTable, delivered: DataFrame, clean: Callable[[DataFrame], DataFrame], only: date | None = None
-) -> list[date]:
-    """Replace the table's local quarters, or ``only`` the one with that date, and return those that failed.
-
-    All quarters are first tried in one pass over the input. If that fails, each is loaded on its
-    own: one that fails again is logged and keeps its old rows, and the others go through.
+    table: DatedTable, read: Callable[..., DataFrame], clean: Callable[[DataFrame], DataFrame], only: date | None = None
+) -> tuple[list[date], list[str]]:
+    """Replace the table's local quarters, or ``only`` the one with that date; return the failed quarters and files.
+
+    ``read(only_files=...)`` gives the delivered rows. All quarters are first tried in one pass. If
+    that fails, the unreadable files are singled out and each quarter is loaded on its own from the
+    rest. A quarter fails, and keeps its old rows, if its load does, if a damaged file is seen to
+    hold some of it, or if it would lose stored hours while any file is damaged.
     """
-    if only is not None:
-        delivered = _in_quarter(delivered, only)
-    try:
-        table.replace_periods(clean(delivered))
-        return []
-    except _SPARK_FAILURES:
-        log.warning("%s: loading all quarters together failed; loading them one by one", table.path)
 
-    failed = []
-    for (quarter,) in sorted(delivered.select(quarter_of("ts", MARKET_TIME)).distinct().collect()):
-        try:
-            table.replace_periods(clean(_in_quarter(delivered, quarter)))
-        except _SPARK_FAILURES:
-            log.exception("%s: the quarter from %s failed and keeps its old rows", table.path, quarter)
-            failed.append(quarter)
-    return failed
+    def delivered(paths: list[str] | None = None) -> DataFrame:
+        return read(only_files=paths) if only is None else _in_quarter(read(only_files=paths), only)
+
+    if _succeeds(lambda: _replace_quarters(table, clean(delivered()))):
+        return [], []
+    log.warning("%s: loading all quarters together failed; loading them one by one", table.path)
+
+    paths = sorted(read().inputFiles())
+    damaged = _unreadable_files(delivered, paths)
+    healthy, failed = delivered([path for path in paths if path not in damaged]), set()
+    for path in damaged:
+        _succeeds(lambda path=path: failed.update(_quarters_of(delivered([path]))))
+    if damaged:
+        stored = table.read() if only is None else _in_quarter(table.read(), only)
+        failed.update(_quarters_of(join_series(stored, healthy.select(*_HOUR).distinct(), _HOUR, "left_anti")))
+    for quarter in set(_quarters_of(healthy)) - failed:
+        if not _succeeds(partial(_replace_quarters, table, clean(_in_quarter(healthy, quarter)))):
+            failed.add(quarter)
+    return sorted(failed), damaged
 
 
 def realtime_generation_load(
@@ -107,12 +118,42 @@ def realtime_consumption_load(
 def _load(
     workspace: Workspace, name: str, schema: str, clean: Callable[[DataFrame], DataFrame], only: date | None
 ) -> DataFrame:
-    table = workspace.dated_table(name, schema, F.col("quarter_start"), "quarter")
-    failed = F.lit(load_quarters(table, workspace.read(name), clean, only)).cast("array<date>")
-    workspace.report(f"failed_{name}_quarters", workspace.spark.tvf.explode(failed).toDF("quarter_start"))
+    spark, table = workspace.spark, workspace.dated_table(name, schema, "market_code", date_of("ts", MARKET_TIME))
+    quarters, paths = load_quarters(table, partial(read_landed, spark, workspace.input_dir, name), clean, only)
+    failed_quarters = spark.tvf.explode(F.lit(quarters).cast("array<date>")).toDF("quarter_start")
+    failed_files = spark.tvf.explode(F.lit(paths).cast("array<string>")).toDF("file")
+    workspace.report_problems(f"failed_{name}_quarters", failed_quarters)
+    workspace.report_problems(f"unreadable_{name}_files", failed_files)
     return table.read()
 
 
+def _replace_quarters(table: DatedTable, rows: DataFrame) -> None:
+    rows = checkpoint(rows)
+    if quarters := _quarters_of(rows):
+        table.replace_days(rows, quarters[0], quarters[-1] + _LONGEST_QUARTER, F.col("quarter_start").isin(quarters))
+
+
+def _quarters_of(rows: DataFrame) -> list[date]:
+    return sorted(start for (start,) in rows.select(quarter_of("ts", MARKET_TIME)).distinct().collect())
+
+
+def _unreadable_files(read: Callable[[list[str]], DataFrame], paths: list[str]) -> list[str]:
+    """Halve the list until the files that cannot be read to their end stand alone."""
+    if _succeeds(lambda: read(paths).write.format("noop").mode("append").save()):
+        return []
+    half = len(paths) // 2
+    return _unreadable_files(read, paths[:half]) + _unreadable_files(read, paths[half:]) if half else paths
+
+
+def _succeeds(action: Callable[[], None]) -> bool:
+    try:
+        action()
+    except _SPARK_FAILURES as error:
+        log.warning("a step of the load failed: %s", " ".join(str(error).splitlines()[:2]))
+        return False
+    return True
+
+
 def _in_quarter(rows: DataFrame, day: date) -> DataFrame:
     start = F.trunc(F.lit(day), "quarter")
     ts = F.col("ts")

@@ -9,14 +9,13 @@ from gridtide.functions.aggregates import peak_means, price_statistics
 from gridtide.functions.clock import BERLIN, calendar, date_of, hours_in_day, is_peak
 from gridtide.functions.market import GasPlant, is_spike
 from gridtide.functions.numbers import is_finite
+from gridtide.operators.joins import join_group_figures
 from gridtide.operators.quantiles import QUARTILES, RANK_ERROR, estimated_quantiles
 from gridtide.operators.selection import arrival_span, between
 from gridtide.plans.zones.hourly import READING, read_hourly_prices
 from gridtide.sources.landed import read_landed
 from gridtide.workspace import Workspace
 
-EXPORT_SCHEMA = "row_id bigint, zone_code string, zone_name string, ts timestamp, price_eur_mwh double"
-
 
 def summarize_local_days(hourly: DataFrame, zone: str = BERLIN) -> DataFrame:
     """Price statistics per zone and local date; ``day_hours`` is 23 or 25 when the clocks change."""
@@ -79,7 +78,7 @@ def trailing_90_day_export(
     readings = workspace.read("zone_prices")
     end = (now or arrival_span(readings)[1]).astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0)
     recent = between(readings, end - timedelta(days=days), end)
-    named = recent.join(workspace.read("bidding_zones"), "zone_code", "left")
+    named = join_group_figures(recent, workspace.read("bidding_zones"), ["zone_code"], "row_id", "left")
     # With the id in the order, an instant that was fetched very often is spread over several tasks.
     rows = named.select("row_id", "zone_code", "zone_name", "ts", READING).orderBy("ts", "zone_code", "row_id")
-    return workspace.export("trailing_prices", EXPORT_SCHEMA).replace(rows)
+    return workspace.export("trailing_prices").replace(rows)

@@ -1,63 +1,95 @@
 """Bringing a table of trailing features up to date after some of its rows changed.
 
 A changed row affects the ``reach`` rows after it, and those need the ``reach`` rows before them.
-Gaps can put such rows any distance away in time. A *coverage* frame, which counts the rows of each
-series per period, therefore tells which periods are *stale* and which are *needed* to recompute
-them. No others are read or rewritten.
+Such rows are usually within a few days, but gaps can put them any distance away. A *coverage* frame
+therefore counts the rows of each series per day around the changes, or over its whole history where
+that is not enough. It tells which days are *stale* and which are *needed* to recompute them. No
+others are read or rewritten.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.sinks.tables import DatedTable
+from gridtide.cluster import checkpoint
+from gridtide.sinks.dated import DatedTable
 
+# Twice what a week's reach takes in an hourly series without gaps.
+NEARBY_DAYS = 14
 
-def count_coverage(table: DatedTable, rows: DataFrame, key: str, changed: Column) -> DataFrame:
-    """Per series and period of the table: the ``row_count``, and whether any row has ``changed``."""
-    periods = rows.groupBy(key, table.period_start.alias("period_start"))
-    return periods.agg(F.count("*").alias("row_count"), F.max(changed).alias("changed"))
+Step = Callable[[DataFrame], DataFrame]
 
 
 def mark_affected(coverage: DataFrame, key: str, reach: int) -> DataFrame:
-    """From the ``changed`` periods of each series, mark the ``stale`` and the ``needed`` ones."""
+    """From the ``changed`` days of each series and their ``row_count``, mark the ``stale`` and the ``needed`` ones."""
     series = Window.partitionBy(key)
-    so_far = series.orderBy("period_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = series.orderBy(F.desc("period_start")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = series.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_here = series.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.col("end")
     start = end - F.col("row_count")
     return (
         coverage.withColumn("end", F.sum("row_count").over(so_far))
         .withColumn("stale", start < F.max(F.when(F.col("changed"), end)).over(so_far) + reach)
         .withColumn("needed", end > F.min(F.when(F.col("stale"), start)).over(from_here) - reach)
-        .select(key, "period_start", "row_count", "stale", "needed")
+        .select(key, "day", "row_count", "stale", "needed")
         .fillna(False)
     )
 
 
 def mend(
     table: DatedTable,
-    marked: DataFrame,
-    key: str,
-    read_inputs: Callable[[list[str]], DataFrame],
-    derive: Callable[[DataFrame], DataFrame],
+    changed: DataFrame,
+    source: DatedTable,
+    derive: Step,
+    reach: int,
+    amend: Step = lambda stored: stored,
     batch_id: int | None = None,
 ) -> None:
-    """Replace the stale rows with those that ``derive`` makes from the inputs of the needed periods.
+    """Replace the rows of ``table`` that the ``changed`` rows affect with what ``derive`` makes of the ``source``.
 
-    ``marked`` comes from ``mark_affected``. It is read several times, so write or checkpoint it first.
+    Both tables are laid out by the same key and date. If the source does not hold the changes yet,
+    ``amend`` applies them to whatever rows are read from it.
     """
-    needed, stale = marked.where("needed"), marked.where("stale")
-    is_stale = dict(needed.groupBy(F.col("period_start").cast("string")).agg(F.max("stale")).collect())
-    if not is_stale:
+    if not table.folders():
+        table.replace_cells(derive(amend(source.read())), batch_id)
+        return
+    key, day = table.key, F.col("day")
+    changed_days = checkpoint(changed.select(key, table.date.alias("day")).distinct())
+    if changed_days.isEmpty():
         return
+    marked = checkpoint(mark_affected(_coverage(source, changed_days, reach, amend), key, reach))
+    needed, stale = marked.where("needed"), marked.where("stale")
+
+    def matched(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+        return rows.withColumn("day", table.date).join(days, [key, "day"], how).drop("day")
+
+    derived = derive(matched(amend(source.read_cells(source.cells_of(needed, day))), needed, "left_semi"))
+    untouched = matched(table.read_cells(table.cells_of(stale, day)), stale, "left_anti")
+    table.replace_cells(untouched.unionByName(matched(derived, stale, "left_semi")), batch_id)
 
-    def matched(rows: DataFrame, periods: DataFrame, how: str) -> DataFrame:
-        dated = rows.withColumn("period_start", table.period_start)
-        return dated.join(periods, [key, "period_start"], how).drop("period_start")
 
-    derived = derive(matched(read_inputs(list(is_stale)), needed, "left_semi"))
-    stored = table.read_periods([period for period in is_stale if is_stale[period]])
-    mended = matched(stored, stale, "left_anti").unionByName(matched(derived, stale, "left_semi"))
-    table.replace_periods(mended, batch_id)
+def _coverage(source: DatedTable, changed_days: DataFrame, reach: int, amend: Step) -> DataFrame:
+    """Row counts by day that extend at least ``reach`` rows, or to the series' end, on both sides of each change."""
+    key, day = source.key, F.col("day")
+
+    def counted(stored: DataFrame, series: DataFrame) -> DataFrame:
+        counts = amend(stored).groupBy(key, source.date.alias("day")).agg(F.count("*").alias("row_count"))
+        flags = changed_days.withColumn("changed", F.lit(True))
+        return counts.join(series.select(key), key, "left_semi").join(flags, [key, "day"], "left")
+
+    around = changed_days.select(key, F.explode(F.sequence(day - NEARBY_DAYS, day + NEARBY_DAYS)).alias("day"))
+    nearby = checkpoint(counted(source.read_cells(source.cells_of(around, day)), changed_days))
+
+    number, (first, last) = F.unix_date(day), source.day_span()
+    series = Window.partitionBy(key).orderBy(number)
+    before, after = (
+        F.coalesce(F.sum("row_count").over(series.rangeBetween(*days)), F.lit(0))
+        for days in ((-NEARBY_DAYS, -1), (1, NEARBY_DAYS))
+    )
+    too_few = (before < reach) & (number - NEARBY_DAYS > first) | (after < reach) & (number + NEARBY_DAYS < last)
+    gapped = checkpoint(nearby.withColumn("too_few", too_few).where("changed AND too_few"))
+    cells = source.cells_of(gapped, day)
+    if not cells:
+        return nearby
+    return nearby.join(gapped.select(key), key, "left_anti").unionByName(counted(source.read_buckets_of(cells), gapped))

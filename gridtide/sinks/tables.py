@@ -1,29 +1,25 @@
-"""Output tables that are replaced or updated in one step.
+"""Output tables that are replaced or extended in one step.
 
 Spark's ``overwrite`` mode deletes the old rows before the new ones exist. Here every write goes to
 a new folder under ``data/`` and ends by adding a small file to ``commits/`` that names the folders
 now in force. A job that stops earlier has changed nothing that readers see, and can be repeated.
-Nothing is ever deleted; ``superseded_folders`` lists what housekeeping may remove.
+What earlier runs wrote is never deleted; ``superseded_folders`` lists what housekeeping may remove.
 
 A table takes one writer at a time.
 """
 
+import itertools
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections import defaultdict, deque
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from gridtide import files
-from gridtide.sources import csv_dialect
 from gridtide.sources.landed import empty_frame
 
-PERIOD_SETTING = "spark.gridtide.tablePeriod"
-PERIODS = ("day", "week", "month", "quarter", "year")
-
 
 @dataclass(frozen=True)
 class Commit:
@@ -32,22 +28,39 @@ class Commit:
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     schema: str | None = None
-    period: str | None = None
     batch_id: int | None = None
 
 
+class Retention:
+    """Keeps a long run from filling the disk with the states that it has itself written and superseded.
+
+    The last ``states`` superseded states of each table stay, so that readers at work can finish.
+    """
+
+    def __init__(self, states: int):
+        self._states = states
+        self._made: set[str] = set()
+        self._superseded: dict[str, deque[list[str]]] = defaultdict(deque)
+
+    def note(self, table: "Table", made: Collection[str], superseded: Collection[str]) -> None:
+        """Note the paths that a commit made and superseded, and remove the run's own that are now old enough."""
+        self._made.update(made)
+        waiting = self._superseded[table.path]
+        waiting.append([path for path in superseded if path in self._made])
+        while len(waiting) > self._states:
+            for path in waiting.popleft():
+                self._made.remove(path)
+                files.remove(table.spark, path)
+
+
 class Table:
     """A Parquet table. Without a declared ``schema`` it has that of the rows last written."""
 
-    file_format = "parquet"
-    write_options: dict[str, str] = {}
-    read_options: dict[str, str] = {}
-    period: str | None = None
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, retention: Retention | None = None):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
+        self._retention = retention
 
     def read(self) -> DataFrame:
         """The current rows. A table with a declared schema is empty until it is first written."""
@@ -60,10 +73,17 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a stream batch, unless the table already includes that batch."""
+        """Add the rows of a stream batch, unless the table already includes that batch.
+
+        Folders are merged like the digits of a binary counter, so n batches leave at most log2(n) + 1.
+        """
         current = self._current()
-        if not self._includes(current, batch_id) and not rows.isEmpty():
-            self._commit(current, {**current.folders, f"batch {batch_id}": self._write(rows)}, rows, batch_id)
+        if self._includes(current, batch_id) or rows.isEmpty():
+            return
+        carried = list(itertools.takewhile(current.folders.__contains__, map(str, itertools.count())))
+        merged = self._read(current, carried).unionByName(rows) if carried else rows
+        others = {part: folder for part, folder in current.folders.items() if part not in carried}
+        self._commit(current, {**others, str(len(carried)): self._write(merged)}, rows, batch_id)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
@@ -85,16 +105,8 @@ class Table:
         return files.join(self.path, "commits", f"{number:010d}.json")
 
     def _current(self) -> Commit:
-        """The latest commit, found by bisection because a stream leaves too many to list."""
-
-        def is_missing(number: int) -> bool:
-            return not files.exists(self.spark, self._commit_path(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        latest = bisect_left(range(1, beyond), True, key=is_missing)
-        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(latest)))) if latest else Commit()
+        latest = files.last_file(self.spark, files.join(self.path, "commits"), ".json")
+        return Commit(**json.loads(files.read_text(self.spark, latest))) if latest else Commit()
 
     def _includes(self, current: Commit, batch_id: int | None) -> bool:
         """A restarted stream repeats only its last batch; an older one means its checkpoint was lost."""
@@ -108,74 +120,27 @@ class Table:
         schema = self.schema or current.schema
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        paths = [self._locate(current.folders[part]) for part in parts if part in current.folders]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.load(paths, self.file_format, schema, **self.read_options)
+        paths = [self._locate(current.folders[part]) for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = uuid.uuid4().hex
-        rows.write.save(self._locate(folder), self.file_format, partitionBy=partition_by, **self.write_options)
+        rows.write.parquet(self._locate(folder), partitionBy=partition_by)
         return folder
 
     def _commit(self, current: Commit, folders: dict[str, str], rows: DataFrame, batch_id: int | None = None) -> None:
-        batch_id = current.batch_id if batch_id is None else batch_id
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        commit = Commit(current.number + 1, folders, schema, self.period, batch_id)
+        commit = Commit(current.number + 1, folders, schema_of(rows), current.batch_id if batch_id is None else batch_id)
         files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
+        if self._retention:
+            before, after = self._paths_of(current), self._paths_of(commit)
+            self._retention.note(self, made=after - before, superseded=before - after)
 
+    def _paths_of(self, commit: Commit) -> set[str]:
+        """Everything that a state needs: its commit file, its folders and the folders around them."""
+        folders = {name for folder in commit.folders.values() for name in (folder, folder.partition("/")[0])}
+        return {self._commit_path(commit.number), *map(self._locate, folders)}
 
-class CsvTable(Table):
-    """CSV files with headers that read back unchanged: instants, digits, nulls, quotes and line breaks."""
-
-    file_format = "csv"
-    write_options = csv_dialect.WRITE_OPTIONS
-    read_options = csv_dialect.READ_OPTIONS
-
-
-class DatedTable(Table):
-    """A Parquet table with one folder per period of time, so that an update rewrites only the periods it touches.
-
-    ``date`` places a row in time and must follow from its key. The period is fixed by the first
-    write: the argument, else ``spark.gridtide.tablePeriod``, else a month.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, date: Column, period: str | None = None):
-        super().__init__(spark, path, schema)
-        self.period = self._current().period or period or spark.conf.get(PERIOD_SETTING, "month")
-        if self.period not in PERIODS:
-            raise ValueError(f"the period must be one of {', '.join(PERIODS)}, not {self.period}")
-        self.date = date
-        self.period_start = date if self.period == "day" else F.trunc(date, self.period)
-
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The first days of the periods that the rows fall in; the calendar bounds their number."""
-        return sorted(start.isoformat() for (start,) in rows.select(self.period_start).distinct().collect())
-
-    def read_periods(self, periods: Collection[str]) -> DataFrame:
-        """The current rows of some periods. No other folder is listed or opened."""
-        return self._read(self._current(), periods)
 
-    def replace_periods(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace every period that has any of these rows and leave the others alone."""
-        current = self._current()
-        if self._includes(current, batch_id):
-            return
-        # Rebalancing gathers a small week in one file and splits a large one over many tasks.
-        spread = rows.withColumn("week", F.trunc(self.date, "week")).hint("rebalance", "week").drop("week")
-        folder = self._write(spread.withColumn("period", self.period_start), "period")
-        names = files.list_names(self.spark, self._locate(folder))
-        written = {name.removeprefix("period="): f"{folder}/{name}" for name in names}
-        self._commit(current, {**current.folders, **written}, rows, batch_id)
-
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> list[str]:
-        """Replace the periods that ``changes`` touch with ``merge(stored, changes)`` and return those periods.
-
-        ``changes`` is read twice, so checkpoint it if it is costly. A batch is applied only once.
-        """
-        periods = self.periods_of(changes)
-        if periods:
-            self.replace_periods(merge(self.read_periods(periods), changes), batch_id)
-        return periods
+def schema_of(rows: DataFrame) -> str:
+    """The rows' columns as a schema text."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

@@ -10,6 +10,8 @@ The input folder holds each table in one of three forms, looked for in this orde
 ``fetched_at`` is when a row landed; together with the table's id it gives the order of arrival.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,13 +47,18 @@ SCHEMAS = {
 }
 
 
-def read_landed(spark: SparkSession, input_dir: str, table: str, missing_ok: bool = False) -> DataFrame:
-    """Read a landed table. With ``missing_ok``, one that has not landed yet is empty."""
+def read_landed(
+    spark: SparkSession, input_dir: str, table: str, missing_ok: bool = False, only_files: list[str] | None = None
+) -> DataFrame:
+    """Read a landed table. With ``missing_ok``, one that has not landed yet is empty.
+
+    ``only_files`` narrows a Parquet or CSV table to some of its ``DataFrame.inputFiles``.
+    """
     schema, path = SCHEMAS[table], files.join(input_dir, table)
-    if files.exists(spark, f"{path}.parquet"):
-        return spark.read.schema(schema).parquet(f"{path}.parquet")
-    if files.exists(spark, f"{path}.csv"):
-        return spark.read.schema(schema).options(**csv_dialect.READ_OPTIONS).csv(f"{path}.csv")
+    for form, options in (("parquet", {}), ("csv", csv_dialect.READ_OPTIONS)):
+        if files.exists(spark, f"{path}.{form}"):
+            paths = [f"{path}.{form}"] if only_files is None else list(map(unquote, only_files))
+            return spark.read.load(paths, form, schema, **options) if paths else empty_frame(spark, schema)
     if schema.endswith(_ANSWER) and files.exists(spark, path):
         return _read_answer_files(spark, path, StructType.fromDDL(schema))
     if missing_ok:

@@ -1,17 +1,16 @@
 """Rolling, lag and return features that are mended when an old hour changes.
 
-Beside ``zone_features``, the stream keeps the hourly prices behind them and a small table that
-counts each zone's hours per period, so that a batch never has to read the whole history.
+Beside ``zone_features``, the stream keeps the hourly prices behind them. A batch reads these only
+around the hours that it changes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
-from pyspark.sql import functions as F
 
-from gridtide.functions.clock import date_of
 from gridtide.functions.numbers import denoise
 from gridtide.operators.ordered import look_back_rows
 from gridtide.operators.price_features import WEEK, lag_columns, return_column, rolling_columns
-from gridtide.sinks.mending import count_coverage, mark_affected, mend
+from gridtide.plans.zones.hourly import priced_readings
+from gridtide.sinks.mending import mend
 from gridtide.streaming.runner import Pace, read_stream, run_stream
 from gridtide.streaming.zone_summaries import HOURLY_SCHEMA, add_to_hourly_means
 from gridtide.workspace import Workspace
@@ -20,7 +19,6 @@ FEATURES_SCHEMA = (
     "zone_code string, ts timestamp, price double, price_ma24h double, price_ma7d double, price_std24h double, "
     "price_lag24 double, price_lag48 double, price_lag168 double, price_return_pct double"
 )
-COVERAGE_SCHEMA = "zone_code string, period_start date, row_count bigint, stale boolean, needed boolean"
 
 
 def zone_features(hourly_means: DataFrame) -> DataFrame:
@@ -35,17 +33,10 @@ def zone_features(hourly_means: DataFrame) -> DataFrame:
 
 def apply_readings(workspace: Workspace, readings: DataFrame, batch_id: int) -> None:
     """Add a batch to the hourly prices and bring every affected row of ``zone_features`` up to date."""
-    prices = workspace.dated_table("zone_feature_prices", HOURLY_SCHEMA, date_of("ts"))
-    features = workspace.dated_table("zone_features", FEATURES_SCHEMA, date_of("ts"), prices.period)
-    coverage = workspace.table("zone_feature_coverage", COVERAGE_SCHEMA)
-
-    touched = add_to_hourly_means(prices, readings, batch_id)
-    if not touched:
-        return
-    recounted = count_coverage(prices, prices.read_periods(touched), "zone_code", F.col("last_batch") == batch_id)
-    others = coverage.read().where(~F.col("period_start").cast("string").isin(touched))
-    marked = coverage.replace(mark_affected(recounted.unionByName(others, allowMissingColumns=True), "zone_code", WEEK))
-    mend(features, marked, "zone_code", prices.read_periods, zone_features, batch_id)
+    prices = workspace.dated_table("zone_feature_prices", HOURLY_SCHEMA, "zone_code")
+    features = workspace.dated_table("zone_features", FEATURES_SCHEMA, "zone_code")
+    add_to_hourly_means(prices, readings, batch_id)
+    mend(features, priced_readings(readings), prices, zone_features, WEEK, batch_id=batch_id)
 
 
 def stream_feature_refresh(

@@ -8,8 +8,6 @@ have both.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint
-from gridtide.functions.clock import date_of
 from gridtide.functions.numbers import is_finite
 from gridtide.operators.selection import ROW_ARRIVAL
 from gridtide.plans.intraday.spreads import intraday_quotes
@@ -33,12 +31,11 @@ def both_sides(day_ahead: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def apply_quotes(workspace: Workspace, batch: DataFrame, batch_id: int) -> None:
-    """Upsert a batch of quotes and derive the spreads of the periods it touches."""
-    quotes = workspace.dated_table("market_quotes", QUOTES_SCHEMA, date_of("ts"))
-    spreads = workspace.dated_table("intraday_spreads", SPREADS_SCHEMA, date_of("ts"), quotes.period)
-    periods = quotes.upsert(checkpoint(batch), _keep_first, batch_id)
-    if periods:
-        spreads.replace_periods(_matched(quotes.read_periods(periods)), batch_id)
+    """Upsert a batch of quotes and derive the spreads of the days and markets it touches."""
+    quotes = workspace.dated_table("market_quotes", QUOTES_SCHEMA, "market_code")
+    spreads = workspace.dated_table("intraday_spreads", SPREADS_SCHEMA, "market_code")
+    cells = quotes.upsert(batch, _keep_first, batch_id)
+    spreads.replace_cells(_matched(quotes.read_cells(cells)), batch_id)
 
 
 def stream_intraday_spread(
@@ -52,8 +49,8 @@ def stream_intraday_spread(
     return workspace.table("intraday_spreads", SPREADS_SCHEMA).read()
 
 
-def _keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-    hours = stored.unionByName(new).groupBy(*_HOUR)
+def _keep_first(quotes: DataFrame) -> DataFrame:
+    hours = quotes.groupBy(*_HOUR)
     return hours.agg(F.min("day_ahead").alias("day_ahead"), F.min("intraday").alias("intraday"))
 
 

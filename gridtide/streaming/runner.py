@@ -6,16 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gridtide.sinks.tables import Retention
 from gridtide.sources.landed import stream_landed
 from gridtide.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs. By default it takes in all that has landed as one batch, and stops."""
+    """How a stream runs. By default it takes in all that has landed as one batch, and stops.
+
+    Of the states that a run writes and then supersedes, each table keeps the last ``kept_states``.
+    """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    kept_states: int = 10
 
 
 def read_stream(workspace: Workspace, table: str, pace: Pace) -> DataFrame:
@@ -29,4 +34,5 @@ def run_stream(
     """Hand each batch to ``apply``. Progress is kept beside the tables, so that they stay in step."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", workspace.path("progress", name)).trigger(**trigger)
-    writer.foreachBatch(partial(apply, workspace)).start().awaitTermination()
+    tidy = Workspace(workspace.spark, workspace.input_dir, workspace.output_dir, Retention(pace.kept_states))
+    writer.foreachBatch(partial(apply, tidy)).start().awaitTermination()

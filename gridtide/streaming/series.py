@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.cluster import checkpoint, side_by_side
-from gridtide.functions.clock import date_of
 from gridtide.functions.numbers import to_cents
 from gridtide.operators.selection import ENTRY_ARRIVAL, first_per_key
-from gridtide.sinks.tables import DatedTable
+from gridtide.sinks.dated import DatedTable
 from gridtide.sources.documents import unreadable
 from gridtide.sources.series import parse_chunks, series_readings
 from gridtide.streaming.runner import Pace, read_stream, run_stream
@@ -42,8 +41,8 @@ def stream_series_ingest(
 
 
 def _readings_table(workspace: Workspace) -> DatedTable:
-    return workspace.dated_table("series_readings", READINGS_SCHEMA, date_of("ts"))
+    return workspace.dated_table("series_readings", READINGS_SCHEMA, "zone_code")
 
 
-def _keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return first_per_key(stored.unionByName(new), _KEY, ENTRY_ARRIVAL, ["reading", *ENTRY_ARRIVAL])
+def _keep_first(readings: DataFrame) -> DataFrame:
+    return first_per_key(readings, _KEY, ENTRY_ARRIVAL, ["reading", *ENTRY_ARRIVAL])

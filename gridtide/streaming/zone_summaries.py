@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.cluster import side_by_side
-from gridtide.functions.clock import HOUR_SECONDS, calendar, date_of
+from gridtide.functions.clock import HOUR_SECONDS, calendar
 from gridtide.functions.market import is_negative
 from gridtide.functions.numbers import finite_or_null
 from gridtide.plans.zones.hourly import READING, priced_readings
-from gridtide.sinks.tables import DatedTable
+from gridtide.sinks.dated import DatedTable
 from gridtide.sources.landed import SCHEMAS
 from gridtide.streaming.runner import Pace, read_stream, run_stream
 from gridtide.workspace import Workspace
@@ -16,24 +16,17 @@ from gridtide.workspace import Workspace
 # A reading that lands more than this long after its delivery time is late.
 LATE_AFTER_HOURS = 48
 
-HOURLY_SCHEMA = "zone_code string, ts timestamp, readings bigint, avg_price double, price_sum double, last_batch bigint"
+HOURLY_SCHEMA = "zone_code string, ts timestamp, readings bigint, avg_price double, price_sum double"
 DAILY_SCHEMA = (
     "zone_code string, date date, readings bigint, negative_readings bigint, late_rows bigint, avg_price double, "
     "min_price double, max_price double, price_sum double"
 )
 
 
-def add_to_hourly_means(table: DatedTable, readings: DataFrame, batch_id: int) -> list[str]:
-    """Add a batch of readings to a table of hourly means and return the periods it touches."""
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        hours = stored.unionByName(new, allowMissingColumns=True).groupBy("zone_code", "ts")
-        sums = [F.sum(name).alias(name) for name in ("readings", "price_sum")]
-        return _with_mean(hours.agg(*sums, F.max("last_batch").alias("last_batch")))
-
-    changes = priced_readings(readings).withColumnRenamed(READING, "price_sum")
-    changes = changes.withColumns({"readings": F.lit(1), "last_batch": F.lit(batch_id)})
-    return table.upsert(changes, add_up, batch_id)
+def add_to_hourly_means(table: DatedTable, readings: DataFrame, batch_id: int) -> None:
+    """Add a batch of readings to a table of hourly means."""
+    changes = priced_readings(readings).withColumnRenamed(READING, "price_sum").withColumn("readings", F.lit(1))
+    table.upsert(changes, _add_up_hours, batch_id)
 
 
 def apply_hourly(workspace: Workspace, readings: DataFrame, batch_id: int) -> None:
@@ -69,7 +62,7 @@ def stream_hourly_zone_mean(
     """Keep each zone's hourly mean price current while readings arrive, however late."""
     workspace = Workspace(spark, input_dir, output_dir)
     run_stream(workspace, "hourly_zone_means", read_stream(workspace, "zone_prices", pace), apply_hourly, pace)
-    return _hourly_table(workspace).read().drop("price_sum", "last_batch")
+    return _hourly_table(workspace).read().drop("price_sum")
 
 
 def stream_daily_zone_summary(
@@ -82,15 +75,20 @@ def stream_daily_zone_summary(
 
 
 def _hourly_table(workspace: Workspace) -> DatedTable:
-    return workspace.dated_table("hourly_zone_means", HOURLY_SCHEMA, date_of("ts"))
+    return workspace.dated_table("hourly_zone_means", HOURLY_SCHEMA, "zone_code")
 
 
 def _daily_table(workspace: Workspace) -> DatedTable:
-    return workspace.dated_table("daily_zone_summary", DAILY_SCHEMA, F.col("date"))
+    return workspace.dated_table("daily_zone_summary", DAILY_SCHEMA, "zone_code", F.col("date"))
+
+
+def _add_up_hours(hours: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("readings", "price_sum")]
+    return _with_mean(hours.groupBy("zone_code", "ts").agg(*sums))
 
 
-def _add_up_days(stored: DataFrame, new: DataFrame) -> DataFrame:
-    days = stored.unionByName(new, allowMissingColumns=True).groupBy("zone_code", "date")
+def _add_up_days(rows: DataFrame) -> DataFrame:
+    days = rows.groupBy("zone_code", "date")
     sums = [F.sum(name).alias(name) for name in ("readings", "negative_readings", "late_rows", "price_sum")]
     return _with_mean(days.agg(*sums, F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")))
 

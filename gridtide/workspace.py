@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridtide import files
 from gridtide.cluster import shared_folder, side_by_side
-from gridtide.sinks.tables import CsvTable, DatedTable, Table
+from gridtide.functions.clock import date_of
+from gridtide.sinks.dated import DatedTable
+from gridtide.sinks.exports import CsvExport
+from gridtide.sinks.tables import Retention, Table
 from gridtide.sources.landed import read_landed
 
 log = logging.getLogger(__name__)
@@ -20,11 +23,14 @@ class Workspace:
 
     Tables go to ``<output_dir>/<name>``, their CSV exports to ``csv/<name>`` and findings about
     the run to ``reports/<name>``. Without an output folder, the run gets a new one in the
-    cluster's shared folder.
+    cluster's shared folder. With a ``retention``, tables clear away what this run has superseded.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, retention: Retention | None = None
+    ):
         self.spark = spark
+        self.retention = retention
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir or files.join(shared_folder(spark), f"gridtide-{uuid.uuid4().hex}"))
 
@@ -38,15 +44,16 @@ class Workspace:
 
     def table(self, name: str, schema: str | None = None) -> Table:
         """An output table that is replaced whole."""
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, self.retention)
 
-    def dated_table(self, name: str, schema: str, date: Column, period: str | None = None) -> DatedTable:
-        """An output table that is updated period by period."""
-        return DatedTable(self.spark, self.path(name), schema, date, period)
+    def dated_table(self, name: str, schema: str, key: str, date: Column | None = None) -> DatedTable:
+        """An output table of the series ``key`` that is updated by day: the UTC date of ``ts``, unless given."""
+        date = date_of("ts") if date is None else date
+        return DatedTable(self.spark, self.path(name), schema, key, date, self.retention)
 
-    def export(self, name: str, schema: str | None = None) -> CsvTable:
+    def export(self, name: str) -> CsvExport:
         """The CSV export of that name."""
-        return CsvTable(self.spark, self.path("csv", name), schema)
+        return CsvExport(self.spark, self.path("csv", name), self.path("csv_staging", name))
 
     def publish(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and replace several independent tables at the same time and return each as written."""

@@ -7,6 +7,7 @@ import pytest
 
 from gridtide.operators.groups import MAX_GROUP_ROWS_SETTING
 from gridtide.session import build_session
+from gridtide.sinks.dated import PART_ROWS_SETTING
 from gridtide.sources.landed import SCHEMAS
 from tests.awkward_tables import land_awkward_tables
 from tests.support import land
@@ -38,6 +39,14 @@ def splitting_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def small_parts_spark(spark):
+    """A session whose dated tables keep at most 300 rows in a part."""
+    session = spark.newSession()
+    session.conf.set(PART_ROWS_SETTING, "300")
+    return session
+
+
 @pytest.fixture(params=["whole groups", "split groups"])
 def either_spark(request):
     """Runs a test once with each of the two sessions."""
@@ -47,7 +56,8 @@ def either_spark(request):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A sample of the landed tables that is large enough to train on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01")
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,15 @@
 """Building small inputs and comparing results."""
 
+import csv
 import json
 import math
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from statistics import fmean
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridtide.sinks.tables import Table
 from gridtide.sources.landed import SCHEMAS
 from gridtide.sources.weather import READINGS
 
@@ -51,6 +56,30 @@ def land(folder, table: str, rows) -> None:
     (path / f".{name}").rename(path / name)
 
 
+def files_in(folders) -> pa.Table:
+    """The rows of the Parquet files in some folders."""
+    return pa.concat_tables(pq.ParquetFile(path).read() for folder in folders for path in Path(folder).glob("*.parquet"))
+
+
+def csv_rows(folder) -> list[dict]:
+    """What a plain CSV reader finds at or below a folder, in the order of the files' names."""
+    paths = sorted(Path(folder).rglob("*.csv"))
+    return [row for path in paths for row in csv.DictReader(path.read_text().splitlines(keepends=True))]
+
+
+@contextmanager
+def folders_read() -> Iterator[set[str]]:
+    """Gives a set that fills with the folders that output tables are read from."""
+    seen, read = set(), Table._read
+
+    def recording(table, current, parts):
+        seen.update(table._locate(current.folders[part]) for part in parts)
+        return read(table, current, parts)
+
+    with mock.patch.object(Table, "_read", recording):
+        yield seen
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     """Run DuckDB SQL over the landed tables of a folder."""
     with duckdb.connect() as connection:

@@ -1,6 +1,5 @@
 """The command line."""
 
-import csv
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pytest
 from gridtide import cli
 from gridtide.catalog import JOBS
 from gridtide.plans.cross_border.arbitrage import TradingTerms
-from tests.support import at
+from tests.support import at, csv_rows, files_in
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -50,7 +49,10 @@ def test_a_result_is_shown_saved_and_found_again(spark, sample_dir, tmp_path, ca
     folders = ["--input", sample_dir, "--output", str(tmp_path)]
     cli.main(["run", "day_ahead_histogram", *folders, "--set", "bins=3", "--save", "csv"])
     assert "lower_edge" in capsys.readouterr().out
+    exported = csv_rows(tmp_path / "csv" / "results" / "day_ahead_histogram")
+    assert {row["bin_no"] for row in exported} == {"0", "1", "2"}
 
-    cli.main(["files", str(tmp_path / "csv" / "results" / "day_ahead_histogram")])
-    parts = Path(capsys.readouterr().out.strip()).glob("*.csv")
-    assert {row["bin_no"] for part in parts for row in csv.DictReader(part.read_text().splitlines())} == {"0", "1", "2"}
+    cli.main(["run", "day_ahead_histogram", *folders, "--set", "bins=3", "--save", "parquet"])
+    capsys.readouterr()
+    cli.main(["files", str(tmp_path / "results" / "day_ahead_histogram")])
+    assert set(files_in(capsys.readouterr().out.splitlines())["bin_no"].to_pylist()) == {0, 1, 2}

@@ -10,9 +10,9 @@ from gridtide.plans.landing import realtime, sql
 from gridtide.plans.landing.corrections import apply_load
 from gridtide.plans.landing.feeds import stored_price_local_times
 from gridtide.plans.landing.quarantine import FEEDS, document_quarantine
-from gridtide.sinks.tables import DatedTable
+from gridtide.sinks.dated import DatedTable
 from gridtide.workspace import Workspace
-from tests.support import assert_same_rows, at, frame, land, rows_of, run_sql
+from tests.support import HOUR, assert_same_rows, at, frame, land, rows_of, run_sql
 
 # The last hour of the first local quarter, and the first hours of the second and the third.
 WINTER, SPRING, SUMMER = at("2025-03-31 20:00"), at("2025-03-31 21:00"), at("2025-06-30 21:00")
@@ -67,6 +67,32 @@ def test_a_failing_quarter_is_reported_and_stops_no_other(spark, tmp_path, monke
     assert rows_of(report.read()) == [(QUARTERS[1],)]
 
 
+@pytest.mark.parametrize(
+    "table, job, texts, amount",
+    [
+        ("realtime_consumption", realtime.realtime_consumption_load, 2, "consumption_mwh"),
+        ("realtime_generation", realtime.realtime_generation_load, 5, "total"),
+    ],
+)
+def test_a_cut_off_file_is_reported_and_its_quarter_is_not_replaced_by_a_part(spark, tmp_path, table, job, texts, amount):
+    def land_hours(folder, value, hours):
+        for ts in hours:
+            land(tmp_path / folder, table, [(int(ts.timestamp()), "M", ts, *[value] * texts, ts)])
+
+    land_hours("old", "1", [WINTER, SPRING, SPRING + HOUR, SUMMER])
+    job(spark, tmp_path / "old", tmp_path / "output")
+    land_hours("new files", "2", [SPRING])
+    (damaged,) = (tmp_path / "new files").glob("*/*.parquet")
+    damaged.write_bytes(damaged.read_bytes()[: damaged.stat().st_size // 2])
+    land_hours("new files", "2", [WINTER, SPRING + HOUR, SUMMER])
+    job(spark, tmp_path / "new files", tmp_path / "output")
+
+    workspace = Workspace(spark, tmp_path, tmp_path / "output")
+    assert [value for _, value in rows_of(workspace.table(table).read(), "ts", amount)] == [2, 1, 1, 2]
+    assert rows_of(workspace.table(f"reports/failed_{table}_quarters").read()) == [(QUARTERS[1],)]
+    assert rows_of(workspace.table(f"reports/unreadable_{table}_files").read()) == [(damaged.as_uri(),)]
+
+
 def test_corrections_do_not_depend_on_cuts_order_repeats_or_stops(spark, awkward_dir, tmp_path, monkeypatch):
     workspace = Workspace(spark, awkward_dir, tmp_path)
     rows = rows_of(workspace.read("zone_prices"))
@@ -75,15 +101,15 @@ def test_corrections_do_not_depend_on_cuts_order_repeats_or_stops(spark, awkward
     current = apply_load(workspace, third)
     before_the_stop = rows_of(current.read())
 
-    replace_periods = DatedTable.replace_periods
+    replace_cells = DatedTable.replace_cells
 
     def stop_at_current_prices(table, *arguments):
         if table.path == current.path:
             raise InterruptedError
-        return replace_periods(table, *arguments)
+        return replace_cells(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DatedTable, "replace_periods", stop_at_current_prices)
+        patch.setattr(DatedTable, "replace_cells", stop_at_current_prices)
         apply_load(workspace, first)
     assert rows_of(current.read()) == before_the_stop
 

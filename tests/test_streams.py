@@ -3,7 +3,6 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,12 +12,13 @@ from gridtide import files
 from gridtide.plans.landing.sql import DOCUMENT_QUARANTINE
 from gridtide.sinks.tables import Table
 from gridtide.streaming import sql
-from gridtide.streaming.features import stream_feature_refresh
+from gridtide.streaming.features import apply_readings, stream_feature_refresh
 from gridtide.streaming.intraday import stream_intraday_spread
 from gridtide.streaming.runner import Pace
 from gridtide.streaming.series import stream_series_ingest
 from gridtide.streaming.zone_summaries import stream_daily_zone_summary, stream_hourly_zone_mean
-from tests.support import HOUR, assert_same_rows, at, land, rows_of, run_sql
+from gridtide.workspace import Workspace
+from tests.support import HOUR, assert_same_rows, at, files_in, folders_read, frame, land, rows_of, run_sql
 
 LATE_ROWS = "SELECT * FROM zone_prices WHERE fetched_at > ts + INTERVAL 48 HOUR"
 UNREADABLE_CHUNKS = f"SELECT fetch_id, reason FROM ({DOCUMENT_QUARANTINE}) WHERE source_table = 'series_chunks'"
@@ -34,7 +34,8 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, stream):
+def test_shuffled_batches_and_a_stop_change_nothing(small_parts_spark, awkward_dir, tmp_path, monkeypatch, stream):
+    spark = small_parts_spark
     tables, result, side_tables = STREAMS[stream]
     landing, output = tmp_path / "landing", tmp_path / "output"
 
@@ -59,13 +60,15 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_dir, tmp_path
         patch.setattr(files, "create_text", stop_after_commit)
         stream(spark, landing, output, Pace(files_per_batch=1))
 
-    assert_same_rows(stream(spark, landing, output, Pace(files_per_batch=1)), run_sql(awkward_dir, result))
+    resumed = stream(spark, landing, output, Pace(files_per_batch=1, kept_states=0))
+    assert_same_rows(resumed, run_sql(awkward_dir, result))
     for name, statement in side_tables.items():
         expected = run_sql(awkward_dir, statement)
         assert_same_rows(Table(spark, output / name).read().select(*expected.column_names), expected)
 
 
-def test_an_old_hour_mends_later_months_across_a_gap_and_no_others(spark, tmp_path):
+def test_an_old_hour_mends_later_days_across_a_gap_and_no_others(small_parts_spark, tmp_path):
+    spark = small_parts_spark
     # January and February are full, March is empty, April and May have 100 hours each, June and July 300.
     sizes = {1: 744, 2: 672, 4: 100, 5: 100, 6: 300, 7: 300}
     hours = [at(f"2025-{month:02d}-01") + n * HOUR for month, size in sizes.items() for n in range(size)]
@@ -78,8 +81,20 @@ def test_an_old_hour_mends_later_months_across_a_gap_and_no_others(spark, tmp_pa
     land(tmp_path, "zone_prices", [(-1, "A", at("2025-03-31 23:00"), 500.0, at("2025-08-01"))])
     features = stream_feature_refresh(spark, tmp_path, tmp_path / "output")
     assert_same_rows(features, run_sql(tmp_path, sql.STREAM_FEATURE_REFRESH))
-    rewritten = sorted(Path(folder).name for folder in set(table.folders()) - before)
-    assert rewritten == ["period=2025-03-01", "period=2025-04-01", "period=2025-05-01"]
+    assert len(files_in(set(table.folders()) - before)) <= 3 * 300 < features.count()
+
+
+def test_a_correction_in_a_long_history_reads_only_the_weeks_around_it(small_parts_spark, tmp_path):
+    spark, workspace = small_parts_spark, Workspace(small_parts_spark, tmp_path, tmp_path / "output")
+    rows = [(n, "A", at("2025-01-01") + n * HOUR, float(n % 37), at("2026-01-01")) for n in range(8000)]
+    correction = [(-1, "A", at("2025-06-15 12:00"), 500.0, at("2026-01-02"))]
+    apply_readings(workspace, frame(spark, "zone_prices", rows), 0)
+    with folders_read() as read:
+        apply_readings(workspace, frame(spark, "zone_prices", correction), 1)
+    assert sum(len(files_in([folder])) for folder in read) < 2000
+
+    land(tmp_path, "zone_prices", rows + correction)
+    assert_same_rows(workspace.table("zone_features").read(), run_sql(tmp_path, sql.STREAM_FEATURE_REFRESH))
 
 
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path):

@@ -1,22 +1,34 @@
 """Output tables stay whole through stops, repeats and partial updates."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridtide import files
+from gridtide.sinks.dated import DatedTable
+from gridtide.sinks.exports import CsvExport
 from gridtide.sinks.mending import mark_affected
-from gridtide.sinks.tables import PERIOD_SETTING, CsvTable, DatedTable, Table
-from tests.support import assert_same_rows, at, frame, rows_of
+from gridtide.sinks.tables import Retention, Table
+from tests.support import assert_same_rows, at, csv_rows, files_in, folders_read, frame, rows_of
 
 SCHEMA = "day date, amount bigint"
+SERIES = f"key string, {SCHEMA}"
 JANUARY, FEBRUARY, MARCH = date(2025, 1, 9), date(2025, 2, 9), date(2025, 3, 9)
 
 
-def add_up(stored, changes):
-    return stored.unionByName(changes).groupBy("day").agg(F.sum("amount").alias("amount"))
+def add_up(rows):
+    return rows.groupBy("key", "day").agg(F.sum("amount").alias("amount"))
+
+
+def dated(spark, path, retention=None) -> DatedTable:
+    return DatedTable(spark, path, SERIES, "key", F.col("day"), retention)
+
+
+def export_in(spark, folder) -> CsvExport:
+    return CsvExport(spark, folder / "export", folder / "staging")
 
 
 def test_a_table_is_empty_until_written_and_then_replaced_whole(spark, tmp_path):
@@ -29,7 +41,7 @@ def test_a_table_is_empty_until_written_and_then_replaced_whole(spark, tmp_path)
 
 def test_the_latest_of_many_writes_is_in_force(spark, tmp_path):
     for size in range(10):
-        assert Table(spark, tmp_path).replace(spark.range(0, size, 1, 1)).count() == size
+        assert Table(spark, tmp_path / "a name").replace(spark.range(0, size, 1, 1)).count() == size
 
 
 def test_a_table_that_is_neither_declared_nor_written_is_an_error(spark, tmp_path):
@@ -51,45 +63,99 @@ def test_a_write_that_fails_midway_changes_and_deletes_nothing(spark, tmp_path):
     assert not set(table.folders()) & set(table.superseded_folders())
 
 
-def test_an_upsert_rewrites_only_the_periods_it_touches(spark, tmp_path):
-    table = DatedTable(spark, tmp_path, SCHEMA, F.col("day"))
-    table.upsert(frame(spark, SCHEMA, [(JANUARY, 1), (FEBRUARY, 2)]), add_up)
+def test_one_row_added_to_a_large_month_reads_and_rewrites_one_part(small_parts_spark, tmp_path):
+    spark, table = small_parts_spark, dated(small_parts_spark, tmp_path)
+    month = [(f"Z{zone}", date(2025, 1, day), 1) for zone in range(400) for day in range(1, 20)]
+    table.upsert(frame(spark, SERIES, month), add_up)
     before = set(table.folders())
-    assert table.upsert(frame(spark, SCHEMA, [(FEBRUARY, 10), (MARCH, 3)]), add_up) == ["2025-02-01", "2025-03-01"]
-    assert rows_of(table.read()) == [(JANUARY, 1), (FEBRUARY, 12), (MARCH, 3)]
-    assert [Path(folder).name for folder in before & set(table.folders())] == ["period=2025-01-01"]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["period=2025-02-01"]
+    with folders_read() as read:
+        table.upsert(frame(spark, SERIES, [("Z7", JANUARY, 10)]), add_up)
+    written = set(table.folders()) - before
+    assert len(read) == len(written) == 1 and len(files_in(read)) == len(files_in(written)) <= 300
+    assert set(table.superseded_folders()) == read
+    assert rows_of(table.read()) == sorted((*row[:2], 11 if row[:2] == ("Z7", JANUARY) else 1) for row in month)
+
+
+def test_parts_split_as_scattered_loads_fill_them_and_never_overlap(small_parts_spark, tmp_path):
+    spark, table = small_parts_spark, dated(small_parts_spark, tmp_path)
+    loads = [(-9, 40), (20, 21, 22), (-300, 21, 400), (39, 41)]
+    rows = [[(f"Z{zone}", date(1970, 1, 1) + timedelta(day), 1) for zone in range(200) for day in days] for days in loads]
+    for load in rows:
+        table.upsert(frame(spark, SERIES, load), add_up)
+    assert_same_rows(table.read(), add_up(frame(spark, SERIES, sum(rows, []))))
+    assert all(len(files_in([folder])) <= 300 for folder in table.folders())
+    assert table.day_span() == (-300, 400)
+
+
+def test_replacing_days_removes_what_the_new_rows_lack_and_nothing_else(spark, tmp_path):
+    table = dated(spark, tmp_path)
+    table.replace(frame(spark, SERIES, [("A", JANUARY, 1), ("A", FEBRUARY, 2), ("B", FEBRUARY, 3), ("A", MARCH, 4)]))
+    table.replace_days(frame(spark, SERIES, [("C", FEBRUARY, 5)]), FEBRUARY, FEBRUARY, F.col("day") == FEBRUARY)
+    assert rows_of(table.read()) == [("A", JANUARY, 1), ("A", MARCH, 4), ("C", FEBRUARY, 5)]
+    assert rows_of(table.replace(frame(spark, SERIES, []))) == []
 
 
 def test_a_batch_is_applied_once_and_a_lost_checkpoint_is_noticed(spark, tmp_path):
-    sums, log = DatedTable(spark, tmp_path / "sums", SCHEMA, F.col("day")), Table(spark, tmp_path / "log", SCHEMA)
-    batch = frame(spark, SCHEMA, [(JANUARY, 1)])
+    sums, log = dated(spark, tmp_path / "sums"), Table(spark, tmp_path / "log", SERIES)
+    batch = frame(spark, SERIES, [("A", JANUARY, 1)])
     for batch_id in (0, 0, 1, 1):
         sums.upsert(batch, add_up, batch_id)
         log.append(batch, batch_id)
-    assert rows_of(sums.read()) == [(JANUARY, 2)]
-    assert rows_of(log.read()) == [(JANUARY, 1)] * 2
+    assert rows_of(sums.read()) == [("A", JANUARY, 2)]
+    assert rows_of(log.read()) == [("A", JANUARY, 1)] * 2
     with pytest.raises(ValueError, match="batch 1"):
         sums.upsert(batch, add_up, 0)
 
 
-def test_the_first_write_fixes_the_period(spark, tmp_path):
-    daily = spark.newSession()
-    daily.conf.set(PERIOD_SETTING, "day")
-    DatedTable(daily, tmp_path, SCHEMA, F.col("day")).replace_periods(frame(daily, SCHEMA, [(JANUARY, 1)]))
-    reopened = DatedTable(spark, tmp_path, SCHEMA, F.col("day"))
-    assert reopened.upsert(frame(spark, SCHEMA, [(JANUARY, 1)]), add_up) == ["2025-01-09"]
-    assert rows_of(reopened.read()) == [(JANUARY, 2)]
+def test_many_batches_leave_few_folders_and_spare_what_an_earlier_run_wrote(spark, tmp_path):
+    batch, retention = frame(spark, SERIES, [("A", JANUARY, 1)]), Retention(states=1)
+    dated(spark, tmp_path / "sums").upsert(batch, add_up)
+    of_earlier_run = list(tmp_path.rglob("*"))
+    sums, log = dated(spark, tmp_path / "sums", retention), Table(spark, tmp_path / "log", SERIES, retention)
+    for batch_id in range(9):
+        sums.upsert(batch, add_up, batch_id)
+        log.append(batch, batch_id)
+    assert rows_of(sums.read()) == [("A", JANUARY, 10)] and log.read().count() == 9
+    assert len(log.folders()) == 2 and all(path.exists() for path in of_earlier_run)
+    left = {pattern: len(list(tmp_path.glob(pattern))) for pattern in ("sums/data/*", "log/data/*", "*/commits/*.json")}
+    assert left == {"sums/data/*": 3, "log/data/*": 2, "*/commits/*.json": 5}
 
 
-def test_stale_and_needed_periods_reach_exactly_far_enough(spark):
+def test_stale_and_needed_days_reach_exactly_far_enough(spark):
     rows = [("Z", date(2025, month, 1), size, month == 4) for month, size in enumerate([9, 1, 2, 4, 2, 1, 9], start=1)]
-    coverage = frame(spark, "key string, period_start date, row_count bigint, changed boolean", rows)
-    flags = rows_of(mark_affected(coverage, "key", 3), "period_start", "stale", "needed")
+    coverage = frame(spark, "key string, day date, row_count bigint, changed boolean", rows)
+    flags = rows_of(mark_affected(coverage, "key", 3), "day", "stale", "needed")
     assert [start.month for start, stale, _ in flags if stale] == [4, 5, 6]
     assert [start.month for start, _, needed in flags if needed] == [2, 3, 4, 5, 6]
 
 
+@pytest.mark.parametrize("notes", [[], ["notes.txt"]])
+@pytest.mark.parametrize("renames_before_stop", [0, 1])
+def test_an_export_never_mixes_two_runs_and_spares_foreign_files(spark, tmp_path, monkeypatch, notes, renames_before_stop):
+    export, rename, allowed = export_in(spark, tmp_path), files.rename, iter(range(renames_before_stop))
+
+    def published() -> list[int]:
+        return sorted(int(row["id"]) for row in csv_rows(export.path))
+
+    def stopping(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        rename(*arguments)
+
+    export.replace(spark.range(0, 4, 1, 2))
+    for name in notes:
+        (tmp_path / "export" / name).write_text("mine")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "rename", stopping)
+        export.replace(spark.range(10, 14, 1, 2))
+    assert set(published()) <= {0, 1, 2, 3}
+
+    for _ in range(2):
+        export.replace(spark.range(10, 14, 1, 2))
+        assert published() == [10, 11, 12, 13]
+    assert all((tmp_path / "export" / name).read_text() == "mine" for name in notes)
+
+
 def test_csv_reads_back_unchanged(spark, tmp_path):
     names = [
         None,
@@ -112,6 +178,6 @@ def test_csv_reads_back_unchanged(spark, tmp_path):
     prices = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-300, -0.0, 123456789.125] * 2
     rows = [(name, at("2025-10-26 00:59:59.000123"), price) for name, price in zip(names, prices, strict=True)]
     original = frame(spark, "name string, ts timestamp, price double", rows)
-    read_back = CsvTable(spark, tmp_path).replace(original)
+    read_back = export_in(spark, tmp_path).replace(original)
     assert_same_rows(read_back, original)
     assert repr(rows_of(read_back)) == repr(rows_of(original))
