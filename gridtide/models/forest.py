@@ -15,11 +15,6 @@ from gridtide.models import TARGET
 from gridtide.models.split import Split
 from gridtide.sinks.tables import Table
 
-# Every partition ships a histogram of every open node, so beyond the first few they are kept large.
-_FIRST_PARTITIONS = 8
-_MIN_PARTITION_ROWS = 1_000
-_MAX_PARTITION_ROWS = 500_000
-
 # A gain below this share of the squared prices comes from rounding and is no reason to split.
 _ROUNDING_NOISE = 1e-13
 
@@ -28,16 +23,18 @@ _ROUNDING_NOISE = 1e-13
 class ForestSettings:
     """The size of a forest. Every feature is open to every split, at up to ``bins`` thresholds.
 
-    Unless ``min_leaf_rows`` is given, a leaf holds at least the square root of the training rows.
-    Smaller leaves add little accuracy, and each costs a histogram per partition to find. A task holds
-    up to ``histogram_mb`` of histograms; more memory means fewer passes over the rows.
+    Trees are grown down to leaves of ``min_leaf_rows``, whatever the size of the data. Training runs
+    in one task per ``partition_rows`` rows. Each ships a histogram of every open node, so very small
+    partitions cost more than they save. A task holds up to ``histogram_mb`` of histograms; more
+    memory means fewer passes over the rows.
     """
 
     depth: int
     trees: int = 100
     seed: int = 42
     bins: int = 64
-    min_leaf_rows: int | None = None
+    min_leaf_rows: int = 1
+    partition_rows: int = 10_000
     histogram_mb: int = 256
 
 
@@ -93,21 +90,17 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
         numTrees=settings.trees,
         maxDepth=settings.depth,
         maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows or math.isqrt(split.train_rows),
+        minInstancesPerNode=settings.min_leaf_rows,
         minInfoGain=_ROUNDING_NOISE * max(low * low, high * high),
         featureSubsetStrategy="all",
         seed=settings.seed,
         cacheNodeIds=True,
         maxMemoryInMB=settings.histogram_mb,
     )
-    laid_out = split.train.repartition(_partition_count(split.train_rows), "row_no").sortWithinPartitions("row_no")
+    partitions = math.ceil(split.train_rows / settings.partition_rows)
+    laid_out = split.train.repartition(partitions, "row_no").sortWithinPartitions("row_no")
     trees = regressor.fit(assembler.transform(laid_out))
 
     # A mean of equal prices can miss them by a last bit; this keeps predictions inside the prices seen.
     bounded = f"SELECT *, least(greatest(tree_mean, {low!r}D), {high!r}D) AS predicted FROM __THIS__"
     return Forest(features, PipelineModel([assembler, trees, SQLTransformer(statement=bounded)]))
-
-
-def _partition_count(rows: int) -> int:
-    first = min(_FIRST_PARTITIONS, math.ceil(rows / _MIN_PARTITION_ROWS))
-    return max(first, math.ceil(rows / _MAX_PARTITION_ROWS))

@@ -6,7 +6,7 @@ million times sends one candidate per task instead of a million rows to one redu
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions import ColumnOrName
@@ -39,13 +39,14 @@ def top_rows(
 
 def between(rows: DataFrame, start: datetime | None = None, end: datetime | None = None, ts: str = "ts") -> DataFrame:
     """The rows from ``start`` up to but not including ``end``. The bounds reach the Parquet scan."""
+    return rows.where(is_between(start, end, ts))
+
+
+def is_between(start: datetime | None = None, end: datetime | None = None, ts: str = "ts") -> Column:
+    """Whether an instant lies from ``start`` up to but not including ``end``; a bound may be open."""
     if any(bound is not None and bound.tzinfo is None for bound in (start, end)):
         raise ValueError("start and end need a time zone")
-    if start is not None:
-        rows = rows.where(F.col(ts) >= start)
-    if end is not None:
-        rows = rows.where(F.col(ts) < end)
-    return rows
+    return (F.col(ts) >= start if start else F.lit(True)) & (F.col(ts) < end if end else F.lit(True))
 
 
 def arrival_span(rows: DataFrame) -> tuple[datetime, datetime]:

@@ -1,6 +1,8 @@
 """The inputs of the bidding model, for past hours and for tomorrow. Calendar parts are local."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from gridtide.operators.correlation import correlations_with
 from gridtide.operators.joins import join_series
 from gridtide.operators.ordered import look_back_rows
 from gridtide.operators.price_features import DAY, WEEK, lag_columns
-from gridtide.operators.selection import top_rows
+from gridtide.operators.selection import between, top_rows
 from gridtide.plans.intraday.day_ahead import read_auction_prices
 from gridtide.plans.landing.realtime import clean_consumption, clean_generation
 from gridtide.plans.landing.weather import archive_hours, parse_archive, weather_next_day
@@ -29,6 +31,8 @@ FEATURES = [*CALENDAR_FEATURES, *READINGS, *BALANCE_FEATURES, *LAG_FEATURES]
 # The features whose link to the price is reported.
 WATCHED_FEATURES = ["re_share", "net_surplus", "renewable", "shortwave_radiation", "wind", "temperature_2m"]
 
+ONE_MARKET = ("market_code",)
+
 _HOUR = ["market_code", "ts"]
 
 
@@ -62,14 +66,18 @@ class BalanceRules:
         }
 
 
-def history_features(prices: DataFrame, weather: DataFrame, generation: DataFrame, consumption: DataFrame) -> DataFrame:
-    """The price and all features of the hours that the four sources share.
+def shared_hours(prices: DataFrame, weather: DataFrame, generation: DataFrame, consumption: DataFrame) -> DataFrame:
+    """The hours that all four sources have, with their values side by side, nulls included."""
+    shared = join_series(prices, weather.select(*_HOUR, *READINGS), _HOUR)
+    shared = join_series(shared, generation.drop("quarter_start"), _HOUR)
+    return join_series(shared, consumption.select(*_HOUR, "consumption_mwh"), _HOUR)
+
+
+def history_features(shared: DataFrame) -> DataFrame:
+    """The price and all features of the ``shared_hours``.
 
     Lags count those shared hours; hours with a missing value are dropped only afterwards.
     """
-    shared = join_series(prices, weather.select(*_HOUR, *READINGS), _HOUR)
-    shared = join_series(shared, generation.select(*_HOUR, "renewable", "wind", "sun", "re_share"), _HOUR)
-    shared = join_series(shared, consumption.select(*_HOUR, "consumption_mwh"), _HOUR)
     return (
         look_back_rows(shared, ["market_code"], WEEK, partial(lag_columns, "price", lags=(DAY, WEEK)))
         .withColumns({"net_surplus": F.col("renewable") - F.col("consumption_mwh"), **_weekday_features()})
@@ -78,12 +86,15 @@ def history_features(prices: DataFrame, weather: DataFrame, generation: DataFram
     )
 
 
-def tomorrow_features(forecast: DataFrame, history: DataFrame, rules: BalanceRules = BalanceRules()) -> DataFrame:
+def tomorrow_features(
+    forecast: DataFrame, history: DataFrame, rules: BalanceRules = BalanceRules(), scope: Sequence[str] = ONE_MARKET
+) -> DataFrame:
     """The features of forecast hours, with the same hour's latest and seventh latest price as lags.
 
     An hour without history takes the market's mean price, and one with under a week of it the latest price.
+    A forecast hour sees the history rows that equal it in the columns of ``scope``.
     """
-    same_hour = ["market_code", "hour"]
+    same_hour = [*scope, "hour"]
     recent = (
         top_rows(history, same_hour, [F.desc("ts")], WEEK // DAY)
         .groupBy(*same_hour)
@@ -92,29 +103,40 @@ def tomorrow_features(forecast: DataFrame, history: DataFrame, rules: BalanceRul
             F.max(F.when(F.col("place") == WEEK // DAY, F.col("price"))).alias("week_before"),
         )
     )
-    means = history.groupBy("market_code").agg(F.avg("price").alias("market_mean"))
+    means = history.groupBy(*scope).agg(F.avg("price").alias("market_mean"))
     lags = {
         "price_lag24": F.coalesce("latest", "market_mean"),
         "price_lag168": F.coalesce("week_before", "latest", "market_mean"),
     }
     return (
-        forecast.join(means, "market_code", "left")
+        forecast.join(means, list(scope), "left")
         .join(recent, same_hour, "left")
         .withColumns({**_weekday_features(), **rules.estimates(), **lags})
-        .select(*_HOUR, *FEATURES)
+        .select(*scope, "ts", *FEATURES)
     )
 
 
-def bid_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the bidding model's training table from prices, weather, generation and demand."""
-    return history_features(
+def read_shared_hours(spark: SparkSession, input_dir: str, weather: DataFrame) -> DataFrame:
+    """The ``shared_hours`` of these weather hours and the landed prices, generation and demand."""
+    return shared_hours(
         read_auction_prices(spark, input_dir),
-        archive_hours(parse_archive(read_landed(spark, input_dir, "weather_documents"))),
+        weather,
         clean_generation(read_landed(spark, input_dir, "realtime_generation")),
         clean_consumption(read_landed(spark, input_dir, "realtime_consumption")),
     )
 
 
+def bid_features(
+    spark: SparkSession, input_dir: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """Build the bidding model's training table from prices, weather, generation and demand.
+
+    ``start`` and ``end`` narrow the history before lags are taken, so its first week only feeds the lags.
+    """
+    weather = archive_hours(parse_archive(read_landed(spark, input_dir, "weather_documents")))
+    return history_features(between(read_shared_hours(spark, input_dir, weather), start, end))
+
+
 def bid_feature_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell how renewables, balance and weather relate to each market's day-ahead price."""
     correlations = correlations_with(bid_features(spark, input_dir), ["market_code"], WATCHED_FEATURES, "price")

@@ -1,6 +1,7 @@
 """The bidding forest: one model of the day-ahead price for all markets."""
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,15 @@ MODEL_TABLE = "bid_model"
 VERSIONS = {"v1": [feature for feature in FEATURES if feature not in BALANCE_FEATURES], "v2": FEATURES}
 
 
+def kept_forest(workspace: Workspace, split: Split, settings: ForestSettings, retrain: bool = True) -> Forest:
+    """Train the forest and keep it as ``bid_model``, or without ``retrain`` load the one that was kept last."""
+    if not retrain:
+        return Forest.load(workspace.table(MODEL_TABLE))
+    fitted = fit_forest(split, FEATURES, settings)
+    fitted.save(workspace.table(MODEL_TABLE))
+    return fitted
+
+
 def report_test_error(workspace: Workspace, forest: Forest, split: Split) -> DataFrame:
     """Write the forest's held-out predictions, report their error, and return them."""
     predictions = workspace.table("bid_model_predictions").replace(held_out_predictions(forest, split))
@@ -34,16 +44,20 @@ def report_test_error(workspace: Workspace, forest: Forest, split: Split) -> Dat
 
 
 def bid_model_train(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, forest: ForestSettings = BID_FOREST
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = BID_FOREST,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> DataFrame:
-    """Train the bidding forest, keep it as ``bid_model`` for the bid report, and predict the held-out hours."""
+    """Train the bidding forest, keep it as ``bid_model`` for the bid report, and predict the held-out hours.
+
+    ``start`` and ``end`` narrow the history that it learns from.
+    """
     workspace = Workspace(spark, input_dir, output_dir)
-    split = _read_split(spark, input_dir)
-    fitted = fit_forest(split, FEATURES, forest)
-    predictions, _ = side_by_side(
-        spark, lambda: report_test_error(workspace, fitted, split), lambda: fitted.save(workspace.table(MODEL_TABLE))
-    )
-    return predictions
+    split = split_by_time(bid_features(spark, input_dir, start, end), "market_code")
+    return report_test_error(workspace, kept_forest(workspace, split, forest), split)
 
 
 def bid_model_comparison(spark: SparkSession, input_dir: str, forest: ForestSettings = BID_FOREST) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tomorrow's bids: forecast, band, recommended price, chance of acceptance and risk for each hour."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,15 @@ from gridtide.cluster import checkpoint, side_by_side
 from gridtide.functions.aggregates import percent_where
 from gridtide.functions.clock import MARKET_TIME, date_of
 from gridtide.functions.numbers import at_least, to_whole
-from gridtide.models.forest import Forest, ForestSettings, fit_forest
+from gridtide.models.forest import Forest, ForestSettings
 from gridtide.models.split import split_by_time
 from gridtide.operators.joins import join_group_figures
 from gridtide.operators.quantiles import describe
-from gridtide.plans.bidding.features import FEATURES, bid_features, tomorrow_features
-from gridtide.plans.bidding.model import BID_FOREST, MODEL_TABLE, report_test_error
+from gridtide.plans.bidding.features import FEATURES, ONE_MARKET, bid_features, tomorrow_features
+from gridtide.plans.bidding.model import BID_FOREST, kept_forest, report_test_error
 from gridtide.plans.landing.weather import weather_next_day
 from gridtide.workspace import Workspace
 
-_SAME_HOUR = ["market_code", "hour"]
-
 
 @dataclass(frozen=True)
 class BidPolicy:
@@ -31,21 +30,33 @@ class BidPolicy:
     medium_risk_pct: float = 75.0
 
 
-def recommend_bids(forecasts: DataFrame, history: DataFrame, policy: BidPolicy = BidPolicy()) -> DataFrame:
+def recommend_bids(
+    forecasts: DataFrame,
+    history: DataFrame,
+    policy: BidPolicy = BidPolicy(),
+    scope: Sequence[str] = ONE_MARKET,
+    details: Sequence[str] = (),
+) -> DataFrame:
     """Turn each hour's ``raw_forecast`` into a bid, measured against the market's past prices at that hour of day.
 
     The bid is a share of the forecast, but no more than the lower quartile of those prices. Its
-    chance of acceptance is the share of them that would have cleared it.
+    chance of acceptance is the share of them that would have cleared it. A forecast is measured against
+    the history rows that equal it in the columns of ``scope``. ``details`` names further columns to
+    return: any of the forecasts', or ``history_hours``, the number of those past prices.
     """
-    past = describe(history, _SAME_HOUR, "price", {"hist_q25": 0.25}, [F.stddev_samp("price").alias("hist_std")])
+    same_hour = [*scope, "hour"]
+    statistics = [F.stddev_samp("price").alias("hist_std"), F.count("*").alias("history_hours")]
+    past = describe(history, same_hour, "price", {"hist_q25": 0.25}, statistics)
     forecast, acceptance = F.col("raw_forecast"), F.col("acceptance_pct")
-    bids = forecasts.select(*_SAME_HOUR, "ts", forecast).join(past, _SAME_HOUR, "left")
+    own_details = [name for name in details if name in forecasts.columns]
+    bids = forecasts.select(*same_hour, "ts", forecast, *own_details).join(past, same_hour, "left")
+    bids = bids.fillna({"history_hours": 0})
     bids = checkpoint(bids.withColumn("bid", F.least(policy.forecast_share * forecast, "hist_q25")))
 
     half_band = policy.band_deviations * F.col("hist_std")
     risk = F.when(acceptance >= policy.low_risk_pct, "LOW").when(acceptance >= policy.medium_risk_pct, "MED")
-    return with_acceptance(bids, history).select(
-        "market_code",
+    return with_acceptance(bids, history, same_hour).select(
+        *scope,
         "ts",
         "hour",
         forecast,
@@ -57,12 +68,13 @@ def recommend_bids(forecasts: DataFrame, history: DataFrame, policy: BidPolicy =
         to_whole("bid").alias("recommended_bid"),
         acceptance,
         risk.otherwise("HIGH").alias("risk"),
+        *details,
     )
 
 
-def with_acceptance(bids: DataFrame, history: DataFrame) -> DataFrame:
+def with_acceptance(bids: DataFrame, history: DataFrame, same_hour: list[str]) -> DataFrame:
     """Add ``acceptance_pct``: how many past prices at the same hour of day were at or above the ``bid``."""
-    auctions = join_group_figures(history.select(*_SAME_HOUR, "price"), bids, _SAME_HOUR, "price")
+    auctions = join_group_figures(history.select(*same_hour, "price"), bids, same_hour, "price")
     accepted = auctions.groupBy("market_code", "ts").agg(percent_where(F.expr("price >= bid")).alias("acceptance_pct"))
     return bids.join(accepted, ["market_code", "ts"], "left")
 
@@ -94,7 +106,7 @@ def unscored_hours(tomorrow: DataFrame, bids: DataFrame) -> DataFrame:
 
 def naive_bid_report(spark: SparkSession, input_dir: str, policy: BidPolicy = BidPolicy()) -> DataFrame:
     """Apply the bidding rules to the last known price of each hour: a fallback and yardstick for the model."""
-    history = checkpoint(bid_features(spark, input_dir).select(*_SAME_HOUR, "ts", "price"))
+    history = checkpoint(bid_features(spark, input_dir).select("market_code", "hour", "ts", "price"))
     tomorrow = tomorrow_features(weather_next_day(spark, input_dir), history)
     forecasts = tomorrow.dropna(subset=["price_lag24"]).withColumnRenamed("price_lag24", "raw_forecast")
     return recommend_bids(forecasts, history, policy)
@@ -110,13 +122,13 @@ def daily_bid_report(
 ) -> DataFrame:
     """Write and return tomorrow's bids for every market, along with the risk summary.
 
-    Without ``retrain``, the forest that ``bid_model_train`` kept in the output folder is used.
+    The forest is kept in the output folder; without ``retrain``, the one kept there last is used.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     split = split_by_time(bid_features(spark, input_dir), "market_code")
     fitted, tomorrow = side_by_side(
         spark,
-        lambda: fit_forest(split, FEATURES, forest) if retrain else Forest.load(workspace.table(MODEL_TABLE)),
+        lambda: kept_forest(workspace, split, forest, retrain),
         lambda: checkpoint(tomorrow_features(weather_next_day(spark, input_dir), split.rows)),
     )
     forecasts = model_forecasts(fitted, tomorrow)
@@ -134,10 +146,18 @@ def daily_bid_report(
 
 
 def bid_risk_summary(
-    spark: SparkSession, input_dir: str, forest: ForestSettings = BID_FOREST, policy: BidPolicy = BidPolicy()
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    retrain: bool = True,
+    forest: ForestSettings = BID_FOREST,
+    policy: BidPolicy = BidPolicy(),
 ) -> DataFrame:
-    """Count tomorrow's hours by risk and list the best hours to bid in."""
+    """Count tomorrow's hours by risk and list the best hours to bid in.
+
+    The forest is kept in the output folder; without ``retrain``, the one kept there last is used.
+    """
     split = split_by_time(bid_features(spark, input_dir), "market_code")
     tomorrow = tomorrow_features(weather_next_day(spark, input_dir), split.rows)
-    forecasts = model_forecasts(fit_forest(split, FEATURES, forest), tomorrow)
+    forecasts = model_forecasts(kept_forest(Workspace(spark, input_dir, output_dir), split, forest, retrain), tomorrow)
     return summarize_risk(recommend_bids(forecasts, split.rows, policy))

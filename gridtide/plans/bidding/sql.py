@@ -1,21 +1,25 @@
 """The bidding features and the bids made without a model, in DuckDB SQL over the landed tables."""
 
-from gridtide.functions.sql import correlation, count_where, market_time
+from gridtide.functions.sql import correlation, count_where, market_time, utc
 from gridtide.plans.intraday.sql import AUCTION_PRICES
 from gridtide.plans.landing.sql import CONSUMPTION_HOURS, GENERATION_HOURS, WEATHER_HOURS
 
 _CALENDAR_AND_WEATHER = f"""hour, month, (isodow({market_time("ts")}) - 1)::INTEGER AS dayofweek,
     (dayofweek >= 5)::INTEGER AS is_weekend, temperature_2m, cloudcover, windspeed_10m, shortwave_radiation"""
 
-_HISTORY = f"""{AUCTION_PRICES}, {WEATHER_HOURS}, {GENERATION_HOURS}, {CONSUMPTION_HOURS}, history AS (
+SHARED_HOURS = f"""{AUCTION_PRICES}, {WEATHER_HOURS}, {GENERATION_HOURS}, {CONSUMPTION_HOURS}, shared_hours AS (
+    FROM auction_prices
+    JOIN archive_hours USING (market_code, ts, hour, month)
+    JOIN generation_hours USING (market_code, ts)
+    JOIN consumption_hours USING (market_code, ts, quarter_start)
+)"""
+
+_HISTORY = f"""{SHARED_HOURS}, history AS (
     FROM (
         SELECT market_code, ts, price, {_CALENDAR_AND_WEATHER}, renewable, wind, sun, consumption_mwh,
                renewable - consumption_mwh AS net_surplus, re_share,
                lag(price, 24) OVER series AS price_lag24, lag(price, 168) OVER series AS price_lag168
-        FROM auction_prices
-        JOIN archive_hours USING (market_code, ts, hour, month)
-        JOIN generation_hours USING (market_code, ts)
-        JOIN consumption_hours USING (market_code, ts)
+        FROM shared_hours
         WINDOW series AS (PARTITION BY market_code ORDER BY ts))
     WHERE COLUMNS(*) IS NOT NULL
 )"""
@@ -59,3 +63,25 @@ SELECT * EXCLUDE (bid, acceptance_pct), round_even(raw_forecast, 0)::BIGINT AS p
        acceptance_pct,
        CASE WHEN acceptance_pct >= 85 THEN 'LOW' WHEN acceptance_pct >= 75 THEN 'MED' ELSE 'HIGH' END AS risk
 FROM rated"""
+
+# The replayed bids without the columns that depend on the forest.
+REPLAYED_BID_INPUTS = f"""WITH {_HISTORY}, replayed AS (
+    SELECT *, {market_time("ts")}::DATE AS bid_date, hour({market_time("ts")})::INTEGER AS hour,
+           bid_date - INTERVAL 3 HOUR AS opening
+    FROM weather_entries
+    WHERE bid_date = {market_time("fetched_at")}::DATE + 1 AND fetch_id IN (
+        SELECT last(fetch_id ORDER BY fetched_at, fetch_id) FROM screened_weather_documents
+        WHERE request_kind = 'forecast' AND reason IS NULL GROUP BY market_code, {market_time(utc("fetched_at"))}::DATE)
+    QUALIFY row_number() OVER (PARTITION BY market_code, ts ORDER BY entry_no) = 1
+), known AS (
+    SELECT bid.market_code, bid.ts, bid_date, bid.hour, avg(price) AS market_mean,
+           list(price ORDER BY past.ts DESC) FILTER (past.hour = bid.hour) AS recent
+    FROM replayed AS bid JOIN history AS past ON past.market_code = bid.market_code AND past.ts < opening
+    WHERE opening > (SELECT list(ts ORDER BY ts)[count(*) * 4 // 5] FROM history)
+      AND bid.temperature_2m + bid.cloudcover + bid.windspeed_10m + bid.shortwave_radiation IS NOT NULL
+    GROUP BY ALL
+)
+SELECT market_code, ts, bid_date, hour, coalesce(recent[1], market_mean) AS price_lag24,
+       coalesce(recent[7], price_lag24) AS price_lag168, coalesce(len(recent), 0) AS history_hours,
+       list_stddev_samp(recent) AS hist_std, list_aggregate(recent, 'quantile_cont', 0.25) AS hist_q25, price AS actual
+FROM known LEFT JOIN auction_prices USING (market_code, ts, hour)"""

@@ -24,10 +24,13 @@ def archive_hours(parsed: DataFrame) -> DataFrame:
 
 def next_day_hours(documents: DataFrame) -> DataFrame:
     """The hours of each market's latest readable forecast that fall on the local day after its fetch."""
-    forecasts = parse_weather_documents(documents.where(F.col("request_kind") == "forecast"))
-    entries = weather_entries(latest_readable(forecasts, ["market_code"]))
-    tomorrow = F.date_add(date_of("fetched_at", MARKET_TIME), 1)
-    return _first_per_hour(entries.where(date_of("ts", MARKET_TIME) == tomorrow))
+    return _hours_after_fetch(latest_readable(_parse_forecasts(documents), ["market_code"]))
+
+
+def past_next_day_hours(documents: DataFrame) -> DataFrame:
+    """What ``next_day_hours`` gave at the end of every local day on which a market's forecast was fetched."""
+    forecasts = _parse_forecasts(documents).withColumn("fetch_date", date_of("fetched_at", MARKET_TIME))
+    return _hours_after_fetch(latest_readable(forecasts, ["market_code", "fetch_date"]))
 
 
 def weather_archive_hours(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,6 +44,15 @@ def weather_next_day(spark: SparkSession, input_dir: str) -> DataFrame:
     return next_day_hours(read_landed(spark, input_dir, "weather_documents"))
 
 
+def _parse_forecasts(documents: DataFrame) -> DataFrame:
+    return parse_weather_documents(documents.where(F.col("request_kind") == "forecast"))
+
+
+def _hours_after_fetch(forecasts: DataFrame) -> DataFrame:
+    tomorrow = F.date_add(date_of("fetched_at", MARKET_TIME), 1)
+    return _first_per_hour(weather_entries(forecasts).where(date_of("ts", MARKET_TIME) == tomorrow))
+
+
 def _first_per_hour(entries: DataFrame) -> DataFrame:
     hours = first_per_key(entries, ["market_code", "ts"], ENTRY_ARRIVAL, READINGS)
     return hours.select("market_code", "ts", *calendar("hour", "month", zone=MARKET_TIME), *READINGS)

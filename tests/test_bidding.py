@@ -4,8 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from gridtide.models.forest import ForestSettings
-from gridtide.plans.bidding import model, report, sql
+from gridtide.models.forest import Forest, ForestSettings, fit_forest
+from gridtide.plans.bidding import backtest, model, report, sql
 from gridtide.plans.bidding.features import FEATURES
 from gridtide.workspace import Workspace
 from tests.support import assert_close, assert_same_rows, at, earlier_and_later, error_measures, frame, rows_of, run_sql
@@ -71,7 +71,7 @@ def test_the_daily_job_bids_on_or_reports_every_forecast_hour(splitting_spark, a
         if None in values
     ]
 
-    summary = report.bid_risk_summary(splitting_spark, awkward_dir, SMALL_FOREST).toArrow()
+    summary = report.bid_risk_summary(splitting_spark, awkward_dir, tmp_path, retrain=False).toArrow()
     assert_same_rows(workspace.table("bid_risk_summary").read(), summary)
     assert [row[0] for row in rows_of(summary)] == sorted({row[0] for row in bids})
     for market, bid_date, *counts, best_hours in rows_of(summary):
@@ -103,22 +103,58 @@ def test_risk_thresholds_are_included_and_no_history_is_high_risk(spark):
     ]
 
 
-def test_generation_and_demand_improve_the_model(spark, sample_dir):
-    scores = rows_of(model.bid_model_comparison(spark, sample_dir, SMALL_FOREST), "model", "baseline_mae", "mae")
+@pytest.fixture
+def sharing_the_fit(trained, monkeypatch):
+    """Lets a job take the forest of ``trained`` where it would fit that very forest again."""
+
+    def fit(split, features, settings):
+        is_trained = (features, settings) == (FEATURES, model.BID_FOREST)
+        return Forest.load(trained[0].table(model.MODEL_TABLE)) if is_trained else fit_forest(split, features, settings)
+
+    monkeypatch.setattr(model, "fit_forest", fit)
+
+
+def test_generation_and_demand_improve_the_model(spark, sample_dir, sharing_the_fit):
+    scores = rows_of(model.bid_model_comparison(spark, sample_dir), "model", "baseline_mae", "mae")
     (first, baseline_mae, weather_mae), (second, _, full_mae) = scores
-    assert (first, second) == ("v1", "v2") and full_mae < weather_mae < baseline_mae
+    assert (first, second) == ("v1", "v2") and full_mae < weather_mae < baseline_mae and full_mae <= 0.8 * baseline_mae
 
 
-def test_the_net_surplus_drives_the_model(spark, sample_dir):
-    ranking = [
-        feature
-        for _, feature in rows_of(model.bid_model_importance(spark, sample_dir, SMALL_FOREST), "place", "feature")
-    ]
+def test_replayed_bids_see_only_earlier_prices_and_are_settled(spark, trained):
+    workspace, _ = trained
+    settled = backtest.bid_report_backtest(spark, workspace.input_dir, workspace.output_dir, retrain=False)
+    expected = run_sql(workspace.input_dir, sql.REPLAYED_BID_INPUTS)
+    assert len(expected) > 100
+    assert_same_rows(settled.select(*expected.column_names), expected)
+
+    history = run_sql(workspace.input_dir, sql.BID_FEATURES).to_pandas()
+    history["date"] = (history.ts + timedelta(hours=3)).dt.date
+    same_hours = dict(list(history.groupby(["market_code", "hour"])))
+    for bid in settled.collect():
+        past = same_hours.get((bid.market_code, bid.hour), history[:0])
+        _, _, _, low, high, price, *odds = expected_bid(bid.raw_forecast, past.price[past.date < bid.bid_date])
+        accepted = None if bid.actual is None else bid.actual >= price
+        in_band = None if None in (bid.actual, low) else low <= bid.actual <= high
+        assert_close([bid[10:]], [(low, high, price, *odds, bid.actual, accepted, in_band)])
+
+    promises = rows_of(workspace.table("bid_acceptance_by_risk").read(), "bids")
+    assert sum(bids for (bids,) in promises) + workspace.table("reports/unsettled_bids").read().count() == len(expected)
+
+
+def test_the_net_surplus_drives_the_model(spark, sample_dir, sharing_the_fit):
+    ranking = [feature for _, feature in rows_of(model.bid_model_importance(spark, sample_dir), "place", "feature")]
     assert sorted(ranking) == sorted(FEATURES) and "net_surplus" in ranking[:3]
 
 
 @pytest.mark.parametrize(
-    "job", [model.bid_model_train, model.bid_model_comparison, report.daily_bid_report, report.bid_risk_summary]
+    "job",
+    [
+        model.bid_model_train,
+        model.bid_model_comparison,
+        report.daily_bid_report,
+        report.bid_risk_summary,
+        backtest.bid_report_backtest,
+    ],
 )
 def test_empty_input_gives_empty_results(spark, empty_dir, job):
     assert rows_of(job(spark, empty_dir)) == []

@@ -15,7 +15,7 @@ from gridtide.sinks.tables import Table
 from gridtide.workspace import Workspace
 from tests.support import HOUR, assert_close, at, earlier_and_later, error_measures, frame, rows_of, run_sql
 
-SMALL_FOREST = ForestSettings(depth=3, trees=4)
+SMALL_FOREST = ForestSettings(depth=3, trees=4, partition_rows=1000)
 
 
 def least_squares(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
@@ -118,6 +118,14 @@ def test_a_forest_learns_nothing_from_test_rows_and_stays_within_its_prices(spar
     assert rows_of(forest.importances(spark)) == [("x", 0.0, 1)]
 
 
+@pytest.mark.parametrize("size", [50, 5000])
+def test_a_single_row_gets_a_leaf_of_its_own_however_many_rows_there_are(spark, size):
+    rows = [("Z", at("2025-01-01") + n * HOUR, float(n == 7), 1000.0 * (n == 7)) for n in range(size)]
+    split = split_by_time(frame(spark, "zone_code string, ts timestamp, x double, price double", rows), "zone_code")
+    forest = fit_forest(split, ["x"], ForestSettings(depth=3, trees=20, partition_rows=500))
+    assert forest.predict(split.train.where("x = 1")).first().predicted > 300
+
+
 def test_a_forest_can_be_fitted_to_a_single_row(spark):
     split = hourly_split(spark, [-3.5, 9.0])
     assert rows_of(held_out_predictions(fit_forest(split, ["x"], SMALL_FOREST), split), "predicted") == [(-3.5,)]
