@@ -1,6 +1,7 @@
 """What the cross-border reports return, in DuckDB SQL over the landed tables."""
 
 from gridtide.functions.sql import correlation, count_where, percent_where
+from gridtide.plans.fundamentals.sql import FUNDAMENTALS_HOURLY
 from gridtide.plans.zones.sql import HOURLY_PRICES
 
 _ALIGNED = f"""{HOURLY_PRICES}, aligned AS (
@@ -85,3 +86,14 @@ SELECT zone_code, coupling_code, {_FINDINGS} FROM spreads GROUP BY zone_code, co
 CROSS_BORDER_MONTHLY_FINDINGS = f"""WITH {_SPREADS}
 SELECT zone_code, coupling_code, year(ts)::INTEGER AS year, month(ts)::INTEGER AS month, {_FINDINGS}
 FROM spreads GROUP BY zone_code, coupling_code, year, month"""
+
+SPREAD_FEATURES = f"""WITH {_SPREADS}
+SELECT now.zone_code, now.ts, now.hub_code, now.spread, one_day.spread AS spread_lag24,
+       coalesce(two_days.spread, one_day.spread) AS spread_lag48,
+       coalesce(one_week.spread, one_day.spread) AS spread_lag168,
+       wind, solar, consumption, net_surplus, hub.hour, hub.month, (isodow(now.ts) - 1)::INTEGER AS dayofweek
+FROM spreads AS now
+JOIN ({FUNDAMENTALS_HOURLY}) AS hub ON hub.zone_code = now.hub_code AND hub.ts = now.ts
+JOIN spreads AS one_day ON one_day.zone_code = now.zone_code AND one_day.ts = now.ts - INTERVAL 24 HOUR
+LEFT JOIN spreads AS two_days ON two_days.zone_code = now.zone_code AND two_days.ts = now.ts - INTERVAL 48 HOUR
+LEFT JOIN spreads AS one_week ON one_week.zone_code = now.zone_code AND one_week.ts = now.ts - INTERVAL 168 HOUR"""
