@@ -2,12 +2,14 @@
 
 from gridtide.functions.generation import RENEWABLE_CODES, SOURCE_COLUMNS, SOURCE_NAMES
 from gridtide.functions.sql import count_where, percent_change, regime_label, regime_number
+from gridtide.plans.bidding.sql import SHARED_HOURS
 from gridtide.sources.sql import CLEARING_ENTRIES, OUTPUT_POINTS, PRICE_POINTS, SERIES_READINGS, STORED_PRICES
 
 _LATEST_FIRST = "ORDER BY fetched_at DESC, fetch_id DESC"
+_SPARK_SPREAD = "round_even((price_eur_mwh - 70)::DECIMAL(38, 9), 2)::DOUBLE AS spark_spread"
 _NEGATIVE_HOURS = f"{count_where('price_eur_mwh < 0')} AS negative_hours"
 
-_HISTORY = f"""{SERIES_READINGS}, {STORED_PRICES}, fetched_prices AS (
+PRICE_HISTORY = f"""{SERIES_READINGS}, {STORED_PRICES}, fetched_prices AS (
     SELECT zone_code, ts, round_even(first(reading ORDER BY fetched_at, fetch_id, entry_no), 2) AS fetched
     FROM series_readings WHERE filter_code = 4169 AND age <= 90 GROUP BY ALL
 ), known_prices AS (
@@ -26,7 +28,7 @@ _HISTORY = f"""{SERIES_READINGS}, {STORED_PRICES}, fetched_prices AS (
     FROM prices_daily WINDOW series AS (PARTITION BY zone_code ORDER BY ts)
 )"""
 
-_MIX = f"""{OUTPUT_POINTS}, source_means AS (
+GENERATION_MIX = f"""{OUTPUT_POINTS}, source_means AS (
     SELECT zone_code, ts, psr_type, avg(amount) AS mw
     FROM (FROM points_of_generation_documents QUALIFY rank() OVER (PARTITION BY zone_code, ts {_LATEST_FIRST}) = 1)
     GROUP BY ALL
@@ -45,7 +47,7 @@ _LONG_COLUMNS = """ts::DATE AS date, hour(ts)::INTEGER AS hour, year(ts)::INTEGE
     dayname(ts) AS weekday, isodow(ts) > 5 AS is_weekend,
     price_eur_mwh < 0 AS negative_price, price_eur_mwh > 200 AS price_spike"""
 
-_ZONE_PRICES = f"""{PRICE_POINTS}, prices_europe AS (
+ZONE_PRICES = f"""{PRICE_POINTS}, prices_europe AS (
     SELECT zone_code, ts, round_even(amount, 2) AS price_eur_mwh, currency, unit, {_LONG_COLUMNS}
     FROM points_of_price_documents QUALIFY rank() OVER (PARTITION BY zone_code, ts {_LATEST_FIRST}) = 1
 ), listed_hours AS (
@@ -81,30 +83,30 @@ def _summary_of(rows: str) -> str:
         FROM {rows} GROUP BY ALL)"""
 
 
-_MERGED = f"""{_HISTORY}, {_MIX}, merged_dataset AS (
+_MERGED = f"""{PRICE_HISTORY}, {GENERATION_MIX}, merged_dataset AS (
     SELECT price.zone_code, price.ts, price_eur_mwh, date, is_peak, avg(total_renewable_mw) AS total_renewable_mw,
            avg(total_generation_mw) AS total_generation_mw, avg(renewable_share_pct) AS renewable_share_pct,
-           35::DOUBLE AS gas_price, round_even(price_eur_mwh - 70, 2) AS spark_spread,
+           35::DOUBLE AS gas_price, {_SPARK_SPREAD},
            spark_spread > 0 AS spark_spread_positive, price_return_pct
     FROM price_returns AS price LEFT JOIN generation_mix AS mix
       ON price.zone_code = mix.zone_code AND date_trunc('hour', price.ts) = date_trunc('hour', mix.ts)
     GROUP BY ALL
 ), daily_summary AS ({_summary_of("merged_dataset")})"""
 
-PRICE_HISTORY_REFRESH = f"WITH {_HISTORY} SELECT * FROM prices_daily"
+PRICE_HISTORY_REFRESH = f"WITH {PRICE_HISTORY} SELECT * FROM prices_daily"
 
-PRICE_HISTORY_SUMMARY = f"""WITH {_HISTORY}
+PRICE_HISTORY_SUMMARY = f"""WITH {PRICE_HISTORY}
 SELECT zone_code, count(*) AS hours, avg(price_eur_mwh) AS avg_price, {_NEGATIVE_HOURS},
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM prices_daily GROUP BY ALL"""
 
-LATEST_DAYS_SUMMARY = f"""WITH {_HISTORY}
+LATEST_DAYS_SUMMARY = f"""WITH {PRICE_HISTORY}
 SELECT zone_code, date, (row_number() OVER (PARTITION BY zone_code ORDER BY date DESC))::INTEGER AS recency,
        avg(price_eur_mwh) AS avg_price, max(price_eur_mwh) AS max_price, min(price_eur_mwh) AS min_price,
        {_NEGATIVE_HOURS}
 FROM prices_daily GROUP BY zone_code, date QUALIFY recency <= 3"""
 
-PRICE_RETURN_VAR = f"""WITH {_HISTORY}
+PRICE_RETURN_VAR = f"""WITH {PRICE_HISTORY}
 SELECT zone_code, n_returns, sorted[n_returns // 20 + 1] AS var_95, list_avg(sorted[:n_returns // 20]) AS cvar_95
 FROM (
     SELECT zone_code, count(price_return_pct) AS n_returns,
@@ -116,15 +118,15 @@ SELECT fetch_id, zone_code, ts, psr_type, coalesce((MAP {SOURCE_NAMES})[psr_type
        psr_type IN {tuple(RENEWABLE_CODES)} AS is_renewable
 FROM points_of_generation_documents"""
 
-GENERATION_MIX_BUILD = f"WITH {_MIX} SELECT * FROM generation_mix"
+GENERATION_MIX_BUILD = f"WITH {GENERATION_MIX} SELECT * FROM generation_mix"
 
-MULTI_ZONE_PRICE_BUILD = f"WITH {_ZONE_PRICES} SELECT * FROM prices_europe"
+MULTI_ZONE_PRICE_BUILD = f"WITH {ZONE_PRICES} SELECT * FROM prices_europe"
 
-ZONE_PRICE_PIVOT_BUILD = f"WITH {_ZONE_PRICES} SELECT * FROM prices_pivot"
+ZONE_PRICE_PIVOT_BUILD = f"WITH {ZONE_PRICES} SELECT * FROM prices_pivot"
 
 CLEARING_PRICE_INGEST = f"WITH {_MARKET_PRICES} SELECT * FROM prices_markets"
 
-ALL_MARKET_PRICE_UNION = f"""WITH {_ZONE_PRICES}, {_MARKET_PRICES}
+ALL_MARKET_PRICE_UNION = f"""WITH {ZONE_PRICES}, {_MARKET_PRICES}
 SELECT 'zone' AS feed, zone_code AS area_code, zone_name, coupling_code, ts, price_eur_mwh, currency, unit,
        negative_price, price_spike
 FROM prices_europe LEFT JOIN bidding_zones USING (zone_code)
@@ -137,20 +139,20 @@ MERGED_DATASET_FIGURES = f"WITH {_MERGED} SELECT * FROM merged_dataset"
 
 DAILY_SUMMARY_BUILD = f"WITH {_MERGED} SELECT * FROM daily_summary"
 
-LEGACY_DAILY_SUMMARY = f"""WITH {_HISTORY}, {_MIX}, price_intervals AS (
+LEGACY_DAILY_SUMMARY = f"""WITH {PRICE_HISTORY}, {GENERATION_MIX}, price_intervals AS (
     SELECT price.*, round_even(legacy_share_pct::DECIMAL(18, 9), 1)::DOUBLE AS renewable_share_pct,
-           round_even(price_eur_mwh - 70, 2) AS spark_spread
+           {_SPARK_SPREAD}
     FROM prices_daily AS price LEFT JOIN generation_mix AS mix
       ON price.zone_code = mix.zone_code AND date_trunc('hour', price.ts) = date_trunc('hour', mix.ts)
 ) {_summary_of("price_intervals")}"""
 
-PRICE_GENERATION_INTERVAL_JOIN = f"""WITH {_HISTORY}, {_MIX}
+PRICE_GENERATION_INTERVAL_JOIN = f"""WITH {PRICE_HISTORY}, {GENERATION_MIX}
 SELECT price.zone_code, price.ts, coalesce(mix.ts, price.ts) AS interval_ts, price_eur_mwh, total_renewable_mw,
        total_generation_mw, renewable_share_pct, mix.ts IS NOT NULL AS matched
 FROM prices_daily AS price LEFT JOIN generation_mix AS mix
   ON price.zone_code = mix.zone_code AND date_trunc('hour', price.ts) = date_trunc('hour', mix.ts)"""
 
-DAILY_REFRESH_RUN = f"""WITH {_MERGED}, {_ZONE_PRICES}
+DAILY_REFRESH_RUN = f"""WITH {_MERGED}, {ZONE_PRICES}
 SELECT 'prices_daily' AS table_name, count(*) AS row_count, min(date) AS first_date, max(date) AS last_date
 FROM prices_daily
 UNION ALL SELECT 'generation_mix', count(*), min(ts)::DATE, max(ts)::DATE FROM generation_mix
@@ -158,3 +160,27 @@ UNION ALL SELECT 'prices_europe', count(*), min(date), max(date) FROM prices_eur
 UNION ALL SELECT 'prices_pivot', count(*), min(date), max(date) FROM prices_pivot
 UNION ALL SELECT 'merged_dataset', count(*), min(date), max(date) FROM merged_dataset
 UNION ALL SELECT 'daily_summary', count(*), min(date), max(date) FROM daily_summary"""
+
+DASHBOARD_CSV_PUBLISH = f"""WITH {_MERGED}, {ZONE_PRICES}, exported(table_name, area_code, date, amount) AS (
+    SELECT 'prices_daily', zone_code, date, price_eur_mwh FROM prices_daily
+    UNION ALL SELECT 'generation_mix', zone_code, ts::DATE, total_generation_mw FROM generation_mix
+    UNION ALL SELECT 'prices_europe', zone_code, date, price_eur_mwh FROM prices_europe
+    UNION ALL SELECT 'prices_pivot', coupling_code, date, price_spread FROM prices_pivot
+    UNION ALL SELECT 'merged_dataset', zone_code, date, renewable_share_pct FROM merged_dataset
+    UNION ALL SELECT 'daily_summary', zone_code, date, round_even(max_price::DECIMAL(38, 9), 2)::DOUBLE
+              FROM daily_summary
+)
+SELECT table_name, area_code, date, count(*) AS row_count, {count_where("amount IS NULL")} AS null_values,
+       min(amount) AS min_value, max(amount) AS max_value, avg(amount) AS avg_value
+FROM exported GROUP BY ALL"""
+
+HISTORY_RANGE_BACKFILL = f"""
+WITH {ZONE_PRICES}, {GENERATION_MIX}, {SHARED_HOURS}, loaded(table_name, area_code, date, amount) AS (
+    SELECT 'prices_europe', zone_code, date, price_eur_mwh FROM prices_europe
+    UNION ALL SELECT 'generation_mix', zone_code, ts::DATE, total_generation_mw FROM generation_mix
+    UNION ALL SELECT 'bid_history', market_code, ts::DATE, price FROM shared_hours
+)
+SELECT table_name, area_code, date,
+       CASE WHEN date >= '2026-03-29' THEN 3 WHEN date < '2026-03-15' THEN 2 ELSE 1 END AS load_no,
+       count(*) AS row_count, avg(amount) AS avg_value
+FROM loaded GROUP BY ALL"""
