@@ -6,12 +6,24 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from gridtide.plans.audit import gaps, reconciliation
+from gridtide.plans.bidding import backtest as bid_backtest
 from gridtide.plans.bidding import features as bid_features
 from gridtide.plans.bidding import model as bid_model
 from gridtide.plans.bidding import report as bid_report
 from gridtide.plans.cross_border import alignment, arbitrage
+from gridtide.plans.cross_border import forecast as spread_forecast
 from gridtide.plans.cross_border import study as cross_border_study
-from gridtide.plans.dashboard import generation_mix, market_prices, merge, price_history, refresh
+from gridtide.plans.dashboard import (
+    backfill,
+    generation_mix,
+    history_import,
+    market_prices,
+    merge,
+    price_history,
+    publication,
+    refresh,
+)
 from gridtide.plans.forecast import features as forecast_features
 from gridtide.plans.forecast import models as forecast_models
 from gridtide.plans.fundamentals import backtest
@@ -21,6 +33,7 @@ from gridtide.plans.fundamentals import study as fundamentals_study
 from gridtide.plans.intraday import day_ahead, spreads
 from gridtide.plans.intraday import study as intraday_study
 from gridtide.plans.landing import corrections, feeds, quarantine, realtime, weather
+from gridtide.plans.valuation import capture, lira
 from gridtide.plans.zones import hourly as zone_hourly
 from gridtide.plans.zones import reports as zone_reports
 from gridtide.plans.zones import risk
@@ -43,14 +56,18 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 
 AREAS = {
-    "Dashboard": _jobs_in(refresh, price_history, generation_mix, market_prices, merge),
+    "Dashboard": _jobs_in(
+        refresh, price_history, generation_mix, market_prices, merge, publication, backfill, history_import
+    ),
     "Landed data": _jobs_in(quarantine, feeds, weather, realtime, corrections),
+    "Audit": _jobs_in(gaps, reconciliation),
+    "Valuation": _jobs_in(capture, lira),
     "Zone prices": _jobs_in(zone_hourly, zone_reports, risk),
     "Fundamentals": _jobs_in(fundamentals_study, fundamentals_hourly, fundamentals_reports, backtest),
-    "Cross-border": _jobs_in(cross_border_study, alignment, arbitrage),
+    "Cross-border": _jobs_in(cross_border_study, alignment, arbitrage, spread_forecast),
     "Day-ahead and intraday": _jobs_in(intraday_study, day_ahead, spreads),
     "Price forecast": _jobs_in(forecast_features, forecast_models),
-    "Bidding": _jobs_in(bid_features, bid_model, bid_report),
+    "Bidding": _jobs_in(bid_features, bid_model, bid_report, bid_backtest),
     "Streams": _jobs_in(series, zone_summaries, features, intraday),
 }
 
