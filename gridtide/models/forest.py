@@ -1,16 +1,24 @@
-"""Random forests, trained by MLlib over all training rows."""
+"""Random forests, trained by MLlib over all training rows.
+
+MLlib spreads rows over tasks, and every task ships a histogram of every open node. With deep trees
+those histograms outweigh the rows, so more partitions alone do not make a fit faster. A forest is
+therefore fitted as several *groves* of trees at the same time, each over all rows in a few large
+partitions. Trees are independent of each other, so this changes nothing about the model.
+"""
 
 import math
+import random
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide import files
+from gridtide.cluster import checkpoint, side_by_side
 from gridtide.models import TARGET
 from gridtide.models.split import Split
 from gridtide.sinks.tables import Table
@@ -24,9 +32,8 @@ class ForestSettings:
     """The size of a forest. Every feature is open to every split, at up to ``bins`` thresholds.
 
     Trees are grown down to leaves of ``min_leaf_rows``, whatever the size of the data. Training runs
-    in one task per ``partition_rows`` rows. Each ships a histogram of every open node, so very small
-    partitions cost more than they save. A task holds up to ``histogram_mb`` of histograms; more
-    memory means fewer passes over the rows.
+    in one task per ``grove_trees`` trees and ``partition_rows`` rows. A task holds up to
+    ``histogram_mb`` of histograms; more memory means fewer passes over the rows.
     """
 
     depth: int
@@ -34,73 +41,93 @@ class ForestSettings:
     seed: int = 42
     bins: int = 64
     min_leaf_rows: int = 1
-    partition_rows: int = 10_000
-    histogram_mb: int = 256
+    grove_trees: int = 10
+    partition_rows: int = 100_000
+    histogram_mb: int = 48
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with its features in order. Without training rows it has no ``model``."""
+    """A fitted forest with its features in order and the range of its training prices.
+
+    Without training rows it has no ``groves``.
+    """
 
     features: list[str]
-    model: PipelineModel | None
+    groves: tuple[RandomForestRegressionModel, ...] = ()
+    low: float = 0.0
+    high: float = 0.0
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows that have all features. A forest without a model returns no rows."""
-        if self.model is None:
+        """Add ``predicted``, the mean of all trees, to rows that have all features. Without trees no rows return."""
+        if not self.groves:
             return rows.limit(0).withColumn("predicted", F.lit(None).cast("double"))
-        return self.model.transform(rows).select(*rows.columns, "predicted")
+        scored = _with_vector(rows, self.features).withColumn("tree_sum", F.lit(0.0))
+        for grove in self.groves:
+            tree_sum = F.col("tree_sum") + F.col("prediction") * grove.getNumTrees
+            scored = grove.transform(scored).withColumn("tree_sum", tree_sum).drop("prediction")
+        mean = F.col("tree_sum") / sum(grove.getNumTrees for grove in self.groves)
+        # A mean of equal prices can miss them by a last bit; this keeps predictions inside the prices seen.
+        return scored.select(*rows.columns, F.least(F.greatest(mean, F.lit(self.low)), F.lit(self.high)).alias("predicted"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature``'s share of the squared error that the splits remove, and its ``place``."""
-        shares = self.model.stages[1].featureImportances.toArray().tolist() if self.model else []
+        sums = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
+        shares = (sums / (sums.sum() or 1)).tolist() if self.groves else []
         ranking = sorted(zip(self.features, shares), key=lambda entry: (-entry[1], entry[0]))
         rows = [F.struct(*map(F.lit, (*entry, place))) for place, entry in enumerate(ranking, start=1)]
         return spark.tvf.inline(F.array(*rows).cast("array<struct<feature string, importance double, place int>>"))
 
     def save(self, table: Table) -> None:
-        """Store the model in a new folder, then point the table at it; a stop keeps the old one in force."""
-        folder = f"model-{uuid.uuid4().hex}" if self.model else None
-        if self.model:
-            self.model.save(files.join(table.path, folder))
-        pointer = [F.lit(self.features).alias("features"), F.lit(folder).cast("string").alias("folder")]
-        table.replace(table.spark.range(0, 1, 1, 1).select(*pointer))
+        """Store the groves in new folders, then point the table at them; a stop keeps the old forest in force."""
+        spark, model = table.spark, f"model-{uuid.uuid4().hex}"
+        folders = {f"{model}/{number}": grove for number, grove in enumerate(self.groves)}
+        side_by_side(spark, *(partial(grove.save, files.join(table.path, name)) for name, grove in folders.items()))
+        pointer = [F.lit(self.features), F.lit(list(folders)).cast("array<string>"), F.lit(self.low), F.lit(self.high)]
+        table.replace(spark.range(0, 1, 1, 1).select(*pointer).toDF("features", "folders", "low", "high"))
 
     @staticmethod
     def load(table: Table) -> "Forest":
         """The forest last saved to the table."""
-        features, folder = table.read().first()
-        return Forest(features, PipelineModel.load(files.join(table.path, folder)) if folder else None)
+        features, folders, low, high = table.read().first()
+        loads = (partial(RandomForestRegressionModel.load, files.join(table.path, folder)) for folder in folders)
+        return Forest(features, tuple(side_by_side(table.spark, *loads)), low, high)
 
 
 def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> Forest:
     """Fit a forest to the training rows.
 
     The bootstrap draws follow the layout of the rows. That layout depends only on the rows
-    themselves, so the same rows and seed draw the same samples on any cluster.
+    themselves, so the same rows and settings draw the same samples on any cluster.
     """
     if split.train_rows == 0:
-        return Forest(features, None)
+        return Forest(features)
     low, high = split.train.agg(F.min(TARGET), F.max(TARGET)).first()
-    assembler = VectorAssembler(inputCols=features, outputCol="feature_vector")
-    regressor = RandomForestRegressor(
-        featuresCol="feature_vector",
-        labelCol=TARGET,
-        predictionCol="tree_mean",
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        minInstancesPerNode=settings.min_leaf_rows,
-        minInfoGain=_ROUNDING_NOISE * max(low * low, high * high),
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-        cacheNodeIds=True,
-        maxMemoryInMB=settings.histogram_mb,
-    )
     partitions = math.ceil(split.train_rows / settings.partition_rows)
     laid_out = split.train.repartition(partitions, "row_no").sortWithinPartitions("row_no")
-    trees = regressor.fit(assembler.transform(laid_out))
-
-    # A mean of equal prices can miss them by a last bit; this keeps predictions inside the prices seen.
-    bounded = f"SELECT *, least(greatest(tree_mean, {low!r}D), {high!r}D) AS predicted FROM __THIS__"
-    return Forest(features, PipelineModel([assembler, trees, SQLTransformer(statement=bounded)]))
+    examples = checkpoint(_with_vector(laid_out, features).select("feature_vector", TARGET))
+
+    def fit_grove(trees: int, seed: int) -> RandomForestRegressionModel:
+        regressor = RandomForestRegressor(
+            featuresCol="feature_vector",
+            labelCol=TARGET,
+            numTrees=trees,
+            maxDepth=settings.depth,
+            maxBins=settings.bins,
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=_ROUNDING_NOISE * max(low * low, high * high),
+            featureSubsetStrategy="all",
+            seed=seed,
+            cacheNodeIds=True,
+            maxMemoryInMB=settings.histogram_mb,
+        )
+        return regressor.fit(examples)
+
+    seeds = random.Random(settings.seed)
+    sizes = (min(settings.grove_trees, left) for left in range(settings.trees, 0, -settings.grove_trees))
+    groves = side_by_side(examples.sparkSession, *(partial(fit_grove, size, seeds.getrandbits(31)) for size in sizes))
+    return Forest(features, tuple(groves), low, high)
+
+
+def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="feature_vector").transform(rows)

@@ -15,7 +15,7 @@ from gridtide.sinks.tables import Table
 from gridtide.workspace import Workspace
 from tests.support import HOUR, assert_close, at, earlier_and_later, error_measures, frame, rows_of, run_sql
 
-SMALL_FOREST = ForestSettings(depth=3, trees=4, partition_rows=1000)
+SMALL_FOREST = ForestSettings(depth=3, trees=4, grove_trees=3, partition_rows=1000)
 
 
 def least_squares(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
@@ -134,7 +134,7 @@ def test_a_forest_can_be_fitted_to_a_single_row(spark):
 def test_a_saved_forest_predicts_the_same(spark, tmp_path):
     split = hourly_split(spark, [float(n % 10) ** 2 for n in range(200)])
     forest = fit_forest(split, ["x"], SMALL_FOREST)
-    Forest(["x"], None).save(Table(spark, tmp_path))
+    Forest(["x"]).save(Table(spark, tmp_path))
     forest.save(Table(spark, tmp_path))
     loaded = Forest.load(Table(spark, tmp_path))
     assert loaded.features == ["x"]
