@@ -1,8 +1,9 @@
 """Find benchmark items in a training corpus with suffix arrays, and remove the documents that hold them.
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words and
-binary-searches every suffix of every item in it. The corpus is never shuffled; the benchmark goes
-to it, in blocks of a checked size. Words are compared exactly, never by hash.
+binary-searches every suffix of every item in it. The benchmark goes to the corpus, which is not
+shuffled. One beyond a checked size goes in blocks, a pass over the corpus each, and only then are
+findings joined back. Words are compared exactly, never by hash.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 """
@@ -16,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.arrays import bounds_of, from_binary, list_array, owners, ranges, run_starts, slices, struct_array
-from gridtide.llm.runtime import per_text, shelve, supply_package, utf8
+from gridtide.llm.runtime import materialize, per_text, row_key, scratch_tables, shelve, supply_package, utf8
 from gridtide.llm.spans import covered, merge_spans
 from gridtide.llm.texts import ALPHANUMERIC, Texts, Words, in_chunks
 from gridtide.llm.word_suffixes import search, suffix_array
@@ -35,7 +36,7 @@ _FINDINGS = "struct<n_words:long,hits:array<struct<start:int,end:int,item_id:str
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Add to each document where it repeats ``window`` consecutive words of a ``benchmark`` item (``item_id``, ``text``).
+    """Add where each document repeats ``window`` consecutive words of a benchmark item (``item_id``, ``text``).
 
     An item with fewer words must occur whole. Added are ``hits``, the maximal spans of words that
     each item covers; ``item_ids``, these items as sorted strings; ``n_words``; ``n_hit``, the words
@@ -47,12 +48,23 @@ def find_contamination(
     benchmark are ignored; if it is empty, nothing is hit.
     """
     spark = documents.sparkSession
-    rows, restore = shelve(documents, "text")
-    blocks = _benchmark_blocks(benchmark, window, block_bytes)
-    findings = [per_text(spark, partial(_findings, block), _FINDINGS, _SHARD_BYTES) for block in blocks]
+    rows, restore = shelve(documents, "doc_id", "text")
+
+    def findings(items: DataFrame) -> Column:
+        return per_text(spark, partial(_findings, _broadcast(items, window)), _FINDINGS, _SHARD_BYTES)
+
+    *earlier_blocks, last_block = _in_blocks(benchmark, block_bytes)
+    hits = F.col("findings.hits")
+    if earlier_blocks:
+        rows = rows.withColumn("row_key", row_key())
+        with scratch_tables(spark) as store:
+            found = (store(rows.select("row_key", F.explode(findings(items).hits))) for items in earlier_blocks)
+            earlier = reduce(DataFrame.union, found).groupBy("row_key").agg(F.collect_set("col").alias("earlier"))
+            rows = rows.join(materialize(earlier), "row_key", "left")
+        hits = F.concat(hits, F.coalesce("earlier", F.array()))
     rows = (
-        rows.withColumn("findings", F.array(*findings))
-        .withColumns({"n_words": F.col("findings")[0].n_words, "hits": F.flatten("findings.hits")})
+        rows.withColumn("findings", findings(last_block))
+        .withColumns({"n_words": F.col("findings.n_words"), "hits": F.sort_array(hits)})
         .withColumn("n_hit", covered(F.col("hits")))
         .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact("hits.item_id"))))
         .withColumn("contaminated", F.size("hits") > 0)
@@ -64,7 +76,7 @@ def decontaminate(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The documents, unchanged, in which ``find_contamination`` finds nothing."""
-    rows, restore = shelve(documents, "text")
+    rows, restore = shelve(documents, "doc_id", "text")
     return restore(find_contamination(rows, benchmark, window, block_bytes).where(~F.col("contaminated")))
 
 
@@ -78,10 +90,15 @@ def longest_matches(documents: DataFrame, benchmark: DataFrame, block_bytes: int
     supply_package(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     schema = "item_id string, n_words long, item_start long, doc_id long, doc_start long"
-    blocks = _benchmark_blocks(benchmark, 1, block_bytes)
-    by_shard = reduce(DataFrame.union, (rows.mapInArrow(partial(_longest_by_shard, block), schema) for block in blocks))
     best = F.min(F.struct((-F.col("n_words")).alias("rank"), "n_words", "item_start", "doc_id", "doc_start"))
-    return by_shard.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*").drop("rank")
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        return matches.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*").drop("rank")
+
+    def search_for(items: DataFrame) -> DataFrame:
+        return materialize(best_of(rows.mapInArrow(partial(_longest_by_shard, _broadcast(items, 1)), schema)))
+
+    return best_of(reduce(DataFrame.union, map(search_for, _in_blocks(benchmark, block_bytes))))
 
 
 @dataclass(frozen=True)
@@ -95,17 +112,19 @@ class _Block:
     window: int
 
 
-def _benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
-    """Measure the benchmark and broadcast it in as many blocks as keep each near ``block_bytes``."""
+def _in_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """Measure the benchmark and deal its items to as many blocks as keep each near ``block_bytes``."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.length("text") + 16)).first()[0] or 1
-    n_blocks = math.ceil(total_bytes / block_bytes)
-    for number in range(n_blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
-        words = Words(Texts(*from_binary(table["text"])), ALPHANUMERIC)
-        coded = words.values().dictionary_encode()
-        block = _Block(table["item_id"].combine_chunks(), coded.dictionary, coded.indices.to_numpy(), words.bounds, window)
-        yield benchmark.sparkSession.sparkContext.broadcast(block)
+    n_blocks = math.ceil((items.agg(F.sum(F.length("text") + 16)).first()[0] or 1) / block_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number) for number in range(n_blocks)]
+
+
+def _broadcast(items: DataFrame, window: int) -> Broadcast:
+    table = items.toArrow()
+    words = Words(Texts(*from_binary(table["text"])), ALPHANUMERIC)
+    coded = words.values().dictionary_encode()
+    block = _Block(table["item_id"].combine_chunks(), coded.dictionary, coded.indices.to_numpy(), words.bounds, window)
+    return items.sparkSession.sparkContext.broadcast(block)
 
 
 class _SearchedShard:

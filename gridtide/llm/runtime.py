@@ -99,6 +99,11 @@ def utf8(column: Column | str = "text") -> Column:
     return F.coalesce(column.cast("binary"), F.lit(b""))
 
 
+def row_key() -> Column:
+    """Sixteen bytes that tell document rows apart, unless both their ``doc_id`` and their ``text`` are the same."""
+    return F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text"))))
+
+
 def per_text(
     spark: SparkSession, compute: Callable[[Texts], pa.Array], data_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
