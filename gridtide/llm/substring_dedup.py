@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridtide.llm.anchors import SEGMENTS, find_segments
 from gridtide.llm.arrays import from_binary, run_starts, slices
-from gridtide.llm.runtime import Store, join_groups, materialize, per_text, scratch_tables, shelve, utf8
+from gridtide.llm.runtime import Store, join_groups, materialize, per_text, row_key, scratch_tables, shelve, utf8
 from gridtide.llm.spans import SPANS, covered
 from gridtide.llm.suffix_sort import sort_suffixes
 
@@ -37,7 +37,7 @@ def remove_repeats(documents: DataFrame, window: int = 400, max_group_suffixes:
     repeated rows are copies of each other. An empty table gives an empty result.
     """
     rows, restore = shelve(documents, "doc_id", "text")
-    rows = rows.withColumn("row_key", F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text")))))
+    rows = rows.withColumn("row_key", row_key())
     rows = (
         rows.join(_repeated_spans(rows.select("row_key", "text"), window, max_group_suffixes), "row_key", "left")
         .withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
@@ -59,28 +59,28 @@ def _repeated_spans(texts: DataFrame, window: int, max_group_suffixes: int) -> D
     spark = texts.sparkSession
     with scratch_tables(spark) as store:
         anchored = store(texts.select("row_key", F.inline(per_text(spark, partial(find_segments, window), SEGMENTS))))
-        anchored = anchored.withColumn("size", F.col("n_windows") + window - 1)
+        anchored = anchored.withColumn("end", F.col("start") + F.col("n_windows") + window - 1)
         periodic, anchored = anchored.where("key IS NULL"), anchored.where("key IS NOT NULL")
         wanted = (
             join_groups(anchored, store(_larger_groups(anchored, 1)), "key", "count", F.struct("row_key", "start"))
             .where("count > 1")
             .groupBy("row_key")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "size", "lead", "key"))).alias("wanted"))
+            .agg(F.sort_array(F.collect_set(F.struct("start", "end", "lead", "key"))).alias("wanted"))
         )
         segments = store(
             texts.select("row_key", utf8().alias("text"))
             .join(wanted, "row_key")
-            .select("row_key", "text", F.inline("wanted"))
-            .withColumn("bytes", F.col("text").substr(F.col("start") + 1, F.col("size")))
-            .select(*_SEGMENT_COLUMNS)
+            .withColumn("bytes", _cut_out(F.col("text"), F.col("wanted.start"), F.col("wanted.end")))
+            .select("row_key", F.inline(F.arrays_zip("wanted", "bytes")))
+            .select("wanted.key", "row_key", "wanted.start", "wanted.lead", "bytes")
         )
         segments, twins = _split_large_groups(segments, window, max_group_suffixes, store)
         sorted_out = (
             segments.repartition("key")
             .sortWithinPartitions("key")
-            .mapInArrow(partial(_search_groups, window), "row_key binary, start int, size int")
+            .mapInArrow(partial(_search_groups, window), "row_key binary, start int, end int")
         )
-        found = [part.select("row_key", "start", "size") for part in (sorted_out, periodic, *twins)]
+        found = [part.select("row_key", "start", "end") for part in (sorted_out, periodic, *twins)]
         return materialize(_merged(reduce(DataFrame.union, found)))
 
 
@@ -88,7 +88,9 @@ def _larger_groups(segments: DataFrame, size: int) -> DataFrame:
     return segments.groupBy("key").count().where(F.col("count") > size)
 
 
-def _split_large_groups(segments: DataFrame, window: int, limit: int, store: Store) -> tuple[DataFrame, list[DataFrame]]:
+def _split_large_groups(
+    segments: DataFrame, window: int, limit: int, store: Store
+) -> tuple[DataFrame, list[DataFrame]]:
     """Regroup segments until no key has more than ``limit``; also return the spans that were settled on the way.
 
     In a large group, identical segments repeat whole, and one goes on for all. If the group is still
@@ -104,9 +106,9 @@ def _split_large_groups(segments: DataFrame, window: int, limit: int, store: Sto
         small.append(sized.where("count IS NULL").select(*_SEGMENT_COLUMNS))
         crowd = _narrowed(sized.where("count IS NOT NULL"), window, width)
         crowd = crowd.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
-        kinds = crowd.groupBy("digest").agg(F.count("*").alias("count"), F.min(F.struct(*_SEGMENT_COLUMNS)).alias("one"))
-        kinds = store(kinds)
-        places = crowd.select("digest", "row_key", "start", F.length("bytes").alias("size"))
+        one = F.min(F.struct(*_SEGMENT_COLUMNS))
+        kinds = store(crowd.groupBy("digest").agg(F.count("*").alias("count"), one.alias("one")))
+        places = crowd.select("digest", "row_key", "start", (F.col("start") + F.length("bytes")).alias("end"))
         repeated = kinds.where("count > 1").select("digest", "count")
         twins.append(join_groups(places, repeated, "digest", "count", F.struct("row_key", "start")).where("count > 1"))
         segments = kinds.select("one.*")
@@ -164,10 +166,11 @@ def _repeated_parts(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
         repeated = rows[by_kind[~(opens & np.roll(opens, -1))]]
         shortest[repeated], longest[repeated] = np.minimum(shortest[repeated], lead), lead
 
+    anchors = segments["start"].to_numpy() + leads
     spans = {
         "row_key": segments["row_key"],
-        "start": (segments["start"].to_numpy() + leads - longest).astype(np.int32),
-        "size": (longest - shortest + window).astype(np.int32),
+        "start": (anchors - longest).astype(np.int32),
+        "end": (anchors - shortest + window).astype(np.int32),
     }
     return pa.record_batch(spans).filter(longest >= 0)
 
@@ -177,8 +180,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     in_text = Window.partitionBy("row_key").orderBy("start", "end")
     reach = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("end", F.col("start") + F.col("size"))
-        .withColumn("opens", F.col("start") > reach)
+        spans.withColumn("opens", F.col("start") > reach)
         .withColumn("run", F.count_if("opens").over(in_text))
         .groupBy("row_key", "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
@@ -190,5 +192,14 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _outside(data: Column, spans: Column) -> Column:
     """The bytes before, between and after sorted spans."""
     starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
-    parts = F.zip_with(starts, ends, lambda start, end: data.substr(start + 1, end - start).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+    return F.array_join(_cut_out(data, starts, ends).cast("array<string>"), "").cast("binary")
+
+
+def _cut_out(data: Column, starts: Column, ends: Column) -> Column:
+    """The bytes from each start to its end."""
+
+    def parts_of(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: whole.substr(start + 1, end - start))
+
+    # Spark copies a binary column each time it is read; as the argument of a lambda it is read once for all parts.
+    return F.flatten(F.transform(F.array(data), parts_of))
