@@ -1,5 +1,6 @@
 """Each corpus operator applied, with its production settings, to a whole table of an input folder."""
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,25 +26,28 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 
+TOKEN_FOLDER_SETTING = "spark.gridtide.tokenFolder"
+
+log = logging.getLogger(__name__)
+
 
 def token_output(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all documents as bit-packed token ids and give each one's place and checksum in the files."""
     return write_and_verify_tokens(read_table(spark, input_dir, "documents"))
 
 
-def write_and_verify_tokens(
-    documents: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
-) -> DataFrame:
+def write_and_verify_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files and read from them each document's ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    The files go to a new shared folder unless one is named; the column ``folder`` tells where they
-    are. ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    The files go to the folder in ``spark.gridtide.tokenFolder``, or else to a new shared one, which
+    is logged. ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
     spark = documents.sparkSession
-    folder = folder or new_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or new_folder(spark, "tokens")
     write_tokens(documents, folder, files.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    log.info("wrote the token files to %s", folder)
     stored = read_tokens(spark, folder, as_bytes=True)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.lit(folder).alias("folder"))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -72,11 +76,11 @@ def warc_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     folder = new_folder(spark, "warc")
     write_warc(read_table(spark, input_dir, "pages"), folder)
     records = read_warc(spark, folder, F.col("record_type").isin("response", "revisit"), PAGE_HEADERS)
-    is_response = F.col("record_type") == "response"
+    is_response, stated_digest = F.col("record_type") == "response", F.substring_index("payload_digest", ":", -1)
     return records.select(
         F.col("page_id").cast("long"),
         F.when(is_response, F.length("payload")).otherwise(F.col("payload_length").cast("long")).alias("payload_bytes"),
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        F.when(is_response, _base32_sha1("payload")).otherwise(stated_digest).alias("payload_digest"),
         "record_type",
         F.col("refers_to_page_id").cast("long").alias("refers_to"),
     )
@@ -133,6 +137,13 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _base32_sha1(payload: str) -> Column:
+    """Ten hexadecimal digits at a time become eight of base 32, which are then spelled in the RFC 4648 alphabet."""
+    groups = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
+    digits = F.array_join(F.transform(groups, lambda group: F.lpad(F.conv(group, 16, 32), 8, "0")), "")
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def _held_out_of_classifiers() -> Column:
     return in_fold(0, n_folds=5)
 
