@@ -4,16 +4,19 @@ Each stage takes all that its predecessor kept. Its result is written as Parquet
 shared folder and read back, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide import files
 from gridtide.llm.decontamination import decontaminate
 from gridtide.llm.jaccard_join import drop_near_duplicates
 from gridtide.llm.mixing import mix_documents, weights_in_turn
-from gridtide.llm.queries import SOURCE_WEIGHTS, toxicity_model, write_and_verify_tokens
+from gridtide.llm.queries import SOURCE_WEIGHTS, TOKEN_FOLDER_SETTING, toxicity_model, write_and_verify_tokens
 from gridtide.llm.runtime import materialize, new_folder
 from gridtide.llm.tables import read_table
 from gridtide.llm.toxicity import drop_toxic
+from gridtide.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), files.join(folder, name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("input", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new or empty folder for the token files")
+    arguments = parser.parse_args()
+    spark = build_session(settings={TOKEN_FOLDER_SETTING: arguments.output})
+    run(spark, arguments.input).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
