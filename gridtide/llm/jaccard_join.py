@@ -77,7 +77,8 @@ def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = Jacca
 def _seats(nodes: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
     """Each ``home`` that a ``node`` must visit, with the mask of the ``bands`` that meet there and its ``n_blocks``."""
     width = 2 * settings.band_hashes
-    keys = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands))
+    starts = range(1, width * settings.bands, width)
+    keys = (F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts)
     entries = nodes.select("node", "n_shingles", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     visits = store(
@@ -135,8 +136,7 @@ def _compare_blocks(visitors: pa.Table, settings: JaccardSettings) -> pa.Table:
         pairs = pairs[:, similarity >= settings.threshold]
 
     n_links = np.bincount(pairs.ravel(), n_copies[pairs[::-1].ravel()], len(node)).astype(np.int64)
-    linked = n_links > 0
-    return pa.table({"node": node[linked], "root": _smallest_connected(node, pairs)[linked], "n_links": n_links[linked]})
+    return pa.table({"node": node, "root": _smallest_connected(node, pairs), "n_links": n_links}).filter(n_links > 0)
 
 
 def _smallest_connected(nodes: np.ndarray, pairs: np.ndarray) -> np.ndarray:

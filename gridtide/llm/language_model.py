@@ -100,7 +100,9 @@ class LanguageModel:
     counts: DataFrame
 
 
-def fit_language_model(documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, settings: LanguageModelSettings = LanguageModelSettings()
+) -> LanguageModel:
     """Count and learn all tokens of all ``text``; nothing is sampled.
 
     A null or empty text is just its end token, and repeated rows count each time. Without any
@@ -117,8 +119,9 @@ def fit_language_model(documents: DataFrame, settings: LanguageModelSettings = L
     shared = spark.sparkContext.broadcast(vocabulary)
     ids = per_text(spark, partial(_encode, shared), "binary", _ENCODED_BYTES_AT_ONCE)
     n_replicas = min(vocabulary.n_tokens // (settings.phases * settings.replica_tokens) + 1, settings.max_replicas)
+    draw = F.xxhash64(F.lit(settings.seed), "doc_id", "text")
     with scratch_tables(spark) as store:
-        encoded = store(documents.select(ids.alias("ids"), F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("draw")))
+        encoded = store(documents.select(ids.alias("ids"), draw.alias("draw")))
         for phase in range(settings.phases):
             share = encoded.where(F.pmod("draw", settings.phases) == phase)
             share = share.repartition(n_replicas, "draw").sortWithinPartitions("draw").select("ids")

@@ -44,7 +44,8 @@ def labelled_sample(
     )
     texts = documents.select("doc_id", utf8().alias("text")).where(F.length("text") <= bound.max_bytes // 8)
     with scratch_tables(documents.sparkSession) as store:
-        sample = store(texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label").agg(F.min("text").alias("text")))
+        chosen = texts.join(F.broadcast(drawn), "doc_id")
+        sample = store(chosen.groupBy("draw", "label").agg(F.min("text").alias("text")))
         sizes = sample.select("draw", F.length("text").alias("size")).toArrow().sort_by("draw")
         n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), bound.max_bytes, "right")
         if n_fitting < len(sizes):

@@ -116,9 +116,10 @@ def _judged(line: Column, rules: LineRules) -> Column:
 
     phrases = "|".join(map(re.escape, rules.boilerplate_phrases)) or "(?!)"
     has_word = line.rlike(WORD_PATTERN)
+    is_boilerplate = (F.length(line) <= rules.max_boilerplate_chars) & line.rlike(rf"(?iu)(?<!\w)(?:{phrases})")
     failure = (
         F.when(~has_word, None)
-        .when((F.length(line) <= rules.max_boilerplate_chars) & line.rlike(f"(?iu)(?<!\\w)(?:{phrases})"), "boilerplate")
+        .when(is_boilerplate, "boilerplate")
         .when(dense(_MENU_SEPARATOR, rules.min_chars_per_separator), "navigation")
         .when(~line.rlike(_SENTENCE_END) | dense(_PUNCTUATION_RUN, rules.min_chars_per_punctuation_run), "punctuation")
     )

@@ -56,9 +56,11 @@ def posteriors(n_compared: int, threshold: float) -> list[float]:
     """P(similarity >= threshold | m of ``n_compared`` MinHash values match) for each m, under a uniform prior.
 
     The posterior is Beta(m + 1, n - m + 1), whose upper tail is a binomial sum over n + 1 trials.
+    It has no mass at exactly 1, so thresholds above 0.99 are tested as 0.99.
     """
     trials, threshold = n_compared + 1, min(threshold, 0.99)
-    return list(accumulate(math.comb(trials, m) * threshold**m * (1 - threshold) ** (trials - m) for m in range(trials)))
+    terms = (math.comb(trials, m) * threshold**m * (1 - threshold) ** (trials - m) for m in range(trials))
+    return list(accumulate(terms))
 
 
 def sketch(settings: JaccardSettings, texts: Texts) -> pa.StructArray:

@@ -127,8 +127,8 @@ class BagPass:
         at_logits = blame * ((encoded - self._pooled[self._bag]) @ weights["output"])
         at_product = np.outer(at_logits, weights["focus"])
         at_content, at_gate = at_product * gate * (1 - content**2), at_product * content * gate * (1 - gate)
-        at_encoded = np.outer(blame, weights["output"]) + at_content @ weights["content"].T + at_gate @ weights["gate"].T
-        at_encoder = at_encoded * (1 - encoded**2)
+        through_attention = at_content @ weights["content"].T + at_gate @ weights["gate"].T
+        at_encoder = (np.outer(blame, weights["output"]) + through_attention) * (1 - encoded**2)
         return {
             "encoder": self._features.T @ at_encoder,
             "encoder_bias": at_encoder.sum(axis=0),

@@ -87,7 +87,7 @@ def _compare(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Whether each first suffix sorts at or before the second, and their common extension."""
     common = extensions.common(starts[first], starts[second], np.minimum(lengths[first], lengths[second]))
-    next_of_first, next_of_second = (extensions.data.take(starts[side] + common, mode="clip") for side in (first, second))
+    next_of_first, next_of_second = extensions.data.take(starts[[first, second]] + common, mode="clip")
     return (common == lengths[first]) | (common < lengths[second]) & (next_of_first <= next_of_second), common
 
 

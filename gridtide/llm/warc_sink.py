@@ -22,6 +22,7 @@ from gridtide.llm.warc_records import frame_record
 PAGE_ID, PAYLOAD_LENGTH, REFERS_TO_PAGE = PAGE_HEADERS = ("Page-ID", "Payload-Length", "Refers-To-Page-ID")
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_ROWS_AT_ONCE = 256
 _UNFIT_FOR_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -50,7 +51,8 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        parts = (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        rows = (row for part in parts for row in part.to_pylist())
         for opening_row in rows:
             draft, stream = storage.open_draft(folder)
             with stream:
@@ -61,9 +63,13 @@ def write_warc(
                         break
             yield pa.record_batch({"draft": [draft]})
 
-    # SHA-1, which the records carry by custom, has known collisions and so does not decide equality.
-    pages = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), utf8("html").alias("payload"))
-    pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    pages = pages.select(
+        F.col("page_id").cast("long"),
+        F.make_valid_utf8("url").alias("url"),
+        utf8("html").alias("payload"),
+        # SHA-1, which the records carry by custom, has known collisions and so does not decide equality.
+        F.unhex(F.sha2(utf8("html"), 256)).alias("content"),
+    )
     with scratch_tables(spark) as store:
         repeated = store(
             pages.where(F.length("payload") >= min_revisit_bytes)

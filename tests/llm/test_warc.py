@@ -144,7 +144,8 @@ def test_damage_fails_a_spark_scan_unless_it_is_to_be_skipped(spark, tmp_path):
 
 def test_files_are_packed_into_partitions_and_hidden_ones_left_out(tmp_path):
     (tmp_path / "deep").mkdir()
-    for name, size in {"a.warc": 60, "b.warc": 40, "c.warc": 500, "deep/d.warc.gz": 1, ".e.warc": 1, "f.txt": 1}.items():
+    sizes = {"a.warc": 60, "b.warc": 40, "c.warc": 500, "deep/d.warc.gz": 1, ".e.warc": 1, "f.txt": 1}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     planned = WarcReader({"path": str(tmp_path), "partitionBytes": "100"}).partitions()
     names = [[Path(path).name for path in partition.paths] for partition in planned]
