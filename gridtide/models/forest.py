@@ -68,7 +68,8 @@ class Forest:
             scored = grove.transform(scored).withColumn("tree_sum", tree_sum).drop("prediction")
         mean = F.col("tree_sum") / sum(grove.getNumTrees for grove in self.groves)
         # A mean of equal prices can miss them by a last bit; this keeps predictions inside the prices seen.
-        return scored.select(*rows.columns, F.least(F.greatest(mean, F.lit(self.low)), F.lit(self.high)).alias("predicted"))
+        bounded = F.least(F.greatest(mean, F.lit(self.low)), F.lit(self.high))
+        return scored.select(*rows.columns, bounded.alias("predicted"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature``'s share of the squared error that the splits remove, and its ``place``."""

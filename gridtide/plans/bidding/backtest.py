@@ -18,6 +18,16 @@ from gridtide.workspace import Workspace
 
 _HOUR = ["market_code", "ts"]
 _BID_DAY = ["market_code", "bid_date"]
+_BID_COLUMNS = [
+    "hist_std",
+    "hist_q25",
+    "raw_forecast",
+    "lower_bound",
+    "upper_bound",
+    "recommended_bid",
+    "acceptance_pct",
+    "risk",
+]
 
 
 def replayed_days(forecast: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
@@ -72,11 +82,9 @@ def bid_report_backtest(
         lambda: kept_forest(workspace, split, forest, retrain),
         lambda: checkpoint(tomorrow_features(hours, history, scope=_BID_DAY)),
     )
-    bids = recommend_bids(model_forecasts(fitted, features), history, policy, _BID_DAY, [*LAG_FEATURES, "history_hours"])
-    bids = bids.select(
-        *(*_HOUR, "bid_date", "hour", *LAG_FEATURES, "history_hours", "hist_std", "hist_q25"),
-        *("raw_forecast", "lower_bound", "upper_bound", "recommended_bid", "acceptance_pct", "risk"),
-    )
+    details = [*LAG_FEATURES, "history_hours"]
+    bids = recommend_bids(model_forecasts(fitted, features), history, policy, _BID_DAY, details)
+    bids = bids.select(*_HOUR, "bid_date", "hour", *details, *_BID_COLUMNS)
     settled = workspace.table("settled_bids").replace(settle(bids, read_auction_prices(spark, input_dir)))
     accuracy = settled.agg(
         F.avg(F.abs(F.col("actual") - F.col("raw_forecast"))).alias("mae"),

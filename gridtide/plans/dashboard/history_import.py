@@ -36,12 +36,13 @@ def import_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
         F.count_if(~is_equal).alias("changed_hours"),
         F.count_if(is_equal).alias("equal_hours"),
     )
-    now = table.read().groupBy("zone_code").agg(F.count("*").alias("total_hours"), F.avg("price_ma7d").alias("avg_ma7d"))
+    stored = table.read().groupBy("zone_code")
+    stored = stored.agg(F.count("*").alias("total_hours"), F.avg("price_ma7d").alias("avg_ma7d"))
     line_counts, hour_counts = read.columns[1:], [*merged.columns[1:], "total_hours"]
     repeated = F.expr("lines_read - rejected_lines - added_hours - changed_hours - equal_hours")
     return (
         read.join(merged, "zone_code", "left")
-        .join(now, "zone_code", "full")
+        .join(stored, "zone_code", "full")
         .fillna(0, [*line_counts, *hour_counts])
         .select("zone_code", *line_counts, repeated.alias("repeated_lines"), *hour_counts, "avg_ma7d")
     )

@@ -129,7 +129,8 @@ class Table:
         return folder
 
     def _commit(self, current: Commit, folders: dict[str, str], rows: DataFrame, batch_id: int | None = None) -> None:
-        commit = Commit(current.number + 1, folders, schema_of(rows), current.batch_id if batch_id is None else batch_id)
+        batch_id = current.batch_id if batch_id is None else batch_id
+        commit = Commit(current.number + 1, folders, schema_of(rows), batch_id)
         files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
         if self._retention:
             before, after = self._paths_of(current), self._paths_of(commit)

@@ -58,7 +58,8 @@ def land(folder, table: str, rows) -> None:
 
 def files_in(folders) -> pa.Table:
     """The rows of the Parquet files in some folders."""
-    return pa.concat_tables(pq.ParquetFile(path).read() for folder in folders for path in Path(folder).glob("*.parquet"))
+    paths = (path for folder in folders for path in Path(folder).glob("*.parquet"))
+    return pa.concat_tables(pq.ParquetFile(path).read() for path in paths)
 
 
 def csv_rows(folder) -> list[dict]:

@@ -1,6 +1,8 @@
 """Loading spans of time, and taking over history files."""
 
+from contextlib import contextmanager
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -18,8 +20,18 @@ from tests.support import DAY, HOUR, at, chunk_json, document_xml, land, period_
 MIDNIGHT = at("2025-04-02")
 
 
-def stop(*arguments):
-    raise InterruptedError
+@contextmanager
+def stopped_at_commit_of(table: str):
+    """Expects the block to stop just before it commits to a table with this in its path."""
+    create_text = files.create_text
+
+    def stopping(session, path, text):
+        if table in path:
+            raise InterruptedError
+        create_text(session, path, text)
+
+    with mock.patch.object(files, "create_text", stopping), pytest.raises(InterruptedError):
+        yield
 
 
 def land_around_midnight(folder, amounts) -> None:
@@ -28,7 +40,8 @@ def land_around_midnight(folder, amounts) -> None:
         land(folder, table, [])
     start = MIDNIGHT - 2 * HOUR
     land(folder, "price_documents", [(1, "Z", start, 200, document_xml(period_xml(start, None, amounts)))])
-    land(folder, "generation_documents", [(1, "Z", start, 200, document_xml(source_xml("B16", start, "PT60M", amounts)))])
+    output = document_xml(source_xml("B16", start, "PT60M", amounts))
+    land(folder, "generation_documents", [(1, "Z", start, 200, output)])
 
 
 @pytest.mark.parametrize("build", [multi_zone_price_build, generation_mix_build])
@@ -45,14 +58,12 @@ def test_the_bid_history_of_a_span_uses_its_first_week_for_lags(spark, sample_di
     assert all(start + 7 * DAY <= ts < end for _, ts, *_ in within)
 
 
-def test_a_span_is_replaced_whole_and_leaves_other_dates_alone(spark, tmp_path, monkeypatch):
+def test_a_span_is_replaced_whole_and_leaves_other_dates_alone(spark, tmp_path):
     land_around_midnight(tmp_path / "old", [1, 2, 3, 4])
     land_around_midnight(tmp_path / "new", [10, 20, 30])
     history_range_backfill(spark, tmp_path / "old", tmp_path / "output", "2025-04-02.., ..2025-04-02")
     table = Workspace(spark, tmp_path, tmp_path / "output").table("history/prices_europe")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        create_text = files.create_text
-        patch.setattr(files, "create_text", lambda *given: (stop if "/history/" in given[1] else create_text)(*given))
+    with stopped_at_commit_of("/history/"):
         history_range_backfill(spark, tmp_path / "new", tmp_path / "output", "2025-04-02..")
     assert rows_of(table.read(), "price_eur_mwh") == [(1,), (2,), (3,), (4,)]
 
@@ -63,8 +74,9 @@ def test_a_span_is_replaced_whole_and_leaves_other_dates_alone(spark, tmp_path,
     ]
 
 
-def test_an_import_accounts_for_every_line_and_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
-    land(tmp_path, "series_chunks", [(n, zone, 4169, 0, MIDNIGHT, 200, chunk_json(MIDNIGHT, [10, 20])) for n, zone in enumerate("YZ")])
+def test_an_import_accounts_for_every_line_and_can_be_stopped_and_repeated(spark, tmp_path):
+    payload = chunk_json(MIDNIGHT, [10, 20])
+    land(tmp_path, "series_chunks", [(n, zone, 4169, 0, MIDNIGHT, 200, payload) for n, zone in enumerate("YZ")])
     lines = [
         "timestamp,price_eur_mwh,old_mean",
         "2025-04-02 02:00:00+02:00,10,7",
@@ -79,14 +91,13 @@ def test_an_import_accounts_for_every_line_and_can_be_stopped_and_repeated(spark
     path.parent.mkdir(parents=True)
     path.write_text("\n".join(lines))
     workspace = Workspace(spark, tmp_path, tmp_path / "output")
-    table, fetched = workspace.table("prices_daily"), rows_of(price_history_refresh(spark, tmp_path, workspace.output_dir))
+    table = workspace.table("prices_daily")
+    fetched = rows_of(price_history_refresh(spark, tmp_path, workspace.output_dir))
 
     def run_import() -> list[tuple]:
         return rows_of(history_file_import(spark, tmp_path, workspace.output_dir, feature_fields=1))
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        create_text = files.create_text
-        patch.setattr(files, "create_text", lambda *given: (stop if "prices_daily" in given[1] else create_text)(*given))
+    with stopped_at_commit_of("prices_daily"):
         run_import()
     assert rows_of(table.read()) == fetched
 

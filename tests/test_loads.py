@@ -74,7 +74,7 @@ def test_a_failing_quarter_is_reported_and_stops_no_other(spark, tmp_path, monke
         ("realtime_generation", realtime.realtime_generation_load, 5, "total"),
     ],
 )
-def test_a_cut_off_file_is_reported_and_its_quarter_is_not_replaced_by_a_part(spark, tmp_path, table, job, texts, amount):
+def test_a_cut_off_file_is_reported_and_its_quarter_keeps_its_old_rows(spark, tmp_path, table, job, texts, amount):
     def land_hours(folder, value, hours):
         for ts in hours:
             land(tmp_path / folder, table, [(int(ts.timestamp()), "M", ts, *[value] * texts, ts)])

@@ -15,7 +15,8 @@ def test_the_forest_beats_yesterdays_spread_and_trades_on_its_forecast(spark, sa
     train, test = earlier_and_later(features.to_pandas(), "zone_code")
     assert sorted(zip(trades.zone_code, trades.spread)) == sorted(zip(test.zone_code, test.spread))
 
-    errors = [((trades.spread - guess) ** 2).mean() for guess in (trades.predicted, trades.spread_lag24, train.spread.mean())]
+    guesses = (trades.predicted, trades.spread_lag24, train.spread.mean())
+    errors = [((trades.spread - guess) ** 2).mean() for guess in guesses]
     assert errors[0] < min(errors[1:]) and trades.predicted.between(train.spread.min(), train.spread.max()).all()
     assert list(trades.traded) == list(trades.predicted < -30)
     assert list(trades.pnl) == pytest.approx(list(-30 * trades.spread * trades.traded))

@@ -78,11 +78,12 @@ def test_one_row_added_to_a_large_month_reads_and_rewrites_one_part(small_parts_
 
 def test_parts_split_as_scattered_loads_fill_them_and_never_overlap(small_parts_spark, tmp_path):
     spark, table = small_parts_spark, dated(small_parts_spark, tmp_path)
-    loads = [(-9, 40), (20, 21, 22), (-300, 21, 400), (39, 41)]
-    rows = [[(f"Z{zone}", date(1970, 1, 1) + timedelta(day), 1) for zone in range(200) for day in days] for days in loads]
-    for load in rows:
+    loaded = []
+    for days in [(-9, 40), (20, 21, 22), (-300, 21, 400), (39, 41)]:
+        load = [(f"Z{zone}", date(1970, 1, 1) + timedelta(day), 1) for zone in range(200) for day in days]
         table.upsert(frame(spark, SERIES, load), add_up)
-    assert_same_rows(table.read(), add_up(frame(spark, SERIES, sum(rows, []))))
+        loaded += load
+    assert_same_rows(table.read(), add_up(frame(spark, SERIES, loaded)))
     assert all(len(files_in([folder])) <= 300 for folder in table.folders())
     assert table.day_span() == (-300, 400)
 
@@ -130,9 +131,9 @@ def test_stale_and_needed_days_reach_exactly_far_enough(spark):
 
 
 @pytest.mark.parametrize("notes", [[], ["notes.txt"]])
-@pytest.mark.parametrize("renames_before_stop", [0, 1])
-def test_an_export_never_mixes_two_runs_and_spares_foreign_files(spark, tmp_path, monkeypatch, notes, renames_before_stop):
-    export, rename, allowed = export_in(spark, tmp_path), files.rename, iter(range(renames_before_stop))
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_an_export_never_mixes_two_runs_and_spares_foreign_files(spark, tmp_path, monkeypatch, notes, renames_done):
+    export, rename, allowed = export_in(spark, tmp_path), files.rename, iter(range(renames_done))
 
     def published() -> list[int]:
         return sorted(int(row["id"]) for row in csv_rows(export.path))

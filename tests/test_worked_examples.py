@@ -60,7 +60,8 @@ def fundamentals(start, prices) -> list[tuple]:
 def test_the_daily_summary_and_its_legacy_form(run):
     # Friday 07:00, 08:00, 20:00 and 21:00, then Saturday noon; the stored 80.025 wins over the fetched 1.
     prices = [None] * 7 + [-10, 1, *[None] * 11, 120, 9.975, *[None] * 14, 0]
-    output = document_xml(source_xml("B16", FRIDAY + 8 * HOUR, None, [1, 3]), source_xml("B04", FRIDAY + 8 * HOUR, None, [3, 1]))
+    eight = FRIDAY + 8 * HOUR
+    output = document_xml(source_xml("B16", eight, None, [1, 3]), source_xml("B04", eight, None, [3, 1]))
     summary = run(
         "daily_summary_build",
         series_chunks=[chunk(FRIDAY, prices)],
@@ -100,14 +101,19 @@ def test_the_latest_chunk_is_its_last_readable_fetch_and_never_an_older_chunk(ru
         ("Y", 2, 0, 0, None, None, None, None),
         ("Z", 2, 2, 1, -1.005, 0, FRIDAY + HOUR, FRIDAY + 2 * HOUR),
     ]
-    assert rows_of(run("latest_chunk_prices")) == [("Z", FRIDAY + HOUR, -1.005, True), ("Z", FRIDAY + 2 * HOUR, 0, False)]
+    assert rows_of(run("latest_chunk_prices")) == [
+        ("Z", FRIDAY + HOUR, -1.005, True),
+        ("Z", FRIDAY + 2 * HOUR, 0, False),
+    ]
 
 
 def test_a_local_day_has_25_hours_when_the_clocks_go_back(run):
-    prices = readings("Z", at("2025-10-25 22:00"), [-1.0] + [4.0] * 24) + readings("Z", at("2025-10-27 06:00"), [1.0, 3.0])
+    sunday, monday = date(2025, 10, 26), date(2025, 10, 27)
+    prices = readings("Z", at("2025-10-25 22:00"), [-1.0] + [4.0] * 24)
+    prices += readings("Z", at("2025-10-27 06:00"), [1.0, 3.0])
     assert_close(
         rows_of(run("local_day_summary", zone_prices=prices)),
-        [("Z", date(2025, 10, 26), 25, 25, 3.8, -1, 4, 1, None, 3.8), ("Z", date(2025, 10, 27), 2, 24, 2, 1, 3, 0, 3, 1)],
+        [("Z", sunday, 25, 25, 3.8, -1, 4, 1, None, 3.8), ("Z", monday, 2, 24, 2, 1, 3, 0, 3, 1)],
     )
 
 
@@ -120,7 +126,8 @@ def test_monthly_margins_exclude_their_thresholds_and_keep_years_apart(run):
 
 
 def test_the_hourly_grid_spans_unpriced_rows_and_fills_nothing_in(run):
-    prices = readings("Z", FRIDAY, [1.0, 2.0, math.nan, 6.0], 15 * MINUTE) + readings("Z", FRIDAY + 150 * MINUTE, [None])
+    prices = readings("Z", FRIDAY, [1.0, 2.0, math.nan, 6.0], 15 * MINUTE)
+    prices += readings("Z", FRIDAY + 150 * MINUTE, [None])
     assert rows_of(run("zone_hourly_resample", zone_prices=prices)) == [
         ("Z", FRIDAY, 3, 3),
         ("Z", FRIDAY + HOUR, 0, None),
@@ -158,7 +165,8 @@ def test_a_spread_must_exceed_the_cost_in_an_hour_that_all_zones_have(run):
     prices = readings("H", FRIDAY, [50.1] * 4) + readings("Z", FRIDAY, [55.1, 45.1, 56.1, 10.1, 0.0])
     states = rows_of(run("hub_spread_states", bidding_zones=zones, zone_prices=prices), "ts", "spread", "state")
     assert [row[1:] for row in states] == [(5, "none"), (-5, "none"), (6, "from_hub"), (-40, "to_hub")]
-    assert_close(rows_of(run("cross_border_monthly_findings")), [("Z", "C", 2025, 4, 4, -8.5, None, 25, 4000, 1200, 70)])
+    findings = rows_of(run("cross_border_monthly_findings"))
+    assert_close(findings, [("Z", "C", 2025, 4, 4, -8.5, None, 25, 4000, 1200, 70)])
 
 
 def test_the_bidding_features_of_past_hours_and_of_tomorrow(run):
@@ -186,8 +194,9 @@ def test_the_bidding_features_of_past_hours_and_of_tomorrow(run):
             ("M", instants[171], 171, 3, 4, 4, 0, 5, 6, 7, 8, 180, 171, 2, 342, -162, 18.0, 146, 2),
         ],
     )
-    links = {"net_surplus": -1, "re_share": 1, "renewable": 1, "shortwave_radiation": None, "temperature_2m": None, "wind": 1}
-    assert_close(rows_of(run("bid_feature_correlation")), [("M", feature, 143, r) for feature, r in links.items()])
+    links = {"net_surplus": -1, "re_share": 1, "renewable": 1, "wind": 1}
+    links |= {"shortwave_radiation": None, "temperature_2m": None}
+    assert_close(rows_of(run("bid_feature_correlation")), [("M", name, 143, links[name]) for name in sorted(links)])
 
     saturday = [start + 15 * DAY + n * HOUR for n in range(3)]
     assert rows_of(run("weather_next_day")) == [("M", saturday[n], n, 4, *forecast[24 + n]) for n in range(3)]
@@ -204,7 +213,8 @@ def test_the_bidding_features_of_past_hours_and_of_tomorrow(run):
 
 def test_gaps_run_to_the_end_of_their_own_feed(run):
     prices = readings("A", FRIDAY, [1.0, None, math.inf, 1.0, 1.0]) + readings("B", FRIDAY + 75 * MINUTE, [1.0])
-    gaps = run("feed_gap_report", zone_prices=prices + readings("C", FRIDAY, [None]), series_chunks=[chunk(FRIDAY, [1])])
+    prices += readings("C", FRIDAY, [None])
+    gaps = run("feed_gap_report", zone_prices=prices, series_chunks=[chunk(FRIDAY, [1])])
     assert rows_of(gaps) == [
         ("zone_prices", "A", FRIDAY + HOUR, FRIDAY + 3 * HOUR, 2, False),
         ("zone_prices", "B", FRIDAY + 2 * HOUR, FRIDAY + 5 * HOUR, 3, True),
@@ -232,7 +242,9 @@ def test_feeds_mismatch_beyond_a_cent_and_the_earliest_worst_hour_is_named(spark
 def test_a_source_captures_the_prices_of_the_hours_it_produces_in(run):
     output = document_xml(source_xml("B16", FRIDAY, "PT30M", [2, 4, 1, None, 9]), source_xml("b16", FRIDAY, None, [0]))
     captured = run(
-        "source_capture_prices", series_chunks=[chunk(FRIDAY, [-10, 50])], generation_documents=[("Z", FRIDAY, 200, output)]
+        "source_capture_prices",
+        series_chunks=[chunk(FRIDAY, [-10, 50])],
+        generation_documents=[("Z", FRIDAY, 200, output)],
     )
     assert rows_of(captured) == [
         ("Z", 2025, 4, "B16", "Solar", True, 2, 4, 20, 20, 5, 75),
