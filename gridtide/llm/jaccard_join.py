@@ -3,9 +3,11 @@
 1. Texts with the same words are reduced to one *node*, so copies are never compared.
 2. Nodes that agree on a band of their MinHash signatures share a bucket. Each bucket is given a
    *home*, chosen so that overlapping buckets mostly get the same one and a text travels only once.
-3. A large home is cut into blocks, and every two blocks are a task of their own. There candidates
-   are pruned and the rest verified. A task returns link counts and a spanning forest, never pairs.
-4. The forests are joined into connected components.
+3. A large home is split into the *circles* within which a pair can survive pruning at all. That
+   breaks up buckets of texts that only share some boilerplate.
+4. What is still large is cut into blocks, and every two blocks are a task of their own. There
+   candidates are pruned and the rest verified. A task returns link counts and a spanning forest.
+5. The forests are joined into connected components.
 """
 
 from functools import partial
@@ -15,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.llm.arrays import from_binary, run_starts
+from gridtide.llm.arrays import from_binary
 from gridtide.llm.components import connected_components
-from gridtide.llm.minhash import SKETCH, JaccardSettings, candidate_pairs, exact_jaccard, prune, sketch
+from gridtide.llm.minhash import SKETCH, JaccardSettings, candidate_pairs, exact_jaccard, prune, sketch, wide_signature
 from gridtide.llm.runtime import Store, join_groups, materialize, per_text, scratch_tables, shelve, utf8
 from gridtide.llm.texts import Texts
 
@@ -48,7 +50,13 @@ def similarity_classes(documents: DataFrame, settings: JaccardSettings = Jaccard
         nodes = nodes.agg(first.alias("first"), F.count("*").alias("n_copies"))
         nodes = store(nodes.select("fingerprint", "n_copies", "first.*"))
 
-        links = store(_verified_links(_seats(nodes, settings, store), nodes, documents, settings))
+        visitors = store(
+            _seats(nodes, settings, store)
+            .join(nodes.drop("fingerprint"), "node")
+            .join(documents.select(F.col("doc_id").alias("node"), "text_hash", "text"), ["node", "text_hash"])
+            .dropDuplicates(["node", "text_hash", "home"])
+        )
+        links = store(_verified_links(_in_blocks(visitors, settings, store), settings))
         classes = store(
             nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
             .where("n_copies > 1 OR n_links > 0")
@@ -75,44 +83,71 @@ def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = Jacca
 
 
 def _seats(nodes: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
-    """Each ``home`` that a ``node`` must visit, with the mask of the ``bands`` that meet there and its ``n_blocks``."""
+    """Each ``home`` that a ``node`` must visit, with the mask of its ``bands`` whose buckets meet there."""
     width = 2 * settings.band_hashes
     starts = range(1, width * settings.bands, width)
     keys = (F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts)
-    entries = nodes.select("node", "n_shingles", F.posexplode(F.array(*keys)).alias("band", "bucket"))
+    entries = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     visits = store(
         join_groups(entries, store(buckets.where("size > 1")), "bucket", "size", spread_by="node")
         .where("size > 1")
-        .groupBy("node", "n_shingles", "leader")
+        .groupBy("node", "leader")
         .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
     )
 
     # A bucket's home is the smallest node that shares any bucket with its own smallest node.
     homes = visits.groupBy("node").agg(F.min("leader").alias("home")).withColumnRenamed("node", "leader")
     homes = store(homes.join(visits.groupBy("leader").agg(F.count("*").alias("size")), "leader"))
-    seats = store(
-        join_groups(visits, homes, "leader", "size", spread_by="node")
-        .groupBy("node", "n_shingles", "home")
-        .agg(F.bit_or("bands").alias("bands"))
-    )
+    seats = join_groups(visits, homes, "leader", "size", spread_by="node").groupBy("node", "home")
+    return seats.agg(F.bit_or("bands").alias("bands"))
+
 
+def _in_blocks(visitors: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
+    """Split the large homes by circle, and add the ``n_blocks`` that each visitor's home still needs."""
     load = F.greatest(F.least(F.col("n_shingles") / settings.block_shingles, F.lit(0.5)), F.lit(1 / _BLOCK_TEXTS))
-    large = seats.groupBy("home").agg(F.ceil(F.sum(load)).cast("int").alias("n_blocks"), F.count("*").alias("size"))
-    seats = join_groups(seats, store(large.where("n_blocks > 1")), "home", "size", spread_by="node")
-    return seats.select("node", "home", "bands", F.coalesce("n_blocks", F.lit(1)).alias("n_blocks"))
+
+    def with_blocks(rows: DataFrame) -> DataFrame:
+        homes = rows.groupBy("home").agg(F.ceil(F.sum(load)).cast("int").alias("n_blocks"), F.count("*").alias("size"))
+        return join_groups(rows, store(homes.where("n_blocks > 1")), "home", "size", "node").fillna({"n_blocks": 1})
+
+    sized = with_blocks(visitors)
+    crowd = sized.where("n_blocks > 1").select(*visitors.columns)
+    if crowd.isEmpty():
+        return sized
+    regrouped = crowd.join(_circles(crowd, settings, store), "node").withColumn("home", F.xxhash64("home", "circle"))
+    return sized.where("n_blocks = 1").unionByName(with_blocks(store(regrouped.drop("circle"))))
+
+
+def _circles(crowd: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
+    """Give nodes that could survive pruning as a pair the same ``circle``, and leave out most that have no partner.
+
+    A pair survives only if m of its n MinHash values match. Two such nodes then share one of their
+    n - m + 1 rarest values, so the frequent values of boilerplate need not connect anything.
+    """
+    signature = per_text(crowd.sparkSession, partial(wide_signature, settings), "array<long>")
+    values = store(crowd.select("node", "text").dropDuplicates(["node"]).select("node", signature.alias("values")))
+    values = values.select("node", F.explode("values").alias("value"))
+    shared = values.groupBy("value").agg(F.min("node").alias("root"), F.count("*").alias("size")).where("size > 1")
+    n_rarest = settings.n_hashes - settings.fewest_matches[settings.n_hashes] + 1
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("size", "value", "root"))), 1, n_rarest)
+    edges = store(
+        join_groups(values, store(shared), "value", "size", spread_by="node")
+        .groupBy("node")
+        .agg(F.array_distinct(F.array_compact(rarest.root)).alias("roots"))
+        .select("node", F.explode("roots").alias("root"))
+    )
+    connected = edges.select("node").distinct().join(connected_components(edges, store), "node", "left")
+    return connected.select("node", F.coalesce("root", "node").alias("circle"))
 
 
-def _verified_links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _verified_links(visitors: DataFrame, settings: JaccardSettings) -> DataFrame:
     """For each two blocks and each ``node`` with links between them, their number and its local ``root``."""
-    texts = documents.select(F.col("doc_id").alias("node"), "text_hash", utf8().alias("text"))
     visitors = (
-        seats.join(nodes.select("node", "text_hash", "n_copies", "signature"), "node")
-        .join(texts, ["node", "text_hash"])
-        .withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
+        visitors.withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("home", "low", "high", "block", "node", "n_copies", "bands", "signature", "text")
+        .select("home", "low", "high", "block", "node", "n_copies", "bands", "signature", utf8().alias("text"))
     )
 
     def compare(visitors: pa.Table) -> pa.Table:
@@ -123,7 +158,6 @@ def _verified_links(seats: DataFrame, nodes: DataFrame, documents: DataFrame, se
 
 def _compare_blocks(visitors: pa.Table, settings: JaccardSettings) -> pa.Table:
     visitors = visitors.sort_by([("block", "ascending"), ("node", "ascending")])
-    visitors = visitors.filter(run_starts(visitors["node"].to_numpy()))
     block, node, n_copies, bands = (visitors[name].to_numpy() for name in ("block", "node", "n_copies", "bands"))
     left, right = (np.flatnonzero(block == visitors[side][0].as_py()) for side in ("low", "high"))
     signatures = from_binary(visitors["signature"], np.uint16)[0].reshape(len(node), -1)

@@ -10,7 +10,16 @@ import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from gridtide.llm.arrays import binary_array, bounds_of, count_distinct, owners, ranges, scramble, struct_array
+from gridtide.llm.arrays import (
+    binary_array,
+    bounds_of,
+    count_distinct,
+    list_array,
+    owners,
+    ranges,
+    scramble,
+    struct_array,
+)
 from gridtide.llm.texts import Texts, Words
 
 SKETCH = "struct<fingerprint:binary,n_shingles:long,signature:binary>"
@@ -67,28 +76,22 @@ def sketch(settings: JaccardSettings, texts: Texts) -> pa.StructArray:
     """A 128-bit fingerprint of each text's words, its number of shingles and its signature of 16-bit MinHash values."""
     words = Words(texts)
     word_hashes = words.hashes()
-    windows, starts, bounds = _shingles(word_hashes, words.bounds, settings.shingle_words)
-    hashes = np.zeros(len(windows), np.uint64)
-    for column in windows.T:
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + column
-    hashes = scramble(hashes[starts]).astype(np.uint32)
-
-    permutations = np.random.default_rng(settings.seed).integers(1 << 32, size=(settings.n_hashes, 2), dtype=np.uint32)
-    signatures = np.zeros((len(texts), settings.n_hashes), np.uint16)
-    worded, permuted = np.flatnonzero(np.diff(bounds)), np.empty_like(hashes)
-    for number, (factor, offset) in enumerate(permutations):
-        np.multiply(hashes, factor | 1, out=permuted)
-        permuted += offset
-        signatures[worded, number] = np.minimum.reduceat(permuted, bounds[worded])
-
+    minima, n_shingles = _min_hashes(word_hashes, words.bounds, settings, np.uint32)
     fingerprints = [xxhash.xxh3_128_digest(own) for own in np.split(word_hashes, words.bounds[1:-1])]
     return struct_array(
         fingerprint=pa.array(fingerprints),
-        n_shingles=np.diff(bounds),
-        signature=binary_array(signatures, np.arange(len(texts) + 1) * settings.n_hashes),
+        n_shingles=n_shingles,
+        signature=binary_array(minima.astype(np.uint16), np.arange(len(texts) + 1) * settings.n_hashes),
     )
 
 
+def wide_signature(settings: JaccardSettings, texts: Texts) -> pa.ListArray:
+    """Each text's MinHash values in 64 bits, which even among billions of texts are hardly ever equal by chance."""
+    words = Words(texts)
+    minima, _ = _min_hashes(words.hashes(), words.bounds, settings, np.uint64)
+    return list_array(minima.view(np.int64).ravel(), np.arange(len(texts) + 1) * settings.n_hashes)
+
+
 def candidate_pairs(
     signatures: np.ndarray, own_bands: np.ndarray, left: np.ndarray, right: np.ndarray, settings: JaccardSettings
 ) -> np.ndarray:
@@ -142,6 +145,27 @@ def exact_jaccard(pairs: np.ndarray, texts: Texts, shingle_words: int) -> np.nda
     return common / (sizes[pairs].sum(axis=0) - common)
 
 
+def _min_hashes(
+    word_hashes: np.ndarray, word_bounds: np.ndarray, settings: JaccardSettings, dtype: type
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the least of its shingles' hashes under every permutation, and its number of shingles."""
+    windows, starts, bounds = _shingles(word_hashes, word_bounds, settings.shingle_words)
+    hashes = np.zeros(len(windows), np.uint64)
+    for column in windows.T:
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + column
+    hashes = scramble(hashes[starts]).astype(dtype)
+
+    random = np.random.default_rng(settings.seed)
+    minima = np.zeros((len(bounds) - 1, settings.n_hashes), dtype)
+    worded, permuted = np.flatnonzero(np.diff(bounds)), np.empty_like(hashes)
+    for number in range(settings.n_hashes):
+        factor, offset = random.integers(np.iinfo(dtype).max, size=2, dtype=dtype)
+        np.multiply(hashes, factor | 1, out=permuted)
+        permuted += offset
+        minima[worded, number] = np.minimum.reduceat(permuted, bounds[worded])
+    return minima, np.diff(bounds)
+
+
 def _shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of ``size`` words with zeros between the texts, which of them are shingles, and their bounds."""
     n_words = np.diff(bounds)

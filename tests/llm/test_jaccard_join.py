@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gridtide.llm import jaccard_join
 from gridtide.llm.arrays import from_binary
 from gridtide.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from gridtide.llm.minhash import JaccardSettings, posteriors, prune, sketch
@@ -55,6 +56,21 @@ def test_cutting_groups_into_blocks_changes_nothing(frugal_spark, rows):
     assert listed(found) == classes_by_hand(rows)
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_block_by_block(spark, monkeypatch):
+    rows = [(doc_id, f"{prose(80, -1)} {prose(80, 10 + doc_id)}") for doc_id in range(900)]
+    rows += [(1000 + doc_id, f"{text} Edited.") for doc_id, text in rows[:30]]
+    texts_sent, verify = [], jaccard_join._verified_links
+
+    def counting(visitors, settings):
+        texts_sent.extend(row.n_blocks for row in visitors.select("n_blocks").collect())
+        return verify(visitors, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified_links", counting)
+    found = similarity_classes(frame(spark, rows), JaccardSettings(block_shingles=1500))
+    assert listed(found) == listed([(doc_id, doc_id % 1000, int(doc_id % 1000 < 30)) for doc_id, _ in rows])
+    assert sum(texts_sent) < len(rows) / 3
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     first, second = words(104, 1), words(104, 2)
     # 80 and 79 of 100 shingles.
