@@ -37,13 +37,13 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     return path.startswith(join(full_name(spark, folder), ""))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, with the ``hidden`` ones only on request; empty if the folder is missing."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name in names if hidden or not name.startswith((".", "_")))
 
 
 def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:

@@ -31,9 +31,10 @@ class CsvExport:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of the earlier export and read them back. After a stop, call this again."""
-        spark, (staged, retired) = self.spark, (files.join(self._staging, "data", uuid.uuid4().hex) for _ in range(2))
+        spark = self.spark
+        staged, retired = (files.join(self._staging, "data", uuid.uuid4().hex) for _ in range(2))
         rows.write.options(**csv_dialect.WRITE_OPTIONS).csv(staged)
-        new, present = files.list_names(spark, staged), files.list_names(spark, self.path)
+        new, present = (files.list_names(spark, folder, hidden=True) for folder in (staged, self.path))
         number, recorded = self._last_record()
         old = [name for name in present if name in recorded]
         record = json.dumps({"number": number + 1, "names": old + new})

@@ -130,7 +130,7 @@ def test_stale_and_needed_days_reach_exactly_far_enough(spark):
     assert [start.month for start, _, needed in flags if needed] == [2, 3, 4, 5, 6]
 
 
-@pytest.mark.parametrize("notes", [[], ["notes.txt"]])
+@pytest.mark.parametrize("notes", [[], ["notes.txt"], [".keep"]])
 @pytest.mark.parametrize("renames_done", [0, 1])
 def test_an_export_never_mixes_two_runs_and_spares_foreign_files(spark, tmp_path, monkeypatch, notes, renames_done):
     export, rename, allowed = export_in(spark, tmp_path), files.rename, iter(range(renames_done))
