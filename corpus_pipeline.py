@@ -20,27 +20,43 @@ from gridtide.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the input's ``labels`` scores 0.5 or more for toxicity."""
+    """Drop the documents that a model of the input's ``labels`` scores 0.5 or more for toxicity.
+
+    Every row is judged alone. A null or empty text scores the labels' share of toxic documents, null
+    labels are ignored, and without any labels all documents stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of copies and near copies, once. Rows without words or id stay."""
+    """Keep the smallest id of each group of copies and near copies.
+
+    Of rows that share an id, one stays. Texts without words are no copies, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words of an item of the input's ``benchmark``, or all of a shorter one."""
+    """Drop the documents that repeat ten words of an item of the input's ``benchmark``, or all of a shorter one.
+
+    Every row is judged alone. A null or empty text stays, and a null or empty item removes nothing.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or leave it out, so that the sources weigh 5, 2 and 1 in turn."""
+    """Repeat each document up to three times, or leave it out, so that the sources weigh 5, 2 and 1 in turn.
+
+    Repeats keep their id. The null source is a source of its own, and one without any words is left out.
+    """
     return mix_documents(docs, weights_in_turn(SOURCE_WEIGHTS))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, as bit-packed token ids, and list where each one is in the files."""
+    """Write every row, repeats included, as bit-packed token ids, and list where each one is in the files.
+
+    Rows are ordered by id, null ids last. A null or empty text is just the end id.
+    """
     return write_and_verify_tokens(docs)
 
 
