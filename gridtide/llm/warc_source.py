@@ -91,7 +91,7 @@ def read_warc(
 
 
 class WarcDataSource(DataSource):
-    """The format ``warc``; ``read_warc`` describes its options."""
+    """The format ``warc``. Open it with ``read_warc``, which sets its options and makes the frame safe to reuse."""
 
     @classmethod
     def name(cls) -> str:
