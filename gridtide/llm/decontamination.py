@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gridtide.llm.arrays import bounds_of, from_binary, list_array, owners, ranges, run_starts, slices, struct_array
 from gridtide.llm.runtime import materialize, per_text, row_key, scratch_tables, shelve, supply_package, utf8
 from gridtide.llm.spans import covered, merge_spans
-from gridtide.llm.texts import ALPHANUMERIC, Texts, Words, in_chunks
+from gridtide.llm.texts import ALPHANUMERIC, Texts, Words, with_texts
 from gridtide.llm.word_suffixes import search, suffix_array
 
 BLOCK_BYTES = 8 << 20
@@ -178,8 +178,7 @@ def _findings(shared_block: Broadcast, texts: Texts) -> pa.StructArray:
 def _longest_by_shard(shared_block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = shared_block.value
     for batch in batches:
-        done = 0
-        for texts in in_chunks(batch["text"], _SHARD_BYTES):
+        for rows, texts in with_texts(batch, _SHARD_BYTES):
             shard = _SearchedShard(texts, block)
             best = np.lexsort((-shard.longest, shard.items))
             best = best[run_starts(shard.items[best]) & (shard.longest[best] > 0)]
@@ -189,8 +188,7 @@ def _longest_by_shard(shared_block: Broadcast, batches: Iterator[pa.RecordBatch]
                     "item_id": block.item_ids.take(shard.items[best]),
                     "n_words": shard.longest[best],
                     "item_start": best - block.bounds[shard.items[best]],
-                    "doc_id": batch["doc_id"].take(done + documents),
+                    "doc_id": rows["doc_id"].take(documents),
                     "doc_start": starts,
                 }
             )
-            done += len(texts)

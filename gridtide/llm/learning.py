@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.runtime import scratch_tables, utf8
+from gridtide.llm.runtime import Store, utf8
 
 Weights = dict[str, np.ndarray]
 
@@ -26,10 +25,11 @@ class SampleBound:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound, seed: int
-) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """Whole texts and their 0-or-1 ``label``, drawn by a hash of ``seed`` and ``doc_id`` until ``bound`` is reached.
+    documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound, seed: int, store: Store
+) -> DataFrame:
+    """A stored table of whole ``text`` and ``label``, taken in order of ``draw`` until ``bound`` is reached.
 
+    The draw is a hash of ``seed`` and ``doc_id``, so the sample does not depend on the order of rows.
     Null ids and null labels are left out, and so is a text that alone would take an eighth of the
     bytes. Labels that disagree about an id are averaged. Of several texts with one id, the least counts.
     """
@@ -43,15 +43,19 @@ def labelled_sample(
         .limit(bound.max_rows)
     )
     texts = documents.select("doc_id", utf8().alias("text")).where(F.length("text") <= bound.max_bytes // 8)
-    with scratch_tables(documents.sparkSession) as store:
-        chosen = texts.join(F.broadcast(drawn), "doc_id")
-        sample = store(chosen.groupBy("draw", "label").agg(F.min("text").alias("text")))
-        sizes = sample.select("draw", F.length("text").alias("size")).toArrow().sort_by("draw")
-        n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), bound.max_bytes, "right")
-        if n_fitting < len(sizes):
-            sample = sample.where(F.col("draw") < sizes["draw"][n_fitting].as_py())
-        table = sample.toArrow().sort_by("draw")
-    return table["text"], table["label"].to_numpy().astype(np.float32)
+    chosen = texts.join(F.broadcast(drawn), "doc_id")
+    sample = store(chosen.groupBy("draw", "label").agg(F.min("text").alias("text")))
+    sizes = sample.select("draw", F.length("text").alias("size")).toArrow().sort_by("draw")
+    n_fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), bound.max_bytes, "right")
+    return sample.where(F.col("draw") < sizes["draw"][n_fitting].as_py()) if n_fitting < len(sizes) else sample
+
+
+def collect_examples(sample: DataFrame, features: Column, dtype: np.dtype) -> tuple[list[np.ndarray], np.ndarray]:
+    """Compute a binary column of ``features`` on the executors; fetch it and the labels in the order drawn."""
+    table = sample.select("draw", "label", features.alias("features")).toArrow()
+    examples = [np.frombuffer(value.as_buffer(), dtype) for value in table["features"]]
+    order = np.argsort(table["draw"].to_numpy())
+    return [examples[at] for at in order], table["label"].to_numpy()[order].astype(np.float32)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.arrays import bounds_of, list_array, owners, ranges, struct_array, sums
-from gridtide.llm.learning import Adam, SampleBound, Weights, labelled_sample, prior_logit, sigmoid
+from gridtide.llm.arrays import binary_array, bounds_of, list_array, owners, struct_array, sums
+from gridtide.llm.learning import Adam, SampleBound, Weights, collect_examples, labelled_sample, prior_logit, sigmoid
 from gridtide.llm.passages import N_FEATURES, passage_features
-from gridtide.llm.runtime import per_text, shelve
-from gridtide.llm.texts import Texts, in_chunks
+from gridtide.llm.runtime import per_text, scratch_tables, shelve
+from gridtide.llm.texts import Texts
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,16 @@ def fit_quality(
     ``settings.sample`` bounds the sample; ``labelled_sample`` tells how odd rows are treated. Only
     texts are inputs. Without any labelled text, every score is 1/3.
     """
-    return train_attention(*labelled_sample(documents, labels, label, settings.sample, settings.seed), settings)
+    spark = documents.sparkSession
+
+    def describe(texts: Texts) -> pa.BinaryArray:
+        features, bounds = passage_features(texts, settings.passage_words)
+        return binary_array(features, bounds * N_FEATURES)
+
+    with scratch_tables(spark) as store:
+        sample = labelled_sample(documents, labels, label, settings.sample, settings.seed, store)
+        passage = np.dtype((np.float32, N_FEATURES))
+        return _train(*collect_examples(sample, per_text(spark, describe, "binary"), passage), settings)
 
 
 def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
@@ -79,19 +88,17 @@ def drop_low_quality(documents: DataFrame, model: AttentionModel, threshold: flo
     return restore(score_quality(rows, model).where(F.col("score") >= threshold))
 
 
-def train_attention(texts: pa.ChunkedArray, labels: np.ndarray, settings: QualitySettings) -> AttentionModel:
+def _train(examples: list[np.ndarray], labels: np.ndarray, settings: QualitySettings) -> AttentionModel:
     """Minimize the documents' log loss by Adam, at a rate that falls to zero."""
     random = np.random.default_rng(settings.seed)
     weights = initial_weights(settings, random) | {"bias": np.float32([prior_logit(labels)])}
     if not len(labels):
         return AttentionModel(settings.passage_words, np.zeros(N_FEATURES, np.float32), weights)
 
-    chunks = [passage_features(chunk, settings.passage_words) for chunk in in_chunks(texts)]
-    features = np.concatenate([rows for rows, _ in chunks])
-    sizes = np.concatenate([np.diff(bounds) for _, bounds in chunks])
-    centre, starts, optimizer = features.mean(axis=0), bounds_of(sizes), Adam(weights, settings.decay)
+    sizes, optimizer = np.array([len(passages) for passages in examples]), Adam(weights, settings.decay)
+    centre = sum(passages.sum(axis=0) for passages in examples) / int(sizes.sum())
     for step, batch in enumerate(random.integers(len(labels), size=(settings.steps, settings.batch_rows))):
-        bags = BagPass(weights, features[ranges(starts[batch], sizes[batch])] - centre, bounds_of(sizes[batch]))
+        bags = BagPass(weights, np.concatenate([examples[row] for row in batch]) - centre, bounds_of(sizes[batch]))
         optimizer.step(bags.gradients(labels[batch]), settings.rate * (1 - step / settings.steps))
     return AttentionModel(settings.passage_words, centre, weights)
 

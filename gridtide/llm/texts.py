@@ -49,6 +49,14 @@ def in_chunks(column: pa.Array | pa.ChunkedArray, chunk_bytes: int = CHUNK_BYTES
     return Texts(*from_binary(column)).split(chunk_bytes)
 
 
+def with_texts(batch: pa.RecordBatch, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """The rows of a batch, a chunk of their column ``text`` at a time, beside those texts."""
+    done = 0
+    for texts in in_chunks(batch["text"], chunk_bytes):
+        yield batch.slice(done, len(texts)), texts
+        done += len(texts)
+
+
 class Words:
     """The words of some texts, with A-Z lower-cased.
 

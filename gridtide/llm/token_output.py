@@ -18,7 +18,7 @@ from gridtide import files
 from gridtide.llm import storage
 from gridtide.llm.arrays import binary_array, list_array, slices
 from gridtide.llm.runtime import supply_package, utf8
-from gridtide.llm.texts import in_chunks
+from gridtide.llm.texts import with_texts
 from gridtide.llm.token_encoder import TokenEncoder
 from gridtide.llm.token_format import TokenFile, TokenFileWriter, bits_for
 
@@ -134,12 +134,9 @@ class TokenStream:
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, end_id: int) -> Iterator[tuple]:
     """Runs of documents as ``TokenFileWriter.add`` takes them."""
     for batch in batches:
-        done = 0
-        for texts in in_chunks(batch["text"], _ENCODED_BYTES_AT_ONCE):
+        for rows, texts in with_texts(batch, _ENCODED_BYTES_AT_ONCE):
             ids, bounds = encoder.encode(texts)
-            doc_ids = batch["doc_id"].slice(done, len(texts))
-            yield doc_ids, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-            done += len(texts)
+            yield rows["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 def _documents(shard: TokenFile, shard_start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:

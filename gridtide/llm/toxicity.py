@@ -9,6 +9,7 @@ The weights w catch terms that are toxic on their own. The factors v catch pairs
 with a group's name, that no sum of weights can tell from either term alone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.arrays import bounds_of, count_distinct, owners, ranges, scramble, sums
-from gridtide.llm.learning import SampleBound, labelled_sample, prior_logit, sigmoid
-from gridtide.llm.runtime import per_text, shelve
-from gridtide.llm.texts import ALPHANUMERIC, Texts, Words, in_chunks
+from gridtide.llm.arrays import binary_array, count_distinct, owners, scramble, sums
+from gridtide.llm.learning import SampleBound, collect_examples, labelled_sample, prior_logit, sigmoid
+from gridtide.llm.runtime import per_text, scratch_tables, shelve, supply_package
+from gridtide.llm.texts import ALPHANUMERIC, Texts, Words, with_texts
 
 # So wide that a harmless word practically never shares its hash with a toxic one.
 _TERM_BITS = 40
@@ -28,6 +29,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 # Texts up to about this many words are not damped for their length.
 _SHORT_TEXT_WORDS = 100
 
+_FEATURE = np.dtype([("term", np.int32), ("value", np.float16)])
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -57,12 +60,13 @@ class FactorizationMachine:
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic."""
-        terms, values, bounds = _features(texts, self.terms)
+        features, bounds = _features(texts, self.terms)
+        terms, values = features["term"].copy(), features["value"].astype(np.float32)
         pairing = np.flatnonzero(terms < len(self.factors))
         scaled, pairing_bounds = self.factors[terms[pairing]] * values[pairing, None], np.searchsorted(pairing, bounds)
         pairs = _squares(sums(scaled, pairing_bounds)) - sums(_squares(scaled), pairing_bounds)
-        logits = self.bias + sums(self.weights[terms] * values, bounds) + pairs / 2 * _pair_scale(values, bounds)
-        return sigmoid(logits.astype(np.float64))
+        pairs /= 2 * np.maximum(sums(values**2, bounds), 1)
+        return sigmoid(self.bias + sums(self.weights[terms] * values, bounds).astype(np.float64) + pairs)
 
 
 def fit_toxicity(
@@ -73,7 +77,22 @@ def fit_toxicity(
     ``settings.sample`` bounds the sample; ``labelled_sample`` tells how odd rows are treated. Only
     texts are inputs. Without any labelled text, every score is 1/3.
     """
-    return train_machine(*labelled_sample(documents, labels, label, settings.sample, settings.seed), settings)
+    spark = documents.sparkSession
+    supply_package(spark)
+    with scratch_tables(spark) as store:
+        sample = labelled_sample(documents, labels, label, settings.sample, settings.seed, store)
+        terms = (
+            sample.mapInArrow(_count_terms, "term long, n_texts long, n_toxic double")
+            .groupBy("term")
+            .agg(F.sum("n_texts").alias("n_texts"), F.sum("n_toxic").alias("n_toxic"))
+            .where("n_texts > 1")
+            .orderBy(F.desc("n_texts"), "term")
+            .limit(settings.max_terms)
+            .toArrow()
+        )
+        known = spark.sparkContext.broadcast(terms["term"].to_numpy())
+        features = per_text(spark, lambda texts: binary_array(*_features(texts, known.value)), "binary")
+        return _train(*collect_examples(sample, features, _FEATURE), terms, settings)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -92,13 +111,15 @@ def drop_toxic(documents: DataFrame, model: FactorizationMachine, threshold: flo
     return restore(score_toxicity(rows, model).where(F.col("score") < threshold))
 
 
-def train_machine(texts: pa.ChunkedArray, labels: np.ndarray, settings: ToxicitySettings) -> FactorizationMachine:
+def _train(
+    examples: list[np.ndarray], labels: np.ndarray, terms: pa.Table, settings: ToxicitySettings
+) -> FactorizationMachine:
     """Minimize the log loss by AdaGrad, with the bias held at the labels' log-odds.
 
     The weights are trained first, so that the factors learn only what no sum of weights explains.
     Weights stay at or above zero: padding a text with harmless words cannot outweigh a toxic one.
     """
-    vocabulary, n_texts = _frequent_terms(texts, settings.max_terms)
+    vocabulary, n_texts, n_toxic = (column.to_numpy() for column in terms.columns)
     random = np.random.default_rng(settings.seed)
     factors = random.normal(0, 0.05, (np.sum(n_texts >= settings.min_pairing_texts), settings.n_factors))
     weights, factors = np.zeros(len(vocabulary), np.float32), factors.astype(np.float32)
@@ -106,32 +127,29 @@ def train_machine(texts: pa.ChunkedArray, labels: np.ndarray, settings: Toxicity
     if not len(vocabulary):
         return model
 
-    chunks = (_features(chunk, vocabulary) for chunk in in_chunks(texts))
-    terms, values, sizes = map(np.concatenate, zip(*((*columns, np.diff(bounds)) for *columns, bounds in chunks)))
-    starts = bounds_of(sizes)
-    pair_scale = _pair_scale(values, starts)
     # A weight moves as fast as the evidence against its term allows, so few labels do not teach chance words.
-    weight_rates = settings.weight_rate * _evidence(np.bincount(terms, np.repeat(labels, sizes)), n_texts, labels)
+    weight_rates = settings.weight_rate * _evidence(n_toxic, n_texts, labels)
     weight_energy, factor_energy = np.ones(len(weights)), np.full(len(factors), 1e-2)
 
     batches = random.integers(len(labels), size=(settings.additive_steps + settings.joint_steps, settings.batch_rows))
     for step, batch in enumerate(batches):
-        entries = ranges(starts[batch], sizes[batch])
-        used, columns = np.unique(terms[entries], return_inverse=True)
+        features = np.concatenate([examples[row] for row in batch])
+        used, columns = np.unique(features["term"], return_inverse=True)
         inputs = np.zeros((len(batch), len(used)), np.float32)
-        inputs[owners(bounds_of(sizes[batch])), columns] = values[entries]
+        inputs[np.repeat(range(len(batch)), [len(examples[row]) for row in batch]), columns] = features["value"]
+        pair_scale = 1 / np.maximum(_squares(inputs), 1)
         pairing = used[used < len(factors)] if step >= settings.additive_steps else used[:0]
         paired, own = inputs[:, : len(pairing)], factors[pairing]
 
         totals = paired @ own
-        pairs = (_squares(totals) - paired**2 @ _squares(own)) / 2 * pair_scale[batch]
+        pairs = (_squares(totals) - paired**2 @ _squares(own)) / 2 * pair_scale
         errors = sigmoid(model.bias + inputs @ weights[used] + pairs) - labels[batch]
 
         gradient = errors @ inputs
         weight_energy[used] += gradient**2
         weights[used] = np.maximum(weights[used] - weight_rates[used] * gradient / np.sqrt(weight_energy[used]), 0)
 
-        pull = errors * pair_scale[batch]
+        pull = errors * pair_scale
         gradient = paired.T @ (pull[:, None] * totals) + (settings.factor_penalty - pull @ paired**2)[:, None] * own
         factor_energy[pairing] += _squares(gradient) / settings.n_factors
         factors[pairing] -= settings.factor_rate * gradient / np.sqrt(factor_energy[pairing, None])
@@ -149,26 +167,30 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     leading, lengths, in_text = words.leading_bytes()[different], words.lengths[different], in_text[different]
     for size in _STEM_BYTES:
         keys.append((in_text | scramble(leading & (1 << 8 * size) - 1) >> 64 - _TERM_BITS)[lengths >= size])
-    keys, counts = count_distinct(np.concatenate(keys))
-    text_of = (keys >> _TERM_BITS).astype(np.int64)
+    keys, counts = count_distinct(np.concatenate(keys).view(np.int64))
+    text_of = keys >> _TERM_BITS
     damping = np.sqrt(1 + np.diff(words.bounds) / _SHORT_TEXT_WORDS, dtype=np.float32)
     return keys & (1 << _TERM_BITS) - 1, np.log2(1 + counts, dtype=np.float32) / damping[text_of], text_of
 
 
-def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's known terms as indices into the vocabulary, their values, and the bounds of both."""
+def _features(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's known terms, as indices into the vocabulary with their values, and the bounds of these."""
     hashes, values, text_of = _terms(texts)
     indices = pc.index_in(pa.array(hashes), value_set=pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(indices >= 0)
-    return indices[known], values[known], np.searchsorted(text_of[known], np.arange(len(texts) + 1))
+    features = np.empty(len(known), _FEATURE)
+    features["term"], features["value"] = indices[known], values[known]
+    return features, np.searchsorted(text_of[known], np.arange(len(texts) + 1))
 
 
-def _frequent_terms(texts: pa.ChunkedArray, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are in the most texts, and in at least two, with their numbers of texts."""
-    hashes = np.concatenate([np.empty(0, np.uint64), *(_terms(chunk)[0] for chunk in in_chunks(texts))])
-    hashes, counts = count_distinct(hashes)
-    commonest = np.argsort(-counts, kind="stable")[: min(max_terms, np.sum(counts > 1))]
-    return hashes[commonest], counts[commonest]
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the labelled texts, and of the toxic ones, that have each term."""
+    for batch in batches:
+        for rows, texts in with_texts(batch):
+            hashes, _, text_of = _terms(texts)
+            terms, places, n_texts = np.unique(hashes, return_inverse=True, return_counts=True)
+            n_toxic = np.bincount(places, rows["label"].to_numpy()[text_of]).astype(np.float64)
+            yield pa.record_batch({"term": terms, "n_texts": n_texts, "n_toxic": n_toxic})
 
 
 def _evidence(toxic_with: np.ndarray, n_texts: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -179,9 +201,5 @@ def _evidence(toxic_with: np.ndarray, n_texts: np.ndarray, labels: np.ndarray) -
     return (np.maximum(margins, 0) / max(margins.max(), 1)) ** 2
 
 
-def _pair_scale(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return 1 / np.maximum(sums(values**2, bounds), 1)
-
-
 def _squares(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)

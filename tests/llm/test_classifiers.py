@@ -15,10 +15,10 @@ from gridtide.llm.quality_classifier import (
     fit_quality,
     initial_weights,
     score_quality,
-    train_attention,
 )
+from gridtide.llm.runtime import materialize
 from gridtide.llm.texts import Texts, in_chunks
-from gridtide.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity, train_machine
+from gridtide.llm.toxicity import ToxicitySettings, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_ROWS, frame, listed, prose, with_columns_named, words
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -28,11 +28,17 @@ def batch(texts: list[str]) -> Texts:
     return next(in_chunks(pa.array(texts), 1 << 30))
 
 
+def with_labels(spark, texts: list[str], labels) -> tuple:
+    """The texts as documents, and a table that gives both of their labels these values."""
+    rows = [(doc_id, int(label), int(label)) for doc_id, label in enumerate(labels)]
+    return frame(spark, list(enumerate(texts))), frame(spark, rows, LABELS)
+
+
 def shouted(count: int, seed: int) -> str:
     return " ".join(f"{word.upper()}!!" for word in words(count, seed))
 
 
-def test_factors_learn_pairs_that_weights_alone_cannot():
+def test_factors_learn_pairs_that_weights_alone_cannot(spark):
     # Each insult is toxic with one group and harmless with the other, so no single term tells anything.
     draw = random.Random(0)
     cases = [(draw.randrange(2), draw.randrange(2)) for _ in range(1000)]
@@ -41,7 +47,7 @@ def test_factors_learn_pairs_that_weights_alone_cannot():
     labels = np.float32([insult == group for insult, group in cases])
 
     def accuracy(settings: ToxicitySettings) -> float:
-        model = train_machine(pa.chunked_array([texts[:800]]), labels[:800], settings)
+        model = fit_toxicity(*with_labels(spark, texts, labels[:800]), settings=settings)
         return np.mean((model.scores(batch(texts[800:])) >= 0.5) == labels[800:])
 
     assert accuracy(ToxicitySettings()) > 0.95
@@ -63,13 +69,13 @@ def test_attention_gradients_equal_finite_differences():
         assert slope == pytest.approx((gradient * step).sum(), rel=1e-4), name
 
 
-def test_attention_finds_the_one_bad_passage_from_document_labels():
+def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     def document(seed: int, bad_passage: int | None, n_passages: int = 6) -> str:
         return " ".join((shouted if at == bad_passage else prose)(64, 100 * seed + at) for at in range(n_passages))
 
     texts = [document(seed, seed % 6 if seed % 5 < 2 else None) for seed in range(200)]
     labels = np.float32([seed % 5 >= 2 for seed in range(200)])
-    model = train_attention(pa.chunked_array([texts]), labels, QualitySettings())
+    model = fit_quality(*with_labels(spark, texts, labels))
     clean, spoiled = model.assess(batch([document(500, None, 40), document(501, 39, 40)])).to_pylist()
     assert clean["score"] > 0.9 and spoiled["score"] < 0.1
     assert spoiled["attention"][39] > 0.5 and sum(spoiled["attention"]) == pytest.approx(1, abs=1e-5)
@@ -111,8 +117,8 @@ def test_the_sample_keeps_both_bounds_and_does_not_depend_on_row_order(spark):
     labels = frame(spark, [(doc_id, 1, doc_id % 2) for doc_id in range(300)], LABELS)
 
     def sample(documents: list[tuple], bound: SampleBound) -> list[tuple]:
-        texts, values = labelled_sample(frame(spark, documents), labels, "toxic", bound, seed=0)
-        return list(zip(map(int, texts.to_pylist()), values))
+        drawn = labelled_sample(frame(spark, documents), labels, "toxic", bound, 0, materialize)
+        return [(int(row.text), row.label) for row in drawn.orderBy("draw").collect()]
 
     by_rows = sample(rows, SampleBound(max_rows=30))
     assert len(by_rows) == 30 and all(label == doc_id % 2 for doc_id, label in by_rows)
