@@ -9,15 +9,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.llm.runtime import join_groups, materialize, scratch_tables, shelve
+from gridtide.llm.runtime import Store, join_groups, materialize, scratch_tables, shelve
 from gridtide.llm.texts import WORD_PATTERN
 from gridtide.operators.ordered import number_rows
 
 # Adds a ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# The top bits of a document's draw name its stratum. Only one stratum of a source is ever sorted.
-_STRATUM_BITS = 14
+# Each step of the search for a source's last draw looks at this many more of its bits.
+_BITS_PER_STEP = 8
 
 
 def weights_by_name(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
@@ -75,7 +75,7 @@ def plan_mix(
         sources = store(weighting(totals).drop("source"))
         sources = sources.withColumn("target", _targets(sources, budget_share, max_epochs))
         sources = sources.withColumn("epochs", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
-        sources = materialize(sources.join(_last_draws(sizes, sources), "source_key", "left"))
+        sources = materialize(sources.join(_last_draws(sizes, sources, store), "source_key", "left"))
 
     once_more = F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False))
     planned = (
@@ -114,26 +114,25 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> Column
         level, n_capped = max(level, figures.free_words / figures.free_weight), figures.n_capped
 
 
-def _last_draws(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each source, the highest draw that is taken once more than its whole epochs."""
-    size, shift = F.col("size"), 64 - _STRATUM_BITS
-    sizes = sizes.select("source_key", "size", "draw", F.shiftright("draw", shift).alias("stratum"))
-    strata = sizes.groupBy("source_key", "stratum").agg(F.sum(size).alias("size"))
-    earlier = F.sum(size).over(Window.partitionBy("source_key").orderBy("stratum")) - size
-    wanted = F.col("target") - F.col("epochs") * F.col("source_size") - earlier
-    borders = (
-        strata.join(sources, "source_key")
-        .withColumn("wanted", wanted)
-        .where((F.col("wanted") > 0) & (F.col("wanted") <= size))
-        .select("source_key", "stratum", "wanted")
-    )
-    # Joined by source and stratum, even the largest source is spread over all tasks.
-    draws = sizes.join(borders, ["source_key", "stratum"])
-    draws = draws.groupBy("source_key", "stratum", "wanted", "draw").agg(F.sum(size).alias("size"))
-    midpoint = F.sum(size).over(Window.partitionBy("source_key", "stratum").orderBy("draw")) - size / 2
-    before_stratum = F.try_subtract(F.shiftleft("stratum", shift), F.lit(1))
-    return (
-        draws.withColumn("last_draw", F.when(midpoint <= F.col("wanted"), F.col("draw")).otherwise(before_stratum))
-        .groupBy("source_key")
-        .agg(F.max("last_draw").alias("last_draw"))
-    )
+def _last_draws(sizes: DataFrame, sources: DataFrame, store: Store) -> DataFrame:
+    """For each source, the highest draw that is taken once more than its whole epochs.
+
+    No source is sorted. Its words are added up by the leading bits of the draw, and only the stratum
+    in which the ``wanted`` words run out is looked into further, until that is a single draw.
+    """
+    size, wanted = F.col("size"), F.col("wanted")
+    borders = sources.select("source_key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("wanted"))
+    keys = ["source_key"]
+    for shift in range(64 - _BITS_PER_STEP, -1, -_BITS_PER_STEP):
+        stratum = F.shiftright("draw", shift)
+        strata = sizes.groupBy(*keys, stratum.alias("stratum"))
+        strata = strata.agg(F.sum(size).alias("size"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+        earlier = F.sum(size).over(Window.partitionBy("source_key").orderBy("stratum")) - size
+        strata = strata.join(borders.select(*keys, wanted), keys).withColumn("wanted", wanted - earlier)
+        borders = store(strata.where((wanted > 0) & (wanted <= size)).withColumn("prefix", F.col("stratum")))
+        if borders.where("lowest < highest").isEmpty():
+            break
+        keys = ["source_key", "prefix"]
+        sizes = sizes.withColumn("prefix", stratum).join(borders.select(*keys), keys, "left_semi")
+    last_draw = F.when(size <= 2 * wanted, F.col("lowest")).otherwise(F.try_subtract("lowest", F.lit(1)))
+    return borders.select("source_key", last_draw.alias("last_draw"))
