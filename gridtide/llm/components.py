@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.runtime import Store, join_groups
+from gridtide.llm.runtime import Store, in_few_files, join_groups
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
         lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("n_lower"))
         followed = edges.groupBy(F.col("root").alias("node")).agg(F.count("*").alias("n_higher"))
         # In a finished star, no node has two edges.
-        unsettled = store(lowest.join(followed, "node", "left").where("n_lower > 1 OR n_higher > 0"))
+        unsettled = store(in_few_files(lowest.join(followed, "node", "left").where("n_lower > 1 OR n_higher > 0")))
         if unsettled.isEmpty():
             return edges
 
@@ -27,4 +27,5 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
 
         with_lowest = large_star.join(large_star.groupBy("node").agg(F.min("root").alias("lowest")), "node")
         moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        edges = store(with_lowest.select(moved.alias("node"), F.col("lowest").alias("root")).distinct())
+        small_star = with_lowest.select(moved.alias("node"), F.col("lowest").alias("root"))
+        edges = store(in_few_files(small_star.distinct()))

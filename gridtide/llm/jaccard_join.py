@@ -3,7 +3,7 @@
 1. Texts with the same words are reduced to one *node*, so copies are never compared.
 2. Nodes that agree on a band of their MinHash signatures share a bucket. Each bucket is given a
    *home*, chosen so that overlapping buckets mostly get the same one and a text travels only once.
-3. A large home is split into the *circles* within which a pair can survive pruning at all. That
+3. A very large home is split into the *circles* within which a pair can survive pruning at all. That
    breaks up buckets of texts that only share some boilerplate.
 4. What is still large is cut into blocks, and every two blocks are a task of their own. There
    candidates are pruned and the rest verified. A task returns link counts and a spanning forest.
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from gridtide.llm.arrays import from_binary
 from gridtide.llm.components import connected_components
 from gridtide.llm.minhash import SKETCH, JaccardSettings, candidate_pairs, exact_jaccard, prune, sketch, wide_signature
-from gridtide.llm.runtime import Store, join_groups, materialize, per_text, scratch_tables, shelve, utf8
+from gridtide.llm.runtime import Store, in_few_files, join_groups, materialize, per_text, scratch_tables, shelve, utf8
 from gridtide.llm.texts import Texts
 
 # However short its texts, a block holds about this many at most.
 _BLOCK_TEXTS = 1024
 
+# A text is sent once per block of its home. Up to this many, that costs less than finding circles does.
+_MAX_UNSPLIT_BLOCKS = 8
+
 
 def similarity_classes(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id`` and ``n_links``.
@@ -90,7 +93,7 @@ def _seats(nodes: DataFrame, settings: JaccardSettings, store: Store) -> DataFra
     entries = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     visits = store(
-        join_groups(entries, store(buckets.where("size > 1")), "bucket", "size", spread_by="node")
+        join_groups(entries, store(in_few_files(buckets.where("size > 1"))), "bucket", "size", spread_by="node")
         .where("size > 1")
         .groupBy("node", "leader")
         .agg(F.expr("bit_or(shiftleft(1L, band))").alias("bands"))
@@ -98,25 +101,26 @@ def _seats(nodes: DataFrame, settings: JaccardSettings, store: Store) -> DataFra
 
     # A bucket's home is the smallest node that shares any bucket with its own smallest node.
     homes = visits.groupBy("node").agg(F.min("leader").alias("home")).withColumnRenamed("node", "leader")
-    homes = store(homes.join(visits.groupBy("leader").agg(F.count("*").alias("size")), "leader"))
+    homes = store(in_few_files(homes.join(visits.groupBy("leader").agg(F.count("*").alias("size")), "leader")))
     seats = join_groups(visits, homes, "leader", "size", spread_by="node").groupBy("node", "home")
     return seats.agg(F.bit_or("bands").alias("bands"))
 
 
 def _in_blocks(visitors: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
-    """Split the large homes by circle, and add the ``n_blocks`` that each visitor's home still needs."""
+    """Split the very large homes by circle, and add the ``n_blocks`` that each visitor's home still needs."""
     load = F.greatest(F.least(F.col("n_shingles") / settings.block_shingles, F.lit(0.5)), F.lit(1 / _BLOCK_TEXTS))
 
     def with_blocks(rows: DataFrame) -> DataFrame:
         homes = rows.groupBy("home").agg(F.ceil(F.sum(load)).cast("int").alias("n_blocks"), F.count("*").alias("size"))
-        return join_groups(rows, store(homes.where("n_blocks > 1")), "home", "size", "node").fillna({"n_blocks": 1})
+        large = store(in_few_files(homes.where("n_blocks > 1")))
+        return join_groups(rows, large, "home", "size", spread_by="node").fillna({"n_blocks": 1})
 
-    sized = with_blocks(visitors)
-    crowd = sized.where("n_blocks > 1").select(*visitors.columns)
+    sized, is_crowded = with_blocks(visitors), F.col("n_blocks") > _MAX_UNSPLIT_BLOCKS
+    crowd = sized.where(is_crowded).select(*visitors.columns)
     if crowd.isEmpty():
         return sized
     regrouped = crowd.join(_circles(crowd, settings, store), "node").withColumn("home", F.xxhash64("home", "circle"))
-    return sized.where("n_blocks = 1").unionByName(with_blocks(store(regrouped.drop("circle"))))
+    return sized.where(~is_crowded).unionByName(with_blocks(store(regrouped.drop("circle"))))
 
 
 def _circles(crowd: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:

@@ -54,6 +54,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: materialize(rows, files.join(folder, str(next(numbers))))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a result that is usually far smaller than its input before it is stored; a large one is split again."""
+    return rows.hint("rebalance", rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Column | str) -> DataFrame:
     """Left-join ``rows`` to a stored table with one narrow row per ``key``, however skewed the keys are.
 
