@@ -3,10 +3,10 @@
 1. Texts with the same words are reduced to one *node*, so copies are never compared.
 2. Nodes that agree on a band of their MinHash signatures share a bucket. Each bucket is given a
    *home*, chosen so that overlapping buckets mostly get the same one and a text travels only once.
-3. A very large home is split into the *circles* within which a pair can survive pruning at all. That
-   breaks up buckets of texts that only share some boilerplate.
-4. What is still large is cut into blocks, and every two blocks are a task of their own. There
-   candidates are pruned and the rest verified. A task returns link counts and a spanning forest.
+3. A large home is cut into blocks (see ``jaccard_blocks``), so that neither shared boilerplate nor
+   a great many near copies of one text make all of them meet.
+4. Two blocks that must meet are a task of their own. There candidates are pruned and the rest
+   verified. A task returns link counts and a spanning forest.
 5. The forests are joined into connected components.
 """
 
@@ -19,16 +19,11 @@ from pyspark.sql import functions as F
 
 from gridtide.llm.arrays import from_binary
 from gridtide.llm.components import connected_components
-from gridtide.llm.minhash import SKETCH, JaccardSettings, candidate_pairs, exact_jaccard, prune, sketch, wide_signature
+from gridtide.llm.jaccard_blocks import in_blocks
+from gridtide.llm.minhash import SKETCH, JaccardSettings, candidate_pairs, exact_jaccard, prune, sketch
 from gridtide.llm.runtime import Store, in_few_files, join_groups, materialize, per_text, scratch_tables, shelve, utf8
 from gridtide.llm.texts import Texts
 
-# However short its texts, a block holds about this many at most.
-_BLOCK_TEXTS = 1024
-
-# A text is sent once per block of its home. Up to this many, that costs less than finding circles does.
-_MAX_UNSPLIT_BLOCKS = 8
-
 
 def similarity_classes(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id`` and ``n_links``.
@@ -41,6 +36,20 @@ def similarity_classes(documents: DataFrame, settings: JaccardSettings = Jaccard
     nothing. Long texts are compared whole. Rows with the same id are one document, whose text is
     the one with the least hash; rows without an id and other columns are ignored.
     """
+    return _classes(documents, settings, count_links=True)
+
+
+def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+    """Keep, unchanged, one row of the smallest ``doc_id`` in each similarity class. Rows without an id all stay."""
+    rows, restore = shelve(documents, "doc_id", "text")
+    followers = _classes(rows, settings, count_links=False).where("class_id < doc_id").select("doc_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    leaders = rows.where(F.col("doc_id").isNotNull()).join(followers, "doc_id", "left_anti")
+    return restore(leaders.withColumn("place", place).where("place = 1")).union(restore(rows.where("doc_id IS NULL")))
+
+
+def _classes(documents: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
+    """Without ``count_links``, fewer pairs are compared and the result has no ``n_links``."""
     spark = documents.sparkSession
     documents = documents.where(F.col("doc_id").isNotNull())
     documents = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -59,7 +68,10 @@ def similarity_classes(documents: DataFrame, settings: JaccardSettings = Jaccard
             .join(documents.select(F.col("doc_id").alias("node"), "text_hash", "text"), ["node", "text_hash"])
             .dropDuplicates(["node", "text_hash", "home"])
         )
-        links = store(_verified_links(_in_blocks(visitors, settings, store), settings))
+        visitors, cores = in_blocks(visitors, settings, store, count_links)
+        links = store(_verified_links(visitors, settings))
+        if cores is not None:
+            links = links.unionByName(cores)
         classes = store(
             nodes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
             .where("n_copies > 1 OR n_links > 0")
@@ -73,16 +85,8 @@ def similarity_classes(documents: DataFrame, settings: JaccardSettings = Jaccard
         )
         classified = join_groups(members, classes, "fingerprint", "n_copies", spread_by="doc_id")
         classified = classified.withColumn("class_id", F.coalesce("class_id", "doc_id")).fillna({"n_links": 0})
-        return materialize(classified.select("doc_id", "class_id", "n_links"))
-
-
-def drop_near_duplicates(documents: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
-    """Keep, unchanged, one row of the smallest ``doc_id`` in each similarity class. Rows without an id all stay."""
-    rows, restore = shelve(documents, "doc_id", "text")
-    followers = similarity_classes(rows, settings).where("class_id < doc_id").select("doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    leaders = rows.where(F.col("doc_id").isNotNull()).join(followers, "doc_id", "left_anti")
-    return restore(leaders.withColumn("place", place).where("place = 1")).union(restore(rows.where("doc_id IS NULL")))
+        classified = classified.select("doc_id", "class_id", "n_links")
+        return materialize(classified if count_links else classified.drop("n_links"))
 
 
 def _seats(nodes: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
@@ -106,52 +110,13 @@ def _seats(nodes: DataFrame, settings: JaccardSettings, store: Store) -> DataFra
     return seats.agg(F.bit_or("bands").alias("bands"))
 
 
-def _in_blocks(visitors: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
-    """Split the very large homes by circle, and add the ``n_blocks`` that each visitor's home still needs."""
-    load = F.greatest(F.least(F.col("n_shingles") / settings.block_shingles, F.lit(0.5)), F.lit(1 / _BLOCK_TEXTS))
-
-    def with_blocks(rows: DataFrame) -> DataFrame:
-        homes = rows.groupBy("home").agg(F.ceil(F.sum(load)).cast("int").alias("n_blocks"), F.count("*").alias("size"))
-        large = store(in_few_files(homes.where("n_blocks > 1")))
-        return join_groups(rows, large, "home", "size", spread_by="node").fillna({"n_blocks": 1})
-
-    sized, is_crowded = with_blocks(visitors), F.col("n_blocks") > _MAX_UNSPLIT_BLOCKS
-    crowd = sized.where(is_crowded).select(*visitors.columns)
-    if crowd.isEmpty():
-        return sized
-    regrouped = crowd.join(_circles(crowd, settings, store), "node").withColumn("home", F.xxhash64("home", "circle"))
-    return sized.where(~is_crowded).unionByName(with_blocks(store(regrouped.drop("circle"))))
-
-
-def _circles(crowd: DataFrame, settings: JaccardSettings, store: Store) -> DataFrame:
-    """Give nodes that could survive pruning as a pair the same ``circle``, and leave out most that have no partner.
-
-    A pair survives only if m of its n MinHash values match. Two such nodes then share one of their
-    n - m + 1 rarest values, so the frequent values of boilerplate need not connect anything.
-    """
-    signature = per_text(crowd.sparkSession, partial(wide_signature, settings), "array<long>")
-    values = store(crowd.select("node", "text").dropDuplicates(["node"]).select("node", signature.alias("values")))
-    values = values.select("node", F.explode("values").alias("value"))
-    shared = values.groupBy("value").agg(F.min("node").alias("root"), F.count("*").alias("size")).where("size > 1")
-    n_rarest = settings.n_hashes - settings.fewest_matches[settings.n_hashes] + 1
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("size", "value", "root"))), 1, n_rarest)
-    edges = store(
-        join_groups(values, store(shared), "value", "size", spread_by="node")
-        .groupBy("node")
-        .agg(F.array_distinct(F.array_compact(rarest.root)).alias("roots"))
-        .select("node", F.explode("roots").alias("root"))
-    )
-    connected = edges.select("node").distinct().join(connected_components(edges, store), "node", "left")
-    return connected.select("node", F.coalesce("root", "node").alias("circle"))
-
-
 def _verified_links(visitors: DataFrame, settings: JaccardSettings) -> DataFrame:
     """For each two blocks and each ``node`` with links between them, their number and its local ``root``."""
     visitors = (
-        visitors.withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
+        visitors.withColumn("core", F.coalesce("core", "node"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("home", "low", "high", "block", "node", "n_copies", "bands", "signature", utf8().alias("text"))
+        .select("home", "low", "high", "block", "node", "core", "n_copies", "bands", "signature", utf8().alias("text"))
     )
 
     def compare(visitors: pa.Table) -> pa.Table:
@@ -166,7 +131,8 @@ def _compare_blocks(visitors: pa.Table, settings: JaccardSettings) -> pa.Table:
     left, right = (np.flatnonzero(block == visitors[side][0].as_py()) for side in ("low", "high"))
     signatures = from_binary(visitors["signature"], np.uint16)[0].reshape(len(node), -1)
 
-    pairs = prune(candidate_pairs(signatures, bands, left, right, settings), signatures, settings)
+    pairs, core = candidate_pairs(signatures, bands, left, right, settings), visitors["core"].to_numpy()
+    pairs = prune(pairs[:, core[pairs[0]] != core[pairs[1]]], signatures, settings)
     if pairs.size:
         involved = np.bincount(pairs.ravel(), minlength=len(node)) > 0
         texts = Texts(*from_binary(visitors["text"].filter(involved)))

@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -145,6 +146,30 @@ def exact_jaccard(pairs: np.ndarray, texts: Texts, shingle_words: int) -> np.nda
     return common / (sizes[pairs].sum(axis=0) - common)
 
 
+def majority_shingles(texts: Texts, shingle_words: int) -> pa.Array:
+    """The shingles, spelled out, that more than half of the texts have."""
+    shingles, _, shingle_of = _spelled_sets(texts, shingle_words)
+    return shingles.filter(2 * np.bincount(shingle_of) > len(texts))
+
+
+def distances_to(centre: pa.Array, texts: Texts, shingle_words: int) -> np.ndarray:
+    """One minus the Jaccard similarity of each text with words to a set of spelled shingles."""
+    shingles, text_of, shingle_of = _spelled_sets(texts, shingle_words)
+    in_centre = pc.is_in(shingles, value_set=centre).to_numpy(zero_copy_only=False)
+    common = np.bincount(text_of, in_centre[shingle_of])
+    return 1 - common / (np.bincount(text_of) + len(centre) - common)
+
+
+def _spelled_sets(texts: Texts, shingle_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct shingles with spaces between their words, and which text has which, once each."""
+    words = Words(texts)
+    windows, starts, bounds = _shingles(np.arange(1, len(words) + 1), words.bounds, shingle_words)
+    spellings = pa.concat_arrays([pa.array([b""]), words.values()])
+    coded = pc.binary_join_element_wise(*map(spellings.take, windows[starts].T), b" ").dictionary_encode()
+    entries, _ = count_distinct(owners(bounds) << 32 | coded.indices.to_numpy())
+    return coded.dictionary, entries >> 32, entries & 0xFFFFFFFF
+
+
 def _min_hashes(
     word_hashes: np.ndarray, word_bounds: np.ndarray, settings: JaccardSettings, dtype: type
 ) -> tuple[np.ndarray, np.ndarray]:

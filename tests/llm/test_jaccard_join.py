@@ -10,7 +10,7 @@ import pytest
 from gridtide.llm import jaccard_join
 from gridtide.llm.arrays import from_binary
 from gridtide.llm.jaccard_join import drop_near_duplicates, similarity_classes
-from gridtide.llm.minhash import JaccardSettings, posteriors, prune, sketch
+from gridtide.llm.minhash import JaccardSettings, distances_to, majority_shingles, posteriors, prune, sketch
 from gridtide.llm.texts import in_chunks
 from tests.llm.corpus import ODD_ROWS, frame, listed, prose, spaced_words, with_columns_named, words
 
@@ -47,6 +47,19 @@ def rows() -> list[tuple]:
     return [*enumerate(texts), *ODD_ROWS]
 
 
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """Is filled with the number of comparing tasks that each text is sent to."""
+    sent, verify = [], jaccard_join._verified_links
+
+    def counting(visitors, settings):
+        sent.extend(row.n_blocks for row in visitors.select("n_blocks").collect())
+        return verify(visitors, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified_links", counting)
+    return sent
+
+
 def test_classes_and_links_equal_those_of_all_pairs(spark, rows):
     assert listed(similarity_classes(frame(spark, rows))) == classes_by_hand(rows)
 
@@ -56,21 +69,42 @@ def test_cutting_groups_into_blocks_changes_nothing(frugal_spark, rows):
     assert listed(found) == classes_by_hand(rows)
 
 
-def test_texts_that_share_only_boilerplate_are_not_compared_block_by_block(spark, monkeypatch):
+def test_texts_that_share_only_boilerplate_are_not_compared_block_by_block(spark, texts_sent):
     rows = [(doc_id, f"{prose(80, -1)} {prose(80, 10 + doc_id)}") for doc_id in range(900)]
     rows += [(1000 + doc_id, f"{text} Edited.") for doc_id, text in rows[:30]]
-    texts_sent, verify = [], jaccard_join._verified_links
-
-    def counting(visitors, settings):
-        texts_sent.extend(row.n_blocks for row in visitors.select("n_blocks").collect())
-        return verify(visitors, settings)
-
-    monkeypatch.setattr(jaccard_join, "_verified_links", counting)
     found = similarity_classes(frame(spark, rows), JaccardSettings(block_shingles=1500))
     assert listed(found) == listed([(doc_id, doc_id % 1000, int(doc_id % 1000 < 30)) for doc_id, _ in rows])
     assert sum(texts_sent) < len(rows) / 3
 
 
+def test_links_among_many_close_copies_are_counted_without_comparing_them(spark, texts_sent):
+    draw, original = random.Random(1), words(150, 5)
+    texts = [edited(original, 1, draw) for _ in range(300)] + [edited(original, n, draw) for n in (2, 2, 3, 3, 4, 5)]
+    rows = list(enumerate([*texts, *texts[:20], *texts[-3:]]))
+    found = similarity_classes(frame(spark, rows), JaccardSettings(block_shingles=1500))
+    assert listed(found) == classes_by_hand(rows)
+    # If all thirty blocks met, each text would be sent thirty times.
+    assert sum(texts_sent) < 2 * len(texts)
+
+
+def test_copies_that_are_linked_only_through_their_original_are_dropped_without_comparing_them(spark, texts_sent):
+    draw, original = random.Random(2), words(150, 6)
+    texts = [edited(original, n, draw) for n in [3] * 70 + [4, 5, 6, 7]]
+    rows = list(enumerate([*texts, " ".join(original)]))
+    left = drop_near_duplicates(frame(spark, rows), JaccardSettings(block_shingles=1500))
+    leaders = {(class_id,) for _, class_id, _ in classes_by_hand(rows)}
+    assert listed(left, "doc_id") == listed(leaders) and 1 < len(leaders) <= 5
+    assert sum(texts_sent) < 2 * len(rows)
+
+
+def test_distances_to_the_majority_are_those_of_the_shingle_sets():
+    texts = next(in_chunks(pa.array(["a b c d", "A  b c\nx", "a b c d a b", "a"])))
+    centre = majority_shingles(texts, 2)
+    assert centre.to_pylist() == [b"a b", b"b c"]
+    assert distances_to(centre, texts, 2) == pytest.approx([1 / 3, 1 / 3, 1 / 2, 1])
+    assert distances_to(centre[:0], texts, 2).tolist() == [1, 1, 1, 1]
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(spark):
     first, second = words(104, 1), words(104, 2)
     # 80 and 79 of 100 shingles.
