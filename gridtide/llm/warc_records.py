@@ -4,6 +4,7 @@ A compressed archive has one gzip member per record. Members written here state
 the ``sl`` extra field, so a reader that has seen the headers can jump over the rest without inflating it.
 """
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
@@ -11,6 +12,7 @@ from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_CHUNK_HEAD = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 # A gzip header with only an extra field, up to the two lengths in its "sl" subfield.
 _SKIPPABLE_HEADER = _GZIP_MAGIC + b"\x08\x04" + bytes(5) + b"\xff\x0c\x00sl\x08\x00"
@@ -62,7 +64,10 @@ class Record:
             raise DamagedArchive(f"the record at byte {offset} is cut off")
 
     def content(self) -> tuple[int | None, dict[str, str] | None, bytes]:
-        """Decode the block: the status and headers of its HTTP message, if it is one, and the payload."""
+        """Decode the block: the status and headers of its HTTP message, if it is one, and the payload.
+
+        A body that was sent in chunks is put together. Its content encoding stays, as payload digests assume.
+        """
         parts, missing = [self._block_start], self._block_bytes - len(self._block_start)
         while missing > 0:
             parts.append(self._decode(missing))
@@ -75,8 +80,10 @@ class Record:
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return None, None, block
         head, _, payload = block.partition(_BLANK_LINE)
-        status = b"".join(head.split(None, 2)[1:2])
-        return int(status) if len(status) == 3 and status.isdigit() else None, _fields(head), payload
+        status, fields = b"".join(head.split(None, 2)[1:2]), _fields(head)
+        if fields.get("transfer-encoding", "").lower().endswith("chunked"):
+            payload = _joined_chunks(payload)
+        return int(status) if len(status) == 3 and status.isdigit() else None, fields, payload
 
     def end(self) -> int:
         """Where the next record starts. Only a gzip member that does not state its length is inflated for this."""
@@ -127,6 +134,18 @@ def _stated_length(member: bytes) -> int | None:
     return int.from_bytes(member[16:20], "little") if has_skip_field else None
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The data of a chunked body. Any other stays as it is, since some crawlers join chunks but keep the header."""
+    chunks, place = [], 0
+    while head := _CHUNK_HEAD.match(body, place):
+        size = int(head[1], 16)
+        if not size:
+            return b"".join(chunks)
+        place = head.end() + size
+        chunks.append(body[head.end() : place])
+    return body
+
+
 def _fields(head: bytes) -> dict[str, str]:
     """The named fields after a first line. Folded lines are joined, and so are the values of a repeated name."""
     fields = {}

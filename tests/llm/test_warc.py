@@ -124,6 +124,22 @@ def test_archives_of_other_writers_are_read(tmp_path):
     assert notes == ["one two, 3"] * 2
 
 
+@pytest.mark.parametrize(
+    "encoding, body, payload",
+    [
+        ("Chunked", b"3\r\n<p>\r\nA;note=1\r\n\r\n0\r\n\r\nabc\r\n0\r\nExpires: 0\r\n\r\n", b"<p>\r\n0\r\n\r\nabc"),
+        ("chunked", b"0\r\n\r\n", b""),
+        ("chunked", b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        ("chunked", b"ff\r\ncut off", b"ff\r\ncut off"),
+        ("identity", b"1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+    ],
+)
+def test_a_body_sent_in_chunks_is_put_together(tmp_path, encoding, body, payload):
+    message = f"HTTP/1.1 200 OK\r\nTransfer-Encoding: {encoding}\r\n\r\n".encode() + body
+    (tmp_path / "a.warc.gz").write_bytes(frame_record({"Content-Type": "application/http"}, message))
+    assert [row["payload"] for row in scan(tmp_path)] == [payload]
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_an_archive_cut_anywhere_in_a_record_is_reported_or_read_up_to_there(tmp_path, compress):
     first, second = record("response", b"whole", compress), record("response", prose(150, 0).encode(), compress)
