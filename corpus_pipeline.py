@@ -9,11 +9,11 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide import files
+from gridtide.cluster import materialize, new_folder
 from gridtide.llm.decontamination import decontaminate
 from gridtide.llm.jaccard_join import drop_near_duplicates
 from gridtide.llm.mixing import mix_documents, weights_in_turn
 from gridtide.llm.queries import SOURCE_WEIGHTS, TOKEN_FOLDER_SETTING, toxicity_model, write_and_verify_tokens
-from gridtide.llm.runtime import materialize, new_folder
 from gridtide.llm.tables import read_table
 from gridtide.llm.toxicity import drop_toxic
 from gridtide.session import build_session

@@ -1,30 +1,53 @@
-"""Random forests, trained by MLlib over all training rows.
+"""Random forests, grown level by level over all training rows.
 
-MLlib spreads rows over tasks, and every task ships a histogram of every open node. With deep trees
-those histograms outweigh the rows, so more partitions alone do not make a fit faster. A forest is
-therefore fitted as several *groves* of trees at the same time, each over all rows in a few large
-partitions. Trees are independent of each other, so this changes nothing about the model.
+The rows are binned and stored once, at a byte per feature. For each level, one task per partition of rows
+and *grove* of trees counts its rows into histograms of the open nodes. These are shuffled by tree, added
+up and searched for the best splits; only the splits reach the driver.
+
+With deep trees, plain histograms outweigh the rows many times over. Partitions are therefore large, only
+filled cells are sent, and of two siblings only the lighter is counted. Bootstrap samples are drawn anew
+from the seed for each level, so nothing is stored per row and tree.
 """
 
 import math
-import random
-import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridtide import files
-from gridtide.cluster import checkpoint, side_by_side
-from gridtide.models import TARGET
+from gridtide.cluster import checkpoint, materialize, shared_folder, supply_package
+from gridtide.models import TARGET, trees
 from gridtide.models.split import Split
 from gridtide.sinks.tables import Table
 
-# A gain below this share of the squared prices comes from rounding and is no reason to split.
-_ROUNDING_NOISE = 1e-13
+# Targets are counted in so many steps of their range, which makes their sums exact.
+_TARGET_STEPS = 1 << 28
+
+# The borders of the bins are quantiles of about so many training rows, or of the square of the bins if that is more.
+_QUANTILE_ROWS = 10_000
+
+# So many rows go down a tree together; they fit a processor's cache.
+_BLOCK_ROWS = 32_768
+
+_PIECES = "block long, places binary, bins binary, targets binary"
+_HISTOGRAMS = "tree long, batch long, histogram binary"
+_SAVED_TREES = pa.schema(
+    {"number": pa.int32(), "depth": pa.int32()}
+    | dict.fromkeys(["feature", "left"], pa.list_(pa.int64()))
+    | dict.fromkeys(["threshold", "value", "gain"], pa.list_(pa.float64()))
+)
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -42,93 +65,263 @@ class ForestSettings:
     bins: int = 64
     min_leaf_rows: int = 1
     grove_trees: int = 10
-    partition_rows: int = 100_000
+    partition_rows: int = 2_000_000
     histogram_mb: int = 48
 
 
-@dataclass(frozen=True)
+class Tree(NamedTuple):
+    """A tree's nodes. Rows up to a node's ``threshold`` go to ``left``, others to the node after that.
+
+    A leaf leads to itself and predicts its ``value``. ``gain`` is in proportion to the squared error a split removes.
+    """
+
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
 class Forest:
     """A fitted forest with its features in order and the range of its training prices.
 
-    Without training rows it has no ``groves``.
+    Without training rows it has no ``trees``.
     """
 
     features: list[str]
-    groves: tuple[RandomForestRegressionModel, ...] = ()
+    trees: tuple[Tree, ...] = ()
     low: float = 0.0
     high: float = 0.0
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, the mean of all trees, to rows that have all features. Without trees no rows return."""
-        if not self.groves:
+        if not self.trees:
             return rows.limit(0).withColumn("predicted", F.lit(None).cast("double"))
-        scored = _with_vector(rows, self.features).withColumn("tree_sum", F.lit(0.0))
-        for grove in self.groves:
-            tree_sum = F.col("tree_sum") + F.col("prediction") * grove.getNumTrees
-            scored = grove.transform(scored).withColumn("tree_sum", tree_sum).drop("prediction")
-        mean = F.col("tree_sum") / sum(grove.getNumTrees for grove in self.groves)
+        supply_package(rows.sparkSession)
+        shared = rows.sparkSession.sparkContext.broadcast(self.trees)
+
+        def mean_of_trees(features: pa.Array) -> pa.Array:
+            values, each, total = _as_matrix(features), np.arange(len(features)), np.zeros(len(features))
+            for tree in shared.value:
+                leaves = trees.descend(values, each, tree.feature, tree.threshold, tree.left, tree.depth)
+                total += tree.value.take(leaves)
+            return pa.array(total / len(shared.value))
+
+        mean = F.arrow_udf(mean_of_trees, "double")(_features(self.features))
         # A mean of equal prices can miss them by a last bit; this keeps predictions inside the prices seen.
         bounded = F.least(F.greatest(mean, F.lit(self.low)), F.lit(self.high))
-        return scored.select(*rows.columns, bounded.alias("predicted"))
+        return rows.select(*rows.columns, bounded.alias("predicted"))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each ``feature``'s share of the squared error that the splits remove, and its ``place``."""
-        sums = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        shares = (sums / (sums.sum() or 1)).tolist() if self.groves else []
+        gains = (np.bincount(tree.feature, tree.gain, len(self.features)) for tree in self.trees)
+        sums = sum(of_tree / (of_tree.sum() or 1) for of_tree in gains)
+        shares = (sums / (sums.sum() or 1)).tolist() if self.trees else []
         ranking = sorted(zip(self.features, shares), key=lambda entry: (-entry[1], entry[0]))
         rows = [F.struct(*map(F.lit, (*entry, place))) for place, entry in enumerate(ranking, start=1)]
         return spark.tvf.inline(F.array(*rows).cast("array<struct<feature string, importance double, place int>>"))
 
     def save(self, table: Table) -> None:
-        """Store the groves in new folders, then point the table at them; a stop keeps the old forest in force."""
-        spark, model = table.spark, f"model-{uuid.uuid4().hex}"
-        folders = {f"{model}/{number}": grove for number, grove in enumerate(self.groves)}
-        side_by_side(spark, *(partial(grove.save, files.join(table.path, name)) for name, grove in folders.items()))
-        pointer = [F.lit(self.features), F.lit(list(folders)).cast("array<string>"), F.lit(self.low), F.lit(self.high)]
-        table.replace(spark.range(0, 1, 1, 1).select(*pointer).toDF("features", "folders", "low", "high"))
+        """Replace the table with one row per tree, or one without a tree; a stop keeps the old forest in force."""
+        spark = table.spark
+        shared = spark.sparkContext.broadcast([tree._asdict() for tree in self.trees] or [dict.fromkeys(Tree._fields)])
+
+        def as_rows(numbers: Batches) -> Batches:
+            for row in _records(numbers):
+                yield pa.RecordBatch.from_pylist([{"number": row["id"], **shared.value[row["id"]]}], _SAVED_TREES)
+
+        supply_package(spark)
+        rows = spark.range(max(len(self.trees), 1)).mapInArrow(as_rows, from_arrow_schema(_SAVED_TREES))
+        table.replace(rows.withColumns({name: F.lit(getattr(self, name)) for name in ("features", "low", "high")}))
+        shared.destroy()
 
     @staticmethod
     def load(table: Table) -> "Forest":
         """The forest last saved to the table."""
-        features, folders, low, high = table.read().first()
-        loads = (partial(RandomForestRegressionModel.load, files.join(table.path, folder)) for folder in folders)
-        return Forest(features, tuple(side_by_side(table.spark, *loads)), low, high)
+        saved = table.read()
+        if "threshold" not in saved.columns:
+            raise ValueError(f"the forest in {table.path} has an older format; train it again")
+        features, low, high = saved.select("features", "low", "high").first()
+        rows = saved.where("depth IS NOT NULL").toArrow().sort_by("number")
+        arrays = ([nodes.values.to_numpy() for nodes in rows[name]] for name in Tree._fields[1:])
+        return Forest(features, tuple(map(Tree, rows["depth"].to_pylist(), *arrays)), low, high)
 
 
 def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> Forest:
     """Fit a forest to the training rows.
 
-    The bootstrap draws follow the layout of the rows. That layout depends only on the rows
-    themselves, so the same rows and settings draw the same samples on any cluster.
+    The bootstrap draws follow the rows' numbers and all sums are exact, so the same rows and settings
+    give the same forest on any cluster.
     """
     if split.train_rows == 0:
         return Forest(features)
-    low, high = split.train.agg(F.min(TARGET), F.max(TARGET)).first()
+    if settings.depth < 0 or settings.bins < 2 or min(settings.trees, settings.min_leaf_rows) < 1:
+        raise ValueError(f"no forest can be grown with {settings}")
+    supply_package(split.rows.sparkSession)
+    train = split.train.select("row_no", _features(features).alias("features"), F.col(TARGET).cast("double"))
+    low, high, mean = train.agg(F.min(TARGET), F.max(TARGET), F.avg(TARGET)).first()
+    drawn = F.pmod(F.xxhash64("row_no", F.lit(settings.seed)), split.train_rows) < max(_QUANTILE_ROWS, settings.bins**2)
+    sample = _as_matrix(train.where(drawn).toArrow()["features"].combine_chunks())
+    thresholds = [_thresholds(values, settings.bins) for values in sample.T]
+    fit = _Fit(settings, thresholds, low, (high - low) / _TARGET_STEPS or 1.0)
+
     partitions = math.ceil(split.train_rows / settings.partition_rows)
-    laid_out = split.train.repartition(partitions, "row_no").sortWithinPartitions("row_no")
-    examples = checkpoint(_with_vector(laid_out, features).select("feature_vector", TARGET))
-
-    def fit_grove(trees: int, seed: int) -> RandomForestRegressionModel:
-        regressor = RandomForestRegressor(
-            featuresCol="feature_vector",
-            labelCol=TARGET,
-            numTrees=trees,
-            maxDepth=settings.depth,
-            maxBins=settings.bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=_ROUNDING_NOISE * max(low * low, high * high),
-            featureSubsetStrategy="all",
-            seed=seed,
-            cacheNodeIds=True,
-            maxMemoryInMB=settings.histogram_mb,
-        )
-        return regressor.fit(examples)
-
-    seeds = random.Random(settings.seed)
-    sizes = (min(settings.grove_trees, left) for left in range(settings.trees, 0, -settings.grove_trees))
-    groves = side_by_side(examples.sparkSession, *(partial(fit_grove, size, seeds.getrandbits(31)) for size in sizes))
-    return Forest(features, tuple(groves), low, high)
-
-
-def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=features, outputCol="feature_vector").transform(rows)
+    pieces = train.mapInArrow(fit.bin_rows, _PIECES)
+    pieces = checkpoint(pieces.repartitionById(partitions, (F.col("block") % partitions).cast("int")))
+    # A tree whose sample happens to be empty keeps this root, and so predicts the training mean.
+    root = np.zeros(1, trees.NODE)
+    root["mean"] = np.rint((mean - low) / fit.step)
+    return Forest(features, tuple(map(fit.finished, _grow(pieces, fit, root))), low, high)
+
+
+def _grow(pieces: DataFrame, fit: "_Fit", root: np.ndarray) -> list[np.ndarray]:
+    """The nodes of each tree. A level's histograms are stored only until the next level has been derived from them."""
+    spark, settings = pieces.sparkSession, fit.settings
+    groves = math.ceil(settings.trees / settings.grove_trees)
+    tasks = pieces.crossJoin(spark.range(0, groves, 1, groves).toDF("grove").hint("shuffle_replicate_nl"))
+    nodes = [root] * settings.trees
+    opened = {(tree, 0): trees.Siblings(np.arange(1), np.arange(0)) for tree in range(settings.trees)}
+    parents = None
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        for depth in range(max(settings.depth, 1)):
+            level = spark.sparkContext.broadcast((depth, nodes, opened))
+            histograms = tasks.mapInArrow(partial(fit.count_rows, level), _HISTOGRAMS)
+            if depth:
+                histograms = histograms.unionByName(parents, allowMissingColumns=True)
+            by_tree = histograms.repartitionById(spark.sparkContext.defaultParallelism, F.col("tree").cast("int"))
+            by_tree = by_tree.sortWithinPartitions("tree", "batch")
+            chosen = by_tree.mapInArrow(partial(fit.choose_splits, level), f"{_HISTOGRAMS}, splits binary")
+            parents = materialize(chosen, files.join(folder, str(depth)))
+            level.destroy()
+            if depth:
+                files.remove(spark, files.join(folder, str(depth - 1)))
+            opened = {}
+            for tree, batch, splits in sorted(parents.select("tree", "batch", "splits").collect()):
+                nodes[tree], leaves = trees.with_splits(nodes[tree], np.frombuffer(splits, trees.SPLIT))
+                if len(leaves.counted):
+                    opened[tree, batch] = leaves
+            if not opened:
+                break
+    return nodes
+
+
+@dataclass(frozen=True, eq=False)
+class _Fit:
+    """The tasks of one fit. A target is ``low`` plus a whole number of ``step``.
+
+    A *batch* is as many open nodes of one tree as fit in memory; it is named after their first parent.
+    """
+
+    settings: ForestSettings
+    thresholds: list[np.ndarray]
+    low: float
+    step: float
+
+    @property
+    def width(self) -> int:
+        return max(map(len, self.thresholds)) + 1
+
+    def bin_rows(self, batches: Batches) -> Batches:
+        """Turn training rows into pieces of blocks, which know their rows' places in the block."""
+        for batch in batches:
+            values, targets = _as_matrix(batch["features"]), batch[TARGET].to_numpy(zero_copy_only=False)
+            if not np.isfinite(targets).all():
+                raise ValueError(f"every training row needs a finite {TARGET}")
+            bins = np.column_stack(list(map(np.searchsorted, self.thresholds, values.T)))
+            block_rows = min(_BLOCK_ROWS, self.settings.partition_rows)
+            blocks, places = np.divmod(batch["row_no"].to_numpy() - 1, block_rows)
+            columns = {
+                "places": places.astype(np.uint16),
+                "bins": bins.astype(trees.bin_type(self.width)),
+                "targets": np.rint((targets - self.low) / self.step).astype(np.int32),
+            }
+            for block in np.unique(blocks).tolist():
+                yield _record(block=block, **{name: held[blocks == block].tobytes() for name, held in columns.items()})
+
+    def count_rows(self, level: Broadcast, batches: Batches) -> Batches:
+        """The histogram of each open batch of a grove, over one partition of rows."""
+        depth, nodes, opened = level.value
+        for grove, pieces in groupby(sorted(_records(batches), key=itemgetter("grove", "block")), itemgetter("grove")):
+            blocks = [self._as_block(number, list(parts)) for number, parts in groupby(pieces, itemgetter("block"))]
+            for (tree, batch), siblings in opened.items():
+                if tree // self.settings.grove_trees == grove:
+                    sample = ((block, trees.times_drawn(self.settings.seed, tree, block)) for block in blocks)
+                    histogram = trees.count(sample, nodes[tree], depth, siblings.counted, self.width)
+                    yield _record(tree=tree, batch=batch, histogram=trees.pack(histogram))
+
+    def choose_splits(self, level: Broadcast, batches: Batches) -> Batches:
+        """Add up each batch's histograms, and give the splits of its nodes with their histograms, in new batches."""
+        (depth, _, opened), settings, features = level.value, self.settings, len(self.thresholds)
+        # Each of two siblings has a weight and a total of eight bytes in every bin.
+        pairs = max((settings.histogram_mb << 20) // (32 * features * self.width), 1)
+        for (tree, batch), parts in groupby(_records(batches), itemgetter("tree", "batch")):
+            siblings = opened.get((tree, batch))
+            if siblings is None:
+                continue
+            counted, derived = (np.zeros((2, features, len(side), self.width), np.int64) for side in siblings)
+            for part in parts:
+                trees.add_packed(derived if part.get("splits") else counted, part["histogram"])
+            if depth:
+                derived -= counted
+            histogram = np.concatenate([counted, derived], axis=2)
+            splits = trees.best_splits(histogram, np.concatenate(siblings), settings.min_leaf_rows)
+            splits["gain"] *= depth < settings.depth
+            # A root is reported even without a split, because no parent has told its mean.
+            reported = np.flatnonzero(splits["gain"] > 0 if depth else splits["weights"].any(axis=1))
+            for start in range(0, len(reported), pairs):
+                some = reported[start : start + pairs]
+                kept = trees.pack(histogram.take(some, axis=2)) if depth + 1 < settings.depth else b""
+                made = splits[some]
+                yield _record(tree=tree, batch=int(made["node"][0]), histogram=kept, splits=made.tobytes())
+
+    def finished(self, nodes: np.ndarray) -> Tree:
+        """The tree over the features' and the target's own units."""
+        feature, left, is_split = nodes["feature"].astype(np.int64), nodes["left"].astype(np.int64), nodes["gain"] > 0
+        threshold, starts = np.full(len(nodes), np.inf), np.cumsum([0, *map(len, self.thresholds)])
+        threshold[is_split] = np.concatenate(self.thresholds)[(starts[feature] + nodes["cut"])[is_split]]
+        depth, level = 0, np.arange(1)
+        while len(level := left[level[is_split[level]]]):
+            depth, level = depth + 1, np.concatenate([level, level + 1])
+        return Tree(depth, feature, threshold, left, self.low + nodes["mean"] * self.step, nodes["gain"].copy())
+
+    def _as_block(self, number: int, pieces: list[dict]) -> trees.Block:
+        def joined(name: str, kind: np.dtype) -> np.ndarray:
+            return np.frombuffer(b"".join(piece.pop(name) for piece in pieces), kind)
+
+        order = np.argsort(joined("places", np.uint16), kind="stable")
+        bins = joined("bins", trees.bin_type(self.width)).reshape(len(order), -1)
+        return trees.Block(number, bins.take(order, axis=0), joined("targets", np.int32).take(order))
+
+
+def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between neighbouring values: all if they are few, else those that make bins of about equal counts."""
+    distinct, counts = np.unique(values, return_counts=True)
+    ends, through = [], np.cumsum(counts).tolist()
+    for at in range(len(distinct) - 1):
+        wanted = (len(ends) + 1) * len(values) / bins
+        if len(distinct) <= bins or abs(through[at] - wanted) < abs(through[at + 1] - wanted):
+            ends.append(at)
+    below, above = distinct[ends], distinct[1:][ends]
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)
+
+
+def _features(names: list[str]) -> Column:
+    return F.struct(*(F.col(name).cast("double").alias(f"feature_{at}") for at, name in enumerate(names)))
+
+
+def _as_matrix(features: pa.StructArray) -> np.ndarray:
+    values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in features.flatten()])
+    if np.isnan(values).any():
+        raise ValueError("a forest takes only rows that have all features")
+    return values
+
+
+def _records(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+
+
+def _record(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values])

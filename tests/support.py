@@ -4,11 +4,12 @@ import csv
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from statistics import fmean
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -81,6 +82,26 @@ def folders_read() -> Iterator[set[str]]:
         yield seen
 
 
+class Shuffled(NamedTuple):
+    rows: int
+    bytes: int
+
+
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """Run an action and tell what its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    return Shuffled(sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages))
+
+
 def run_sql(folder, sql: str) -> pa.Table:
     """Run DuckDB SQL over the landed tables of a folder."""
     with duckdb.connect() as connection:

@@ -1,9 +1,14 @@
 """Linear fits against numpy, and forests by their held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
+from gridtide.models import trees
 from gridtide.models.forest import Forest, ForestSettings, fit_forest
 from gridtide.models.least_squares import fit_linear
 from gridtide.models.scoring import held_out_predictions
@@ -13,7 +18,7 @@ from gridtide.plans.forecast.features import FEATURES
 from gridtide.plans.forecast.sql import PRICE_FORECAST_FEATURES
 from gridtide.sinks.tables import Table
 from gridtide.workspace import Workspace
-from tests.support import HOUR, assert_close, at, earlier_and_later, error_measures, frame, rows_of, run_sql
+from tests.support import HOUR, assert_close, at, earlier_and_later, error_measures, frame, rows_of, run_sql, shuffled
 
 SMALL_FOREST = ForestSettings(depth=3, trees=4, grove_trees=3, partition_rows=1000)
 
@@ -126,6 +131,52 @@ def test_a_single_row_gets_a_leaf_of_its_own_however_many_rows_there_are(spark,
     assert forest.predict(split.train.where("x = 1")).first().predicted > 300
 
 
+def random_split(spark, size, features):
+    """Rows whose features take 40 values each and whose price follows two of them, with noise."""
+    rng = np.random.default_rng(7)
+    values = rng.integers(0, 40, (size, len(features))).astype(float)
+    prices = 3 * values[:, 0] + 50 * np.sin(values[:, 1]) + rng.normal(0, 20, size)
+    rows = [("Z", at("2025-01-01") + n * HOUR, *row) for n, row in enumerate(np.c_[prices, values].tolist())]
+    schema = f"zone_code string, ts timestamp, price double, {', '.join(f'{name} double' for name in features)}"
+    return split_by_time(frame(spark, schema, rows), "zone_code")
+
+
+def test_a_deep_forest_over_several_partitions_shuffles_little(spark):
+    features = list("abcdef")
+    split = random_split(spark, 5000, features)
+    settings, fitted = ForestSettings(depth=8, trees=4, partition_rows=1000), []
+    assert 0 < shuffled(spark, lambda: fitted.append(fit_forest(split, features, settings))).bytes < 2_000_000
+    assert [tree.depth for tree in fitted[0].trees] == [8] * 4
+
+
+def test_a_tree_is_the_one_that_mllib_grows_on_the_same_sample(spark):
+    features = list("abc")
+    split = random_split(spark, 1000, features)
+    forest = fit_forest(split, features, ForestSettings(depth=6, trees=1, min_leaf_rows=2))
+    train = forest.predict(split.train).toArrow().sort_by("row_no").select([*features, "price", "predicted"])
+    times = trees.times_drawn(42, 0, trees.Block(0, np.empty(0), np.empty(len(train))))
+    assert times.mean() == pytest.approx(1, abs=0.1) and (times == 0).mean() == pytest.approx(1 / np.e, abs=0.05)
+    sample = spark.createDataFrame(train.take(np.repeat(np.arange(len(train)), times)))
+    sample = VectorAssembler(inputCols=features, outputCol="features").transform(sample)
+    tree = DecisionTreeRegressor(labelCol="price", maxDepth=6, maxBins=64, minInstancesPerNode=2).fit(sample)
+    predicted, expected = zip(*rows_of(tree.transform(sample), "predicted", "prediction"))
+    assert predicted == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_forest_is_the_same_however_little_memory_its_tasks_have(spark):
+    split, settings = random_split(spark, 500, ["a", "b"]), ForestSettings(depth=4, trees=3, bins=16)
+    roomy = fit_forest(split, ["a", "b"], settings)
+    tight = fit_forest(split, ["a", "b"], replace(settings, histogram_mb=0, grove_trees=1))
+    assert rows_of(held_out_predictions(tight, split)) == rows_of(held_out_predictions(roomy, split))
+
+
+def test_trees_that_draw_too_few_rows_to_split_stop_no_others(spark):
+    split = hourly_split(spark, [0.0, 10.0, 7.0])
+    forest = fit_forest(split, ["x"], ForestSettings(depth=3, trees=30))
+    assert {tree.depth for tree in forest.trees} == {0, 1}
+    assert 5 < held_out_predictions(forest, split).first().predicted < 10
+
+
 def test_a_forest_can_be_fitted_to_a_single_row(spark):
     split = hourly_split(spark, [-3.5, 9.0])
     assert rows_of(held_out_predictions(fit_forest(split, ["x"], SMALL_FOREST), split), "predicted") == [(-3.5,)]
