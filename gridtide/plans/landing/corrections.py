@@ -10,9 +10,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtide.cluster import reusable
 from gridtide.functions.numbers import is_finite
 from gridtide.operators.selection import ROW_ARRIVAL, arrival_span, between
-from gridtide.sinks.dated import DatedTable
+from gridtide.sinks.dated import PART, DatedTable
 from gridtide.sources.landed import SCHEMAS
 from gridtide.workspace import Workspace
 
@@ -27,11 +28,11 @@ def priced_deliveries(load: DataFrame) -> DataFrame:
     return load.where(is_finite("price_eur_mwh"))
 
 
-def current_prices(deliveries: DataFrame) -> DataFrame:
-    """Per zone and instant: the last price, the first one, and whether they differ."""
+def current_prices(deliveries: DataFrame, *keys: str) -> DataFrame:
+    """Per zone, instant and any further ``keys``: the last price, the first one, and whether they differ."""
     delivery = F.struct(*ROW_ARRIVAL, F.col("price_eur_mwh").alias("price"))
     first, last = F.min(delivery), F.max(delivery)
-    return deliveries.groupBy("zone_code", "ts").agg(
+    return deliveries.groupBy(*keys, "zone_code", "ts").agg(
         last["price"].alias("price_eur_mwh"),
         first["price"].alias("first_price"),
         (last["price"] != first["price"]).alias("is_corrected"),
@@ -44,8 +45,10 @@ def apply_load(workspace: Workspace, load: DataFrame) -> DatedTable:
     """Apply a load of ``zone_prices`` rows and return the current table. Rows without a price erase nothing."""
     deliveries = workspace.dated_table("price_deliveries", SCHEMAS["zone_prices"], "zone_code")
     current = workspace.dated_table("current_prices", CURRENT_SCHEMA, "zone_code")
-    cells = deliveries.upsert(priced_deliveries(load), lambda rows: rows.distinct())
-    current.replace_cells(current_prices(deliveries.read_cells(cells)))
+    priced = reusable(priced_deliveries(load))
+    cells = deliveries.cells_of(priced)
+    deliveries.replace_cells(deliveries.read_cells(cells).unionByName(priced), None, lambda rows: rows.distinct())
+    current.replace_cells(deliveries.read_cells(cells), None, lambda rows: current_prices(rows, PART))
     return current
 
 

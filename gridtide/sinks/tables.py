@@ -125,7 +125,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._locate(folder), partitionBy=partition_by)
+        rows.write.parquet(self._locate(folder), partitionBy=partition_by, compression="zstd")
         return folder
 
     def _commit(self, current: Commit, folders: dict[str, str], rows: DataFrame, batch_id: int | None = None) -> None:

@@ -12,7 +12,7 @@ from gridtide.plans.landing.feeds import stored_price_local_times
 from gridtide.plans.landing.quarantine import FEEDS, document_quarantine
 from gridtide.sinks.dated import DatedTable
 from gridtide.workspace import Workspace
-from tests.support import HOUR, assert_same_rows, at, frame, land, rows_of, run_sql
+from tests.support import HOUR, assert_same_rows, at, frame, land, rows_of, run_sql, shuffled
 
 # The last hour of the first local quarter, and the first hours of the second and the third.
 WINTER, SPRING, SUMMER = at("2025-03-31 20:00"), at("2025-03-31 21:00"), at("2025-06-30 21:00")
@@ -116,3 +116,21 @@ def test_corrections_do_not_depend_on_cuts_order_repeats_or_stops(spark, awkward
     for load in (first, second, third):
         apply_load(workspace, load)
     assert_same_rows(current.read(), run_sql(awkward_dir, sql.PRICE_CORRECTION_UPSERT))
+
+
+def test_a_load_is_shuffled_once_for_each_of_the_two_tables(spark, tmp_path):
+    land(tmp_path, "zone_prices", [(n, "Z", WINTER + n * HOUR, float(n), SUMMER) for n in range(2000)])
+    workspace = Workspace(spark, tmp_path, tmp_path / "out")
+    assert 0 < shuffled(spark, lambda: apply_load(workspace, workspace.read("zone_prices"))).rows < 2.5 * 2000
+    assert workspace.table("current_prices").read().count() == 2000
+
+
+def test_a_much_delivered_hour_is_reduced_before_it_is_shuffled(small_parts_spark, tmp_path):
+    repeats = [(n % 3, "Z", WINTER, float(n % 3), SUMMER) for n in range(6000)]
+    land(tmp_path, "zone_prices", [*repeats, (3, "Z", SPRING, 9.0, SUMMER)])
+    workspace = Workspace(small_parts_spark, tmp_path, tmp_path / "out")
+    assert 0 < shuffled(small_parts_spark, lambda: apply_load(workspace, workspace.read("zone_prices"))).rows < 100
+    assert rows_of(workspace.table("current_prices").read()) == [
+        ("Z", WINTER, 2.0, 0.0, True, 3, SUMMER),
+        ("Z", SPRING, 9.0, 9.0, False, 1, SUMMER),
+    ]
