@@ -1,6 +1,7 @@
 """The shared folder, checkpoints and side-by-side actions."""
 
 import threading
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -26,6 +27,22 @@ def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     assert Path(Workspace(spark, "input").output_dir).parent == shared
 
 
+def test_a_checkpoint_leaves_no_shuffle_files_behind(spark):
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    counts = spark.range(1000).selectExpr("id % 100 AS key").groupBy("key").count().repartition(3)
+    kept = checkpoint(counts)
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert sorted(kept.collect()) == sorted(counts.collect()) == [(key, 10) for key in range(100)]
+
+
 def test_only_computed_rows_are_checkpointed_for_reuse(spark, tmp_path):
     spark.range(9).write.parquet(str(tmp_path / "stored"))
     selected = spark.read.parquet(str(tmp_path / "stored")).where("id > 2").selectExpr("id % 2 AS odd")
