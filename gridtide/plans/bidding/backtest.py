@@ -8,7 +8,7 @@ from gridtide.functions.clock import MARKET_TIME, date_of, day_start
 from gridtide.functions.numbers import percent
 from gridtide.models.forest import ForestSettings
 from gridtide.models.split import Split, split_by_time
-from gridtide.operators.joins import join_group_figures, join_series
+from gridtide.operators.joins import join_series
 from gridtide.plans.bidding.features import LAG_FEATURES, bid_features, tomorrow_features
 from gridtide.plans.bidding.model import BID_FOREST, kept_forest
 from gridtide.plans.bidding.report import BidPolicy, model_forecasts, recommend_bids, unscored_hours
@@ -17,7 +17,6 @@ from gridtide.plans.landing.weather import past_next_day_hours
 from gridtide.workspace import Workspace
 
 _HOUR = ["market_code", "ts"]
-_BID_DAY = ["market_code", "bid_date"]
 _BID_COLUMNS = [
     "hist_std",
     "hist_q25",
@@ -30,14 +29,10 @@ _BID_COLUMNS = [
 ]
 
 
-def replayed_days(forecast: DataFrame, split: Split) -> tuple[DataFrame, DataFrame]:
-    """The forecast hours of each ``bid_date`` that begins after training, and the history known before each."""
+def replayed_hours(forecast: DataFrame, split: Split) -> DataFrame:
+    """The forecast hours of the local days that begin after training."""
     trained_until = F.timestamp_micros(F.lit(split.train.agg(F.unix_micros(F.max("ts"))).first()[0]).cast("long"))
-    opening = day_start("bid_date", MARKET_TIME)
-    hours = checkpoint(forecast.withColumn("bid_date", date_of("ts", MARKET_TIME)).where(opening > trained_until))
-    days = checkpoint(hours.select(*_BID_DAY, opening.alias("opening")).distinct())
-    history = join_group_figures(split.rows.select(*_HOUR, "hour", "price"), days, ["market_code"], "ts")
-    return hours, history.where("ts < opening").drop("opening")
+    return checkpoint(forecast.where(day_start(date_of("ts", MARKET_TIME), MARKET_TIME) > trained_until))
 
 
 def settle(bids: DataFrame, auctions: DataFrame) -> DataFrame:
@@ -76,15 +71,15 @@ def bid_report_backtest(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     split = split_by_time(bid_features(spark, input_dir), "market_code")
-    hours, history = replayed_days(past_next_day_hours(workspace.read("weather_documents")), split)
+    hours = replayed_hours(past_next_day_hours(workspace.read("weather_documents")), split)
     fitted, features = side_by_side(
         spark,
         lambda: kept_forest(workspace, split, forest, retrain),
-        lambda: checkpoint(tomorrow_features(hours, history, scope=_BID_DAY)),
+        lambda: checkpoint(tomorrow_features(hours, split.rows, replay=True)),
     )
     details = [*LAG_FEATURES, "history_hours"]
-    bids = recommend_bids(model_forecasts(fitted, features), history, policy, _BID_DAY, details)
-    bids = bids.select(*_HOUR, "bid_date", "hour", *details, *_BID_COLUMNS)
+    bids = recommend_bids(model_forecasts(fitted, features), split.rows, policy, replay=True, details=details)
+    bids = bids.select(*_HOUR, date_of("ts", MARKET_TIME).alias("bid_date"), "hour", *details, *_BID_COLUMNS)
     settled = workspace.table("settled_bids").replace(settle(bids, read_auction_prices(spark, input_dir)))
     accuracy = settled.agg(
         F.avg(F.abs(F.col("actual") - F.col("raw_forecast"))).alias("mae"),

@@ -1,15 +1,14 @@
 """The inputs of the bidding model, for past hours and for tomorrow. Calendar parts are local."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtide.cluster import checkpoint
-from gridtide.functions.clock import MARKET_TIME, day_of_week, is_weekend
+from gridtide.functions.clock import MARKET_TIME, date_of, day_of_week, day_start, is_weekend
 from gridtide.functions.numbers import at_least, at_most, percent
 from gridtide.operators.correlation import correlations_with
 from gridtide.operators.joins import join_series
@@ -31,9 +30,10 @@ FEATURES = [*CALENDAR_FEATURES, *READINGS, *BALANCE_FEATURES, *LAG_FEATURES]
 # The features whose link to the price is reported.
 WATCHED_FEATURES = ["re_share", "net_surplus", "renewable", "shortwave_radiation", "wind", "temperature_2m"]
 
-ONE_MARKET = ("market_code",)
+SAME_HOUR = ["market_code", "hour"]
 
 _HOUR = ["market_code", "ts"]
+_DAY = ["market_code", "_opening"]
 
 
 @dataclass(frozen=True)
@@ -87,35 +87,38 @@ def history_features(shared: DataFrame) -> DataFrame:
 
 
 def tomorrow_features(
-    forecast: DataFrame, history: DataFrame, rules: BalanceRules = BalanceRules(), scope: Sequence[str] = ONE_MARKET
+    forecast: DataFrame, history: DataFrame, rules: BalanceRules = BalanceRules(), replay: bool = False
 ) -> DataFrame:
     """The features of forecast hours, with the same hour's latest and seventh latest price as lags.
 
     An hour without history takes the market's mean price, and one with under a week of it the latest price.
-    A forecast hour sees the history rows that equal it in the columns of ``scope``.
+    In a ``replay``, a forecast hour sees only the history before its local day.
     """
-    same_hour = [*scope, "hour"]
-    recent = (
-        top_rows(history, same_hour, [F.desc("ts")], WEEK // DAY)
-        .groupBy(*same_hour)
-        .agg(
-            F.min_by("price", "place").alias("latest"),
-            F.max(F.when(F.col("place") == WEEK // DAY, F.col("price"))).alias("week_before"),
-        )
-    )
-    means = history.groupBy(*scope).agg(F.avg("price").alias("market_mean"))
+    with_prices = _with_prices_before_the_day if replay else _with_latest_prices
     lags = {
         "price_lag24": F.coalesce("latest", "market_mean"),
         "price_lag168": F.coalesce("week_before", "latest", "market_mean"),
     }
     return (
-        forecast.join(means, list(scope), "left")
-        .join(recent, same_hour, "left")
+        with_prices(forecast, history)
         .withColumns({**_weekday_features(), **rules.estimates(), **lags})
-        .select(*scope, "ts", *FEATURES)
+        .select(*_HOUR, *FEATURES)
     )
 
 
+def with_known_prices(hours: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``known``: the market's prices at the same hour on all earlier local days, latest first.
+
+    An hour of day has one price a day. That list is shuffled once, however many days look back on it,
+    so reduce ``known`` to the figures needed before the next shuffle.
+    """
+    latest_first = F.sort_array(F.collect_list(F.struct("ts", "price")), asc=False)
+    listed = history.groupBy(*SAME_HOUR).agg(latest_first.alias("_prices"))
+    known = F.filter("_prices", lambda past: past["ts"] < F.col("_opening"))["price"]
+    joined = join_series(hours.withColumn("_opening", _day_start()), listed, SAME_HOUR, "left")
+    return joined.select(*hours.columns, F.coalesce(known, F.array()).alias("known"))
+
+
 def read_shared_hours(spark: SparkSession, input_dir: str, weather: DataFrame) -> DataFrame:
     """The ``shared_hours`` of these weather hours and the landed prices, generation and demand."""
     return shared_hours(
@@ -149,5 +152,37 @@ def next_day_features(spark: SparkSession, input_dir: str, rules: BalanceRules =
     return tomorrow_features(weather_next_day(spark, input_dir), history, rules)
 
 
+def _with_latest_prices(forecast: DataFrame, history: DataFrame) -> DataFrame:
+    recent = (
+        top_rows(history, SAME_HOUR, [F.desc("ts")], WEEK // DAY)
+        .groupBy(*SAME_HOUR)
+        .agg(
+            F.min_by("price", "place").alias("latest"),
+            F.max(F.when(F.col("place") == WEEK // DAY, F.col("price"))).alias("week_before"),
+        )
+    )
+    means = history.groupBy("market_code").agg(F.avg("price").alias("market_mean"))
+    return forecast.join(means, "market_code", "left").join(recent, SAME_HOUR, "left")
+
+
+def _with_prices_before_the_day(forecast: DataFrame, history: DataFrame) -> DataFrame:
+    """``_with_latest_prices`` as of each hour's day. The means come from running totals of one row per day."""
+    forecast = forecast.withColumn("_opening", _day_start())
+    earlier = Window.partitionBy("market_code").orderBy("_opening").rowsBetween(Window.unboundedPreceding, -1)
+    means = (
+        history.select("market_code", _day_start().alias("_opening"), "price")
+        .unionByName(forecast.select(*_DAY), allowMissingColumns=True)
+        .groupBy(*_DAY)
+        .agg(F.sum("price").alias("total"), F.count("price").alias("hours"))
+        .select(*_DAY, F.try_divide(F.sum("total").over(earlier), F.sum("hours").over(earlier)).alias("market_mean"))
+    )
+    hours = with_known_prices(forecast.join(means, _DAY, "left"), history)
+    return hours.withColumns({"latest": F.get("known", 0), "week_before": F.get("known", WEEK // DAY - 1)})
+
+
+def _day_start() -> Column:
+    return day_start(date_of("ts", MARKET_TIME), MARKET_TIME)
+
+
 def _weekday_features() -> dict[str, Column]:
     return {"dayofweek": day_of_week("ts", MARKET_TIME), "is_weekend": is_weekend("ts", MARKET_TIME).cast("int")}

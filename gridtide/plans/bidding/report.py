@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.cluster import checkpoint, side_by_side
 from gridtide.functions.aggregates import percent_where
 from gridtide.functions.clock import MARKET_TIME, date_of
-from gridtide.functions.numbers import at_least, to_whole
+from gridtide.functions.lists import deviation_of, quantile_of
+from gridtide.functions.numbers import at_least, percent, to_whole
 from gridtide.models.forest import Forest, ForestSettings
 from gridtide.models.split import split_by_time
 from gridtide.operators.joins import join_group_figures
 from gridtide.operators.quantiles import describe
-from gridtide.plans.bidding.features import FEATURES, ONE_MARKET, bid_features, tomorrow_features
+from gridtide.plans.bidding.features import FEATURES, SAME_HOUR, bid_features, tomorrow_features, with_known_prices
 from gridtide.plans.bidding.model import BID_FOREST, kept_forest, report_test_error
 from gridtide.plans.landing.weather import weather_next_day
 from gridtide.workspace import Workspace
@@ -34,29 +35,26 @@ def recommend_bids(
     forecasts: DataFrame,
     history: DataFrame,
     policy: BidPolicy = BidPolicy(),
-    scope: Sequence[str] = ONE_MARKET,
+    replay: bool = False,
     details: Sequence[str] = (),
 ) -> DataFrame:
     """Turn each hour's ``raw_forecast`` into a bid, measured against the market's past prices at that hour of day.
 
     The bid is a share of the forecast, but no more than the lower quartile of those prices. Its
-    chance of acceptance is the share of them that would have cleared it. A forecast is measured against
-    the history rows that equal it in the columns of ``scope``. ``details`` names further columns to
+    chance of acceptance is the share of them that would have cleared it. In a ``replay``, a forecast
+    is measured only against the history before its local day. ``details`` names further columns to
     return: any of the forecasts', or ``history_hours``, the number of those past prices.
     """
-    same_hour = [*scope, "hour"]
-    statistics = [F.stddev_samp("price").alias("hist_std"), F.count("*").alias("history_hours")]
-    past = describe(history, same_hour, "price", {"hist_q25": 0.25}, statistics)
     forecast, acceptance = F.col("raw_forecast"), F.col("acceptance_pct")
     own_details = [name for name in details if name in forecasts.columns]
-    bids = forecasts.select(*same_hour, "ts", forecast, *own_details).join(past, same_hour, "left")
-    bids = bids.fillna({"history_hours": 0})
-    bids = checkpoint(bids.withColumn("bid", F.least(policy.forecast_share * forecast, "hist_q25")))
+    hours = forecasts.select(*SAME_HOUR, "ts", forecast, *own_details)
+    place_bids = _bids_on_earlier_days if replay else _bids_on_whole_history
+    bids = place_bids(hours, history, F.least(policy.forecast_share * forecast, "hist_q25"))
 
     half_band = policy.band_deviations * F.col("hist_std")
     risk = F.when(acceptance >= policy.low_risk_pct, "LOW").when(acceptance >= policy.medium_risk_pct, "MED")
-    return with_acceptance(bids, history, same_hour).select(
-        *scope,
+    return bids.select(
+        "market_code",
         "ts",
         "hour",
         forecast,
@@ -161,3 +159,22 @@ def bid_risk_summary(
     tomorrow = tomorrow_features(weather_next_day(spark, input_dir), split.rows)
     forecasts = model_forecasts(kept_forest(Workspace(spark, input_dir, output_dir), split, forest, retrain), tomorrow)
     return summarize_risk(recommend_bids(forecasts, split.rows, policy))
+
+
+def _bids_on_whole_history(hours: DataFrame, history: DataFrame, bid: Column) -> DataFrame:
+    statistics = [F.stddev_samp("price").alias("hist_std"), F.count("*").alias("history_hours")]
+    past = describe(history, SAME_HOUR, "price", {"hist_q25": 0.25}, statistics)
+    bids = hours.join(past, SAME_HOUR, "left").fillna({"history_hours": 0})
+    return with_acceptance(checkpoint(bids.withColumn("bid", bid)), history, SAME_HOUR)
+
+
+def _bids_on_earlier_days(hours: DataFrame, history: DataFrame, bid: Column) -> DataFrame:
+    """``_bids_on_whole_history`` as of each hour's day, without a copy of the history for every day."""
+    cleared = F.filter("known", lambda price: price >= F.col("bid"))
+    return (
+        with_known_prices(hours, history)
+        .withColumn("known", F.sort_array("known"))
+        .withColumns({"hist_std": deviation_of("known"), "hist_q25": quantile_of("known", 0.25)})
+        .withColumns({"history_hours": F.size("known").cast("long"), "bid": bid})
+        .withColumn("acceptance_pct", percent(F.size(cleared), F.col("history_hours")))
+    )
