@@ -78,8 +78,10 @@ def history_features(shared: DataFrame) -> DataFrame:
 
     Lags count those shared hours; hours with a missing value are dropped only afterwards.
     """
+    # Looking back stores its input, so the columns that no feature needs are dropped first.
+    needed = shared.select(*_HOUR, "price", *(name for name in FEATURES if name in shared.columns))
     return (
-        look_back_rows(shared, ["market_code"], WEEK, partial(lag_columns, "price", lags=(DAY, WEEK)))
+        look_back_rows(needed, ["market_code"], WEEK, partial(lag_columns, "price", lags=(DAY, WEEK)))
         .withColumns({"net_surplus": F.col("renewable") - F.col("consumption_mwh"), **_weekday_features()})
         .select(*_HOUR, "price", *FEATURES)
         .dropna()

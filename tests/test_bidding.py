@@ -6,7 +6,7 @@ import pytest
 
 from gridtide.models.forest import Forest, ForestSettings, fit_forest
 from gridtide.plans.bidding import backtest, model, report, sql
-from gridtide.plans.bidding.features import FEATURES
+from gridtide.plans.bidding.features import FEATURES, LAG_FEATURES, history_features
 from gridtide.workspace import Workspace
 from tests.support import assert_close, assert_same_rows, at, earlier_and_later, error_measures, frame, rows_of, run_sql
 
@@ -158,3 +158,13 @@ def test_the_net_surplus_drives_the_model(spark, sample_dir, sharing_the_fit):
 )
 def test_empty_input_gives_empty_results(spark, empty_dir, job):
     assert rows_of(job(spark, empty_dir)) == []
+
+
+def test_the_history_stores_no_column_that_the_features_do_not_need(spark):
+    shared = spark.range(170).selectExpr(
+        "'M' AS market_code",
+        "timestamp_seconds(id * 3600) AS ts",
+        *(f"double(id) AS {name}" for name in ["price", *FEATURES] if name not in LAG_FEATURES),
+        "double(raise_error('an unused column was stored')) AS river",
+    )
+    assert rows_of(history_features(shared), "price", *LAG_FEATURES) == [(168, 144, 0), (169, 145, 1)]
