@@ -164,7 +164,7 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
     low, high, mean = train.agg(F.min(TARGET), F.max(TARGET), F.avg(TARGET)).first()
     drawn = F.pmod(F.xxhash64("row_no", F.lit(settings.seed)), split.train_rows) < max(_QUANTILE_ROWS, settings.bins**2)
     sample = _as_matrix(train.where(drawn).toArrow()["features"].combine_chunks())
-    thresholds = [_thresholds(values, settings.bins) for values in sample.T]
+    thresholds = [_thresholds(values, settings.bins) for values in sample]
     fit = _Fit(settings, thresholds, low, (high - low) / _TARGET_STEPS or 1.0)
 
     partitions = math.ceil(split.train_rows / settings.partition_rows)
@@ -229,7 +229,7 @@ class _Fit:
             values, targets = _as_matrix(batch["features"]), batch[TARGET].to_numpy(zero_copy_only=False)
             if not np.isfinite(targets).all():
                 raise ValueError(f"every training row needs a finite {TARGET}")
-            bins = np.column_stack(list(map(np.searchsorted, self.thresholds, values.T)))
+            bins = np.column_stack(list(map(np.searchsorted, self.thresholds, values)))
             block_rows = min(_BLOCK_ROWS, self.settings.partition_rows)
             blocks, places = np.divmod(batch["row_no"].to_numpy() - 1, block_rows)
             columns = {
@@ -292,7 +292,7 @@ class _Fit:
 
         order = np.argsort(joined("places", np.uint16), kind="stable")
         bins = joined("bins", trees.bin_type(self.width)).reshape(len(order), -1)
-        return trees.Block(number, bins.take(order, axis=0), joined("targets", np.int32).take(order))
+        return trees.Block(number, bins.take(order, axis=0).T.copy(), joined("targets", np.int32).take(order))
 
 
 def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
@@ -313,7 +313,7 @@ def _features(names: list[str]) -> Column:
 
 
 def _as_matrix(features: pa.StructArray) -> np.ndarray:
-    values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in features.flatten()])
+    values = np.stack([column.to_numpy(zero_copy_only=False) for column in features.flatten()])
     if np.isnan(values).any():
         raise ValueError("a forest takes only rows that have all features")
     return values

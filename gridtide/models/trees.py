@@ -5,7 +5,9 @@ bin. Both are whole numbers, so histograms add and subtract exactly, in any orde
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +27,12 @@ _TIMES_DRAWN = np.searchsorted(
     np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
 ).astype(np.uint8)
 
+# So many levels have so few nodes that comparing a whole column per node is faster than a lookup per row.
+_TOP_LEVELS = 5
+
 
 class Block(NamedTuple):
-    """Consecutive training rows: the bin of each row and feature, and each row's target as a whole number."""
+    """Consecutive training rows: the bin of each feature and row, and each row's target as a whole number."""
 
     number: int
     bins: np.ndarray
@@ -44,43 +49,54 @@ class Siblings(NamedTuple):
 def descend(
     values: np.ndarray, rows: np.ndarray, feature: np.ndarray, limit: np.ndarray, left: np.ndarray, depth: int
 ) -> np.ndarray:
-    """The node that each of the ``rows`` of a matrix of ``values`` reaches in ``depth`` steps from the root."""
-    starts, node = rows * values.shape[1], np.zeros(1, np.intp)
-    for _ in range(depth):
-        node = left.take(node) + (values.take(starts + feature.take(node)) > limit.take(node))
-    return node if depth else np.zeros_like(rows)
+    """The node that each of the ``rows`` reaches in ``depth`` steps from the root, by ``values[feature, row]``."""
+    level, places = np.zeros(1, np.intp), np.zeros(values.shape[1], np.uint8)
+    for _ in range(min(depth, _TOP_LEVELS)):
+        below = places + places
+        for place, at in enumerate(level.tolist()):
+            below += ((places == place) & (values[feature[at]] > limit[at])).view(np.uint8)
+        children = left[level].repeat(2)
+        children[1::2] += children[1::2] != level
+        level, places = children, below
+    node, starts = _pick(level, _pick(places, rows)), feature * values.shape[1]
+    for _ in range(depth - _TOP_LEVELS):
+        goes_right = _pick(values, _pick(starts, node) + rows) > _pick(limit, node)
+        node = _pick(left, node)
+        node += goes_right
+    return node
 
 
 def times_drawn(seed: int, tree: int, block: Block) -> np.ndarray:
     """How often each row of the block is in the tree's bootstrap sample."""
     bits = np.random.PCG64([seed % (1 << 64), tree, block.number]).random_raw(len(block.targets) // 4 + 1)
-    return _TIMES_DRAWN.take(bits.view(np.uint16)[: len(block.targets)])
+    return _pick(_TIMES_DRAWN, bits.view(np.uint16)[: len(block.targets)])
 
 
 def count(
     sample: Iterable[tuple[Block, np.ndarray]], nodes: np.ndarray, depth: int, counted: np.ndarray, width: int
 ) -> np.ndarray:
-    """The histogram of the ``counted`` nodes at ``depth``, over blocks and how often their rows are drawn."""
+    """The histogram of the ``counted`` nodes at ``depth``, over blocks and how often their rows are drawn.
+
+    Each block is added as it comes, while its rows are still in the processor's cache.
+    """
     first_cell = np.full(len(nodes), -1)
     first_cell[counted] = np.arange(len(counted)) * width
     feature, left = nodes["feature"].astype(np.intp), nodes["left"].astype(np.intp)
     cut = np.where(nodes["gain"] > 0, nodes["cut"], width - 1).astype(bin_type(width))
-    found = []
+    sums = defaultdict(partial(np.zeros, len(counted) * width, complex))
     for block, times in sample:
         rows = np.flatnonzero(times > 0)
-        cells = first_cell.take(descend(block.bins, rows, feature, cut, left, depth))
+        cells = _pick(first_cell, descend(block.bins, rows, feature, cut, left, depth))
         wanted = np.flatnonzero(cells >= 0)
-        rows = rows.take(wanted)
+        rows, cells = _pick(rows, wanted), _pick(cells, wanted)
         # As the two parts of a complex number, weight and total are added in one step.
         amounts = np.empty(len(rows), complex)
-        amounts.real = times.take(rows)
-        amounts.imag = amounts.real * block.targets.take(rows)
-        found.append((cells.take(wanted), amounts, block.bins.take(rows, axis=0).T.copy()))
-    cells, amounts, bins = (np.concatenate(parts, axis=-1) for parts in zip(*found))
-    sums = np.zeros((len(bins), len(counted) * width), complex)
-    for of_feature, feature_bins in zip(sums, bins):
-        np.add.at(of_feature, cells + feature_bins, amounts)
-    return np.stack([sums.real, sums.imag], dtype=np.int64, casting="unsafe").reshape(2, len(bins), -1, width)
+        amounts.real = _pick(times, rows)
+        amounts.imag = amounts.real * _pick(block.targets, rows)
+        for at, bins in enumerate(block.bins):
+            np.add.at(sums[at], cells + _pick(bins, rows), amounts)
+    both = np.stack(list(sums.values()))
+    return np.stack([both.real, both.imag], dtype=np.int64, casting="unsafe").reshape(2, len(sums), -1, width)
 
 
 def best_splits(histogram: np.ndarray, nodes: np.ndarray, min_leaf_rows: int) -> np.ndarray:
@@ -138,3 +154,8 @@ def add_packed(histogram: np.ndarray, packed: bytes) -> None:
     filled = np.flatnonzero(np.unpackbits(marks).view(bool))
     for sums, added in zip(histogram.reshape(2, -1), values.reshape(8, -1).T.copy().view(np.int64).reshape(2, -1)):
         np.add.at(sums, filled, added)
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist. Not checking them halves the time."""
+    return values.take(places, mode="wrap")
