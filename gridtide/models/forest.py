@@ -6,7 +6,8 @@ up and searched for the best splits; only the splits reach the driver.
 
 With deep trees, plain histograms outweigh the rows many times over. Partitions are therefore large, only
 filled cells are sent, and of two siblings only the lighter is counted. Bootstrap samples are drawn anew
-from the seed for each level, so nothing is stored per row and tree.
+from the seed for each level, so nothing is stored per row and tree. The deep levels are grown in *waves*
+of a few groves, so that the disk holds the histograms of one wave and not those of the whole forest.
 """
 
 import math
@@ -39,6 +40,9 @@ _QUANTILE_ROWS = 10_000
 # So many rows go down a tree together; they fit a processor's cache.
 _BLOCK_ROWS = 32_768
 
+# A filled cell of a histogram is compressed to about so many bytes.
+_PACKED_CELL_BYTES = 4
+
 _PIECES = "block long, places binary, bins binary, targets binary"
 _HISTOGRAMS = "tree long, batch long, histogram binary"
 _SAVED_TREES = pa.schema(
@@ -56,7 +60,8 @@ class ForestSettings:
 
     Trees are grown down to leaves of ``min_leaf_rows``, whatever the size of the data. Training runs
     in one task per ``grove_trees`` trees and ``partition_rows`` rows. A task holds up to
-    ``histogram_mb`` of histograms; more memory means fewer passes over the rows.
+    ``histogram_mb`` of histograms; more memory means fewer passes over the rows. All trees grow together
+    until a level's histograms may exceed ``level_mb`` on disk, and from there on a few groves at a time.
     """
 
     depth: int
@@ -67,6 +72,7 @@ class ForestSettings:
     grove_trees: int = 10
     partition_rows: int = 2_000_000
     histogram_mb: int = 48
+    level_mb: int = 128
 
 
 class Tree(NamedTuple):
@@ -165,48 +171,87 @@ def fit_forest(split: Split, features: list[str], settings: ForestSettings) -> F
     drawn = F.pmod(F.xxhash64("row_no", F.lit(settings.seed)), split.train_rows) < max(_QUANTILE_ROWS, settings.bins**2)
     sample = _as_matrix(train.where(drawn).toArrow()["features"].combine_chunks())
     thresholds = [_thresholds(values, settings.bins) for values in sample]
-    fit = _Fit(settings, thresholds, low, (high - low) / _TARGET_STEPS or 1.0)
+    fit = _Fit(settings, split.train_rows, thresholds, low, (high - low) / _TARGET_STEPS or 1.0)
 
-    partitions = math.ceil(split.train_rows / settings.partition_rows)
     pieces = train.mapInArrow(fit.bin_rows, _PIECES)
-    pieces = checkpoint(pieces.repartitionById(partitions, (F.col("block") % partitions).cast("int")))
+    pieces = checkpoint(pieces.repartitionById(fit.partitions, (F.col("block") % fit.partitions).cast("int")))
     # A tree whose sample happens to be empty keeps this root, and so predicts the training mean.
     root = np.zeros(1, trees.NODE)
     root["mean"] = np.rint((mean - low) / fit.step)
     return Forest(features, tuple(map(fit.finished, _grow(pieces, fit, root))), low, high)
 
 
+class _Level(NamedTuple):
+    """The ``opened`` nodes at a depth, by tree and batch, and the stored histograms of their ``parents``."""
+
+    depth: int
+    opened: dict[tuple[int, int], trees.Siblings]
+    parents: DataFrame | None = None
+
+    def of_trees(self, first: int, stop: int) -> "_Level":
+        opened = {key: siblings for key, siblings in self.opened.items() if first <= key[0] < stop}
+        parents = self.parents.where(F.col("tree").between(first, stop - 1)) if self.depth else None
+        return _Level(self.depth, opened, parents)
+
+
 def _grow(pieces: DataFrame, fit: "_Fit", root: np.ndarray) -> list[np.ndarray]:
     """The nodes of each tree. A level's histograms are stored only until the next level has been derived from them."""
     spark, settings = pieces.sparkSession, fit.settings
-    groves = math.ceil(settings.trees / settings.grove_trees)
-    tasks = pieces.crossJoin(spark.range(0, groves, 1, groves).toDF("grove").hint("shuffle_replicate_nl"))
     nodes = [root] * settings.trees
-    opened = {(tree, 0): trees.Siblings(np.arange(1), np.arange(0)) for tree in range(settings.trees)}
-    parents = None
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        for depth in range(max(settings.depth, 1)):
-            level = spark.sparkContext.broadcast((depth, nodes, opened))
-            histograms = tasks.mapInArrow(partial(fit.count_rows, level), _HISTOGRAMS)
-            if depth:
-                histograms = histograms.unionByName(parents, allowMissingColumns=True)
-            by_tree = histograms.repartitionById(spark.sparkContext.defaultParallelism, F.col("tree").cast("int"))
-            by_tree = by_tree.sortWithinPartitions("tree", "batch")
-            chosen = by_tree.mapInArrow(partial(fit.choose_splits, level), f"{_HISTOGRAMS}, splits binary")
-            parents = materialize(chosen, files.join(folder, str(depth)))
-            level.destroy()
-            if depth:
+
+    def deepen(level: _Level, folder: str, max_bytes: float = math.inf) -> _Level:
+        start = level.depth
+        while level.opened and level.depth < max(settings.depth, 1) and fit.histogram_bytes(level) <= max_bytes:
+            depth = level.depth
+            level = _split_level(pieces, fit, nodes, level, files.join(folder, str(depth)))
+            if depth > start:
                 files.remove(spark, files.join(folder, str(depth - 1)))
-            opened = {}
-            for tree, batch, splits in sorted(parents.select("tree", "batch", "splits").collect()):
-                nodes[tree], leaves = trees.with_splits(nodes[tree], np.frombuffer(splits, trees.SPLIT))
-                if len(leaves.counted):
-                    opened[tree, batch] = leaves
-            if not opened:
-                break
+        return level
+
+    roots = _Level(0, {(tree, 0): trees.Siblings(np.arange(1), np.arange(0)) for tree in range(settings.trees)})
+    groves = math.ceil(settings.trees / settings.grove_trees)
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        reached = deepen(roots, folder, settings.level_mb << 20)
+        for wave in _waves(groves, fit.partitions, spark.sparkContext.defaultParallelism):
+            first, stop = (int(grove) * settings.grove_trees for grove in (wave[0], wave[-1] + 1))
+            with files.temporary_folder(spark, folder) as wave_folder:
+                deepen(reached.of_trees(first, stop), wave_folder)
     return nodes
 
 
+def _waves(groves: int, partitions: int, cores: int) -> list[np.ndarray]:
+    """The groves in as many runs as still fill the cores: together they take at most a tenth longer than one."""
+
+    def turns(waves: list[np.ndarray]) -> int:
+        return sum(math.ceil(len(wave) * partitions / cores) for wave in waves)
+
+    choices = [np.array_split(np.arange(groves), count) for count in range(groves, 0, -1)]
+    return next(waves for waves in choices if turns(waves) <= 1.1 * turns(choices[-1]))
+
+
+def _split_level(pieces: DataFrame, fit: "_Fit", nodes: list[np.ndarray], level: _Level, path: str) -> _Level:
+    """Add the best splits of a level to ``nodes`` and give the level below, whose parents are stored at ``path``."""
+    spark = pieces.sparkSession
+    growing = {tree: nodes[tree] for tree, _ in level.opened}
+    first, last = (tree // fit.settings.grove_trees for tree in (min(growing), max(growing)))
+    groves = spark.range(first, last + 1, 1, last + 1 - first).toDF("grove")
+    tasks = pieces.crossJoin(groves.hint("shuffle_replicate_nl"))
+    shared = spark.sparkContext.broadcast((level.depth, growing, level.opened))
+    histograms = tasks.mapInArrow(partial(fit.count_rows, shared), _HISTOGRAMS)
+    if level.depth:
+        histograms = histograms.unionByName(level.parents, allowMissingColumns=True)
+    by_tree = histograms.repartitionById(spark.sparkContext.defaultParallelism, F.col("tree").cast("int"))
+    by_tree = by_tree.sortWithinPartitions("tree", "batch")
+    chosen = materialize(by_tree.mapInArrow(partial(fit.choose_splits, shared), f"{_HISTOGRAMS}, splits binary"), path)
+    shared.destroy()
+    opened = {}
+    for tree, batch, splits in sorted(chosen.select("tree", "batch", "splits").collect()):
+        nodes[tree], leaves = trees.with_splits(nodes[tree], np.frombuffer(splits, trees.SPLIT))
+        if len(leaves.counted):
+            opened[tree, batch] = leaves
+    return _Level(level.depth + 1, opened, chosen)
+
+
 @dataclass(frozen=True, eq=False)
 class _Fit:
     """The tasks of one fit. A target is ``low`` plus a whole number of ``step``.
@@ -215,6 +260,7 @@ class _Fit:
     """
 
     settings: ForestSettings
+    rows: int
     thresholds: list[np.ndarray]
     low: float
     step: float
@@ -223,6 +269,15 @@ class _Fit:
     def width(self) -> int:
         return max(map(len, self.thresholds)) + 1
 
+    @property
+    def partitions(self) -> int:
+        return math.ceil(self.rows / self.settings.partition_rows)
+
+    def histogram_bytes(self, level: _Level) -> int:
+        """About the most that a level's counts take when packed. A tree counts no more than half of the rows."""
+        cells = sum(len(siblings.counted) for siblings in level.opened.values()) * self.width * self.partitions
+        return min(cells, self.settings.trees * self.rows // 2) * len(self.thresholds) * _PACKED_CELL_BYTES
+
     def bin_rows(self, batches: Batches) -> Batches:
         """Turn training rows into pieces of blocks, which know their rows' places in the block."""
         for batch in batches:
