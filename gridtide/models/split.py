@@ -1,11 +1,12 @@
 """Splitting rows by time, without shuffling, so that no model learns from the future."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint
+from gridtide.cluster import Store, checkpoint, scratch_tables
 from gridtide.operators.joins import join_group_figures
 from gridtide.operators.ordered import number_rows, running_totals
 
@@ -15,7 +16,7 @@ TEST_PERCENT = 20
 
 @dataclass(frozen=True)
 class Split:
-    """Checkpointed ``rows`` with their ``row_no`` and their ``split``, 'train' or 'test'."""
+    """Stored ``rows`` with their ``row_no`` and their ``split``, 'train' or 'test'."""
 
     rows: DataFrame
     key: str
@@ -33,13 +34,25 @@ class Split:
         return self.rows.where("split = 'test'")
 
 
-def split_by_time(rows: DataFrame, key: str, test_percent: int = TEST_PERCENT) -> Split:
-    """Split all series together, in one order of time and then ``key``."""
-    numbered, count = number_rows(rows, ["ts", key], "row_no")
+def split_by_time(rows: DataFrame, key: str, test_percent: int = TEST_PERCENT, keep: Store = checkpoint) -> Split:
+    """Split all series together, in one order of time and then ``key``. ``keep`` stores the sorted rows."""
+    numbered, count = number_rows(rows, ["ts", key], "row_no", keep=keep)
     train_rows = count * (100 - test_percent) // 100
     return Split(numbered.withColumn("split", _label(F.lit(train_rows))), key, train_rows, count - train_rows)
 
 
+def split_features(spark: SparkSession, build: Callable[[Store], DataFrame], key: str, keep: Store) -> Split:
+    """``split_by_time`` of the features that ``build`` gives, which is handed a store for its own steps.
+
+    Each table and shuffle goes once the next table is written, so the disk holds at most two
+    tables and the shuffle between them. Only what ``keep`` stores is left.
+    """
+    with scratch_tables(spark) as until_sorted:
+        with scratch_tables(spark) as until_built:
+            features = until_sorted(build(until_built))
+        return split_by_time(features, key, keep=keep)
+
+
 def split_each_series(rows: DataFrame, key: str, test_percent: int = TEST_PERCENT) -> DataFrame:
     """Add ``row_no`` and ``split`` within each series on its own."""
     numbered = running_totals(rows, [key], {"row_no": F.lit(1)})

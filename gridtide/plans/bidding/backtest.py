@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint, side_by_side
+from gridtide.cluster import checkpoint, scratch_tables, side_by_side
 from gridtide.functions.clock import MARKET_TIME, date_of, day_start
 from gridtide.functions.numbers import percent
 from gridtide.models.forest import ForestSettings
-from gridtide.models.split import Split, split_by_time
+from gridtide.models.split import Split
 from gridtide.operators.joins import join_series
-from gridtide.plans.bidding.features import LAG_FEATURES, bid_features, tomorrow_features
+from gridtide.plans.bidding.features import LAG_FEATURES, read_bid_split, tomorrow_features
 from gridtide.plans.bidding.model import BID_FOREST, kept_forest
 from gridtide.plans.bidding.report import BidPolicy, model_forecasts, recommend_bids, unscored_hours
 from gridtide.plans.intraday.day_ahead import read_auction_prices
@@ -70,17 +70,18 @@ def bid_report_backtest(
     bids see only the prices before that day.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    split = split_by_time(bid_features(spark, input_dir), "market_code")
-    hours = replayed_hours(past_next_day_hours(workspace.read("weather_documents")), split)
-    fitted, features = side_by_side(
-        spark,
-        lambda: kept_forest(workspace, split, forest, retrain),
-        lambda: checkpoint(tomorrow_features(hours, split.rows, replay=True)),
-    )
-    details = [*LAG_FEATURES, "history_hours"]
-    bids = recommend_bids(model_forecasts(fitted, features), split.rows, policy, replay=True, details=details)
-    bids = bids.select(*_HOUR, date_of("ts", MARKET_TIME).alias("bid_date"), "hour", *details, *_BID_COLUMNS)
-    settled = workspace.table("settled_bids").replace(settle(bids, read_auction_prices(spark, input_dir)))
+    with scratch_tables(spark) as keep:
+        split = read_bid_split(spark, input_dir, keep)
+        hours = replayed_hours(past_next_day_hours(workspace.read("weather_documents")), split)
+        fitted, features = side_by_side(
+            spark,
+            lambda: kept_forest(workspace, split, forest, retrain),
+            lambda: checkpoint(tomorrow_features(hours, split.rows, replay=True)),
+        )
+        details = [*LAG_FEATURES, "history_hours"]
+        bids = recommend_bids(model_forecasts(fitted, features), split.rows, policy, replay=True, details=details)
+        bids = bids.select(*_HOUR, date_of("ts", MARKET_TIME).alias("bid_date"), "hour", *details, *_BID_COLUMNS)
+        settled = workspace.table("settled_bids").replace(settle(bids, read_auction_prices(spark, input_dir)))
     accuracy = settled.agg(
         F.avg(F.abs(F.col("actual") - F.col("raw_forecast"))).alias("mae"),
         percent(F.count_if("in_band"), F.count("in_band")).alias("in_band_pct"),

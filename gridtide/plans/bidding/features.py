@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint
+from gridtide.cluster import Store, checkpoint, reusable
 from gridtide.functions.clock import MARKET_TIME, date_of, day_of_week, day_start, is_weekend
 from gridtide.functions.numbers import at_least, at_most, percent
+from gridtide.models.split import Split, split_features
 from gridtide.operators.correlation import correlations_with
 from gridtide.operators.joins import join_series
 from gridtide.operators.ordered import look_back_rows
@@ -73,7 +74,7 @@ def shared_hours(prices: DataFrame, weather: DataFrame, generation: DataFrame, c
     return join_series(shared, consumption.select(*_HOUR, "consumption_mwh"), _HOUR)
 
 
-def history_features(shared: DataFrame) -> DataFrame:
+def history_features(shared: DataFrame, store: Store = reusable) -> DataFrame:
     """The price and all features of the ``shared_hours``.
 
     Lags count those shared hours; hours with a missing value are dropped only afterwards.
@@ -81,7 +82,7 @@ def history_features(shared: DataFrame) -> DataFrame:
     # Looking back stores its input, so the columns that no feature needs are dropped first.
     needed = shared.select(*_HOUR, "price", *(name for name in FEATURES if name in shared.columns))
     return (
-        look_back_rows(needed, ["market_code"], WEEK, partial(lag_columns, "price", lags=(DAY, WEEK)))
+        look_back_rows(store(needed), ["market_code"], WEEK, partial(lag_columns, "price", lags=(DAY, WEEK)))
         .withColumns({"net_surplus": F.col("renewable") - F.col("consumption_mwh"), **_weekday_features()})
         .select(*_HOUR, "price", *FEATURES)
         .dropna()
@@ -138,8 +139,15 @@ def bid_features(
 
     ``start`` and ``end`` narrow the history before lags are taken, so its first week only feeds the lags.
     """
-    weather = archive_hours(parse_archive(read_landed(spark, input_dir, "weather_documents")))
-    return history_features(between(read_shared_hours(spark, input_dir, weather), start, end))
+    return history_features(_read_history(spark, input_dir, start, end))
+
+
+def read_bid_split(
+    spark: SparkSession, input_dir: str, keep: Store, start: datetime | None = None, end: datetime | None = None
+) -> Split:
+    """The rows of ``bid_features``, split by time and stored by ``keep``."""
+    build = partial(history_features, _read_history(spark, input_dir, start, end))
+    return split_features(spark, build, "market_code", keep)
 
 
 def bid_feature_correlation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -154,6 +162,11 @@ def next_day_features(spark: SparkSession, input_dir: str, rules: BalanceRules =
     return tomorrow_features(weather_next_day(spark, input_dir), history, rules)
 
 
+def _read_history(spark: SparkSession, input_dir: str, start: datetime | None, end: datetime | None) -> DataFrame:
+    weather = archive_hours(parse_archive(read_landed(spark, input_dir, "weather_documents")))
+    return between(read_shared_hours(spark, input_dir, weather), start, end)
+
+
 def _with_latest_prices(forecast: DataFrame, history: DataFrame) -> DataFrame:
     recent = (
         top_rows(history, SAME_HOUR, [F.desc("ts")], WEEK // DAY)

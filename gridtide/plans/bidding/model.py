@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.cluster import side_by_side
+from gridtide.cluster import checkpoint, scratch_tables, side_by_side
 from gridtide.models.forest import Forest, ForestSettings, fit_forest
 from gridtide.models.scoring import compare_models, held_out_predictions
-from gridtide.models.split import Split, split_by_time
-from gridtide.plans.bidding.features import BALANCE_FEATURES, FEATURES, bid_features
+from gridtide.models.split import Split
+from gridtide.plans.bidding.features import BALANCE_FEATURES, FEATURES, read_bid_split
 from gridtide.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -56,21 +56,21 @@ def bid_model_train(
     ``start`` and ``end`` narrow the history that it learns from.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    split = split_by_time(bid_features(spark, input_dir, start, end), "market_code")
-    return report_test_error(workspace, kept_forest(workspace, split, forest), split)
+    with scratch_tables(spark) as keep:
+        split = read_bid_split(spark, input_dir, keep, start, end)
+        return report_test_error(workspace, kept_forest(workspace, split, forest), split)
 
 
 def bid_model_comparison(spark: SparkSession, input_dir: str, forest: ForestSettings = BID_FOREST) -> DataFrame:
     """Tell how much generation and demand add to a bidding model that knows only calendar, weather and lags."""
-    split = _read_split(spark, input_dir)
-    forests = side_by_side(spark, *(partial(fit_forest, split, features, forest) for features in VERSIONS.values()))
-    return compare_models({name: held_out_predictions(fitted, split) for name, fitted in zip(VERSIONS, forests)}, split)
+    with scratch_tables(spark) as keep:
+        split = read_bid_split(spark, input_dir, keep)
+        forests = side_by_side(spark, *(partial(fit_forest, split, features, forest) for features in VERSIONS.values()))
+        predictions = {name: held_out_predictions(fitted, split) for name, fitted in zip(VERSIONS, forests)}
+        return checkpoint(compare_models(predictions, split))
 
 
 def bid_model_importance(spark: SparkSession, input_dir: str, forest: ForestSettings = BID_FOREST) -> DataFrame:
     """Rank the features of the bidding model by how much of its error they remove."""
-    return fit_forest(_read_split(spark, input_dir), FEATURES, forest).importances(spark)
-
-
-def _read_split(spark: SparkSession, input_dir: str) -> Split:
-    return split_by_time(bid_features(spark, input_dir), "market_code")
+    with scratch_tables(spark) as keep:
+        return fit_forest(read_bid_split(spark, input_dir, keep), FEATURES, forest).importances(spark)

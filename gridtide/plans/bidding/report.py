@@ -6,16 +6,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint, side_by_side
+from gridtide.cluster import checkpoint, scratch_tables, side_by_side
 from gridtide.functions.aggregates import percent_where
 from gridtide.functions.clock import MARKET_TIME, date_of
 from gridtide.functions.lists import deviation_of, quantile_of
 from gridtide.functions.numbers import at_least, percent, to_whole
 from gridtide.models.forest import Forest, ForestSettings
-from gridtide.models.split import split_by_time
 from gridtide.operators.joins import join_group_figures
 from gridtide.operators.quantiles import describe
-from gridtide.plans.bidding.features import FEATURES, SAME_HOUR, bid_features, tomorrow_features, with_known_prices
+from gridtide.plans.bidding.features import (
+    FEATURES,
+    SAME_HOUR,
+    bid_features,
+    read_bid_split,
+    tomorrow_features,
+    with_known_prices,
+)
 from gridtide.plans.bidding.model import BID_FOREST, kept_forest, report_test_error
 from gridtide.plans.landing.weather import weather_next_day
 from gridtide.workspace import Workspace
@@ -123,18 +129,19 @@ def daily_bid_report(
     The forest is kept in the output folder; without ``retrain``, the one kept there last is used.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    split = split_by_time(bid_features(spark, input_dir), "market_code")
-    fitted, tomorrow = side_by_side(
-        spark,
-        lambda: kept_forest(workspace, split, forest, retrain),
-        lambda: checkpoint(tomorrow_features(weather_next_day(spark, input_dir), split.rows)),
-    )
-    forecasts = model_forecasts(fitted, tomorrow)
-    bids, _ = side_by_side(
-        spark,
-        lambda: workspace.table("bid_report").replace(recommend_bids(forecasts, split.rows, policy)),
-        lambda: report_test_error(workspace, fitted, split),
-    )
+    with scratch_tables(spark) as keep:
+        split = read_bid_split(spark, input_dir, keep)
+        fitted, tomorrow = side_by_side(
+            spark,
+            lambda: kept_forest(workspace, split, forest, retrain),
+            lambda: checkpoint(tomorrow_features(weather_next_day(spark, input_dir), split.rows)),
+        )
+        forecasts = model_forecasts(fitted, tomorrow)
+        bids, _ = side_by_side(
+            spark,
+            lambda: workspace.table("bid_report").replace(recommend_bids(forecasts, split.rows, policy)),
+            lambda: report_test_error(workspace, fitted, split),
+        )
     side_by_side(
         spark,
         lambda: workspace.table("bid_risk_summary").replace(summarize_risk(bids)),
@@ -155,10 +162,12 @@ def bid_risk_summary(
 
     The forest is kept in the output folder; without ``retrain``, the one kept there last is used.
     """
-    split = split_by_time(bid_features(spark, input_dir), "market_code")
-    tomorrow = tomorrow_features(weather_next_day(spark, input_dir), split.rows)
-    forecasts = model_forecasts(kept_forest(Workspace(spark, input_dir, output_dir), split, forest, retrain), tomorrow)
-    return summarize_risk(recommend_bids(forecasts, split.rows, policy))
+    workspace = Workspace(spark, input_dir, output_dir)
+    with scratch_tables(spark) as keep:
+        split = read_bid_split(spark, input_dir, keep)
+        tomorrow = tomorrow_features(weather_next_day(spark, input_dir), split.rows)
+        forecasts = model_forecasts(kept_forest(workspace, split, forest, retrain), tomorrow)
+        return checkpoint(summarize_risk(recommend_bids(forecasts, split.rows, policy)))
 
 
 def _bids_on_whole_history(hours: DataFrame, history: DataFrame, bid: Column) -> DataFrame:

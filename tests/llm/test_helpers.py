@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridtide.cluster import scratch_tables
 from gridtide.llm.components import connected_components
-from gridtide.llm.runtime import join_groups, scratch_tables, shelve
+from gridtide.llm.runtime import join_groups, shelve
 from gridtide.llm.spans import SPANS, covered, merge_spans
 from gridtide.llm.storage import locate
 from gridtide.llm.texts import ALPHANUMERIC, NON_SPACE, Words, in_chunks

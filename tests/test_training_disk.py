@@ -7,12 +7,16 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from gridtide.cluster import materialize, shared_folder
+from gridtide.cluster import materialize, scratch_tables, shared_folder
 from gridtide.models import forest
 from gridtide.models.forest import ForestSettings, fit_forest
-from gridtide.models.split import split_by_time
+from gridtide.models.split import split_by_time, split_features
+from gridtide.plans.bidding import report
+from gridtide.plans.bidding.features import read_bid_split
+from tests.support import assert_same_rows
 
 HOURS = 4200
+SMALL_FOREST = ForestSettings(depth=1, trees=2)
 
 
 def stored_files(spark) -> dict[str, int]:
@@ -61,3 +65,37 @@ def test_waves_grow_the_same_forest_on_less_disk(spark, monkeypatch, level_mb):
 def test_waves_are_only_as_small_as_keeps_the_cores_busy(partitions, cores, sizes):
     waves = forest._waves(10, partitions, cores)
     assert list(map(len, waves)) == sizes and np.concatenate(waves).tolist() == list(range(10))
+
+
+def test_the_steps_behind_features_are_gone_before_these_are_sorted(spark):
+    hours, before, steps = random_hours(spark), stored_files(spark), set()
+
+    def build(store):
+        stored = store(hours)
+        steps.update(stored_files(spark).keys() - before)
+        return stored
+
+    with scratch_tables(spark) as store:
+
+        def keep(rows):
+            assert steps and steps.isdisjoint(stored_files(spark))
+            return store(rows)
+
+        split = split_features(spark, build, "zone_code", keep)
+        assert len(stored_files(spark).keys() - before) == len(split.rows.inputFiles())
+        assert_same_rows(split.rows, split_by_time(hours, "zone_code").rows)
+
+
+@pytest.mark.parametrize("job", [report.bid_risk_summary, report.daily_bid_report])
+def test_bidding_keeps_one_copy_of_the_history_and_only_while_it_runs(spark, awkward_dir, tmp_path, monkeypatch, job):
+    before, history = stored_files(spark), set()
+
+    def read_split(*arguments):
+        split = read_bid_split(*arguments)
+        history.update(stored_files(spark).keys() - before)
+        return split
+
+    monkeypatch.setattr(report, "read_bid_split", read_split)
+    result = job(spark, awkward_dir, tmp_path, forest=SMALL_FOREST)
+    assert len(set(map(os.path.dirname, history))) == 1 and history.isdisjoint(stored_files(spark))
+    assert result.collect()
