@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.cluster import Store, checkpoint, reusable
 from gridtide.functions.clock import day_of_week
-from gridtide.models.split import TEST_PERCENT, Split, split_by_time
+from gridtide.models.split import TEST_PERCENT, Split, split_by_time, split_features
 from gridtide.operators.ordered import look_back_rows
 from gridtide.operators.price_features import LAGS, lag_columns
 from gridtide.plans.fundamentals.hourly import fundamentals_hourly
@@ -25,10 +26,10 @@ FEATURES = [
 ]
 
 
-def forecast_features(hourly: DataFrame) -> DataFrame:
+def forecast_features(hourly: DataFrame, store: Store = reusable) -> DataFrame:
     """The price and its ten features. Lags count rows, so each zone loses its first 168."""
     return (
-        look_back_rows(hourly, ["zone_code"], max(LAGS), partial(lag_columns, "price"))
+        look_back_rows(store(hourly), ["zone_code"], max(LAGS), partial(lag_columns, "price"))
         .withColumn("dayofweek", day_of_week("ts"))
         .select("zone_code", "ts", "price", *FEATURES)
         .dropna()
@@ -40,9 +41,9 @@ def price_forecast_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecast_features(fundamentals_hourly(spark, input_dir))
 
 
-def read_forecast_split(spark: SparkSession, input_dir: str) -> Split:
-    """The training table of all zones, split by time."""
-    return split_by_time(price_forecast_features(spark, input_dir), "zone_code")
+def read_forecast_split(spark: SparkSession, input_dir: str, keep: Store = checkpoint) -> Split:
+    """The training table of all zones, split by time and stored by ``keep``."""
+    return split_features(spark, partial(forecast_features, fundamentals_hourly(spark, input_dir)), "zone_code", keep)
 
 
 def chronological_split(spark: SparkSession, input_dir: str, test_percent: int = TEST_PERCENT) -> DataFrame:

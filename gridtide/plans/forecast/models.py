@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtide.cluster import checkpoint, side_by_side
+from gridtide.cluster import checkpoint, scratch_tables, side_by_side
 from gridtide.models.forest import ForestSettings, fit_forest
 from gridtide.models.least_squares import fit_linear, fit_per_group, group_prediction
 from gridtide.models.scoring import compare_models, error_measures, held_out_predictions
@@ -57,8 +57,9 @@ def zone_linear_baselines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def price_forest_forecast(spark: SparkSession, input_dir: str, forest: ForestSettings = PRICE_FOREST) -> DataFrame:
     """Predict the held-out hours with a random forest."""
-    split = read_forecast_split(spark, input_dir)
-    return held_out_predictions(fit_forest(split, FEATURES, forest), split)
+    with scratch_tables(spark) as keep:
+        split = read_forecast_split(spark, input_dir, keep)
+        return checkpoint(held_out_predictions(fit_forest(split, FEATURES, forest), split))
 
 
 def price_forest_importance(spark: SparkSession, input_dir: str, forest: ForestSettings = PRICE_FOREST) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import suppress
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridtide.cluster import materialize, scratch_tables, shared_folder
@@ -13,7 +14,10 @@ from gridtide.models.forest import ForestSettings, fit_forest
 from gridtide.models.split import split_by_time, split_features
 from gridtide.plans.bidding import report
 from gridtide.plans.bidding.features import read_bid_split
-from tests.support import assert_same_rows
+from gridtide.plans.forecast import models
+from gridtide.sources.landed import SCHEMAS
+from gridtide.sources.series import FILTER_CODES
+from tests.support import HOUR, arrow_table, assert_same_rows, at, chunk_json, land
 
 HOURS = 4200
 SMALL_FOREST = ForestSettings(depth=1, trees=2)
@@ -99,3 +103,36 @@ def test_bidding_keeps_one_copy_of_the_history_and_only_while_it_runs(spark, awk
     result = job(spark, awkward_dir, tmp_path, forest=SMALL_FOREST)
     assert len(set(map(os.path.dirname, history))) == 1 and history.isdisjoint(stored_files(spark))
     assert result.collect()
+
+
+@pytest.fixture(scope="module")
+def chunks_dir(spark, tmp_path_factory) -> str:
+    """One zone with four series of random readings."""
+    rng, folder = np.random.default_rng(3), tmp_path_factory.mktemp("chunks")
+    weeks = [(code, at("2025-01-06") + hour * HOUR) for code in FILTER_CODES.values() for hour in range(0, HOURS, 168)]
+    chunks = [
+        {
+            "fetch_id": number,
+            "fetched_at": at("2026-01-01"),
+            "zone_code": "Z",
+            "filter_code": code,
+            "chunk_ms": int(start.timestamp() * 1000),
+            "http_status": 200,
+            "payload": chunk_json(start, rng.random(168).tolist()),
+        }
+        for number, (code, start) in enumerate(weeks)
+    ]
+    land(folder, "series_chunks", pa.Table.from_pylist(chunks, arrow_table(SCHEMAS["series_chunks"], []).schema))
+    return str(folder)
+
+
+def assert_leaves_no_copy_of_the_hours(spark, job, folder: str, rows: int) -> None:
+    """Any copy would take eight bytes for each random reading."""
+    before = stored_files(spark)
+    result = job(spark, folder, forest=SMALL_FOREST)
+    assert bytes_since(spark, before) < 8 * len(FILTER_CODES) * HOURS
+    assert len(result.collect()) == rows
+
+
+def test_the_forest_forecast_leaves_no_copy_of_the_hours(spark, chunks_dir):
+    assert_leaves_no_copy_of_the_hours(spark, models.price_forest_forecast, chunks_dir, rows=807)
