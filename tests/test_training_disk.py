@@ -136,3 +136,7 @@ def assert_leaves_no_copy_of_the_hours(spark, job, folder: str, rows: int) -> No
 
 def test_the_forest_forecast_leaves_no_copy_of_the_hours(spark, chunks_dir):
     assert_leaves_no_copy_of_the_hours(spark, models.price_forest_forecast, chunks_dir, rows=807)
+
+
+def test_the_forecast_study_leaves_no_copy_of_the_hours(spark, chunks_dir):
+    assert_leaves_no_copy_of_the_hours(spark, models.price_forecast_study, chunks_dir, rows=2)
