@@ -64,7 +64,8 @@ def price_forest_forecast(spark: SparkSession, input_dir: str, forest: ForestSet
 
 def price_forest_importance(spark: SparkSession, input_dir: str, forest: ForestSettings = PRICE_FOREST) -> DataFrame:
     """Rank the features of the price forecast by how much of its error they remove."""
-    return fit_forest(read_forecast_split(spark, input_dir), FEATURES, forest).importances(spark)
+    with scratch_tables(spark) as keep:
+        return fit_forest(read_forecast_split(spark, input_dir, keep), FEATURES, forest).importances(spark)
 
 
 def forecast_last_200_hours(

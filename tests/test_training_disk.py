@@ -140,3 +140,7 @@ def test_the_forest_forecast_leaves_no_copy_of_the_hours(spark, chunks_dir):
 
 def test_the_forecast_study_leaves_no_copy_of_the_hours(spark, chunks_dir):
     assert_leaves_no_copy_of_the_hours(spark, models.price_forecast_study, chunks_dir, rows=2)
+
+
+def test_ranking_the_features_leaves_no_copy_of_the_hours(spark, chunks_dir):
+    assert_leaves_no_copy_of_the_hours(spark, models.price_forest_importance, chunks_dir, rows=10)
