@@ -144,3 +144,7 @@ def test_the_forecast_study_leaves_no_copy_of_the_hours(spark, chunks_dir):
 
 def test_ranking_the_features_leaves_no_copy_of_the_hours(spark, chunks_dir):
     assert_leaves_no_copy_of_the_hours(spark, models.price_forest_importance, chunks_dir, rows=10)
+
+
+def test_the_latest_predictions_leave_no_copy_of_the_hours(spark, chunks_dir):
+    assert_leaves_no_copy_of_the_hours(spark, models.forecast_last_200_hours, chunks_dir, rows=200)
