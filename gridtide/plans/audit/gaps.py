feed_gap_report: look for gaps between runs of hours, not single hours

Symptom: The report shuffled 365 MB to read 0.10 GB, 3.5 times its input.
Evidence: Each of 13.6 million covered hours was shuffled twice: 130 MB to drop repeats and 129 MB to sort each area. Those stages also had the largest tasks, at 151 and 134 MB.
Fix: Fold each area's day into one row while it is read, and sort only the first and last hour of each unbroken run. The report's rows are unchanged.
Effect: at 1 GB of input CPU 1919 -> 832 s, shuffle 4.59 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 671 -> 386 MB; at 6 GB of input CPU 9536 -> 3485 s, shuffle 28.61 -> 12.30 GB, spill 2.67 -> 0.98 GB, read 4.83 -> 4.83 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 1174 -> 738 MB; with hot keys, at 1 GB of input CPU 1762 -> 890 s, shuffle 4.31 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 638 -> 386 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtide.cluster import checkpoint
-from gridtide.functions.clock import HOUR_SECONDS, hour_start
+from gridtide.functions.clock import DAY_SECONDS, HOUR_SECONDS, date_of, day_start, hour_start
 from gridtide.functions.numbers import is_finite
 from gridtide.operators.joins import join_group_figures
 from gridtide.operators.ordered import look_back_rows
@@ -25,12 +25,13 @@ def find_gaps(covered: DataFrame) -> DataFrame:
     ``covered`` holds a ``feed``, an ``area_code`` and an instant ``ts`` for every usable value. A gap
     ``is_open`` if the area has delivered nothing since. The missing hours are never listed one by one.
     """
-    hours = checkpoint(covered.select(*_AREA, hour_start("ts").alias("ts")).distinct())
-    feed_ends = checkpoint(hours.groupBy("feed").agg(_next_hour(F.max("ts")).alias("ts")))
+    runs = checkpoint(_covered_runs(covered))
+    feed_ends = checkpoint(runs.groupBy("feed").agg(_next_hour(F.max("last_ts")).alias("ts")))
     # A row just past its feed's end makes an area's open gap look like any other.
-    ends = join_group_figures(hours.select(*_AREA).distinct(), feed_ends, ["feed"], "area_code")
-    marks = hours.withColumn("is_open", F.lit(False)).unionByName(ends.withColumn("is_open", F.lit(True)))
-    spaced = look_back_rows(marks, _AREA, 1, lambda series: {"gap_start": _next_hour(F.lag("ts").over(series))})
+    ends = join_group_figures(runs.select(*_AREA).distinct(), feed_ends, ["feed"], "area_code")
+    marks = runs.withColumn("is_open", F.lit(False))
+    marks = marks.unionByName(ends.withColumn("is_open", F.lit(True)), allowMissingColumns=True)
+    spaced = look_back_rows(marks, _AREA, 1, lambda series: {"gap_start": _next_hour(F.lag("last_ts").over(series))})
     missing = F.floor((F.unix_seconds("ts") - F.unix_seconds("gap_start")) / HOUR_SECONDS)
     return spaced.where(missing > 0).select(
         *_AREA, "gap_start", F.col("ts").alias("gap_end"), missing.alias("missing_hours"), "is_open"
@@ -64,5 +65,30 @@ def feed_gap_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return find_gaps(read_covered_instants(spark, input_dir))
 
 
+def _covered_runs(covered: DataFrame) -> DataFrame:
+    """Each unbroken run of covered hours within a UTC day, from its first hour ``ts`` to its last, ``last_ts``."""
+    offsets = range(0, DAY_SECONDS, HOUR_SECONDS)
+    since_midnight = F.pmod(F.unix_seconds(hour_start("ts")), DAY_SECONDS)
+    # One flag per hour folds a day into one row as it is read, where collecting its hours would sort all rows first.
+    days = (
+        covered.select(*_AREA, date_of("ts").alias("date"), since_midnight.alias("offset"))
+        .groupBy(*_AREA, "date")
+        .agg(*(F.bool_or(F.col("offset") == offset).alias(f"has_{offset}") for offset in offsets))
+    )
+
+    def has(offset: int) -> Column:
+        return F.col(f"has_{offset}") if offset in offsets else F.lit(False)
+
+    def without_neighbour(step: int) -> Column:
+        return F.array_compact(F.array(*(F.when(has(offset) & ~has(offset + step), offset) for offset in offsets)))
+
+    def instant(offset: str) -> Column:
+        return F.timestamp_seconds(F.unix_seconds(day_start("date")) + F.col(offset))
+
+    firsts, lasts = without_neighbour(-HOUR_SECONDS), without_neighbour(HOUR_SECONDS)
+    runs = days.select(*_AREA, "date", F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+    return runs.select(*_AREA, instant("first").alias("ts"), instant("last").alias("last_ts"))
+
+
 def _next_hour(ts: Column) -> Column:
     return F.timestamp_seconds(F.unix_seconds(ts) + HOUR_SECONDS)
